@@ -47,3 +47,4 @@ def late_messages(spark: SparkSession, folder: str) -> DataFrame:
 def topic_replay_from_time(spark: SparkSession, folder: str, start: str = "2025-07-01T00:00:00Z") -> DataFrame:
     """Replay of every partition from its first record sent at or after ``start``."""
     return ops.replay_from_time(_messages(spark, folder), parse_time(F.lit(start)))
+
