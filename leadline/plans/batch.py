@@ -122,3 +122,19 @@ def table_row_count(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_issue_estimate(spark: SparkSession, folder: str) -> DataFrame:
     f = _feeds(spark, folder)
     return quality.distinct_issue_estimate(f, read_table(spark, folder, "tenants"))
+
+
+def build_failure_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure probability of every build from a classifier trained on past outcomes."""
+    from leadline.operators.models import build_failure_model as fit
+    f = _feeds(spark, folder)
+    scores, _ = fit(f.builds, f.commits)
+    return scores
+
+
+def lead_time_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast lead time of open issues from tenant, commits and builds so far."""
+    from leadline.operators.models import lead_time_forecast as fit
+    f = _feeds(spark, folder)
+    forecasts, _ = fit(lead_time.lead_time_by_issue_attributed(f), f.commits, f.builds)
+    return forecasts
