@@ -23,7 +23,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -32,8 +32,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
-    if hasattr(v, "as_integer_ratio") and not isinstance(v, int):
-        return round(float(v), 6)
+    if hasattr(v, "as_integer_ratio") and not isinstance(v, (int, bool)):
+        return float(v)
     return v
 
 
@@ -41,10 +41,29 @@ def rows_of(values) -> Counter:
     return Counter(tuple(_norm(x) for x in r) for r in values)
 
 
-def assert_same(spark_df, sql: str, folder: str, limit_diff: int = 5):
-    got = rows_of(spark_df.collect())
-    want = rows_of(duck(folder).execute(sql).fetchall())
+def _sort_key(row):
+    return tuple((v is None, type(v).__name__, round(v, 3) if isinstance(v, float) else v) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
+def same_rows(got_rows, want_rows, limit_diff: int = 5):
+    """Assert two row collections are equal as multisets, floats compared with tolerance."""
+    got, want = rows_of(got_rows), rows_of(want_rows)
     extra, missing = got - want, want - got
-    assert not extra and not missing, (
-        f"{sum(extra.values())} extra, {sum(missing.values())} missing; "
-        f"extra {list(extra)[:limit_diff]}; missing {list(missing)[:limit_diff]}")
+    if not extra and not missing:
+        return
+    xs = sorted(extra.elements(), key=_sort_key)
+    ms = sorted(missing.elements(), key=_sort_key)
+    if len(xs) == len(ms) and all(len(x) == len(m) and all(_close(a, b) for a, b in zip(x, m))
+                                  for x, m in zip(xs, ms)):
+        return
+    raise AssertionError(f"{len(xs)} extra, {len(ms)} missing; extra {xs[:limit_diff]}; missing {ms[:limit_diff]}")
+
+
+def assert_same(spark_df, sql: str, folder: str, limit_diff: int = 5):
+    same_rows(spark_df.collect(), duck(folder).execute(sql).fetchall(), limit_diff)

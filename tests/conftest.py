@@ -41,3 +41,8 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return data_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return data_dir("odd")

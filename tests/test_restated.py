@@ -40,3 +40,9 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_equals_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_equals_sql_on_odd_rows(spark, odd, job, sql):
+    """The same on a small copy full of NULLs, repeated rows and repeated keys."""
+    assert_same(job(spark, odd), sql, odd)
