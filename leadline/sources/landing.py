@@ -24,8 +24,8 @@ _BOM = "^﻿"
 def read_landing_folder(spark: SparkSession, folder: str, pattern: str = "*.json",
                         recursive: bool = True) -> DataFrame:
     """One row per file under ``folder``: ``file_path`` and its whole text as ``content``."""
-    return (spark.read.option("wholetext", True).option("recursiveFileLookup", recursive)
-            .option("pathGlobFilter", pattern).text(folder)
+    return (spark.read.option("recursiveFileLookup", recursive)
+            .option("pathGlobFilter", pattern).text(folder, wholetext=True)
             .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content")))
 
 
