@@ -40,7 +40,9 @@ def _parts(text: Column) -> Column:
 
 
 def _or(part: Column, default: str) -> Column:
-    return F.coalesce(F.nullif(part, F.lit("")), F.lit(default))
+    # A plain CASE (rather than nullif/coalesce, which Spark rewrites into a separate
+    # projection) keeps the reading in one projection, so the match is computed once.
+    return F.when(part == F.lit(""), F.lit(default)).otherwise(part)
 
 
 def clean_time_text(c) -> Column:
@@ -58,7 +60,11 @@ def clean_time_text(c) -> Column:
 
 
 def parse_event_time(c) -> Column:
-    """Instant of a feed time text (TimestampType), NULL when unreadable or impossible."""
+    """Instant of a feed time text (TimestampType), NULL when unreadable or impossible.
+
+    One projection, kept inside whole-stage code generation; a shortcut branch for the plain
+    layout was measured slower because it pushes the projection out of generated code.
+    """
     return clean_time_text(c).try_cast("timestamp")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from leadline.functions.time import lead_hours, parse_event_time
 from leadline.operators.joins import COMMIT_KEY, ISSUE_KEY
-from leadline.operators.skew import DEFAULT_HOT_KEY_ROWS, skew_safe_join
+from leadline.operators.skew import DEFAULT_HOT_KEY_ROWS, find_hot_keys, salted_join
 from leadline.sources.tables import Feeds
 
 PATH_COLUMNS = [
@@ -34,8 +34,9 @@ def lead_time_paths(feeds: Feeds, *, min_rows: int | None = DEFAULT_HOT_KEY_ROWS
     Times are parsed once per input row, before any fan-out, and hours are computed on the
     issue x deployment pairs, so the largest join only copies finished values. Commits join
     builds on the high-cardinality commit key first; the result then meets the issue x
-    deployment pairs on the issue key, with hot issues (the chore ticket every team commits
-    against) salted. Bad times give NULL values, never a dropped row.
+    deployment pairs on the issue key. Hot keys of every join (such as the chore ticket every
+    team commits against) are found in one pre-pass and salted; ``min_rows=None`` skips it.
+    Bad times give NULL values, never a dropped row.
     """
     i = (feeds.issues.where(F.col("issue_id").isNotNull())
          .select(*ISSUE_KEY, parse_event_time("issue_created_time").alias("jira_created_time")))
@@ -46,15 +47,17 @@ def lead_time_paths(feeds: Feeds, *, min_rows: int | None = DEFAULT_HOT_KEY_ROWS
     d = (feeds.deployments.where(F.col("issue_id").isNotNull())
          .select(*ISSUE_KEY, parse_event_time("deploy_end_time").alias("cd_deployed_time")))
 
-    commit_builds = (skew_safe_join(b, c, COMMIT_KEY, min_rows=min_rows)
+    if min_rows is None:
+        hot = {"builds": [], "deployments": [], "commits": []}
+    else:
+        hot = find_hot_keys({"builds": (b, COMMIT_KEY), "deployments": (d, ISSUE_KEY),
+                             "commits": (c, ISSUE_KEY)}, min_rows)
+    commit_builds = (salted_join(b, c, COMMIT_KEY, hot["builds"])
                      .select(*ISSUE_KEY, "github_commit_time", "ci_build_completion_time"))
-    issue_deploys = (skew_safe_join(d, i, ISSUE_KEY, min_rows=min_rows)
+    issue_deploys = (salted_join(d, i, ISSUE_KEY, hot["deployments"])
                      .withColumn("total_lead_time_hours",
                                  lead_hours("jira_created_time", "cd_deployed_time")))
-    paths = skew_safe_join(commit_builds, issue_deploys, ISSUE_KEY,
-                           key_rows=feeds.commits.where(F.col("issue_id").isNotNull()
-                                                        & F.col("commit_id").isNotNull()),
-                           min_rows=min_rows)
+    paths = salted_join(commit_builds, issue_deploys, ISSUE_KEY, hot["commits"])
     return paths.select(*PATH_COLUMNS)
 
 

@@ -1,48 +1,65 @@
 """Hot-key detection and salted equi-joins.
 
-A single key (the chore issue every team commits against, the NULL key, one busy commit) can
-hold a large share of one side of a join. A plain shuffle join sends all of that key's rows to
-one task. Here the keys whose row count reaches ``min_rows`` are found with a partial
-(map-side combined) aggregate; their number is at most ``rows / min_rows``, and it is counted
-before the table is broadcast. Rows of a hot key on the large side are spread over
+A single key (the chore issue every team commits against, one busy commit) can hold a large
+share of one side of a join. A plain shuffle join sends all of that key's rows to one task.
+Here the keys whose row count reaches ``min_rows`` are found with one partial (map-side
+combined) aggregate over all join sides at once; there are at most ``rows / min_rows`` of them,
+so the list is small by construction. Rows of a hot key on the large side are spread over
 ``ceil(count / min_rows)`` salts by a deterministic hash of the row (so a retried task gives
 the same salts), and the small side's rows of that key are repeated once per salt. Other keys
 keep salt 0, so their plan is an ordinary equi-join. Adaptive execution's skew-join splitting
 stays on as a second line of defence.
+
+Key columns are strings.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_HOT_KEY_ROWS = 2_000_000
-# Hot keys are broadcast only up to this many; beyond it they are joined by a shuffle.
-MAX_BROADCAST_HOT_KEYS = 200_000
 
 _SALT = "_salt"
 _SALTS = "_salts"
 
+HotKeys = list[tuple[tuple[str, ...], int]]
+
 
-def find_hot_keys(rows: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
-    """Keys with at least ``min_rows`` rows, with the number of salts to spread them over."""
-    return (rows.groupBy(*keys).count()
-            .where(F.col("count") >= min_rows)
-            .select(*keys, F.ceil(F.col("count") / F.lit(min_rows)).cast("int").alias(_SALTS)))
+def find_hot_keys(sides: dict[str, tuple[DataFrame, list[str]]], min_rows: int) -> dict[str, HotKeys]:
+    """Hot keys of several join sides in one job: name -> [(key values, salts)].
+
+    Each side is (frame, key columns). The result holds at most ``total rows / min_rows``
+    entries, which is what makes collecting and broadcasting it safe.
+    """
+    frames = [df.select(F.lit(name).alias("_side"), F.array(*[F.col(k) for k in keys]).alias("_key"))
+              for name, (df, keys) in sides.items()]
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f)
+    hot = (union.groupBy("_side", "_key").count().where(F.col("count") >= min_rows)
+           .select("_side", "_key", F.ceil(F.col("count") / F.lit(min_rows)).cast("int").alias(_SALTS)))
+    out: dict[str, HotKeys] = {name: [] for name in sides}
+    for r in hot.collect():
+        out[r["_side"]].append((tuple(r["_key"]), r[_SALTS]))
+    return out
 
 
-def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot: DataFrame | None) -> DataFrame:
-    """Inner equi-join of ``big`` and ``small`` on ``keys`` with hot keys of ``big`` salted.
+def hot_key_frame(spark: SparkSession, keys: list[str], hot: HotKeys) -> DataFrame:
+    schema = T.StructType([*(T.StructField(k, T.StringType(), True) for k in keys),
+                           T.StructField(_SALTS, T.IntegerType(), False)])
+    return spark.createDataFrame([(*k, s) for k, s in hot], schema)
 
-    ``hot`` comes from :func:`find_hot_keys` (or is None for a plain join). The result has the
-    columns of a plain ``big.join(small, keys)`` and exactly its rows.
+
+def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot: HotKeys) -> DataFrame:
+    """Inner equi-join of ``big`` and ``small`` on ``keys``, with the given hot keys of ``big`` salted.
+
+    The result has the columns of ``big.join(small, keys)`` and exactly its rows.
     """
-    if hot is None:
-        return big.join(small, keys, "inner")
-    n_hot = hot.count()
-    if n_hot == 0:
+    if not hot:
         return big.join(small, keys, "inner")
-    hot_side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT_KEYS else hot
+    hot_side = F.broadcast(hot_key_frame(big.sparkSession, keys, hot))
     big_cols = big.columns
     salted_big = (big.join(hot_side, keys, "left")
                   .withColumn(_SALT, F.when(F.col(_SALTS).isNull(), F.lit(0))
@@ -66,5 +83,5 @@ def skew_safe_join(big: DataFrame, small: DataFrame, keys: list[str], *,
     """
     if min_rows is None:
         return big.join(small, keys, "inner")
-    source = (key_rows if key_rows is not None else big).select(*keys)
-    return salted_join(big, small, keys, find_hot_keys(source, keys, min_rows))
+    source = key_rows if key_rows is not None else big
+    return salted_join(big, small, keys, find_hot_keys({"big": (source, keys)}, min_rows)["big"])

@@ -35,7 +35,8 @@ def ingest_feeds(catalog: TenantCatalog, tenants: DataFrame, files: DataFrame) -
     retried. A rerun over the same files gives identical tables.
     """
     namespaces = tenant_namespaces(tenants)
-    checked = validate_files(files.select("file_path", "tenant_id", "feed", "content")).checkpoint()
+    checked = validate_files(files.select("file_path", "tenant_id", "feed", "content"),
+                             keep_elements=True).drop("content").checkpoint()
     loaded = checked.where(F.col("valid"))
     for feed in FEEDS:
         fields = list(FEED_FIELDS[feed])

@@ -54,30 +54,21 @@ def _is_string_or_null(v: Column) -> Column:
     return F.is_variant_null(v) | (F.schema_of_variant(v) == F.lit("STRING"))
 
 
-def validation_reason(content: Column, fields: Column) -> Column:
-    """First reason a landing file cannot load as a feed with ``fields`` (array<string>), or NULL.
-
-    Order: null, empty, not_json, not_array, no_records, not_object, missing_field,
-    extra_field, not_string. A leading byte-order mark and CRLF line ends are ignored.
-    """
-    text = strip_bom(content)
-    value = single_json_value(text)
-    elements = value.try_cast("array<variant>")
-
-    def any_element(pred) -> Column:
-        return F.exists(elements, pred)
+def _reason(content: Column, text: Column, value: Column, elements: Column, objects: Column,
+            fields: Column) -> Column:
+    """First failing check, from already parsed columns (each parse is computed once)."""
+    def any_object(pred) -> Column:
+        return F.exists(objects, pred)
 
     return (F.when(content.isNull(), F.lit("null"))
             .when(text.rlike(r"^\s*$"), F.lit("empty"))
             .when(value.isNull(), F.lit("not_json"))
             .when(elements.isNull(), F.lit("not_array"))
             .when(F.size(elements) == 0, F.lit("no_records"))
-            .when(any_element(lambda e: _as_object(e).isNull()), F.lit("not_object"))
-            .when(any_element(lambda e: F.size(F.array_except(fields, F.map_keys(_as_object(e)))) > 0),
-                  F.lit("missing_field"))
-            .when(any_element(lambda e: F.size(F.array_except(F.map_keys(_as_object(e)), fields)) > 0),
-                  F.lit("extra_field"))
-            .when(any_element(lambda e: F.exists(F.map_values(_as_object(e)), lambda v: ~_is_string_or_null(v))),
+            .when(any_object(lambda o: o.isNull()), F.lit("not_object"))
+            .when(any_object(lambda o: F.size(F.array_except(fields, F.map_keys(o))) > 0), F.lit("missing_field"))
+            .when(any_object(lambda o: F.size(F.array_except(F.map_keys(o), fields)) > 0), F.lit("extra_field"))
+            .when(any_object(lambda o: F.exists(F.map_values(o), lambda v: ~_is_string_or_null(v))),
                   F.lit("not_string")))
 
 
@@ -90,16 +81,30 @@ def feed_fields_column(feed: Column) -> Column:
     return expr
 
 
-def validate_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame) -> DataFrame:
+    """``files`` with the parsed document added: ``_elements`` (array<variant>) when the content
+    is one complete JSON array, else NULL. Each step is its own column, so every file is
+    parsed once."""
+    wrapped = files.withColumn("_text", strip_bom("content")).withColumn(
+        "_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit("]"))).try_cast("array<variant>"))
+    value = wrapped.withColumn("_value", F.when(F.size("_wrapped") == 1, F.col("_wrapped")[0])).drop("_wrapped")
+    return value.withColumn("_elements", F.col("_value").try_cast("array<variant>"))
+
+
+def validate_files(files: DataFrame, keep_elements: bool = False) -> DataFrame:
     """Each file with ``valid``, the first failing ``reason`` and its number of ``records``.
 
     ``files`` has ``file_path``, ``feed`` and ``content`` (plus any other columns, kept).
-    Files with equal content are judged separately and alike.
+    Files with equal content are judged separately and alike. With ``keep_elements`` the
+    parsed records stay in an ``_elements`` column for loading without a second parse.
     """
-    reason = validation_reason(F.col("content"), feed_fields_column(F.col("feed")))
-    out = files.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
-    records = F.size(json_array(strip_bom("content")))
-    return out.withColumn("records", F.when(F.col("valid"), records.cast("bigint")))
+    parsed = parse_files(files).withColumn("_objects", F.transform("_elements", _as_object))
+    reason = _reason(F.col("content"), F.col("_text"), F.col("_value"), F.col("_elements"), F.col("_objects"),
+                     feed_fields_column(F.col("feed")))
+    out = (parsed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+           .withColumn("records", F.when(F.col("valid"), F.size("_elements").cast("bigint"))))
+    out = out.drop("_text", "_value", "_objects")
+    return out if keep_elements else out.drop("_elements")
 
 
 def field_text(element: Column, name: str) -> Column:
@@ -113,12 +118,13 @@ def scan_documents(files: DataFrame, layout: str = "array", fields=UNION_FIELDS,
     ``layout="array"``: the file (after an optional byte-order mark) must be one complete JSON
     array; other files give no rows, and neither do non-object elements. ``layout="lines"``:
     every line is one JSON value; ``position`` is the line number from 0. Columns named in
-    ``keep`` (such as ``tenant_id``) are carried along.
+    ``keep`` (such as ``tenant_id``) are carried along; an ``_elements`` column from
+    :func:`validate_files` is used instead of parsing again.
     """
     keep = list(keep)
     if layout == "array":
-        exploded = files.select("file_path", *keep,
-                                F.posexplode(json_array(strip_bom("content"))).alias("position", "e"))
+        elements = F.col("_elements") if "_elements" in files.columns else json_array(strip_bom("content"))
+        exploded = files.select("file_path", *keep, F.posexplode(elements).alias("position", "e"))
     elif layout == "lines":
         lines = F.split(strip_bom("content"), r"\r?\n")
         exploded = (files.select("file_path", *keep, F.posexplode(lines).alias("position", "line"))

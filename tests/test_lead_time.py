@@ -152,8 +152,8 @@ def test_salted_joins_equal_plain_joins(spark, odd):
 def test_salted_join_spreads_a_hot_key(spark):
     big = spark.range(1000).select(F.lit("hot").alias("k"), F.col("id").alias("v"))
     small = spark.createDataFrame([("hot", 1), ("hot", 2), ("cold", 3)], "k string, w int")
-    hot = find_hot_keys(big, ["k"], 100)
-    assert hot.collect()[0]["_salts"] == 10
+    hot = find_hot_keys({"big": (big, ["k"])}, 100)["big"]
+    assert hot == [(("hot",), 10)]
     out = salted_join(big, small, ["k"], hot)
     assert out.count() == 2000
     assert out.columns == ["k", "v", "w"]
