@@ -92,21 +92,26 @@ def issue_created_twice(issues: DataFrame) -> DataFrame:
 def time_text_quality(feeds: Feeds) -> DataFrame:
     """Per time column: rows, NULLs, unreadable texts, zoned and fractional readable texts.
 
-    One aggregation pass per table covers all of that table's time columns.
+    Each text is read once (its instant and flags are columns before the aggregation), and one
+    aggregation pass per table covers all of that table's time columns.
     """
     out = []
     for table in FEEDS:
         cols = [c for t, c in TIME_COLUMNS if t == table]
+        t = feeds[table].select(*cols)
+        for c in cols:
+            t = (t.withColumn(f"{c}__ts", parse_event_time(c))
+                 .withColumn(f"{c}__z", has_zone(c)).withColumn(f"{c}__f", has_fraction(c)))
         aggs = [F.count("*").alias("rows")]
         for c in cols:
-            ts = parse_event_time(c)
+            ts = F.col(f"{c}__ts")
             aggs += [
                 F.count(F.when(F.col(c).isNull(), True)).alias(f"{c}__nulls"),
                 F.count(F.when(F.col(c).isNotNull() & ts.isNull(), True)).alias(f"{c}__unreadable"),
-                F.count(F.when(ts.isNotNull() & has_zone(c), True)).alias(f"{c}__zoned"),
-                F.count(F.when(ts.isNotNull() & has_fraction(c), True)).alias(f"{c}__fractional"),
+                F.count(F.when(ts.isNotNull() & F.col(f"{c}__z"), True)).alias(f"{c}__zoned"),
+                F.count(F.when(ts.isNotNull() & F.col(f"{c}__f"), True)).alias(f"{c}__fractional"),
             ]
-        agg = feeds[table].agg(*aggs)
+        agg = t.agg(*aggs)
         for c in cols:
             out.append(agg.select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "rows",
                                   *[F.col(f"{c}__{m}").alias(m) for m in ("nulls", "unreadable", "zoned", "fractional")]))
