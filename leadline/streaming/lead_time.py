@@ -182,3 +182,12 @@ def reconcile(stream_rows: DataFrame, batch_rows: DataFrame, keys: list[str]) ->
             .when(differs, F.lit("both")))
     out = j.select(*[F.coalesce(F.col(k), F.col(f"b_{k}")).alias(k) for k in keys], side.alias("side"))
     return out.where(F.col("side").isNotNull())
+
+
+def start_console(result: DataFrame, output_mode: str = "update", trigger: dict | None = None,
+                  checkpoint: str | None = None, rows: int = 20) -> StreamingQuery:
+    """Print each micro-batch's updated rows, for watching a live job by eye."""
+    w = result.writeStream.outputMode(output_mode).format("console").option("numRows", rows).option("truncate", False)
+    if checkpoint:
+        w = w.option("checkpointLocation", checkpoint)
+    return _trigger(w, trigger).start()
