@@ -138,3 +138,21 @@ def lead_time_forecast(spark: SparkSession, folder: str) -> DataFrame:
     f = _feeds(spark, folder)
     forecasts, _ = fit(lead_time.lead_time_by_issue_attributed(f), f.commits, f.builds)
     return forecasts
+
+
+def deployment_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly deployments per tenant with the change failure rate."""
+    from leadline.operators.delivery import deployment_frequency as weekly
+    return weekly(_feeds(spark, folder).deployments)
+
+
+def build_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly builds per tenant by outcome, with the success rate of finished builds."""
+    from leadline.operators.delivery import build_outcomes as monthly
+    return monthly(_feeds(spark, folder).builds)
+
+
+def stage_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Coding, build and release hours of each shipped issue."""
+    from leadline.operators.delivery import stage_breakdown as breakdown
+    return breakdown(_feeds(spark, folder))

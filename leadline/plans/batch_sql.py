@@ -216,3 +216,59 @@ FROM (SELECT DISTINCT text FROM (
 TABLE_ROW_COUNT_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}"
     for t in ("tenants", "issues", "commits", "builds", "deployments", "feed_files", "feed_messages"))
+
+
+def _outcome(col: str, outcomes: dict) -> str:
+    cases = " ".join(f"WHEN lower(trim({col})) IN ({', '.join(repr(t) for t in texts)}) THEN '{name}'"
+                     for name, texts in outcomes.items())
+    return f"(CASE {cases} ELSE 'other' END)"
+
+
+def _delivery_sql():
+    from leadline.operators.delivery import BUILD_OUTCOMES, DEPLOY_OUTCOMES
+    dep = f"""
+SELECT tenant_id, week, count(*) AS deployments,
+       count(*) FILTER (WHERE o = 'success') AS succeeded, count(*) FILTER (WHERE o = 'failure') AS failed,
+       CASE WHEN count(*) FILTER (WHERE o IN ('success', 'failure')) > 0
+            THEN count(*) FILTER (WHERE o = 'failure') / count(*) FILTER (WHERE o IN ('success', 'failure')) END
+         AS change_failure_rate
+FROM (SELECT tenant_id, CAST(date_trunc('week', {T('deploy_end_time')}) AS DATE) AS week,
+             {_outcome('deploy_status', DEPLOY_OUTCOMES)} AS o
+      FROM deployments WHERE {T('deploy_end_time')} IS NOT NULL)
+GROUP BY tenant_id, week
+"""
+    names = ["success", "failure", "unstable", "aborted", "running", "other"]
+    counts = ", ".join(f"count(*) FILTER (WHERE o = '{n}') AS {n}" for n in names)
+    builds = f"""
+SELECT tenant_id, month, count(*) AS builds, {counts},
+       CASE WHEN count(*) FILTER (WHERE o IN ('success', 'failure', 'unstable')) > 0
+            THEN count(*) FILTER (WHERE o = 'success') / count(*) FILTER (WHERE o IN ('success', 'failure', 'unstable'))
+       END AS success_rate
+FROM (SELECT tenant_id, CAST(date_trunc('month', {T('build_start_time')}) AS DATE) AS month,
+             {_outcome('build_status', BUILD_OUTCOMES)} AS o
+      FROM builds WHERE {T('build_start_time')} IS NOT NULL)
+GROUP BY tenant_id, month
+"""
+    return dep, builds
+
+
+DEPLOYMENT_FREQUENCY_SQL, BUILD_OUTCOMES_SQL = _delivery_sql()
+
+STAGE_BREAKDOWN_SQL = f"""
+SELECT tenant_id, issue_id,
+       {H('created', 'first_commit')} AS coding_hours, {H('first_commit', 'last_build')} AS build_hours,
+       {H('last_build', 'deployed')} AS release_hours, {H('created', 'deployed')} AS total_lead_time_hours
+FROM (
+  SELECT tenant_id, issue_id, min(created) AS created, min(committed) AS first_commit,
+         max(built) AS last_build, max(deployed) AS deployed
+  FROM (
+    SELECT tenant_id, issue_id, {T('issue_created_time')} AS created, {_TS} AS committed, {_TS} AS built, {_TS} AS deployed
+    FROM issues WHERE issue_id IS NOT NULL
+    UNION ALL SELECT tenant_id, issue_id, {_TS}, {T('commit_time')}, {_TS}, {_TS} FROM commits WHERE issue_id IS NOT NULL
+    UNION ALL SELECT tenant_id, issue_id, {_TS}, {_TS}, {_TS}, {T('deploy_end_time')} FROM deployments WHERE issue_id IS NOT NULL
+    UNION ALL SELECT c.tenant_id, c.issue_id, {_TS}, {_TS}, {T('b.build_end_time')}, {_TS}
+    FROM builds b JOIN commits c ON b.tenant_id = c.tenant_id AND b.commit_id = c.commit_id
+    WHERE c.issue_id IS NOT NULL
+  ) ev GROUP BY tenant_id, issue_id
+) WHERE created IS NOT NULL AND deployed IS NOT NULL
+"""

@@ -165,3 +165,13 @@ def test_flagship_reads_whole_tables(spark, sf0001):
     n = lead_time_paths(f).count()
     fan = (read_table(spark, sf0001, "issues").count(), n)
     assert n > 0 and fan[0] > 0
+
+
+def test_stage_parts_add_up_to_the_lead_time(spark, sf001):
+    from leadline.operators.delivery import stage_breakdown
+    rows = stage_breakdown(Feeds.read(spark, sf001)).collect()
+    assert rows
+    for r in rows:
+        parts = (r.coding_hours, r.build_hours, r.release_hours)
+        if None not in parts:
+            assert abs(sum(parts) - r.total_lead_time_hours) <= 0.015 + 1e-9

@@ -30,6 +30,9 @@ CASES = [
     (batch.time_text_quality, batch_sql.TIME_TEXT_QUALITY_SQL),
     (batch.parse_event_time, batch_sql.PARSE_EVENT_TIME_SQL),
     (batch.table_row_count, batch_sql.TABLE_ROW_COUNT_SQL),
+    (batch.deployment_frequency, batch_sql.DEPLOYMENT_FREQUENCY_SQL),
+    (batch.build_outcomes, batch_sql.BUILD_OUTCOMES_SQL),
+    (batch.stage_breakdown, batch_sql.STAGE_BREAKDOWN_SQL),
     (topic.message_redeliveries, topic_sql.MESSAGE_REDELIVERIES_SQL),
     (topic.topic_offset_ranges, topic_sql.TOPIC_OFFSET_RANGES_SQL),
     (topic.late_messages, topic_sql.LATE_MESSAGES_SQL),
