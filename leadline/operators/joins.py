@@ -20,7 +20,7 @@ def issue_commit_join(issues: DataFrame, commits: DataFrame, *, min_rows=DEFAULT
     """Each issues row paired with each commits row naming it."""
     i = issues.where(F.col("issue_id").isNotNull()).select(*ISSUE_KEY, "issue_created_time")
     c = commits.where(F.col("issue_id").isNotNull()).select(*ISSUE_KEY, "commit_id", "commit_time")
-    j = skew_safe_join(c, i, ISSUE_KEY, min_rows=min_rows)
+    j = skew_safe_join(i, c, ISSUE_KEY, min_rows=min_rows)
     return j.select("tenant_id", "issue_id", "issue_created_time", "commit_id", "commit_time")
 
 
@@ -28,7 +28,7 @@ def commit_build_join(commits: DataFrame, builds: DataFrame, *, min_rows=DEFAULT
     """Each commits row paired with each builds row of that commit: a build's only route to an issue."""
     c = commits.where(F.col("commit_id").isNotNull()).select(*COMMIT_KEY, "issue_id")
     b = builds.where(F.col("commit_id").isNotNull()).select(*COMMIT_KEY, "build_id", "build_end_time")
-    j = skew_safe_join(b, c, COMMIT_KEY, min_rows=min_rows)
+    j = skew_safe_join(c, b, COMMIT_KEY, min_rows=min_rows)
     return j.select("tenant_id", "commit_id", "issue_id", "build_id", "build_end_time")
 
 
@@ -36,5 +36,5 @@ def issue_deployment_join(issues: DataFrame, deployments: DataFrame, *, min_rows
     """Each issues row paired with each deployments row of that issue."""
     i = issues.where(F.col("issue_id").isNotNull()).select(*ISSUE_KEY, "issue_created_time")
     d = deployments.where(F.col("issue_id").isNotNull()).select(*ISSUE_KEY, "deployment_id", "deploy_end_time")
-    j = skew_safe_join(d, i, ISSUE_KEY, min_rows=min_rows)
+    j = skew_safe_join(i, d, ISSUE_KEY, min_rows=min_rows)
     return j.select("tenant_id", "issue_id", "issue_created_time", "deployment_id", "deploy_end_time")

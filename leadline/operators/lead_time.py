@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from leadline.functions.time import lead_hours, parse_event_time
 from leadline.operators.joins import COMMIT_KEY, ISSUE_KEY
-from leadline.operators.skew import DEFAULT_HOT_KEY_ROWS, find_hot_keys, salted_join
+from leadline.operators.skew import DEFAULT_HOT_KEY_ROWS, find_hot_keys, merge_hot, salted_join
 from leadline.sources.tables import Feeds
 
 PATH_COLUMNS = [
@@ -47,17 +47,16 @@ def lead_time_paths(feeds: Feeds, *, min_rows: int | None = DEFAULT_HOT_KEY_ROWS
     d = (feeds.deployments.where(F.col("issue_id").isNotNull())
          .select(*ISSUE_KEY, parse_event_time("deploy_end_time").alias("cd_deployed_time")))
 
-    if min_rows is None:
-        hot = {"builds": [], "deployments": [], "commits": []}
-    else:
-        hot = find_hot_keys({"builds": (b, COMMIT_KEY), "deployments": (d, ISSUE_KEY),
-                             "commits": (c, ISSUE_KEY)}, min_rows)
-    commit_builds = (salted_join(b, c, COMMIT_KEY, hot["builds"])
+    sides = {"builds@commit": (b, COMMIT_KEY), "commits@commit": (c, COMMIT_KEY),
+             "deployments@issue": (d, ISSUE_KEY), "issues@issue": (i, ISSUE_KEY), "commits@issue": (c, ISSUE_KEY)}
+    hot = {k: [] for k in sides} if min_rows is None else find_hot_keys(sides, min_rows)
+    commit_builds = (salted_join(b, c, COMMIT_KEY, hot["builds@commit"], hot["commits@commit"])
                      .select(*ISSUE_KEY, "github_commit_time", "ci_build_completion_time"))
-    issue_deploys = (salted_join(d, i, ISSUE_KEY, hot["deployments"])
+    issue_deploys = (salted_join(d, i, ISSUE_KEY, hot["deployments@issue"], hot["issues@issue"])
                      .withColumn("total_lead_time_hours",
                                  lead_hours("jira_created_time", "cd_deployed_time")))
-    paths = salted_join(commit_builds, issue_deploys, ISSUE_KEY, hot["commits"])
+    paths = salted_join(commit_builds, issue_deploys, ISSUE_KEY, hot["commits@issue"],
+                        merge_hot(hot["deployments@issue"], hot["issues@issue"]))
     return paths.select(*PATH_COLUMNS)
 
 

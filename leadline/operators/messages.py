@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leadline.functions.messages import decode_payload, json_keys, parse_union, union_columns
 from leadline.functions.time import parse_event_time
 from leadline.schemas import UNION_FIELDS
+from leadline.session import reliable_checkpoint
 
 # Offsets per block when scanning a partition in order; blocks bound the rows one task sorts.
 OFFSET_BLOCK = 1 << 20
@@ -62,7 +63,7 @@ def write_quarantine(messages: DataFrame, good_path: str, quarantine_path: str)
     The classification is computed once (checkpointed to the session's checkpoint folder) so
     both writes see the same rows even if an executor is lost in between.
     """
-    classified = classify_messages(messages).checkpoint()
+    classified = reliable_checkpoint(classify_messages(messages))
     (classified.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "raw_text")
      .write.mode("overwrite").parquet(quarantine_path))
     (classified.where(F.col("reason").isNull())

@@ -4,11 +4,11 @@ A single key (the chore issue every team commits against, one busy commit) can h
 share of one side of a join. A plain shuffle join sends all of that key's rows to one task.
 Here the keys whose row count reaches ``min_rows`` are found with one partial (map-side
 combined) aggregate over all join sides at once; there are at most ``rows / min_rows`` of them,
-so the list is small by construction. Rows of a hot key on the large side are spread over
+so the list is small by construction. Rows of a hot key are spread over
 ``ceil(count / min_rows)`` salts by a deterministic hash of the row (so a retried task gives
-the same salts), and the small side's rows of that key are repeated once per salt. Other keys
-keep salt 0, so their plan is an ordinary equi-join. Adaptive execution's skew-join splitting
-stays on as a second line of defence.
+the same salts), and the other side's rows of that key are repeated once per salt; a key hot
+on both sides is spread over a grid of salts. Other keys keep salt 0, so their plan is an
+ordinary equi-join. Adaptive execution's skew-join splitting stays on as well.
 
 Key columns are strings.
 """
@@ -21,8 +21,9 @@ from pyspark.sql import types as T
 
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 
-_SALT = "_salt"
 _SALTS = "_salts"
+_LEFT = "_left_salts"
+_RIGHT = "_right_salts"
 
 HotKeys = list[tuple[tuple[str, ...], int]]
 
@@ -46,42 +47,59 @@ def find_hot_keys(sides: dict[str, tuple[DataFrame, list[str]]], min_rows: int)
     return out
 
 
-def hot_key_frame(spark: SparkSession, keys: list[str], hot: HotKeys) -> DataFrame:
+def hot_key_frame(spark: SparkSession, keys: list[str], left_hot: HotKeys, right_hot: HotKeys) -> DataFrame:
+    """One row per hot key with its left and right salt counts (1 where a side is not hot)."""
+    lh, rh = dict(left_hot), dict(right_hot)
     schema = T.StructType([*(T.StructField(k, T.StringType(), True) for k in keys),
-                           T.StructField(_SALTS, T.IntegerType(), False)])
-    return spark.createDataFrame([(*k, s) for k, s in hot], schema)
-
-
-def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot: HotKeys) -> DataFrame:
-    """Inner equi-join of ``big`` and ``small`` on ``keys``, with the given hot keys of ``big`` salted.
-
-    The result has the columns of ``big.join(small, keys)`` and exactly its rows.
-    """
-    if not hot:
-        return big.join(small, keys, "inner")
-    hot_side = F.broadcast(hot_key_frame(big.sparkSession, keys, hot))
-    big_cols = big.columns
-    salted_big = (big.join(hot_side, keys, "left")
-                  .withColumn(_SALT, F.when(F.col(_SALTS).isNull(), F.lit(0))
-                              .otherwise(F.pmod(F.xxhash64(*big_cols), F.col(_SALTS))).cast("int"))
-                  .drop(_SALTS))
-    salted_small = (small.join(hot_side, keys, "left")
-                    .withColumn(_SALT, F.explode(F.when(F.col(_SALTS).isNull(), F.array(F.lit(0)))
-                                                 .otherwise(F.sequence(F.lit(0), F.col(_SALTS) - 1))))
-                    .drop(_SALTS))
-    joined = salted_big.join(salted_small, keys + [_SALT], "inner").drop(_SALT)
-    return joined.select(*keys, *[c for c in big_cols if c not in keys],
-                         *[c for c in small.columns if c not in keys])
-
-
-def skew_safe_join(big: DataFrame, small: DataFrame, keys: list[str], *,
-                   key_rows: DataFrame | None = None, min_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
-    """Inner join that salts the hot keys of ``big``.
-
-    ``key_rows`` is a cheap frame with the key columns whose per-key row counts track those of
-    ``big`` (by default ``big`` itself). ``min_rows=None`` gives a plain join.
+                           T.StructField(_LEFT, T.IntegerType(), False), T.StructField(_RIGHT, T.IntegerType(), False)])
+    rows = [(*k, lh.get(k, 1), rh.get(k, 1)) for k in sorted(set(lh) | set(rh), key=lambda t: tuple(map(str, t)))]
+    return spark.createDataFrame(rows, schema)
+
+
+def _salted(df: DataFrame, hot: DataFrame, keys: list[str], own: str, other: str,
+            own_salt: str, other_salt: str) -> DataFrame:
+    cols = df.columns
+    return (df.join(hot, keys, "left")
+            .withColumn(own_salt, F.when(F.col(own).isNull(), F.lit(0))
+                        .otherwise(F.pmod(F.xxhash64(*cols), F.col(own))).cast("int"))
+            .withColumn(other_salt, F.explode(F.when(F.col(other).isNull(), F.array(F.lit(0)))
+                                              .otherwise(F.sequence(F.lit(0), F.col(other) - 1))))
+            .drop(_LEFT, _RIGHT))
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: list[str], left_hot: HotKeys = (),
+                right_hot: HotKeys = ()) -> DataFrame:
+    """Inner equi-join on ``keys`` with hot keys spread over a grid of salts.
+
+    A key hot on the left with ``a`` salts and on the right with ``b`` salts (1 when not hot
+    there) is split into ``a x b`` join keys: each left row takes salt ``hash mod a`` and is
+    repeated over the ``b`` right salts, each right row the reverse, so every matching pair
+    meets exactly once and a key that is large on both sides is still spread out. The result
+    has the columns of ``left.join(right, keys)`` and exactly its rows.
     """
+    if not left_hot and not right_hot:
+        return left.join(right, keys, "inner")
+    hot = F.broadcast(hot_key_frame(left.sparkSession, keys, list(left_hot), list(right_hot)))
+    l_salted = _salted(left, hot, keys, _LEFT, _RIGHT, "_s_left", "_s_right")
+    r_salted = _salted(right, hot, keys, _RIGHT, _LEFT, "_s_right", "_s_left")
+    joined = l_salted.join(r_salted, keys + ["_s_left", "_s_right"], "inner").drop("_s_left", "_s_right")
+    return joined.select(*keys, *[c for c in left.columns if c not in keys],
+                         *[c for c in right.columns if c not in keys])
+
+
+def merge_hot(*lists: HotKeys) -> HotKeys:
+    """Hot keys of several sources, keeping the largest salt count per key."""
+    out: dict[tuple[str, ...], int] = {}
+    for hot in lists:
+        for k, salts in hot:
+            out[k] = max(out.get(k, 1), salts)
+    return sorted(out.items(), key=lambda kv: tuple(map(str, kv[0])))
+
+
+def skew_safe_join(left: DataFrame, right: DataFrame, keys: list[str], *,
+                   min_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """Inner join whose hot keys (on either side) are salted; ``min_rows=None`` gives a plain join."""
     if min_rows is None:
-        return big.join(small, keys, "inner")
-    source = key_rows if key_rows is not None else big
-    return salted_join(big, small, keys, find_hot_keys({"big": (source, keys)}, min_rows)["big"])
+        return left.join(right, keys, "inner")
+    hot = find_hot_keys({"left": (left, keys), "right": (right, keys)}, min_rows)
+    return salted_join(left, right, keys, hot["left"], hot["right"])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from leadline.operators.lead_time import lead_time_paths
 from leadline.schemas import FEED_FIELDS, FEEDS
+from leadline.session import reliable_checkpoint
 from leadline.sources.catalog import TenantCatalog
 from leadline.sources.landing import scan_documents, validate_files
 from leadline.sources.tables import Feeds
@@ -36,7 +37,8 @@ def ingest_feeds(catalog: TenantCatalog, tenants: DataFrame, files: DataFrame) -
     """
     namespaces = tenant_namespaces(tenants)
     checked = validate_files(files.select("file_path", "tenant_id", "feed", "content"),
-                             keep_elements=True).drop("content").checkpoint()
+                             keep_elements=True).drop("content")
+    checked = reliable_checkpoint(checked)
     loaded = checked.where(F.col("valid"))
     for feed in FEEDS:
         fields = list(FEED_FIELDS[feed])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadline.session import scratch_folder, use_utc
+from leadline.session import reliable_checkpoint, scratch_folder, use_utc
 from leadline.sources import landing
 from leadline.sources.tables import read_table
 
@@ -20,7 +20,7 @@ def split_landing_files(files: DataFrame, valid_path: str, failed_path: str) ->
 
     Validation runs once (checkpointed) so the two outputs partition the input exactly.
     """
-    checked = landing.validate_files(files).checkpoint()
+    checked = reliable_checkpoint(landing.validate_files(files))
     checked.where(F.col("valid")).drop("valid", "reason").write.mode("overwrite").parquet(valid_path)
     checked.where(~F.col("valid")).drop("valid", "records").write.mode("overwrite").parquet(failed_path)
 

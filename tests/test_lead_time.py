@@ -141,12 +141,9 @@ def test_salted_joins_equal_plain_joins(spark, odd):
     salted = lead_time_paths(f, min_rows=2).collect()
     assert len(plain) > 0
     same_rows(salted, plain)
-    for fn in (joins.issue_commit_join, joins.commit_build_join):
-        a = fn(f.issues if fn is joins.issue_commit_join else f.commits,
-               f.commits if fn is joins.issue_commit_join else f.builds, min_rows=None).collect()
-        b = fn(f.issues if fn is joins.issue_commit_join else f.commits,
-               f.commits if fn is joins.issue_commit_join else f.builds, min_rows=1).collect()
-        same_rows(b, a)
+    for fn, x, y in ((joins.issue_commit_join, f.issues, f.commits), (joins.commit_build_join, f.commits, f.builds),
+                     (joins.issue_deployment_join, f.issues, f.deployments)):
+        same_rows(fn(x, y, min_rows=1).collect(), fn(x, y, min_rows=None).collect())
 
 
 def test_salted_join_spreads_a_hot_key(spark):
@@ -160,6 +157,16 @@ def test_salted_join_spreads_a_hot_key(spark):
     assert skew_safe_join(big, small, ["k"], min_rows=None).count() == 2000
 
 
+def test_key_hot_on_both_sides_meets_every_pair_once(spark):
+    left = spark.range(300).select(F.when(F.col("id") < 200, "hot").otherwise("cold").alias("k"), F.col("id").alias("v"))
+    right = spark.range(50).select(F.when(F.col("id") < 40, "hot").otherwise("cold").alias("k"), F.col("id").alias("w"))
+    hot = find_hot_keys({"l": (left, ["k"]), "r": (right, ["k"])}, 15)
+    assert dict(hot["l"])[("hot",)] == 14 and dict(hot["r"])[("hot",)] == 3
+    got = salted_join(left, right, ["k"], hot["l"], hot["r"])
+    same_rows(got.collect(), left.join(right, "k").collect())
+    assert skew_safe_join(left, right, ["k"], min_rows=15).count() == 200 * 40 + 100 * 10
+
+
 def test_flagship_reads_whole_tables(spark, sf0001):
     f = Feeds.read(spark, sf0001)
     n = lead_time_paths(f).count()
