@@ -33,7 +33,7 @@ TIME_COLUMNS: tuple[tuple[str, str], ...] = (
     ("deployments", "deploy_end_time"),
 )
 
-# Names of the lead time result columns (the output contract of batch and stream jobs).
+# Names of the lead time result columns (the output columns of batch and stream jobs).
 RESULT_COLUMNS: tuple[str, ...] = (
     "issue_id", "jira_created_time", "github_commit_time",
     "ci_build_completion_time", "cd_deployed_time", "total_lead_time_hours",

@@ -14,7 +14,7 @@ from leadline.sources.landing import (
 from leadline.sources.tables import read_table
 
 
-def reference_reason(content, feed):
+def rule_reason(content, feed):
     """The validation rules, stated directly with Python's strict JSON parser."""
     if content is None:
         return "null"
@@ -42,12 +42,12 @@ def reference_reason(content, feed):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_validation_matches_reference(spark, scale):
+def test_validation_matches_the_rules(spark, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     files = read_table(spark, folder, "feed_files")
     got = {r.file_path: (r.reason, r.records) for r in validate_files(files).collect()}
     for r in files.collect():
-        want = reference_reason(r.content, r.feed)
+        want = rule_reason(r.content, r.feed)
         n = len(json.loads(r.content.lstrip("﻿"))) if want is None else None
         assert got[r.file_path] == (want, n), r.file_path
 
@@ -79,7 +79,7 @@ def test_crafted_reasons(spark):
     df = spark.createDataFrame([(p, "t", f, c) for p, f, c in CRAFTED], "file_path string, tenant_id string, feed string, content string")
     got = {r.file_path: r.reason for r in validate_files(df).collect()}
     for p, f, c in CRAFTED:
-        assert got[p] == reference_reason(c, f), p
+        assert got[p] == rule_reason(c, f), p
 
 
 def test_scan_documents_matches_json(spark, sf001):

@@ -16,7 +16,7 @@ _RX = re.compile(r"^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2})(?:[T ](\d{1,2}):(\d{1,2})(
                  r"(Z|[+-]\d{2}:\d{2})?$", re.ASCII)
 
 
-def reference_parse(text):
+def rule_parse(text):
     """The reading rules, directly: strict shape, real date and time, zone shifts to UTC."""
     if text is None:
         return None
@@ -50,7 +50,7 @@ def _check(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = df.select("t", parse_event_time("t").alias("ts"), epoch_seconds(parse_event_time("t")).alias("e")).collect()
     for r in got:
-        want = reference_parse(r.t)
+        want = rule_parse(r.t)
         assert r.ts == want, r.t
         if want is not None:
             whole = (want - dt.datetime(1970, 1, 1)) // dt.timedelta(seconds=1)
