@@ -34,79 +34,97 @@ def lead_time_by_issue_attributed(spark: SparkSession, folder: str) -> DataFrame
 
 
 def issue_commit_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each issue row paired with each commit row naming it, within a tenant."""
     f = _feeds(spark, folder)
     return joins.issue_commit_join(f.issues, f.commits)
 
 
 def commit_build_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each commit row paired with each build row of that commit, within a tenant."""
     f = _feeds(spark, folder)
     return joins.commit_build_join(f.commits, f.builds)
 
 
 def issue_deployment_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each issue row paired with each deployment row of that issue, within a tenant."""
     f = _feeds(spark, folder)
     return joins.issue_deployment_join(f.issues, f.deployments)
 
 
 def lead_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile of per-issue lead time per tenant."""
     return reports.lead_time_percentiles(lead_time.lead_time_by_issue(_feeds(spark, folder)))
 
 
 def tenant_lead_time_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tenant: issues, issues with a lead time, and mean, minimum, maximum and negative counts."""
     f = _feeds(spark, folder)
     return reports.tenant_lead_time_summary(lead_time.lead_time_by_issue(f), read_table(spark, folder, "tenants"))
 
 
 def monthly_lead_time_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tenant and UTC month of deployment: issues shipped, mean and longest lead time."""
     return reports.monthly_lead_time_trend(lead_time.lead_time_by_issue(_feeds(spark, folder)))
 
 
 def slowest_issues_per_tenant(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten issues with the longest lead time in each tenant."""
     return reports.slowest_issues(lead_time.lead_time_by_issue(_feeds(spark, folder)), 10)
 
 
 def lead_time_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Per issue, how many flagship rows it produces, counted without producing them."""
     return reports.lead_time_fanout(_feeds(spark, folder))
 
 
 def incomplete_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Per issue, which delivery stages exist and whether the flagship result includes it."""
     return reports.incomplete_issues(_feeds(spark, folder))
 
 
 def negative_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagship combinations whose deployment ended before the issue was created."""
     return reports.negative_lead_times(lead_time.lead_time_paths(_feeds(spark, folder)))
 
 
 def stage_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours each build and each deployment took from start to end."""
     f = _feeds(spark, folder)
     return reports.stage_durations(f.builds, f.deployments)
 
 
 def result_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 20 flagship rows as text cut to 20 characters, for reading."""
     return reports.result_preview(lead_time.lead_time_paths(_feeds(spark, folder)))
 
 
 def feed_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows occurring two or more times, identical in every column, per feed table."""
     return quality.feed_duplicate_rows(_feeds(spark, folder))
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows whose issue or commit reference matches nothing in the tenant."""
     return quality.orphan_references(_feeds(spark, folder))
 
 
 def issue_key_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Issue keys written several ways (case, surrounding spaces) that exact matching splits."""
     return quality.issue_key_variants(_feeds(spark, folder))
 
 
 def cross_tenant_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Issue keys used by two or more tenants."""
     return quality.cross_tenant_keys(_feeds(spark, folder).issues)
 
 
 def issue_created_twice(spark: SparkSession, folder: str) -> DataFrame:
+    """Issues recorded with two or more distinct creation instants."""
     return quality.issue_created_twice(_feeds(spark, folder).issues)
 
 
 def time_text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per time column: rows, NULLs, unreadable, zoned and fractional texts."""
     return quality.time_text_quality(_feeds(spark, folder))
 
 
@@ -116,10 +134,12 @@ def parse_event_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each delivery table, repeats included."""
     return quality.table_row_counts({n: read_table(spark, folder, n) for n in DELIVERY_TABLES})
 
 
 def distinct_issue_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct issue keys mentioned per tenant (within a few per cent)."""
     f = _feeds(spark, folder)
     return quality.distinct_issue_estimate(f, read_table(spark, folder, "tenants"))
 

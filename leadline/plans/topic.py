@@ -18,10 +18,12 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payload_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Each topic record's message text with its position."""
     return ops.payload_decode(_messages(spark, folder))
 
 
 def mixed_event_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Every topic message parsed against the union of the four feed schemas."""
     return ops.mixed_event_parse(_messages(spark, folder))
 
 
@@ -33,14 +35,17 @@ def bad_message_quarantine(spark: SparkSession, folder: str, out: str | None = N
 
 
 def message_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads delivered two or more times, with copies, positions and send times."""
     return ops.message_redeliveries(_messages(spark, folder))
 
 
 def topic_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: offset and time ranges, records and out-of-order rows."""
     return ops.topic_offset_ranges(_messages(spark, folder))
 
 
 def late_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic records sent more than a day after the event they carry."""
     return ops.late_messages(_messages(spark, folder))
 
 

@@ -19,9 +19,14 @@ RECOMMENDED_CONF = {
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def build_session(master: str = "local[*]", app_name: str = "leadline", **conf: str) -> SparkSession:
-    """A session with the recommended settings; extra settings override them."""
-    builder = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+def build_session(master: str | None = "local[*]", app_name: str = "leadline", **conf: str) -> SparkSession:
+    """A session with the recommended settings; extra settings override them.
+
+    ``master=None`` leaves the master to ``spark-submit`` (cluster runs).
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    if master:
+        builder = builder.master(master)
     for k, v in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
