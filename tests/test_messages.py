@@ -81,3 +81,32 @@ def test_redeliveries_and_replay(spark):
     assert [(bytes(x.value), x.copies, x.positions) for x in r] == [(b"x", 3, 2)]
     replay = replay_from_time(df, dt.datetime(2025, 1, 1, 12))
     assert sorted((x.partition, x.offset) for x in replay.collect()) == [(1, 5), (1, 5)]
+
+
+def _rule_fields(value):
+    """Message fields by the parsing rules, with Python's strict JSON parser."""
+    import json
+    from leadline.schemas import UNION_FIELDS
+    if value is None:
+        return (None,) * len(UNION_FIELDS)
+    text = bytes(value).decode("utf-8", errors="replace")
+    try:
+        doc = None if text.startswith("﻿") else json.loads(text)
+    except ValueError:
+        doc = None
+    if not isinstance(doc, dict):
+        return (None,) * len(UNION_FIELDS)
+    out = []
+    for f in UNION_FIELDS:
+        v = doc.get(f)
+        out.append(v if v is None or isinstance(v, str) else json.dumps(v, separators=(",", ":")))
+    return tuple(out)
+
+
+def test_union_parse_matches_the_rules_on_every_message(spark, sf001, odd):
+    from leadline.schemas import UNION_FIELDS
+    for folder in (sf001, odd):
+        m = read_table(spark, folder, "feed_messages")
+        got = {(r.partition, r.offset): tuple(r[f] for f in UNION_FIELDS) for r in mixed_event_parse(m).collect()}
+        for r in m.select("partition", "offset", "value").collect():
+            assert got[(r.partition, r.offset)] == _rule_fields(r.value), (folder, r.partition, r.offset)
