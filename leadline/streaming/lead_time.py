@@ -111,10 +111,15 @@ def start_build_attribution(builds_records: DataFrame, commits_records: DataFram
 
 
 def keyed_events(records: DataFrame, builds_records: DataFrame, commits_records: DataFrame) -> DataFrame:
-    """Milestones of messages with an issue key, plus builds attributed to their commits' issues."""
+    """Milestones of messages with an issue key, plus builds attributed to their commits' issues.
+
+    Only (commit_id, build end) and (commit_id, issue_id) enter the join, so its unbounded state
+    holds two short columns per message.
+    """
     keyed = topic_milestones(records).where(F.col("issue_id").isNotNull())
-    attributed = (attributed_builds(build_messages(builds_records), commit_messages(commits_records))
-                  .select("issue_id", F.col("ci_build_completion_time").alias("built")))
+    builds = (build_messages(builds_records).where(F.col("commit_id").isNotNull())
+              .select("commit_id", F.col("ci_build_completion_time").alias("built")))
+    attributed = builds.join(commit_messages(commits_records), "commit_id", "inner").select("issue_id", "built")
     return union_milestones(keyed, attributed).select("issue_id", "created", "committed", "built", "deployed")
 
 
