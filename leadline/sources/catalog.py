@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import unquote
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +28,6 @@ class SchemaMismatch(ValueError):
     """A write whose columns differ by name from the target table's columns."""
 
 
-# Characters Spark escapes (as %XX) in partition folder names.
-_ESCAPED = set('"#%\'*/:=?\\\x7f{[]}^')
-
-
-def partition_folder_value(value: str) -> str:
-    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED or ord(ch) < 0x20 else ch for ch in value)
-
-
 class TenantCatalog:
     """Feed tables of many tenants under one warehouse folder."""
 
@@ -112,11 +105,11 @@ class TenantCatalog:
             if self.exists(name):
                 self.check_columns(name, data_cols)
         folder = self._new_folder(f"{feed}-load")
-        records.select("tenant_id", *cols).write.partitionBy("tenant_id").parquet(folder)
+        rows = records.select("tenant_id", *cols)
+        rows.write.partitionBy("tenant_id").parquet(folder)
         written = []
-        for tenant in self._partition_values(folder, "tenant_id"):
+        for tenant, location in self._partition_folders(folder, "tenant_id", rows.schema).items():
             name = self.table_name(namespaces[tenant], feed)
-            location = f"{folder}/tenant_id={partition_folder_value(tenant)}"
             self.ensure_namespace(namespaces[tenant])
             if self.exists(name):
                 self.point_to(name, location)
@@ -126,18 +119,16 @@ class TenantCatalog:
             written.append(name)
         return written
 
-    def _partition_values(self, folder: str, column: str) -> list[str]:
-        """Values of a partition column, from the folder names of a written dataset."""
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def _partition_folders(self, folder: str, column: str, schema) -> dict[str, str]:
+        """Partition value -> its folder, from the file paths of a written dataset (a listing)."""
         prefix = f"{column}="
-        values = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(prefix):
-                values.append(jvm.java.net.URLDecoder.decode(name[len(prefix):].replace("+", "%2B"), "UTF-8"))
-        return sorted(values)
+        out = {}
+        for path in self.spark.read.schema(schema).parquet(folder).inputFiles():
+            parts = path.split("/")
+            for k, part in enumerate(parts):
+                if part.startswith(prefix):
+                    out[unquote(part[len(prefix):])] = "/".join(parts[:k + 1])
+        return dict(sorted(out.items()))
 
     def scan(self, name: str) -> DataFrame:
         """Current rows of one table by its qualified name."""

@@ -116,3 +116,14 @@ def test_feeds_to_lead_time_on_tables(spark, catalog, sf0001):
     from leadline.sources.tables import Feeds
     from tests.compare import same_rows
     same_rows(ingest.tables_lead_time_paths(catalog, tenants).collect(), lead_time_paths(Feeds.read(spark, sf0001)).collect())
+
+
+def test_publish_handles_tenant_codes_that_need_escaping(spark, catalog):
+    a, b = ns(), ns()
+    rows = spark.createDataFrame([("t/x=1", "I-1", None, None, "s"), ("t b%", "I-2", None, None, "s")],
+                                 "tenant_id string, issue_id string, issue_created_time string, "
+                                 "issue_resolved_time string, status string")
+    written = catalog.publish("issues", rows, {"t/x=1": a, "t b%": b})
+    assert sorted(written) == sorted([f"{a}.issues", f"{b}.issues"])
+    assert [r.issue_id for r in catalog.scan(f"{a}.issues").collect()] == ["I-1"]
+    assert [r.issue_id for r in catalog.scan(f"{b}.issues").collect()] == ["I-2"]
