@@ -120,11 +120,15 @@ class TenantCatalog:
         return written
 
     def _partition_folders(self, folder: str, column: str, schema) -> dict[str, str]:
-        """Partition value -> its folder, from the file paths of a written dataset (a listing)."""
+        """Partition value -> its folder, from the file paths of a written dataset (a listing).
+
+        Listed paths are URIs; once decoded, folder names still carry Spark's own escaping of
+        the partition value, which is decoded separately.
+        """
         prefix = f"{column}="
         out = {}
-        for path in self.spark.read.schema(schema).parquet(folder).inputFiles():
-            parts = path.split("/")
+        for uri in self.spark.read.schema(schema).parquet(folder).inputFiles():
+            parts = unquote(uri).split("/")
             for k, part in enumerate(parts):
                 if part.startswith(prefix):
                     out[unquote(part[len(prefix):])] = "/".join(parts[:k + 1])
