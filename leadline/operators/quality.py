@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadline.functions.time import epoch_seconds, has_fraction, has_zone, parse_event_time
 from leadline.operators.joins import COMMIT_KEY, ISSUE_KEY
+from leadline.operators.skew import DEFAULT_HOT_KEY_ROWS, find_hot_keys, salted_join
 from leadline.schemas import FEEDS, TIME_COLUMNS
 from leadline.sources.tables import Feeds
 
@@ -31,18 +32,27 @@ def feed_duplicate_rows(feeds: Feeds) -> DataFrame:
     return union_all(out)
 
 
-def orphan_references(feeds: Feeds) -> DataFrame:
+def orphan_references(feeds: Feeds, min_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Rows whose reference matches nothing in the tenant: commits/deployments to unknown issues,
-    builds to unknown commits. Anti joins against distinct key sets; repeats are kept."""
+    builds to unknown commits.
+
+    Anti joins against distinct key sets; repeats are kept. A reference held by a large share
+    of rows (the chore issue) is salted, so its rows are checked by many tasks.
+    """
     issue_keys = feeds.issues.where(F.col("issue_id").isNotNull()).select(*ISSUE_KEY).distinct()
     commit_keys = feeds.commits.where(F.col("commit_id").isNotNull()).select(*COMMIT_KEY).distinct()
-    c = (feeds.commits.where(F.col("issue_id").isNotNull()).join(issue_keys, ISSUE_KEY, "left_anti")
+    commits = feeds.commits.where(F.col("issue_id").isNotNull())
+    deploys = feeds.deployments.where(F.col("issue_id").isNotNull())
+    builds = feeds.builds.where(F.col("commit_id").isNotNull())
+    sides = {"commits": (commits, ISSUE_KEY), "deployments": (deploys, ISSUE_KEY), "builds": (builds, COMMIT_KEY)}
+    hot = {k: [] for k in sides} if min_rows is None else find_hot_keys(sides, min_rows)
+    c = (salted_join(commits, issue_keys, ISSUE_KEY, hot["commits"], how="left_anti")
          .select("tenant_id", F.lit("commit_issue").alias("kind"), F.col("commit_id").alias("row_id"),
                  F.col("issue_id").alias("reference")))
-    d = (feeds.deployments.where(F.col("issue_id").isNotNull()).join(issue_keys, ISSUE_KEY, "left_anti")
+    d = (salted_join(deploys, issue_keys, ISSUE_KEY, hot["deployments"], how="left_anti")
          .select("tenant_id", F.lit("deployment_issue").alias("kind"), F.col("deployment_id").alias("row_id"),
                  F.col("issue_id").alias("reference")))
-    b = (feeds.builds.where(F.col("commit_id").isNotNull()).join(commit_keys, COMMIT_KEY, "left_anti")
+    b = (salted_join(builds, commit_keys, COMMIT_KEY, hot["builds"], how="left_anti")
          .select("tenant_id", F.lit("build_commit").alias("kind"), F.col("build_id").alias("row_id"),
                  F.col("commit_id").alias("reference")))
     return union_all([c, d, b])

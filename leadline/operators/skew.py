@@ -68,7 +68,7 @@ def _salted(df: DataFrame, hot: DataFrame, keys: list[str], own: str, other: str
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: list[str], left_hot: HotKeys = (),
-                right_hot: HotKeys = ()) -> DataFrame:
+                right_hot: HotKeys = (), how: str = "inner") -> DataFrame:
     """Inner equi-join on ``keys`` with hot keys spread over a grid of salts.
 
     A key hot on the left with ``a`` salts and on the right with ``b`` salts (1 when not hot
@@ -76,7 +76,20 @@ def salted_join(left: DataFrame, right: DataFrame, keys: list[str], left_hot: Ho
     repeated over the ``b`` right salts, each right row the reverse, so every matching pair
     meets exactly once and a key that is large on both sides is still spread out. The result
     has the columns of ``left.join(right, keys)`` and exactly its rows.
+
+    ``how="left_semi"`` or ``"left_anti"`` keeps or drops left rows by whether the key exists on
+    the right; only the left side is salted then, and the right side's rows of a hot key (best
+    a distinct key set) are repeated once per salt.
     """
+    if how in ("left_semi", "left_anti"):
+        if not left_hot:
+            return left.join(right, keys, how)
+        hot = F.broadcast(hot_key_frame(left.sparkSession, keys, list(left_hot), []))
+        l_salted = _salted(left, hot, keys, _LEFT, _RIGHT, "_s_left", "_s_right")
+        r_salted = _salted(right.select(*keys), hot, keys, _RIGHT, _LEFT, "_s_right", "_s_left")
+        return l_salted.join(r_salted, keys + ["_s_left", "_s_right"], how).select(*left.columns)
+    if how != "inner":
+        raise ValueError(f"unsupported join type {how!r}")
     if not left_hot and not right_hot:
         return left.join(right, keys, "inner")
     hot = F.broadcast(hot_key_frame(left.sparkSession, keys, list(left_hot), list(right_hot)))

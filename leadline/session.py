@@ -7,11 +7,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings for large runs: adaptive execution re-plans joins and splits skewed partitions at
-# runtime, and coalesces small shuffle partitions.
+# Settings for large runs: adaptive execution re-plans joins at runtime, splits skewed join
+# partitions and coalesces small shuffle partitions towards the advisory size, so a generous
+# spark.sql.shuffle.partitions (set per cluster) never leaves thousands of tiny tasks.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }

@@ -182,3 +182,15 @@ def test_stage_parts_add_up_to_the_lead_time(spark, sf001):
         parts = (r.coding_hours, r.build_hours, r.release_hours)
         if None not in parts:
             assert abs(sum(parts) - r.total_lead_time_hours) <= 0.015 + 1e-9
+
+
+def test_salted_anti_and_semi_joins_equal_plain(spark, odd):
+    from leadline.operators.quality import orphan_references
+    f = Feeds.read(spark, odd)
+    same_rows(orphan_references(f, min_rows=1).collect(), orphan_references(f, min_rows=None).collect())
+    left = spark.range(500).select(F.when(F.col("id") < 400, "hot").otherwise(F.col("id").cast("string")).alias("k"),
+                                   F.col("id").alias("v"))
+    right = spark.createDataFrame([("hot",), ("450",)], "k string")
+    hot = find_hot_keys({"l": (left, ["k"])}, 50)["l"]
+    for how in ("left_semi", "left_anti"):
+        same_rows(salted_join(left, right, ["k"], hot, how=how).collect(), left.join(right, "k", how).collect())
