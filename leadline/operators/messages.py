@@ -122,11 +122,13 @@ def event_time_col() -> F.Column:
 def replay_from_time(messages: DataFrame, start) -> DataFrame:
     """Records of each partition from the first offset sent at or after ``start`` onwards.
 
-    The per-partition start offsets form a table with one row per topic partition.
+    The per-partition start offsets form a table with one row per topic partition: its size is
+    set by the topic's partition count, not by the data, so it is broadcast and the records are
+    filtered where they are read, without a shuffle.
     """
     tp = ["topic", "partition"]
     start = start if isinstance(start, F.Column) else F.lit(start).cast("timestamp")
     starts = (messages.where(F.col("timestamp") >= start)
               .groupBy(*tp).agg(F.min("offset").alias("_start")))
-    out = messages.join(starts, tp, "inner").where(F.col("offset") >= F.col("_start"))
+    out = messages.join(F.broadcast(starts), tp, "inner").where(F.col("offset") >= F.col("_start"))
     return out.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
