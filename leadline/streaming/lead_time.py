@@ -27,9 +27,14 @@ STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (off-heap, spills to disk) unless a provider is chosen."""
+    """Keep streaming state in RocksDB (off-heap, spills to disk) instead of the in-memory default.
+
+    Changelog checkpointing makes each micro-batch commit upload only the changed keys rather
+    than state snapshots. Both settings apply to queries started afterwards with a new checkpoint.
+    """
     if not spark.conf.get(STATE_PROVIDER_CONF, None) or "HDFSBacked" in spark.conf.get(STATE_PROVIDER_CONF):
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def parsed_topic(records: DataFrame, *extra: str) -> DataFrame:
