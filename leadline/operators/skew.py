@@ -31,11 +31,18 @@ HotKeys = list[tuple[tuple[str, ...], int]]
 def find_hot_keys(sides: dict[str, tuple[DataFrame, list[str]]], min_rows: int) -> dict[str, HotKeys]:
     """Hot keys of several join sides in one job: name -> [(key values, salts)].
 
-    Each side is (frame, key columns). The result holds at most ``total rows / min_rows``
-    entries, which is what makes collecting and broadcasting it safe.
+    Each side is (frame, key columns); sides sharing a frame are read in one scan. The result
+    holds at most ``total rows / min_rows`` entries, which is what makes collecting and
+    broadcasting it safe.
     """
-    frames = [df.select(F.lit(name).alias("_side"), F.array(*[F.col(k) for k in keys]).alias("_key"))
-              for name, (df, keys) in sides.items()]
+    by_frame: dict[int, tuple[DataFrame, list[tuple[str, list[str]]]]] = {}
+    for name, (df, keys) in sides.items():
+        by_frame.setdefault(id(df), (df, []))[1].append((name, keys))
+    frames = []
+    for df, named_keys in by_frame.values():
+        pairs = [F.struct(F.lit(name).alias("_side"), F.array(*[F.col(k) for k in keys]).alias("_key"))
+                 for name, keys in named_keys]
+        frames.append(df.select(F.explode(F.array(*pairs)).alias("_p")).select("_p._side", "_p._key"))
     union = frames[0]
     for f in frames[1:]:
         union = union.unionByName(f)
