@@ -29,6 +29,21 @@ def read_landing_folder(spark: SparkSession, folder: str, pattern: str = "*.json
             .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content")))
 
 
+# Landing layout: <root>/<tenant>/<feed>/<yyyy>/<mm>/<dd>/<name>.json
+LANDING_PATH = r"/([^/]+)/(issues|commits|builds|deployments)/\d{4}/\d{2}/\d{2}/[^/]+$"
+
+
+def tag_landing_files(files: DataFrame) -> DataFrame:
+    """Add ``tenant_id`` and ``feed`` read from each file's path in the landing layout.
+
+    Files outside the layout get NULLs (and then fail validation, having no known feed).
+    """
+    tenant = F.regexp_extract("file_path", LANDING_PATH, 1)
+    feed = F.regexp_extract("file_path", LANDING_PATH, 2)
+    return files.select("file_path", F.nullif(tenant, F.lit("")).alias("tenant_id"),
+                        F.nullif(feed, F.lit("")).alias("feed"), "content")
+
+
 def strip_bom(content) -> Column:
     c = F.col(content) if isinstance(content, str) else content
     return F.regexp_replace(c, _BOM, "")
@@ -56,11 +71,16 @@ def _is_string_or_null(v: Column) -> Column:
 
 def _reason(content: Column, text: Column, value: Column, elements: Column, objects: Column,
             fields: Column) -> Column:
-    """First failing check, from already parsed columns (each parse is computed once)."""
+    """First failing check, from already parsed columns (each parse is computed once).
+
+    Order: null, empty, not_json, not_array, no_records, not_object, missing_field,
+    extra_field, not_string; a file naming no known feed fails as unknown_feed.
+    """
     def any_object(pred) -> Column:
         return F.exists(objects, pred)
 
     return (F.when(content.isNull(), F.lit("null"))
+            .when(fields.isNull(), F.lit("unknown_feed"))
             .when(text.rlike(r"^\s*$"), F.lit("empty"))
             .when(value.isNull(), F.lit("not_json"))
             .when(elements.isNull(), F.lit("not_array"))

@@ -75,6 +75,12 @@ CRAFTED = [
 ]
 
 
+def test_unknown_feed_never_passes(spark):
+    df = spark.createDataFrame([("x", "t", None, "[]"), ("y", "t", "tickets", '[{"a":"b"}]')],
+                               "file_path string, tenant_id string, feed string, content string")
+    assert {r.reason for r in validate_files(df).collect()} == {"unknown_feed"}
+
+
 def test_crafted_reasons(spark):
     df = spark.createDataFrame([(p, "t", f, c) for p, f, c in CRAFTED], "file_path string, tenant_id string, feed string, content string")
     got = {r.file_path: r.reason for r in validate_files(df).collect()}
@@ -136,3 +142,14 @@ def test_duplicate_files(spark):
     df = spark.createDataFrame(rows, "file_path string, tenant_id string, feed string, content string, landed_at timestamp")
     got = [tuple(r) for r in duplicate_landing_files(df).collect()]
     assert got == [("t", "issues", ["/l/t/issues/a-retry.json", "/l/t/issues/a.json"], 2, dt.datetime(2025, 1, 1))]
+
+
+def test_landing_paths_give_tenant_and_feed(spark, tmp_path):
+    from leadline.sources.landing import tag_landing_files
+    folder = tmp_path / "landing" / "acme" / "builds" / "2025" / "03" / "01"
+    folder.mkdir(parents=True)
+    (folder / "b-1.json").write_text("[]")
+    (tmp_path / "landing" / "stray.json").write_text("[]")
+    got = {r.file_path.rsplit("/", 1)[-1]: (r.tenant_id, r.feed)
+           for r in tag_landing_files(read_landing_folder(spark, str(tmp_path / "landing"))).collect()}
+    assert got == {"b-1.json": ("acme", "builds"), "stray.json": (None, None)}
