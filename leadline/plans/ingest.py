@@ -1,8 +1,8 @@
 """Loading landing files into per-tenant feed tables, and the jobs built on those tables.
 
-A load validates every file against its feed's fields, writes the records of the valid files
-of each feed in one partitioned job, and then switches each affected tenant table to its new
-data in one metadata change. A bad file fails alone; tables with no valid file keep their rows.
+A load validates every file against its feed's fields, writes the records of all valid files
+in one job partitioned by feed and tenant, and then switches each affected tenant table to its
+new data in one metadata change. A bad file fails alone; tables with no valid file keep their rows.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadline.operators.lead_time import lead_time_paths
-from leadline.schemas import FEED_FIELDS, FEEDS
+from leadline.schemas import FEED_FIELDS, FEEDS, UNION_FIELDS
 from leadline.session import reliable_checkpoint
 from leadline.sources.catalog import TenantCatalog
 from leadline.sources.landing import scan_documents, validate_files
@@ -40,10 +40,8 @@ def ingest_feeds(catalog: TenantCatalog, tenants: DataFrame, files: DataFrame) -
                              keep_elements=True).drop("content")
     checked = reliable_checkpoint(checked)
     loaded = checked.where(F.col("valid"))
-    for feed in FEEDS:
-        fields = list(FEED_FIELDS[feed])
-        records = scan_documents(loaded.where(F.col("feed") == feed), fields=fields, keep=["tenant_id"])
-        catalog.publish(feed, records.select("tenant_id", *fields), namespaces)
+    records = scan_documents(loaded, fields=UNION_FIELDS, keep=["tenant_id", "feed"])
+    catalog.publish_feeds(records.drop("file_path", "position"), namespaces)
     return checked.select("file_path", "tenant_id", "feed",
                           F.when(F.col("valid"), F.lit("loaded")).otherwise(F.lit("failed")).alias("status"),
                           "records")

@@ -76,9 +76,8 @@ class TenantCatalog:
         return table_cols
 
     def point_to(self, name: str, folder: str) -> None:
-        """Make ``folder`` the table's data: the one commit of a load."""
+        """Make ``folder`` the table's data: the one commit of a load (it also drops cached data)."""
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
-        self.spark.catalog.refreshTable(name)
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Replace all rows of one table, matching columns by name."""
@@ -108,7 +107,7 @@ class TenantCatalog:
         rows = records.select("tenant_id", *cols)
         rows.write.partitionBy("tenant_id").parquet(folder)
         written = []
-        for tenant, location in self._partition_folders(folder, "tenant_id", rows.schema).items():
+        for (tenant,), location in self._partition_folders(folder, ["tenant_id"], rows.schema).items():
             name = self.table_name(namespaces[tenant], feed)
             self.ensure_namespace(namespaces[tenant])
             if self.exists(name):
@@ -119,19 +118,54 @@ class TenantCatalog:
             written.append(name)
         return written
 
-    def _partition_folders(self, folder: str, column: str, schema) -> dict[str, str]:
-        """Partition value -> its folder, from the file paths of a written dataset (a listing).
+    def publish_feeds(self, records: DataFrame, namespaces: dict[str, str]) -> list[str]:
+        """Replace the tables of every (tenant, feed) present in ``records`` in one write job.
+
+        ``records`` has ``tenant_id``, ``feed`` and the fields of the feeds it holds (fields of
+        other feeds NULL). Every existing feed table of the tenants is column-checked first; the
+        rows are written once, partitioned by feed and tenant, and each table then points at its
+        folder, reading its own columns by name.
+        """
+        for feed, fields in FEED_FIELDS.items():
+            for ns in namespaces.values():
+                if self.exists(self.table_name(ns, feed)):
+                    self.check_columns(self.table_name(ns, feed), fields)
+        data_cols = [c for c in records.columns if c not in ("tenant_id", "feed")]
+        folder = self._new_folder("feeds-load")
+        rows = records.select("feed", "tenant_id", *data_cols)
+        rows.write.partitionBy("feed", "tenant_id").parquet(folder)
+        written = []
+        folders = self._partition_folders(folder, ["feed", "tenant_id"], rows.schema)
+        for ns in sorted({namespaces[t] for (_, t) in folders}):
+            self.ensure_namespace(ns)
+        for (feed, tenant), location in folders.items():
+            ns = namespaces[tenant]
+            name = self.table_name(ns, feed)
+            if self.exists(name):
+                self.point_to(name, location)
+            else:
+                ddl = ", ".join(f"`{c}` STRING" for c in FEED_FIELDS[feed])
+                self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}'")
+            written.append(name)
+        return written
+
+    def _partition_folders(self, folder: str, columns: list[str], schema) -> dict[tuple[str, ...], str]:
+        """Partition values -> their folder, from the file paths of a written dataset (a listing).
 
         Listed paths are URIs; once decoded, folder names still carry Spark's own escaping of
-        the partition value, which is decoded separately.
+        the partition values, which is decoded separately.
         """
-        prefix = f"{column}="
         out = {}
         for uri in self.spark.read.schema(schema).parquet(folder).inputFiles():
             parts = unquote(uri).split("/")
+            found, last = [], -1
             for k, part in enumerate(parts):
-                if part.startswith(prefix):
-                    out[unquote(part[len(prefix):])] = "/".join(parts[:k + 1])
+                col = columns[len(found)] if len(found) < len(columns) else None
+                if col and part.startswith(f"{col}="):
+                    found.append(unquote(part[len(col) + 1:]))
+                    last = k
+            if len(found) == len(columns):
+                out[tuple(found)] = "/".join(parts[:last + 1])
         return dict(sorted(out.items()))
 
     def scan(self, name: str) -> DataFrame:
