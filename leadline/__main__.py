@@ -3,6 +3,11 @@
     python -m leadline lead_time_paths --tables /data/delivery --out /data/out/lead_time_paths
     python -m leadline --list
 
+The live per-issue lead time runs until stopped (or, with ``--once``, over what is available):
+
+    python -m leadline stream_lead_time --kafka-servers broker:9092 --topic delivery-events \
+        --changelog /shared/lead_time_log --checkpoint /shared/checkpoints/lead_time
+
 ``--tables`` is the folder holding one Parquet dataset per table (``issues.parquet``, ...).
 """
 
@@ -33,12 +38,22 @@ JOBS = {
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m leadline", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", nargs="?", choices=sorted(JOBS), help="job to run")
+    parser.add_argument("job", nargs="?", choices=sorted([*JOBS, "stream_lead_time"]), help="job to run")
     parser.add_argument("--tables", help="folder with one Parquet dataset per table")
     parser.add_argument("--out", help="folder to write the result to (Parquet, replaced)")
     parser.add_argument("--master", default=None, help="Spark master when not set by spark-submit")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    live = parser.add_argument_group("stream_lead_time")
+    live.add_argument("--kafka-servers", help="Kafka bootstrap servers")
+    live.add_argument("--topic", help="Kafka topic")
+    live.add_argument("--starting-offsets", default="latest", help="first run only: latest or earliest")
+    live.add_argument("--segments", help="folder of topic segment files (instead of Kafka)")
+    live.add_argument("--changelog", help="folder of the per-batch change log")
+    live.add_argument("--checkpoint", help="checkpoint folder (shared storage)")
+    live.add_argument("--once", action="store_true", help="process what is available, then stop")
     args = parser.parse_args(argv)
+    if args.job == "stream_lead_time":
+        return run_live(parser, args)
     if args.list or not args.job:
         print("\n".join(f"{n}: {(JOBS[n].__doc__ or '').strip().splitlines()[0] if JOBS[n].__doc__ else ''}"
                         for n in sorted(JOBS)))
@@ -51,5 +66,22 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def run_live(parser: argparse.ArgumentParser, args) -> int:
+    """Start the live lead time job and wait for it."""
+    if not args.changelog or not args.checkpoint or not (args.segments or (args.kafka_servers and args.topic)):
+        parser.error("stream_lead_time needs --changelog, --checkpoint and --segments or --kafka-servers/--topic")
+    from leadline.session import build_session
+    from leadline.streaming import lead_time as live
+    from leadline.streaming.sources import kafka_options, kafka_topic_stream, segment_topic_stream
+    spark = build_session(args.master) if args.master else build_session()
+    live.use_rocksdb_state(spark)
+    records = (segment_topic_stream(spark, args.segments) if args.segments else
+               kafka_topic_stream(spark, kafka_options(args.kafka_servers, args.topic,
+                                                       starting_offsets=args.starting_offsets)))
+    query = live.start_lead_time(records, args.changelog, args.checkpoint, {"availableNow": True} if args.once else None)
+    query.awaitTermination()
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())
