@@ -153,3 +153,63 @@ def test_landing_paths_give_tenant_and_feed(spark, tmp_path):
     got = {r.file_path.rsplit("/", 1)[-1]: (r.tenant_id, r.feed)
            for r in tag_landing_files(read_landing_folder(spark, str(tmp_path / "landing"))).collect()}
     assert got == {"b-1.json": ("acme", "builds"), "stray.json": (None, None)}
+
+
+def _rule_type(values):
+    kinds = set()
+    for v in values:
+        if v is None:
+            continue
+        if isinstance(v, bool):
+            kinds.add("boolean")
+        elif isinstance(v, int):
+            kinds.add("integer")
+        elif isinstance(v, float):
+            kinds.add("fraction")
+        elif isinstance(v, str):
+            kinds.add("string")
+        elif isinstance(v, dict):
+            kinds.add("struct")
+        elif isinstance(v, list):
+            kinds.add("array")
+    if kinds == {"integer"}:
+        return "bigint"
+    if kinds and kinds <= {"integer", "fraction"}:
+        return "double"
+    if len(kinds) == 1 and kinds <= {"boolean", "struct", "array"}:
+        return kinds.pop()
+    return "string"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_inferred_types_match_the_rules(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    files = read_table(spark, folder, "feed_files")
+    got = {(r.file_path, r.field_name): r.data_type for r in infer_file_schemas(files).collect()}
+    want = {}
+    for r in files.collect():
+        try:
+            doc = json.loads((r.content or "").lstrip("﻿"))
+        except ValueError:
+            continue
+        if not isinstance(doc, list) or not all(isinstance(e, dict) for e in doc):
+            continue
+        names = {k for e in doc for k in e}
+        for n in names:
+            want[(r.file_path, n)] = _rule_type([e.get(n) for e in doc])
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_duplicate_files_match_the_rules(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    files = read_table(spark, folder, "feed_files")
+    groups = {}
+    for r in files.collect():
+        if r.content is not None:
+            groups.setdefault((r.tenant_id, r.feed, r.content), []).append((r.file_path, r.landed_at))
+    want = sorted((t, f, sorted(p for p, _ in g), len(g), min(l for _, l in g))
+                  for (t, f, _), g in groups.items() if len(g) >= 2)
+    got = sorted((r.tenant_id, r.feed, list(r.paths), r.files, r.first_landed)
+                 for r in duplicate_landing_files(files).collect())
+    assert got == want
