@@ -6,16 +6,16 @@ load replaces all rows in one metadata change; a failed write leaves the table o
 folder and rows. Column names are checked before anything is written, and rows are written in
 the table's own column order, so columns always match by name, never by position.
 
-All tables of one feed are written by one distributed job, partitioned by tenant; each table
-then points at its tenant's partition folder.
+A load writes all its tables in one distributed job, partitioned by feed and tenant; each table
+then points at its partition folder and reads its own columns by name.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from urllib.parse import unquote
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,37 +86,16 @@ class TenantCatalog:
         rows.select(*cols).write.parquet(folder)
         self.point_to(name, folder)
 
-    def publish(self, feed: str, records: DataFrame, namespaces: dict[str, str],
-                columns: Iterable[str] | None = None) -> list[str]:
+    def publish(self, feed: str, records: DataFrame, namespaces: dict[str, str]) -> list[str]:
         """Replace the ``feed`` tables of every tenant present in ``records`` in one write job.
 
-        ``records`` has ``tenant_id`` and the feed's columns; ``namespaces`` maps tenant to its
-        namespace. The columns of every existing target table are checked before anything is
-        written. The rows are then written once, partitioned by tenant, and each tenant's table
-        is created on, or switched to, its partition folder. Returns the tables replaced.
+        ``records`` has ``tenant_id`` and the feed's columns, in any order. Returns the tables
+        replaced (see :meth:`publish_feeds`).
         """
-        cols = list(columns) if columns is not None else list(FEED_FIELDS[feed])
         data_cols = [c for c in records.columns if c != "tenant_id"]
-        if sorted(data_cols) != sorted(cols):
-            raise SchemaMismatch(f"{feed}: columns {data_cols} do not match feed columns {cols}")
-        for tenant, ns in namespaces.items():
-            name = self.table_name(ns, feed)
-            if self.exists(name):
-                self.check_columns(name, data_cols)
-        folder = self._new_folder(f"{feed}-load")
-        rows = records.select("tenant_id", *cols)
-        rows.write.partitionBy("tenant_id").parquet(folder)
-        written = []
-        for (tenant,), location in self._partition_folders(folder, ["tenant_id"], rows.schema).items():
-            name = self.table_name(namespaces[tenant], feed)
-            self.ensure_namespace(namespaces[tenant])
-            if self.exists(name):
-                self.point_to(name, location)
-            else:
-                ddl = ", ".join(f"`{c}` STRING" for c in cols)
-                self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}'")
-            written.append(name)
-        return written
+        if sorted(data_cols) != sorted(FEED_FIELDS[feed]):
+            raise SchemaMismatch(f"{feed}: columns {data_cols} do not match feed columns {list(FEED_FIELDS[feed])}")
+        return self.publish_feeds(records.withColumn("feed", F.lit(feed)), namespaces)
 
     def publish_feeds(self, records: DataFrame, namespaces: dict[str, str]) -> list[str]:
         """Replace the tables of every (tenant, feed) present in ``records`` in one write job.
@@ -139,8 +118,7 @@ class TenantCatalog:
         for ns in sorted({namespaces[t] for (_, t) in folders}):
             self.ensure_namespace(ns)
         for (feed, tenant), location in folders.items():
-            ns = namespaces[tenant]
-            name = self.table_name(ns, feed)
+            name = self.table_name(namespaces[tenant], feed)
             if self.exists(name):
                 self.point_to(name, location)
             else:
@@ -183,6 +161,9 @@ class TenantCatalog:
 
     def load_summary(self, names: dict[tuple[str, str], str]) -> DataFrame:
         """Per table: rows, data files and their bytes, from the files now holding its rows."""
+        if not names:
+            return self.spark.createDataFrame(
+                [], "tenant_id string, feed string, records bigint, files bigint, bytes bigint")
         frames = [self.scan(n).select(F.lit(t).alias("tenant_id"), F.lit(f).alias("feed"),
                                       F.col("_metadata.file_path").alias("p"),
                                       F.col("_metadata.file_size").alias("s"))

@@ -127,3 +127,14 @@ def test_publish_handles_tenant_codes_that_need_escaping(spark, catalog):
     assert sorted(written) == sorted([f"{a}.issues", f"{b}.issues"])
     assert [r.issue_id for r in catalog.scan(f"{a}.issues").collect()] == ["I-1"]
     assert [r.issue_id for r in catalog.scan(f"{b}.issues").collect()] == ["I-2"]
+
+
+def test_publish_refuses_columns_that_differ_and_keeps_rows(spark, catalog):
+    a = ns()
+    good = spark.createDataFrame([("t", "I-1", None, None, "s")], "tenant_id string, issue_id string, "
+                                 "issue_created_time string, issue_resolved_time string, status string")
+    catalog.publish("issues", good, {"t": a})
+    for bad in (good.drop("status"), good.withColumn("extra", F.lit("x")), good.withColumnRenamed("status", "Status")):
+        with pytest.raises(SchemaMismatch):
+            catalog.publish("issues", bad, {"t": a})
+    assert [r.issue_id for r in catalog.scan(f"{a}.issues").collect()] == ["I-1"]
