@@ -194,3 +194,31 @@ def test_salted_anti_and_semi_joins_equal_plain(spark, odd):
     hot = find_hot_keys({"l": (left, ["k"])}, 50)["l"]
     for how in ("left_semi", "left_anti"):
         same_rows(salted_join(left, right, ["k"], hot, how=how).collect(), left.join(right, "k", how).collect())
+
+
+def test_fanout_counts_equal_flagship_rows(spark, sf001):
+    from leadline.operators.reports import lead_time_fanout
+    f = Feeds.read(spark, sf001)
+    per_issue = {(r.tenant_id, r.issue_id): r["count"] for r in
+                 lead_time_paths(f).groupBy("tenant_id", "issue_id").count().collect()}
+    fan = {(r.tenant_id, r.issue_id): r.paths for r in lead_time_fanout(f).collect()}
+    assert per_issue == fan
+
+
+def test_one_very_hot_issue_gives_the_same_rows_salted(spark):
+    hot = spark.range(30_000).select(
+        F.concat(F.lit("C"), F.col("id").cast("string")).alias("commit_id"), F.lit("OPS-1").alias("issue_id"),
+        F.lit("2025-01-02T00:00:00").alias("commit_time"), F.lit("main").alias("branch"), F.lit("t").alias("tenant_id"))
+    builds = hot.select(F.concat(F.lit("B"), "commit_id").alias("build_id"), "commit_id",
+                        F.lit(None).cast("string").alias("build_start_time"),
+                        F.lit("2025-01-02T01:00:00").alias("build_end_time"), F.lit("Success").alias("build_status"),
+                        "tenant_id")
+    f = Feeds(spark.createDataFrame([("OPS-1", "2025-01-01T00:00:00", None, None, "t"),
+                                     ("OPS-1", "2025-01-01T12:00:00", None, None, "t")], ISSUES),
+              hot, builds,
+              spark.createDataFrame([(f"D{k}", "OPS-1", None, f"2025-01-0{3 + k}T00:00:00", None, "t")
+                                     for k in range(3)], DEPLOYS))
+    plain = lead_time_paths(f, min_rows=None).groupBy("total_lead_time_hours").count().collect()
+    salted = lead_time_paths(f, min_rows=3_000).groupBy("total_lead_time_hours").count().collect()
+    assert sum(r["count"] for r in plain) == 2 * 30_000 * 3
+    same_rows(salted, plain)
