@@ -8,6 +8,7 @@ another, which makes the log exactly-once together with the query's checkpoint.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +35,45 @@ def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
     return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def compact_changelog(spark, path: str, snapshots: str, keys: list[str]) -> int | None:
+    """Fold the change log up to its newest complete batch into a snapshot; returns that batch.
+
+    A long-running job adds a folder per micro-batch, so reading each key's newest row reads
+    ever more data. A snapshot ``upto=N`` holds each key's newest row over batches up to N
+    (and the previous snapshot); :func:`latest_rows_compacted` then reads only the newest
+    snapshot and later batches. Snapshots are written to new folders and never changed, so a
+    compaction can run beside the live job and be retried.
+    """
+    log = read_changelog(spark, path)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    current = latest_rows_compacted(spark, path, snapshots, keys, upto=upto)
+    current.write.mode("overwrite").parquet(f"{snapshots.rstrip('/')}/upto={upto}")
+    return upto
+
+
+def _newest_snapshot(spark, snapshots: str, upto: int | None):
+    try:
+        snaps = spark.read.parquet(snapshots)
+    except AnalysisException:
+        return None, None
+    cond = F.lit(True) if upto is None else F.col("upto") <= upto
+    n = snaps.where(cond).agg(F.max("upto")).first()[0]
+    return (None, None) if n is None else (snaps.where(F.col("upto") == n).drop("upto"), n)
+
+
+def latest_rows_compacted(spark, path: str, snapshots: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """Each key's newest row from the newest snapshot plus the batches logged after it."""
+    snap, n = _newest_snapshot(spark, snapshots, upto)
+    log = read_changelog(spark, path)
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
+    if snap is None:
+        return latest_rows(log, keys)
+    later = log.where(F.col("batch_id") > n)
+    values = [c for c in snap.columns if c not in keys]
+    merged = snap.select(*keys, *values, F.lit(n).cast(log.schema["batch_id"].dataType).alias("batch_id"))
+    return latest_rows(merged.unionByName(later.select(*keys, *values, "batch_id")), keys)

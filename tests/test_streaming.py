@@ -112,3 +112,17 @@ def test_kafka_options_take_everything_as_parameters():
     assert o["subscribe"] == "events" and o["startingOffsets"] == "earliest"
     assert o["kafka.sasl.jaas.config"].startswith("org.apache.kafka.common.security.scram.ScramLoginModule required")
     assert "kafka.sasl.jaas.config" not in kafka_options("b:1", "t")
+
+
+def test_compacted_log_reads_the_same_newest_rows(spark, sf0001, work):
+    from leadline.streaming.sinks import compact_changelog, latest_rows_compacted
+    topic = read_table(spark, sf0001, "feed_messages")
+    parts = topic.randomSplit([1.0, 1.0, 1.0], seed=11)
+    for k, part in enumerate(parts):
+        land(part, f"{work}/topic", 2)
+        run(live.start_lead_time(segment_topic_stream(spark, f"{work}/topic", 1), f"{work}/log", f"{work}/ck", ONCE))
+        if k < 2:
+            assert compact_changelog(spark, f"{work}/log", f"{work}/snap", ["issue_id"]) is not None
+    full = latest_rows(read_changelog(spark, f"{work}/log"), ["issue_id"]).collect()
+    same_rows(latest_rows_compacted(spark, f"{work}/log", f"{work}/snap", ["issue_id"]).collect(), full)
+    same_rows(full, live.live_lead_time(live.topic_milestones(topic)).collect())
