@@ -6,7 +6,8 @@ Feed times are free text. A readable time, after removing surrounding white spac
 
 with a four-digit year, one- or two-digit month, day, hour, minute and second, and one or
 more fraction digits cut to microseconds. Missing parts are the first month, the first day and
-midnight; no zone means UTC. Anything else, and any impossible date or time, reads as NULL.
+midnight; no zone means UTC, and an offset must be a real one (at most 18:00 either way).
+Anything else, and any impossible date or time, reads as NULL.
 
 Spark's own string-to-timestamp cast is more lenient (it accepts time-only text as today's date,
 longer years and other zone spellings) and rejects ``h:mZ``. So the text is first matched
@@ -112,6 +113,8 @@ def duckdb_time_sql(column: str) -> str:
         return f"CAST(COALESCE(NULLIF({g(i)}, ''), '{default}') AS BIGINT)"
 
     zone = g(8)
+    real_offset = (f"({zone} IN ('', 'Z') OR (CAST(substr({zone}, 5, 2) AS BIGINT) < 60 AND "
+                   f"CAST(substr({zone}, 2, 2) AS BIGINT) * 60 + CAST(substr({zone}, 5, 2) AS BIGINT) <= 1080))")
     offset_minutes = (
         f"(CASE WHEN {zone} IN ('', 'Z') THEN 0 ELSE "
         f"(CASE WHEN substr({zone}, 1, 1) = '-' THEN -1 ELSE 1 END) * "
@@ -120,7 +123,7 @@ def duckdb_time_sql(column: str) -> str:
     micros = f"CAST(substr(rpad({g(7)}, 6, '0'), 1, 6) AS BIGINT)"
     local = (f"TRY(make_timestamp({part(1, '0')}, {part(2, '1')}, {part(3, '1')}, "
              f"{part(4, '0')}, {part(5, '0')}, CAST({part(6, '0')} AS DOUBLE)))")
-    return (f"(CASE WHEN regexp_full_match({column}, '{pat}') THEN "
+    return (f"(CASE WHEN regexp_full_match({column}, '{pat}') AND {real_offset} THEN "
             f"{local} + to_microseconds({micros}) - to_minutes({offset_minutes}) END)")
 
 

@@ -17,7 +17,7 @@ _RX = re.compile(r"^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2})(?:[T ](\d{1,2}):(\d{1,2})(
 
 
 def rule_parse(text):
-    """The reading rules, directly: strict shape, real date and time, zone shifts to UTC."""
+    """The reading rules, directly: strict shape, real date and time, real offset shifts to UTC."""
     if text is None:
         return None
     m = _RX.match(text.strip(" \t\n\r\f\v"))
@@ -30,6 +30,8 @@ def rule_parse(text):
     except ValueError:
         return None
     if z and z != "Z":
+        if int(z[4:6]) > 59 or int(z[1:3]) * 60 + int(z[4:6]) > 18 * 60:
+            return None
         sign = -1 if z[0] == "-" else 1
         t -= sign * dt.timedelta(hours=int(z[1:3]), minutes=int(z[4:6]))
     return t
@@ -43,6 +45,8 @@ SAMPLES = [
     "2025-02-30T00:00:00", "2025-13-01", "2025-03-01T24:00:00", "2025-03-01T10:60:00", "N/A", "TBD", "", "   ",
     "10:30:00", "T10:30:00", "+2025-03-01", "20250-03-01", "2025-03-01T", "2025-03-01T10:30:00.",
     "1970-01-01T00:00:00", "1969-12-31T23:59:59.5", "2024-02-29T12:00:00", "2023-02-29T12:00:00", None,
+    "2025-03-01T00:00:00+18:00", "2025-03-01T00:00:00-18:00", "2025-03-01T00:00:00+18:01", "1900+24:00",
+    "2025-03-01T00:00:00+05:60",
 ]
 
 
@@ -95,3 +99,47 @@ def test_parse_ignores_session_zone(spark):
         assert e == int(dt.datetime(2024, 3, 10, 12, tzinfo=dt.timezone.utc).timestamp())
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+
+def _texts():
+    """Made-up time texts: every shape of the grammar, plus near misses and junk around it."""
+    from hypothesis import strategies as st
+
+    def digits(lo: int, hi: int):
+        return st.integers(0, 10 ** hi - 1).flatmap(
+            lambda v: st.sampled_from([str(v).zfill(n) for n in range(max(len(str(v)), lo), hi + 1)] or [str(v)]))
+
+    part = st.tuples(
+        st.sampled_from(["", " ", "  ", "\t"]),
+        st.integers(1900, 2100).map(str),
+        st.lists(digits(1, 2), min_size=0, max_size=2),
+        st.one_of(st.none(), st.tuples(st.sampled_from(["T", " ", "t", "_"]),
+                                       st.lists(digits(1, 2), min_size=1, max_size=3),
+                                       st.one_of(st.none(), st.text("0123456789", min_size=0, max_size=9)))),
+        st.sampled_from(["", "Z", "+02:00", "-05:30", "+0200", " UTC", "z", "+24:00"]),
+        st.sampled_from(["", " ", "\n"]),
+    )
+
+    def render(p):
+        lead, y, ymd, time, zone, trail = p
+        out = y + "".join("-" + x for x in ymd)
+        if time is not None:
+            sep, hms, frac = time
+            out += sep + ":".join(hms)
+            if frac is not None:
+                out += "." + frac
+        return lead + out + zone + trail
+
+    return st.lists(part.map(render), min_size=50, max_size=50)
+
+
+def test_generated_texts_follow_the_rules(spark):
+    from hypothesis import HealthCheck, given, settings
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(_texts())
+    def check(texts):
+        _check(spark, texts)
+
+    check()
