@@ -61,27 +61,48 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
 
 
+def _start(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start a query, with ``state_partitions`` as its shuffle and state partition count.
+
+    The count is fixed by the query's first start (it is kept in the checkpoint), so size it to
+    the state: many for millions of keys, few for small local runs. The session setting is
+    restored afterwards.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, old)
+
+
 def start_update_changelog(result: DataFrame, changelog: str, checkpoint: str,
-                           trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                           trigger: dict | None = None, name: str | None = None,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Run an aggregation in update mode, storing every micro-batch's rows in a change log."""
     w = (result.writeStream.outputMode("update").foreachBatch(ChangelogWriter(changelog))
          .option("checkpointLocation", checkpoint))
     if name:
         w = w.queryName(name)
-    return _trigger(w, trigger).start()
+    return _start(_trigger(w, trigger), result.sparkSession, state_partitions)
 
 
 def start_append_table(result: DataFrame, path: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table; the file sink's log makes it exactly-once."""
     w = (result.writeStream.outputMode("append").format("parquet")
          .option("path", path).option("checkpointLocation", checkpoint))
-    return _trigger(w, trigger).start()
+    return _start(_trigger(w, trigger), result.sparkSession, state_partitions)
 
 
-def start_lead_time(records: DataFrame, changelog: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_lead_time(records: DataFrame, changelog: str, checkpoint: str, trigger: dict | None = None,
+                    state_partitions: int | None = None) -> StreamingQuery:
     """The live lead time job: topic records to per-issue rows, every touched issue per batch."""
-    return start_update_changelog(live_lead_time(topic_milestones(records)), changelog, checkpoint, trigger)
+    return start_update_changelog(live_lead_time(topic_milestones(records)), changelog, checkpoint, trigger,
+                                  state_partitions=state_partitions)
 
 
 def build_messages(records: DataFrame) -> DataFrame:
@@ -109,10 +130,10 @@ def attributed_builds(builds: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def start_build_attribution(builds_records: DataFrame, commits_records: DataFrame, path: str, checkpoint: str,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Append attributed builds to a table. The two record streams may read the same topic."""
     return start_append_table(attributed_builds(build_messages(builds_records), commit_messages(commits_records)),
-                              path, checkpoint, trigger)
+                              path, checkpoint, trigger, state_partitions)
 
 
 def keyed_events(records: DataFrame, builds_records: DataFrame, commits_records: DataFrame) -> DataFrame:
@@ -129,9 +150,11 @@ def keyed_events(records: DataFrame, builds_records: DataFrame, commits_records:
 
 
 def start_keyed_events(records: DataFrame, builds_records: DataFrame, commits_records: DataFrame,
-                       path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                       path: str, checkpoint: str, trigger: dict | None = None,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """First half of the attributed live job: keyed milestone events appended to a table."""
-    return start_append_table(keyed_events(records, builds_records, commits_records), path, checkpoint, trigger)
+    return start_append_table(keyed_events(records, builds_records, commits_records), path, checkpoint, trigger,
+                              state_partitions)
 
 
 def keyed_events_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -141,9 +164,10 @@ def keyed_events_stream(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_attributed_lead_time(spark: SparkSession, keyed_path: str, changelog: str, checkpoint: str,
-                               trigger: dict | None = None) -> StreamingQuery:
+                               trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Second half: per-issue lead time over the keyed milestone table, into a change log."""
-    return start_update_changelog(live_lead_time(keyed_events_stream(spark, keyed_path)), changelog, checkpoint, trigger)
+    return start_update_changelog(live_lead_time(keyed_events_stream(spark, keyed_path)), changelog, checkpoint,
+                                  trigger, state_partitions=state_partitions)
 
 
 def message_rate(records: DataFrame) -> DataFrame:
