@@ -81,9 +81,10 @@ def _start(writer, spark: SparkSession, state_partitions: int | None) -> Streami
 
 def start_update_changelog(result: DataFrame, changelog: str, checkpoint: str,
                            trigger: dict | None = None, name: str | None = None,
-                           state_partitions: int | None = None) -> StreamingQuery:
-    """Run an aggregation in update mode, storing every micro-batch's rows in a change log."""
-    w = (result.writeStream.outputMode("update").foreachBatch(ChangelogWriter(changelog))
+                           state_partitions: int | None = None, log_files: int | None = None) -> StreamingQuery:
+    """Run an aggregation in update mode, storing every micro-batch's rows in a change log
+    (at most ``log_files`` files per batch when given)."""
+    w = (result.writeStream.outputMode("update").foreachBatch(ChangelogWriter(changelog, log_files))
          .option("checkpointLocation", checkpoint))
     if name:
         w = w.queryName(name)

@@ -14,13 +14,20 @@ from pyspark.sql import functions as F
 
 
 class ChangelogWriter:
-    """``foreachBatch`` function that stores each micro-batch's rows under its batch number."""
+    """``foreachBatch`` function that stores each micro-batch's rows under its batch number.
 
-    def __init__(self, path: str):
+    ``files`` caps the files per batch (the touched rows are redistributed into that many),
+    instead of one file per state partition, which on a large cluster would leave many small
+    files per micro-batch.
+    """
+
+    def __init__(self, path: str, files: int | None = None):
         self.path = path.rstrip("/")
+        self.files = files
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        out = batch.repartition(self.files) if self.files else batch
+        out.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
 
 def read_changelog(spark, path: str) -> DataFrame:

@@ -46,6 +46,12 @@ def test_lead_time_stream_equals_batch_after_restarts(spark, sf0001, work):
     assert live.reconcile(streamed, batch, ["issue_id"]).count() == 0
 
 
+def test_change_log_file_cap(spark, work):
+    from leadline.streaming.sinks import ChangelogWriter
+    ChangelogWriter(f"{work}/log", files=2)(spark.range(100).repartition(10).selectExpr("id AS issue_id"), 3)
+    assert len(spark.read.parquet(f"{work}/log").inputFiles()) == 2
+
+
 def test_retried_batch_replaces_its_entry(spark, work):
     from leadline.streaming.sinks import ChangelogWriter
     w = ChangelogWriter(f"{work}/log")
