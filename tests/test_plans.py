@@ -52,3 +52,15 @@ def test_topic_records_are_parsed_once(spark, sf0001, capsys):
     assert len(re.findall(r"from_json\(", text.split("===")[0] if "===" in text else text)) >= 1
     project = [l for l in text.splitlines() if "from_json(" in l]
     assert all(l.count("from_json(") == 1 for l in project)
+
+
+def test_live_aggregation_combines_before_the_state_shuffle(spark, sf0001, tmp_path, capsys):
+    from leadline.sources.tables import read_table
+    from leadline.streaming import lead_time as live
+    from leadline.streaming.sources import segment_topic_stream
+    read_table(spark, sf0001, "feed_messages").write.parquet(str(tmp_path / "topic"))
+    result = live.live_lead_time(live.topic_milestones(segment_topic_stream(spark, str(tmp_path / "topic"))))
+    text = plan_text(result, capsys)
+    assert "StateStoreSave" in text and "partial_max" in text
+    assert text.index("StateStoreSave") < text.index("partial_max")
+    assert not [w for w in FORBIDDEN if w in text]
