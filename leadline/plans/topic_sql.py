@@ -42,3 +42,63 @@ FROM feed_messages m JOIN (
   WHERE timestamp >= TIMESTAMP '2025-07-01 00:00:00' GROUP BY topic, partition) s
 ON s.topic = m.topic AND s.partition = m.partition WHERE m."offset" >= s.start_offset
 """
+
+_UNION = ("issue_id", "issue_created_time", "issue_resolved_time", "status", "commit_id", "commit_time", "branch",
+          "build_id", "build_start_time", "build_end_time", "build_status", "deployment_id", "deploy_start_time",
+          "deploy_end_time", "deploy_status")
+
+_PARSED = f"""
+(SELECT partition, "offset", timestamp, {", ".join(f"{_field(f)} AS {f}" for f in _UNION)}
+ FROM (SELECT partition, "offset", timestamp, try(decode(value)) AS txt FROM feed_messages))
+"""
+
+MIXED_EVENT_PARSE_SQL = f"SELECT partition, \"offset\", {', '.join(_UNION)} FROM {_PARSED}"
+
+
+def _hours(start: str, end: str) -> str:
+    from leadline.functions.time import duckdb_hours_sql
+    return duckdb_hours_sql(start, end)
+
+
+def _live(events: str) -> str:
+    return f"""
+SELECT issue_id, max(created) AS jira_created_time, max(committed) AS github_commit_time,
+       max(built) AS ci_build_completion_time, max(deployed) AS cd_deployed_time,
+       {_hours('min(created)', 'max(deployed)')} AS total_lead_time_hours
+FROM {events} GROUP BY issue_id
+"""
+
+
+_MILESTONES = f"""
+(SELECT issue_id, {T('issue_created_time')} AS created, {T('commit_time')} AS committed,
+        {T('build_end_time')} AS built, {T('deploy_end_time')} AS deployed FROM {_PARSED})
+"""
+
+STREAM_LEAD_TIME_SQL = _live(_MILESTONES)
+
+_ATTRIBUTED = f"""
+(SELECT issue_id, created, committed, built, deployed FROM {_MILESTONES} WHERE issue_id IS NOT NULL
+ UNION ALL
+ SELECT c.issue_id, NULL, NULL, {T('b.build_end_time')}, NULL
+ FROM {_PARSED} b JOIN {_PARSED} c ON b.commit_id = c.commit_id
+ WHERE b.build_id IS NOT NULL AND c.issue_id IS NOT NULL)
+"""
+
+STREAM_LEAD_TIME_ATTRIBUTED_SQL = _live(_ATTRIBUTED)
+
+STREAM_BUILD_ATTRIBUTION_SQL = f"""
+SELECT b.partition, b."offset", b.build_id, b.commit_id, c.issue_id, {T('b.build_end_time')} AS ci_build_completion_time
+FROM {_PARSED} b JOIN {_PARSED} c ON b.commit_id = c.commit_id
+WHERE b.build_id IS NOT NULL AND c.issue_id IS NOT NULL
+"""
+
+STREAM_MESSAGE_RATE_SQL = f"""
+SELECT date_trunc('hour', timestamp) AS window_start, count(*) AS messages,
+       count(*) FILTER (WHERE issue_id IS NULL) AS keyless
+FROM {_PARSED} GROUP BY 1
+"""
+
+STREAM_MILESTONE_LANDING_SQL = f"""
+SELECT partition, "offset", issue_id, issue_created_time, commit_id, commit_time, build_end_time, deploy_end_time
+FROM {_PARSED}
+"""

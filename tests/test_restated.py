@@ -49,3 +49,32 @@ def test_job_equals_sql(spark, sf001, job, sql):
 def test_job_equals_sql_on_odd_rows(spark, odd, job, sql):
     """The same on a small copy full of NULLs, repeated rows and repeated keys."""
     assert_same(job(spark, odd), sql, odd)
+
+
+TOPIC_CASES = [
+    (topic.mixed_event_parse, topic_sql.MIXED_EVENT_PARSE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", TOPIC_CASES, ids=[c[0].__name__ for c in TOPIC_CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_topic_job_equals_sql(spark, scale, job, sql):
+    import os
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(job(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_live_definitions_equal_sql(spark, scale):
+    """The live jobs' final rows are these batch definitions over the topic (checked elsewhere)."""
+    import os
+    from leadline.sources.tables import read_table
+    from leadline.streaming import lead_time as live
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    m = read_table(spark, folder, "feed_messages")
+    assert_same(live.live_lead_time(live.topic_milestones(m)), topic_sql.STREAM_LEAD_TIME_SQL, folder)
+    assert_same(live.live_lead_time(live.keyed_events(m, m, m)), topic_sql.STREAM_LEAD_TIME_ATTRIBUTED_SQL, folder)
+    assert_same(live.attributed_builds(live.build_messages(m), live.commit_messages(m)),
+                topic_sql.STREAM_BUILD_ATTRIBUTION_SQL, folder)
+    assert_same(live.message_rate(m), topic_sql.STREAM_MESSAGE_RATE_SQL, folder)
+    assert_same(live.milestone_landing(m), topic_sql.STREAM_MILESTONE_LANDING_SQL, folder)
