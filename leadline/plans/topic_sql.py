@@ -102,3 +102,18 @@ STREAM_MILESTONE_LANDING_SQL = f"""
 SELECT partition, "offset", issue_id, issue_created_time, commit_id, commit_time, build_end_time, deploy_end_time
 FROM {_PARSED}
 """
+
+_DOCS = """
+(SELECT file_path, CASE WHEN starts_with(content, chr(65279)) THEN substr(content, 2) ELSE content END AS doc
+ FROM feed_files WHERE content IS NOT NULL)
+"""
+
+_SCAN_FIELDS = ", ".join(f"json_extract_string(el, '$.\"{f}\"') AS {f}" for f in _UNION)
+
+FEED_DOCUMENT_SCAN_SQL = f"""
+SELECT file_path, position, {_SCAN_FIELDS}
+FROM (SELECT file_path, CAST(i AS BIGINT) AS position, json_extract(doc, '$[' || i || ']') AS el
+      FROM (SELECT file_path, doc FROM {_DOCS} WHERE json_valid(doc) AND try(json_type(doc)) = 'ARRAY'),
+           range(CAST(json_array_length(doc) AS BIGINT)) t(i))
+WHERE json_type(el) = 'OBJECT'
+"""

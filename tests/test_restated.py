@@ -78,3 +78,11 @@ def test_live_definitions_equal_sql(spark, scale):
                 topic_sql.STREAM_BUILD_ATTRIBUTION_SQL, folder)
     assert_same(live.message_rate(m), topic_sql.STREAM_MESSAGE_RATE_SQL, folder)
     assert_same(live.milestone_landing(m), topic_sql.STREAM_MILESTONE_LANDING_SQL, folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_document_scan_equals_sql(spark, scale):
+    import os
+    from leadline.plans import landing
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(landing.feed_document_scan(spark, folder), topic_sql.FEED_DOCUMENT_SCAN_SQL, folder)
