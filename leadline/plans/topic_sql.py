@@ -117,3 +117,46 @@ FROM (SELECT file_path, CAST(i AS BIGINT) AS position, json_extract(doc, '$[' ||
            range(CAST(json_array_length(doc) AS BIGINT)) t(i))
 WHERE json_type(el) = 'OBJECT'
 """
+
+
+def _feed_fields_sql() -> str:
+    from leadline.schemas import FEED_FIELDS
+    arms = " ".join(f"WHEN '{feed}' THEN [{', '.join(repr(f) for f in fields)}]" for feed, fields in FEED_FIELDS.items())
+    return f"(CASE feed {arms} END)"
+
+
+FEED_FILE_VALIDATION_SQL = f"""
+SELECT file_path, tenant_id, feed, reason IS NULL AS valid, reason FROM (
+  SELECT file_path, tenant_id, feed,
+    CASE WHEN content IS NULL THEN 'null'
+         WHEN regexp_full_match(doc, '\\s*') THEN 'empty'
+         WHEN NOT json_valid(doc) THEN 'not_json'
+         WHEN json_type(doc) <> 'ARRAY' THEN 'not_array'
+         WHEN json_array_length(doc) = 0 THEN 'no_records'
+         WHEN list_bool_or(list_transform(els, lambda e: json_type(e) <> 'OBJECT')) THEN 'not_object'
+         WHEN list_bool_or(list_transform(els, lambda e: len(list_filter(fields, lambda f: NOT list_contains(json_keys(e), f))) > 0))
+           THEN 'missing_field'
+         WHEN list_bool_or(list_transform(els, lambda e: len(list_filter(json_keys(e), lambda k: NOT list_contains(fields, k))) > 0))
+           THEN 'extra_field'
+         WHEN list_bool_or(list_transform(els, lambda e: list_bool_or(list_transform(json_keys(e),
+                lambda k: json_type(json_extract(e, '$."' || k || '"')) NOT IN ('VARCHAR', 'NULL')))))
+           THEN 'not_string'
+    END AS reason
+  FROM (SELECT *, CASE WHEN json_valid(doc) AND json_type(doc) = 'ARRAY' THEN json_extract(doc, '$[*]') END AS els
+        FROM (SELECT file_path, tenant_id, feed, content, {_feed_fields_sql()} AS fields,
+                     CASE WHEN starts_with(content, chr(65279)) THEN substr(content, 2) ELSE content END AS doc
+              FROM feed_files)))
+"""
+
+INGEST_FEEDS_SQL = f"""
+SELECT v.file_path, v.tenant_id, v.feed, CASE WHEN v.valid THEN 'loaded' ELSE 'failed' END AS status,
+       CASE WHEN v.valid THEN CAST(json_array_length(
+         CASE WHEN starts_with(f.content, chr(65279)) THEN substr(f.content, 2) ELSE f.content END) AS BIGINT) END
+         AS records
+FROM ({FEED_FILE_VALIDATION_SQL}) v JOIN feed_files f ON f.file_path = v.file_path
+"""
+
+DUPLICATE_LANDING_FILES_SQL = """
+SELECT tenant_id, feed, list_sort(list(file_path)) AS paths, count(*) AS files, min(landed_at) AS first_landed
+FROM feed_files WHERE content IS NOT NULL GROUP BY tenant_id, feed, content HAVING count(*) >= 2
+"""

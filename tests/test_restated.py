@@ -86,3 +86,19 @@ def test_document_scan_equals_sql(spark, scale):
     from leadline.plans import landing
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(landing.feed_document_scan(spark, folder), topic_sql.FEED_DOCUMENT_SCAN_SQL, folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_file_validation_equals_sql(spark, scale):
+    import os
+    from leadline.plans import landing
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(landing.feed_file_validation(spark, folder), topic_sql.FEED_FILE_VALIDATION_SQL, folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_duplicate_files_equal_sql(spark, scale):
+    import os
+    from leadline.plans import landing
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(landing.duplicate_landing_files(spark, folder), topic_sql.DUPLICATE_LANDING_FILES_SQL, folder)
