@@ -148,14 +148,6 @@ SELECT file_path, tenant_id, feed, reason IS NULL AS valid, reason FROM (
               FROM feed_files)))
 """
 
-INGEST_FEEDS_SQL = f"""
-SELECT v.file_path, v.tenant_id, v.feed, CASE WHEN v.valid THEN 'loaded' ELSE 'failed' END AS status,
-       CASE WHEN v.valid THEN CAST(json_array_length(
-         CASE WHEN starts_with(f.content, chr(65279)) THEN substr(f.content, 2) ELSE f.content END) AS BIGINT) END
-         AS records
-FROM ({FEED_FILE_VALIDATION_SQL}) v JOIN feed_files f ON f.file_path = v.file_path
-"""
-
 DUPLICATE_LANDING_FILES_SQL = """
 SELECT tenant_id, feed, list_sort(list(file_path)) AS paths, count(*) AS files, min(landed_at) AS first_landed
 FROM feed_files WHERE content IS NOT NULL GROUP BY tenant_id, feed, content HAVING count(*) >= 2
