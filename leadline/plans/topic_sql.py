@@ -152,3 +152,22 @@ DUPLICATE_LANDING_FILES_SQL = """
 SELECT tenant_id, feed, list_sort(list(file_path)) AS paths, count(*) AS files, min(landed_at) AS first_landed
 FROM feed_files WHERE content IS NOT NULL GROUP BY tenant_id, feed, content HAVING count(*) >= 2
 """
+
+FEED_SCHEMA_INFERENCE_SQL = f"""
+WITH els AS (
+  SELECT file_path, unnest(json_extract(doc, '$[*]')) AS e
+  FROM {_DOCS} WHERE json_valid(doc) AND try(json_type(doc)) = 'ARRAY'),
+ok AS (SELECT file_path FROM els GROUP BY file_path HAVING bool_and(json_type(e) = 'OBJECT')),
+kv AS (
+  SELECT file_path, k, json_type(json_extract(e, '$."' || k || '"')) AS t
+  FROM (SELECT file_path, e, unnest(json_keys(e)) AS k FROM els WHERE file_path IN (SELECT file_path FROM ok)))
+SELECT file_path, k AS field_name,
+  CASE WHEN count(*) FILTER (WHERE t <> 'NULL') = 0 THEN 'string'
+       WHEN bool_and(t IN ('BIGINT', 'UBIGINT')) FILTER (WHERE t <> 'NULL') THEN 'bigint'
+       WHEN bool_and(t IN ('BIGINT', 'UBIGINT', 'DOUBLE')) FILTER (WHERE t <> 'NULL') THEN 'double'
+       WHEN bool_and(t = 'BOOLEAN') FILTER (WHERE t <> 'NULL') THEN 'boolean'
+       WHEN bool_and(t = 'OBJECT') FILTER (WHERE t <> 'NULL') THEN 'struct'
+       WHEN bool_and(t = 'ARRAY') FILTER (WHERE t <> 'NULL') THEN 'array'
+       ELSE 'string' END AS data_type
+FROM kv GROUP BY file_path, k
+"""

@@ -102,3 +102,11 @@ def test_duplicate_files_equal_sql(spark, scale):
     from leadline.plans import landing
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(landing.duplicate_landing_files(spark, folder), topic_sql.DUPLICATE_LANDING_FILES_SQL, folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_schema_inference_equals_sql(spark, scale):
+    import os
+    from leadline.plans import landing
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(landing.feed_schema_inference(spark, folder), topic_sql.FEED_SCHEMA_INFERENCE_SQL, folder)
