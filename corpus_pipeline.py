@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadline.llm.blocks import sent_if_few
 from leadline.llm.contamination import without_benchmark
 from leadline.llm.packing import packed_pieces
 from leadline.llm.quality import keep_quality
@@ -31,7 +32,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     rows that repeat a document, one stays.
     """
     groups = similar_sets(docs, words=5, similarity=0.8)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
+    copies = sent_if_few(groups.where("doc_id != component_id").select("doc_id").distinct())
     kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
     repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():

@@ -13,6 +13,19 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadline.session import reliable_checkpoint
+
+SENT_ROWS = 1_000_000  # rows of two numbers that are sent to every executor, at most
+
+
+def sent_if_few(rows: DataFrame) -> DataFrame:
+    """Short rows for a join with whole texts: sent to all executors if few, so that texts stay put.
+
+    More than ``SENT_ROWS`` are joined by a shuffle of both sides, with the same result.
+    """
+    rows = reliable_checkpoint(rows)
+    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
+
 
 def plan_meetings(rows: DataFrame, within: list[str], cells: list[str], row_id: str,
                   block_rows: int, weight: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadline.llm.blocks import plan_meetings
+from leadline.llm.blocks import plan_meetings, sent_if_few
 from leadline.llm.graph import connected_components, local_components
 from leadline.llm.shingles import mix, set_fingerprint, shingle_set
 from leadline.session import reliable_checkpoint
@@ -230,7 +230,7 @@ def similar_sets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
                     F.first("watched").alias("watched"))
                .join(common, "key")
                .where(F.col("watched") - F.col("common") <= (1 - similarity) * F.col("n_shingles") + 1e-6))
-    features = reliable_checkpoint(members.select("key", "doc_id").join(texts, "doc_id")
+    features = reliable_checkpoint(texts.join(sent_if_few(members.select("key", "doc_id")), "doc_id")
                                    .select("key", "text").mapInArrow(fetch, "key long, features binary"))
     candidates = connected_components(
         features.mapInArrow(sign, packed).groupBy("part").applyInArrow(_shared_signatures, "a long, b long"))
