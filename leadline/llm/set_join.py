@@ -32,6 +32,7 @@ from leadline.session import reliable_checkpoint
 
 SPLIT = 5  # partitions in each group of the feature domain
 KEPT = 3  # partitions that a signature covers
+LEAST_COVERED = 2  # features that a signature must cover to count on its own
 BAND_RATIO = 1.3  # largest over smallest set size of a band
 WATCHED = 1.6  # share of the feature domain looked at for lone features, as a multiple of 1 - similarity
 HELD_PAIRS = 1 << 20  # pairs held in a task before they are handed on
@@ -47,22 +48,33 @@ def _bands(size: int, similarity: float) -> list[tuple[int, int]]:
 
 
 def signatures(features: np.ndarray, similarity: float) -> np.ndarray:
-    """The signatures of one set of 64-bit features, in all bands where it can meet similar sets."""
+    """The signatures of one set of 64-bit features, in all bands where it can meet similar sets.
+
+    There is one group more than needed, so similar sets share the signatures of two groups at
+    least. Signatures that cover fewer than ``LEAST_COVERED`` features say little, and many sets
+    that are not alike would share them; they only count in pairs, from different groups.
+    """
     out = []
     for band, largest in _bands(len(features), similarity):
         differ = int((1 - similarity) / (1 + similarity) * 2 * largest + 1e-9)
-        groups = differ // (SPLIT - KEPT + 1) + 1
+        groups = differ // (SPLIT - KEPT + 1) + 2
         part = (mix(features ^ np.uint64(band + 1)) >> np.uint64(11)) % np.uint64(groups * SPLIT)
         order = np.argsort(part, kind="stable")
         sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(features[order] + np.uint64(7)), dtype=np.uint64)])
         cuts = np.searchsorted(part[order], np.arange(groups * SPLIT + 1, dtype=np.uint64))
         inside = (sums[cuts[1:]] - sums[cuts[:-1]]).reshape(groups, SPLIT)
-        group = np.arange(groups, dtype=np.uint64) * np.uint64(64) + np.uint64(band << 40)
-        for i, chosen in enumerate(combinations(range(SPLIT), KEPT)):
-            total = group + np.uint64(i)
-            for c in chosen:
-                total = mix(total) + inside[:, c]
-            out.append(mix(total))
+        size = np.diff(cuts).reshape(groups, SPLIT)
+        chosen = np.array(list(combinations(range(SPLIT), KEPT)))
+        total = (np.arange(groups, dtype=np.uint64) * np.uint64(64) + np.uint64(band << 40))[:, None] + np.arange(
+            len(chosen), dtype=np.uint64)
+        for c in chosen.T:
+            total = mix(total) + inside[:, c]
+        total, light = mix(total), size[:, chosen].sum(axis=2) < LEAST_COVERED
+        out.append(total[~light])
+        group, few = np.nonzero(light)[0], total[light]
+        a, b = np.triu_indices(len(few), 1)
+        a, b = a[group[a] != group[b]], b[group[a] != group[b]]
+        out.append(mix(few[a] ^ mix(few[b] + np.uint64(5))))
     return np.concatenate(out)
 
 
