@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadline.llm.shingles import mix
+from leadline.llm.texts import bound_batches, id_and_text
 
 GRAM = 10  # bytes of a q-gram
 BLOCK_BYTES = 1 << 22  # benchmark text that is sent to the executors at a time
@@ -181,8 +181,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "
     match nothing, as do NULL texts. The benchmark is searched for in blocks of bounded size,
     each in one pass over all documents.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
+    texts, id_type = id_and_text(docs, id_col, text_col)
     found = None
     for items in _blocks(benchmark, item_col, item_text_col):
         rows = texts.mapInArrow(_search(items, error_rate, min_chars),
@@ -201,6 +200,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, *, text_col: str =
                 yield batch.filter(pa.array([not (t.is_valid and index.matches(t.as_py())) for t in batch[text_col]], pa.bool_()))
         return run
 
+    bound_batches(docs.sparkSession)
     for items in _blocks(benchmark, item_col, item_text_col):
         docs = docs.mapInArrow(clean(items), docs.schema)
     return docs

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadline.llm.texts import id_and_text
+
 # Short phrases that point to a license, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -173,8 +175,7 @@ def license_statements(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     phrases alone, and up to 1 for a statement with all the words of its template. A NULL text
     counts as empty.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
+    texts, id_type = id_and_text(docs, id_col, text_col)
     return texts.mapInArrow(
         _scan(phrases, templates),
         f"doc_id {id_type}, n_words long, n_base long, first_word long, last_word long, base_labels string, "

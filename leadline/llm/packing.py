@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadline.llm.texts import id_and_text
 from leadline.llm.tokens import text_encoder, tokenizer_file
 from leadline.session import reliable_checkpoint
 
@@ -112,8 +113,7 @@ def packed_pieces(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     ``ids_crc32`` is the checksum of a piece's ids as little-endian 32-bit numbers. Repeated rows
     are packed as often as they come.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
+    texts, id_type = id_and_text(docs, id_col, text_col)
     columns = f"doc_id {id_type}, piece long, start long, length long, ids_crc32 long"
     pieces = reliable_checkpoint(texts.mapInArrow(_pieces(tokenizer_file(tokenizer), capacity, end_id), columns))
     groups = pieces.count() // GROUP_PIECES + 1

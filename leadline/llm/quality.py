@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadline.llm.texts import bound_batches, id_and_text
+
 PASSAGE = 512  # bytes of a passage
 BUCKETS = 256  # buckets that character trigrams are counted in
 FEATURES = BUCKETS + 8
@@ -154,8 +156,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", t
     """
     chosen = (labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label"))
               .where("doc_id IS NOT NULL AND label IN (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCS))
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
+    texts, id_type = id_and_text(docs, id_col, text_col)
     rows = (texts.join(F.broadcast(chosen), "doc_id")  # at most TRAINING_DOCS rows
             .select("doc_id", "label", "text")
             .mapInArrow(_encode, f"doc_id {id_type}, label int, passages binary").collect())
@@ -182,8 +183,7 @@ def score_quality(docs: DataFrame, model: PassageModel, *, id_col: str = "doc_id
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(_batch_scores(batch["text"], model))],
                                              ["doc_id", "score"])
 
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
+    texts, id_type = id_and_text(docs, id_col, text_col)
     return texts.mapInArrow(score, f"doc_id {id_type}, score double").withColumnRenamed("doc_id", id_col)
 
 
@@ -193,4 +193,5 @@ def keep_quality(docs: DataFrame, model: PassageModel, least: float, *, text_col
         for batch in batches:
             yield batch.filter(pa.array(_batch_scores(batch[text_col], model) >= least))
 
+    bound_batches(docs.sparkSession)
     return docs.mapInArrow(keep, docs.schema)

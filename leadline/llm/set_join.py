@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from leadline.llm.blocks import plan_meetings, sent_if_few
 from leadline.llm.graph import connected_components, local_components
 from leadline.llm.shingles import mix, set_fingerprint, shingle_set
+from leadline.llm.texts import id_and_text
 from leadline.session import reliable_checkpoint
 
 SPLIT = 5  # partitions in each group of the feature domain
@@ -197,8 +198,7 @@ def similar_sets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
+    texts, id_type = id_and_text(docs, id_col, text_col)
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in batches:

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadline.llm.texts import id_and_text
+
 DEFAULT_VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space in the vocabulary
 UNKNOWN_PENALTY = 10.0  # below the lowest score of a piece, for a character that no piece covers
@@ -99,7 +101,6 @@ def token_counts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     no piece covers count one token per byte where the vocabulary has all bytes, else one per run.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
+    texts, id_type = id_and_text(docs, id_col, text_col)
     return (texts.mapInArrow(_counter(path), f"doc_id {id_type}, n_chars long, n_tokens long")
             .withColumnRenamed("doc_id", id_col))

@@ -14,6 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadline.llm.texts import id_and_text
 from leadline.llm.tokens import text_encoder, tokenizer_file
 
 BUFFER_IDS = 1 << 22  # ids that a task packs together
@@ -133,8 +134,7 @@ def token_matrices(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     be put together again. A document is its text's ids and ``end_id``; longer ones than
     ``width`` are cut, and none is dropped. NULL texts count as empty.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
+    texts, id_type = id_and_text(docs, id_col, text_col)
     return texts.mapInArrow(
         _matrices(tokenizer_file(tokenizer), width, height, end_id, pad_id),
         "matrix_id long, n_rows int, ids binary, cu_seqlens array<int>, position_resets array<int>, "

@@ -138,7 +138,7 @@ def similar_vectors(vectors: DataFrame, *, id_col: str = "vec_id", vector_col: s
     alike = sound.groupBy("label", "vector").agg(F.min("vec_id").alias("key"), F.count("*").alias("copies"))
     sample = [r[0] for r in sound.select("vector").limit(SAMPLE).collect()]
     width = len(sample[0]) if sample else 0
-    sample = np.array([v for v in sample if len(v) == width])
+    sample = np.array([_scaled(np.array(v)) for v in sample if len(v) == width])
     axes = principal_axes(sample / np.linalg.norm(sample, axis=1, keepdims=True)) if len(sample) else None
     cells = [f"cell{i}" for i in range(CELL_AXES)]
     label_type = rows.schema["label"].dataType.simpleString()
