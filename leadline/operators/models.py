@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -17,16 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadline.functions.time import parse_event_time
+from leadline.operators.delivery import BUILD_OUTCOMES, outcome
 from leadline.operators.joins import COMMIT_KEY, ISSUE_KEY
+from leadline.operators.lead_time import lead_time_by_issue_attributed
+from leadline.sources.tables import Feeds
 
-# Build statuses (compared trimmed and lower-case) that count as outcomes for training.
-FAILED_STATUSES = ("failure", "failed", "error", "broken")
-PASSED_STATUSES = ("success", "succeeded", "passed", "ok")
 # Per cent of rows held out for evaluation.
 TEST_PERCENT = 20
-# Lead times used for training: at least zero and at most a year. Longer or negative spans come
-# from junk or placeholder dates (such as the epoch) and would dominate a squared-error fit.
-MAX_TRAINING_HOURS = 24 * 366
 
 
 def holdout_split(key) -> F.Column:
@@ -49,22 +46,21 @@ def build_features(builds: DataFrame, commits: DataFrame) -> DataFrame:
     """One row per build with timing, branch and tenant features and its outcome label."""
     per_commit = (commits.where(F.col("commit_id").isNotNull())
                   .groupBy(*COMMIT_KEY).agg(F.max("branch").alias("branch")))
-    start = parse_event_time("build_start_time")
-    end = parse_event_time("build_end_time")
-    status = F.lower(F.trim(F.col("build_status")))
-    b = builds.select("tenant_id", "build_id", "commit_id", start.alias("start"), end.alias("end"),
-                      F.when(status.isin(*FAILED_STATUSES), F.lit(1.0))
-                      .when(status.isin(*PASSED_STATUSES), F.lit(0.0)).alias("label"))
-    b = b.join(per_commit, COMMIT_KEY, "left")
+    result = outcome("build_status", BUILD_OUTCOMES)
+    b = builds.select("tenant_id", "build_id", "commit_id", parse_event_time("build_start_time").alias("start"),
+                      parse_event_time("build_end_time").alias("end"),
+                      F.when(result == "failure", 1.0).when(result == "success", 0.0).alias("label"))
+    # builds without a commit would all meet in one task of the join
+    b = b.where(F.col("commit_id").isNotNull()).join(per_commit, COMMIT_KEY, "left").unionByName(
+        b.where(F.col("commit_id").isNull()).withColumn("branch", F.lit(None).cast("string")))
     minutes = (F.unix_seconds("end") - F.unix_seconds("start")) / 60.0
     return b.select(
         "tenant_id", "build_id", "label",
-        F.coalesce(minutes, F.lit(-1.0)).alias("duration_min"),
+        F.coalesce(F.signum(minutes) * F.log1p(F.abs(minutes)), F.lit(0.0)).alias("duration"),
         minutes.isNull().cast("double").alias("no_duration"),
-        F.coalesce(F.hour("start"), F.lit(-1)).cast("double").alias("start_hour"),
-        F.coalesce(F.dayofweek("start"), F.lit(0)).cast("double").alias("start_dow"),
+        F.coalesce(F.hour("start"), F.lit(-1)).cast("string").alias("start_hour"),
+        F.coalesce(F.dayofweek("start"), F.lit(0)).cast("string").alias("start_day"),
         branch_kind("branch").alias("branch_kind"),
-        F.coalesce(F.length("branch"), F.lit(0)).cast("double").alias("branch_len"),
         F.col("commit_id").isNull().cast("double").alias("no_commit"),
         holdout_split("build_id").alias("split"))
 
@@ -78,23 +74,24 @@ def _categorical(cols):
     return stages, out
 
 
-def build_failure_model(builds: DataFrame, commits: DataFrame) -> tuple[DataFrame, float]:
-    """Fit a failure classifier on labelled training builds; score every build.
+def build_failure_model(past_builds: DataFrame, past_commits: DataFrame, builds: DataFrame,
+                        commits: DataFrame) -> DataFrame:
+    """Learn from past builds which ones fail, and score the given builds.
 
-    Returns (scores, held-out area under ROC). Scores: tenant_id, build_id, split, label
-    (1 failed, 0 passed, NULL other statuses), failure_probability.
+    Returns ``tenant_id, build_id, failure_probability`` and, on every row, ``held_out_auc``: the
+    area under the ROC curve over past builds that were kept from learning.
     """
-    feats = build_features(builds, commits)
-    cat_stages, cat_cols = _categorical(["tenant_id", "branch_kind"])
-    assembler = VectorAssembler(inputCols=[*cat_cols, "duration_min", "no_duration", "start_hour", "start_dow",
-                                           "branch_len", "no_commit"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    train = feats.where((F.col("split") == "train") & F.col("label").isNotNull())
-    model = Pipeline(stages=[*cat_stages, assembler, lr]).fit(train)
-    scored = model.transform(feats).withColumn("failure_probability", vector_to_array("probability")[1])
-    test = scored.where((F.col("split") == "test") & F.col("label").isNotNull())
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(test)
-    return scored.select("tenant_id", "build_id", "split", "label", "failure_probability"), auc
+    history = build_features(past_builds, past_commits)
+    cat_stages, cat_cols = _categorical(["tenant_id", "branch_kind", "start_hour", "start_day"])
+    assembler = VectorAssembler(inputCols=[*cat_cols, "duration", "no_duration", "no_commit"], outputCol="features")
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
+    known = history.where(F.col("label").isNotNull())
+    model = Pipeline(stages=[*cat_stages, assembler, lr]).fit(known.where(F.col("split") == "train"))
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
+        model.transform(known.where(F.col("split") == "test")))
+    return model.transform(build_features(builds, commits)).select(
+        "tenant_id", "build_id", vector_to_array("probability")[1].alias("failure_probability"),
+        F.lit(auc).alias("held_out_auc"))
 
 
 def issue_features(by_issue: DataFrame, commits: DataFrame, builds: DataFrame) -> DataFrame:
@@ -102,10 +99,10 @@ def issue_features(by_issue: DataFrame, commits: DataFrame, builds: DataFrame) -
 
     Builds reach issues through their commits; builds are reduced per commit before the join.
     """
-    status = F.lower(F.trim(F.col("build_status")))
+    failed = outcome("build_status", BUILD_OUTCOMES) == "failure"
     per_commit = (builds.where(F.col("commit_id").isNotNull()).groupBy(*COMMIT_KEY)
                   .agg(F.count("*").alias("builds"),
-                       F.count(F.when(status.isin(*FAILED_STATUSES), True)).alias("failed_builds")))
+                       F.count(F.when(failed, True)).alias("failed_builds")))
     commit_rows = (commits.where(F.col("issue_id").isNotNull())
                    .select(*ISSUE_KEY, "commit_id", parse_event_time("commit_time").alias("committed")))
     per_issue = (commit_rows.join(per_commit, COMMIT_KEY, "left").groupBy(*ISSUE_KEY)
@@ -117,39 +114,41 @@ def issue_features(by_issue: DataFrame, commits: DataFrame, builds: DataFrame) -
     first_commit_h = (F.unix_seconds("first_commit") - F.unix_seconds("jira_created_time")) / 3600.0
     return f.select(
         *ISSUE_KEY, "total_lead_time_hours", "cd_deployed_time",
-        F.coalesce("commits", F.lit(0)).cast("double").alias("commits"),
-        F.coalesce("builds", F.lit(0)).cast("double").alias("builds"),
-        F.coalesce("failed_builds", F.lit(0)).cast("double").alias("failed_builds"),
-        F.coalesce(first_commit_h, F.lit(-1.0)).alias("hours_to_first_commit"),
-        F.month("jira_created_time").cast("double").alias("created_month"),
+        *[F.log1p(F.coalesce(c, F.lit(0)).cast("double")).alias(c) for c in ("commits", "builds", "failed_builds")],
+        F.coalesce(signed_log(first_commit_h), F.lit(0.0)).alias("hours_to_first_commit"),
+        F.month("jira_created_time").cast("string").alias("created_month"),
         holdout_split(F.concat_ws("|", "tenant_id", "issue_id")).alias("split"))
 
 
-def lead_time_forecast(by_issue: DataFrame, commits: DataFrame, builds: DataFrame) -> tuple[DataFrame, dict]:
-    """Fit a regularised linear model of lead time on shipped issues; forecast open ones.
+def signed_log(hours) -> F.Column:
+    """Hours on a logarithmic scale that keeps their sign, so that spans of all lengths can be fitted."""
+    return F.signum(hours) * F.log1p(F.abs(hours))
 
-    ``by_issue`` is the attributed per-issue lead time. Shipped issues (with hours) train the
-    model on log hours (spans between zero and a year), with a held-out share for evaluation;
-    open issues (created, not yet deployed) get a forecast. Returns (forecasts: tenant_id,
-    issue_id, commits, builds, predicted_hours; metrics: held-out RMSE in log hours of the
-    model and of predicting the training mean).
+
+def lead_time_forecast(past: Feeds, current: Feeds) -> DataFrame:
+    """Learn lead times from past issues, and forecast those of open ones.
+
+    Every past issue with a readable lead time counts, negative and very long ones too: four in
+    five for learning, the others for the error. A Huber loss on a signed logarithmic scale keeps
+    odd spans from bending the fit. Returns ``tenant_id, issue_id, predicted_hours`` and, on every
+    row, the held-out mean absolute error on that scale, of the model (``held_out_error``) and of
+    always predicting the median (``median_error``).
     """
-    feats = issue_features(by_issue, commits, builds)
-    cat_stages, cat_cols = _categorical(["tenant_id"])
-    assembler = VectorAssembler(inputCols=[*cat_cols, "commits", "builds", "failed_builds",
-                                           "hours_to_first_commit", "created_month"], outputCol="features")
-    reg = LinearRegression(featuresCol="features", labelCol="log_hours", regParam=0.1, elasticNetParam=0.5)
-    h = F.col("total_lead_time_hours")
-    shipped = (feats.where(h.isNotNull() & (h >= 0) & (h <= MAX_TRAINING_HOURS))
-               .withColumn("log_hours", F.log1p(h)))
-    model = Pipeline(stages=[*cat_stages, assembler, reg]).fit(shipped.where(F.col("split") == "train"))
-    test = model.transform(shipped.where(F.col("split") == "test"))
-    ev = RegressionEvaluator(labelCol="log_hours", predictionCol="prediction", metricName="rmse")
-    mean = shipped.where(F.col("split") == "train").agg(F.avg("log_hours")).first()[0]
-    metrics = {"rmse_log_hours": ev.evaluate(test),
-               "rmse_log_hours_mean_baseline": ev.evaluate(test.withColumn("prediction", F.lit(mean)))}
-    open_issues = feats.where(F.col("cd_deployed_time").isNull())
-    out = model.transform(open_issues).select(*ISSUE_KEY, F.col("commits").cast("bigint").alias("commits"),
-                                              F.col("builds").cast("bigint").alias("builds"),
-                                              F.expm1("prediction").alias("predicted_hours"))
-    return out, metrics
+    def features(feeds: Feeds) -> DataFrame:
+        return issue_features(lead_time_by_issue_attributed(feeds), feeds.commits, feeds.builds)
+
+    cat_stages, cat_cols = _categorical(["tenant_id", "created_month"])
+    assembler = VectorAssembler(inputCols=[*cat_cols, "commits", "builds", "failed_builds", "hours_to_first_commit"],
+                                outputCol="features")
+    reg = LinearRegression(featuresCol="features", labelCol="target", loss="huber", regParam=0.001, maxIter=100)
+    shipped = features(past).where(F.col("total_lead_time_hours").isNotNull()).withColumn(
+        "target", signed_log(F.col("total_lead_time_hours")))
+    train = shipped.where(F.col("split") == "train")
+    model = Pipeline(stages=[*cat_stages, assembler, reg]).fit(train)
+    median = train.agg(F.percentile_approx("target", 0.5)).first()[0]
+    error = model.transform(shipped.where(F.col("split") == "test")).agg(
+        F.avg(F.abs(F.col("prediction") - F.col("target"))), F.avg(F.abs(F.lit(median) - F.col("target")))).first()
+    guess = F.col("prediction")
+    return model.transform(features(current).where(F.col("cd_deployed_time").isNull())).select(
+        *ISSUE_KEY, (F.signum(guess) * F.expm1(F.abs(guess))).alias("predicted_hours"),
+        F.lit(error[0]).alias("held_out_error"), F.lit(error[1]).alias("median_error"))
