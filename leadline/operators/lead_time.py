@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from leadline.functions.time import lead_hours, parse_event_time
 from leadline.operators.joins import COMMIT_KEY, ISSUE_KEY
-from leadline.operators.skew import DEFAULT_HOT_KEY_ROWS, find_hot_keys, merge_hot, salted_join
+from leadline.operators.skew import find_hot_keys, merge_hot, salted_join
 from leadline.sources.tables import Feeds
 
 PATH_COLUMNS = [
@@ -28,14 +28,14 @@ PATH_COLUMNS = [
 _TS = "timestamp"
 
 
-def lead_time_paths(feeds: Feeds, *, min_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+def lead_time_paths(feeds: Feeds, *, salted: bool = True, share: float | None = None) -> DataFrame:
     """Milestones and lead time of every complete issue/commit/build/deployment combination.
 
     Times are parsed once per input row, before any fan-out, and hours are computed on the
     issue x deployment pairs, so the largest join only copies finished values. Commits join
     builds on the high-cardinality commit key first; the result then meets the issue x
     deployment pairs on the issue key. Hot keys of every join (such as the chore ticket every
-    team commits against) are found in one pre-pass and salted; ``min_rows=None`` skips it.
+    team commits against) are found by a sketch and salted; ``salted=False`` skips that.
     Bad times give NULL values, never a dropped row.
     """
     i = (feeds.issues.where(F.col("issue_id").isNotNull())
@@ -49,7 +49,7 @@ def lead_time_paths(feeds: Feeds, *, min_rows: int | None = DEFAULT_HOT_KEY_ROWS
 
     sides = {"builds@commit": (b, COMMIT_KEY), "commits@commit": (c, COMMIT_KEY),
              "deployments@issue": (d, ISSUE_KEY), "issues@issue": (i, ISSUE_KEY), "commits@issue": (c, ISSUE_KEY)}
-    hot = {k: [] for k in sides} if min_rows is None else find_hot_keys(sides, min_rows)
+    hot = find_hot_keys(sides, share) if salted else {k: [] for k in sides}
     commit_builds = (salted_join(b, c, COMMIT_KEY, hot["builds@commit"], hot["commits@commit"])
                      .select(*ISSUE_KEY, "github_commit_time", "ci_build_completion_time"))
     issue_deploys = (salted_join(d, i, ISSUE_KEY, hot["deployments@issue"], hot["issues@issue"])

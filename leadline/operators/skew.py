@@ -2,12 +2,12 @@
 
 A single key (the chore issue every team commits against, one busy commit) can hold a large
 share of one side of a join. A plain shuffle join sends all of that key's rows to one task.
-Here the keys whose row count reaches ``min_rows`` are found with one partial (map-side
-combined) aggregate over all join sides at once; there are at most ``rows / min_rows`` of them,
-so the list is small by construction. Rows of a hot key are spread over
-``ceil(count / min_rows)`` salts by a deterministic hash of the row (so a retried task gives
-the same salts), and the other side's rows of that key are repeated once per salt; a key hot
-on both sides is spread over a grid of salts. Other keys keep salt 0, so their plan is an
+Keys that hold at least a given share of a side's rows are found with a mergeable top-k sketch in
+one pass over the key columns; no key crosses the network for it, and there are at most
+``1 / share`` of them, whatever the size of the data. Rows of a hot key are spread over as many
+salts as they would fill shuffle partitions, by a deterministic hash of the row (so a retried
+task gives the same salts), and the other side's rows of that key are repeated once per salt; a
+key hot on both sides is spread over a grid of salts. Other keys keep salt 0, so their plan is an
 ordinary equi-join. Adaptive execution's skew-join splitting stays on as well.
 
 Key columns are strings.
@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_HOT_KEY_ROWS = 2_000_000
+HOT_SHARE = 0.02  # of a side's rows; with more partitions, the share of one partition
+_SEPARATOR = "\u001f"
 
 _SALTS = "_salts"
 _LEFT = "_left_salts"
@@ -28,29 +29,36 @@ _RIGHT = "_right_salts"
 HotKeys = list[tuple[tuple[str, ...], int]]
 
 
-def find_hot_keys(sides: dict[str, tuple[DataFrame, list[str]]], min_rows: int) -> dict[str, HotKeys]:
-    """Hot keys of several join sides in one job: name -> [(key values, salts)].
+def hot_share(spark: SparkSession) -> float:
+    """The share of rows from which a key would make a task larger than the others."""
+    return min(HOT_SHARE, 1 / int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    Each side is (frame, key columns); sides sharing a frame are read in one scan. The result
-    holds at most ``total rows / min_rows`` entries, which is what makes collecting and
-    broadcasting it safe.
+
+def find_hot_keys(sides: dict[str, tuple[DataFrame, list[str]]], share: float | None = None) -> dict[str, HotKeys]:
+    """Hot keys of several join sides: name -> [(key values, salts)], at most ``1 / share`` each.
+
+    Each side is (frame, key columns); sides sharing a frame are read in one scan. Counts are
+    estimates, which only decide how rows are spread, never the result.
     """
+    spark = next(iter(sides.values()))[0].sparkSession
+    share = share or hot_share(spark)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    top = int(1 / share) + 1
     by_frame: dict[int, tuple[DataFrame, list[tuple[str, list[str]]]]] = {}
     for name, (df, keys) in sides.items():
         by_frame.setdefault(id(df), (df, []))[1].append((name, keys))
-    frames = []
+    union = None
     for df, named_keys in by_frame.values():
-        pairs = [F.struct(F.lit(name).alias("_side"), F.array(*[F.col(k) for k in keys]).alias("_key"))
-                 for name, keys in named_keys]
-        frames.append(df.select(F.explode(F.array(*pairs)).alias("_p")).select("_p._side", "_p._key"))
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f)
-    hot = (union.groupBy("_side", "_key").count().where(F.col("count") >= min_rows)
-           .select("_side", "_key", F.ceil(F.col("count") / F.lit(min_rows)).cast("int").alias(_SALTS)))
-    out: dict[str, HotKeys] = {name: [] for name in sides}
-    for r in hot.collect():
-        out[r["_side"]].append((tuple(r["_key"]), r[_SALTS]))
+        joined = df.select(*[F.concat_ws(_SEPARATOR, *keys).alias(name) for name, keys in named_keys])
+        found = joined.agg(F.count("*").alias("rows"), *[
+            F.expr(f"approx_top_k(`{name}`, {top}, {8 * top})").alias(name) for name, _ in named_keys])
+        for name, _ in named_keys:
+            one = found.select(F.lit(name).alias("side"), "rows", F.col(f"`{name}`").alias("keys"))
+            union = one if union is None else union.union(one)
+    out: dict[str, HotKeys] = {}
+    for r in union.collect():
+        out[r["side"]] = [(tuple(k["item"].split(_SEPARATOR)), max(2, -(-k["count"] * partitions // r["rows"])))
+                          for k in r["keys"] or [] if k["count"] >= share * r["rows"] and k["count"] > 1]
     return out
 
 
@@ -116,10 +124,10 @@ def merge_hot(*lists: HotKeys) -> HotKeys:
     return sorted(out.items(), key=lambda kv: tuple(map(str, kv[0])))
 
 
-def skew_safe_join(left: DataFrame, right: DataFrame, keys: list[str], *,
-                   min_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
-    """Inner join whose hot keys (on either side) are salted; ``min_rows=None`` gives a plain join."""
-    if min_rows is None:
+def skew_safe_join(left: DataFrame, right: DataFrame, keys: list[str], *, salted: bool = True,
+                   share: float | None = None) -> DataFrame:
+    """Inner join whose hot keys (on either side) are salted; ``salted=False`` gives a plain join."""
+    if not salted:
         return left.join(right, keys, "inner")
-    hot = find_hot_keys({"left": (left, keys), "right": (right, keys)}, min_rows)
+    hot = find_hot_keys({"left": (left, keys), "right": (right, keys)}, share)
     return salted_join(left, right, keys, hot["left"], hot["right"])
