@@ -48,10 +48,6 @@ def string_struct(fields) -> T.StructType:
 UNION_SCHEMA = string_struct(UNION_FIELDS)
 
 
-def feed_schema(feed: str) -> T.StructType:
-    return string_struct(FEED_FIELDS[feed])
-
-
 # Kafka-shaped record as a message source returns it.
 TOPIC_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType(), True),

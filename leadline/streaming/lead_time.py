@@ -18,10 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from leadline.functions.messages import decode_payload, parse_union
 from leadline.functions.time import parse_event_time
 from leadline.operators.lead_time import lead_time_from_milestones, milestone_rows, union_milestones
-from leadline.schemas import RESULT_COLUMNS
+from leadline.schemas import FEED_FIELDS, RESULT_COLUMNS, UNION_FIELDS
 from leadline.session import ROCKSDB_PROVIDER
 from leadline.sources.tables import Feeds
-from leadline.streaming.sinks import ChangelogWriter
+from leadline.streaming.sinks import ChangelogWriter, FeedTableWriter
 
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
@@ -137,25 +137,48 @@ def start_build_attribution(builds_records: DataFrame, commits_records: DataFram
                               path, checkpoint, trigger, state_partitions)
 
 
-def keyed_events(records: DataFrame, builds_records: DataFrame, commits_records: DataFrame) -> DataFrame:
+EVENT_COLUMNS = ("issue_id string, commit_id string, build_id string, created timestamp, committed timestamp, "
+                 "built timestamp, deployed timestamp")
+
+
+def event_columns(records: DataFrame) -> DataFrame:
+    """The keys and milestone instants of each message: all that the attributed figures need."""
+    return parsed_topic(records).select(
+        "m.issue_id", "m.commit_id", "m.build_id", parse_event_time("m.issue_created_time").alias("created"),
+        parse_event_time("m.commit_time").alias("committed"), parse_event_time("m.build_end_time").alias("built"),
+        parse_event_time("m.deploy_end_time").alias("deployed"))
+
+
+def event_columns_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stored event columns read back as a stream (only committed files)."""
+    return spark.readStream.schema(EVENT_COLUMNS).parquet(path)
+
+
+def keyed_events(events: DataFrame, build_events: DataFrame, commit_events: DataFrame) -> DataFrame:
     """Milestones of messages with an issue key, plus builds attributed to their commits' issues.
 
-    Only (commit_id, build end) and (commit_id, issue_id) enter the join, so its unbounded state
-    holds two short columns per message.
+    Takes event columns; the three frames may read the same table. Only (commit_id, build end)
+    and (commit_id, issue_id) enter the join, so its unbounded state holds two short columns per
+    message, and a build is matched whether it arrives before or after its commit.
     """
-    keyed = topic_milestones(records).where(F.col("issue_id").isNotNull())
-    builds = (build_messages(builds_records).where(F.col("commit_id").isNotNull())
-              .select("commit_id", F.col("ci_build_completion_time").alias("built")))
-    attributed = builds.join(commit_messages(commits_records), "commit_id", "inner").select("issue_id", "built")
-    return union_milestones(keyed, attributed).select("issue_id", "created", "committed", "built", "deployed")
+    keyed = events.where(F.col("issue_id").isNotNull())
+    builds = build_events.where(F.col("build_id").isNotNull() & F.col("commit_id").isNotNull()).select("commit_id", "built")
+    commits = (commit_events.where(F.col("issue_id").isNotNull() & F.col("commit_id").isNotNull())
+               .select("commit_id", "issue_id"))
+    return union_milestones(keyed.select("issue_id", "created", "committed", "built", "deployed"),
+                            builds.join(commits, "commit_id", "inner").select("issue_id", "built"))
 
 
-def start_keyed_events(records: DataFrame, builds_records: DataFrame, commits_records: DataFrame,
-                       path: str, checkpoint: str, trigger: dict | None = None,
+def start_event_columns(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """First step of the attributed live job: each message is read and parsed once, into a table."""
+    return start_append_table(event_columns(records), path, checkpoint, trigger)
+
+
+def start_keyed_events(spark: SparkSession, events: str, path: str, checkpoint: str, trigger: dict | None = None,
                        state_partitions: int | None = None) -> StreamingQuery:
-    """First half of the attributed live job: keyed milestone events appended to a table."""
-    return start_append_table(keyed_events(records, builds_records, commits_records), path, checkpoint, trigger,
-                              state_partitions)
+    """Second step: keyed milestone events from the table of event columns, appended to a table."""
+    return start_append_table(keyed_events(*[event_columns_stream(spark, events) for _ in range(3)]), path,
+                              checkpoint, trigger, state_partitions)
 
 
 def keyed_events_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -166,7 +189,7 @@ def keyed_events_stream(spark: SparkSession, path: str) -> DataFrame:
 
 def start_attributed_lead_time(spark: SparkSession, keyed_path: str, changelog: str, checkpoint: str,
                                trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
-    """Second half: per-issue lead time over the keyed milestone table, into a change log."""
+    """Last step: per-issue lead time over the keyed milestone table, into a change log."""
     return start_update_changelog(live_lead_time(keyed_events_stream(spark, keyed_path)), changelog, checkpoint,
                                   trigger, state_partitions=state_partitions)
 
@@ -219,10 +242,29 @@ def reconcile(stream_rows: DataFrame, batch_rows: DataFrame, keys: list[str]) ->
     return out.where(F.col("side").isNotNull())
 
 
-def start_console(result: DataFrame, output_mode: str = "update", trigger: dict | None = None,
-                  checkpoint: str | None = None, rows: int = 20) -> StreamingQuery:
-    """Print each micro-batch's updated rows, for watching a live job by eye."""
-    w = result.writeStream.outputMode(output_mode).format("console").option("numRows", rows).option("truncate", False)
-    if checkpoint:
-        w = w.option("checkpointLocation", checkpoint)
-    return _trigger(w, trigger).start()
+def feed_records(records: DataFrame) -> DataFrame:
+    """The newest version of every record on the topic: ``feed``, ``record_id`` and the feed's fields.
+
+    The id a message carries tells its feed; builds and deployments also name other keys, so their
+    own ids are looked for first. The message sent last counts as a whole (ties: the later place
+    on the topic), so neither order of arrival nor repeats change the result.
+    """
+    own = {feed: fields[0] for feed, fields in FEED_FIELDS.items()}
+    order = ("builds", "deployments", "commits", "issues")
+    p = parsed_topic(records, "timestamp", "topic", "partition", "offset")
+    feed = F.coalesce(*[F.when(F.col(f"m.{own[f]}").isNotNull(), F.lit(f)) for f in order])
+    p = p.withColumn("feed", feed).where(F.col("feed").isNotNull())
+    record_id = F.coalesce(*[F.col(f"m.{own[f]}") for f in order])
+    fields = [F.when(F.col("feed").isin(*[f for f in order if c in FEED_FIELDS[f]]), F.col(f"m.{c}")).alias(c)
+              for c in UNION_FIELDS]
+    newest = p.groupBy("feed", record_id.alias("record_id")).agg(
+        F.max_by(F.struct(*fields), F.struct("timestamp", "topic", "partition", "offset")).alias("r"))
+    return newest.select("feed", "record_id", *[F.col(f"r.{c}").alias(c) for c in UNION_FIELDS])
+
+
+def start_feed_tables(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                      state_partitions: int | None = None) -> StreamingQuery:
+    """Keep a table per feed under ``path`` current with the newest version of every record."""
+    w = (feed_records(records).writeStream.outputMode("update").foreachBatch(FeedTableWriter(path))
+         .option("checkpointLocation", checkpoint))
+    return _start(_trigger(w, trigger), records.sparkSession, state_partitions)

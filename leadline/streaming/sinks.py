@@ -8,7 +8,6 @@ another, which makes the log exactly-once together with the query's checkpoint.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,43 +43,56 @@ def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
     return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def finished(spark, path: str, name: str) -> list[int]:
+    """Numbers N of the folders ``<name>=N`` under a path whose write was completed, in order."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(int(f.getPath().getParent().getName().partition("=")[2]) for f in found)
+
+
 def compact_changelog(spark, path: str, snapshots: str, keys: list[str]) -> int | None:
     """Fold the change log up to its newest complete batch into a snapshot; returns that batch.
 
     A long-running job adds a folder per micro-batch, so reading each key's newest row reads
     ever more data. A snapshot ``upto=N`` holds each key's newest row over batches up to N
     (and the previous snapshot); :func:`latest_rows_compacted` then reads only the newest
-    snapshot and later batches. Snapshots are written to new folders and never changed, so a
-    compaction can run beside the live job and be retried.
+    snapshot and later batches. A batch that is still being written, or whose write broke off and
+    will be retried, is left for the next time. Snapshots are written to new folders and never
+    changed, so a compaction can run beside the live job and be retried.
     """
-    log = read_changelog(spark, path)
-    upto = log.agg(F.max("batch_id")).first()[0]
-    if upto is None:
+    batches = finished(spark, path, "batch_id")
+    if not batches:
         return None
-    current = latest_rows_compacted(spark, path, snapshots, keys, upto=upto)
-    current.write.mode("overwrite").parquet(f"{snapshots.rstrip('/')}/upto={upto}")
-    return upto
-
-
-def _newest_snapshot(spark, snapshots: str, upto: int | None):
-    try:
-        snaps = spark.read.parquet(snapshots)
-    except AnalysisException:
-        return None, None
-    cond = F.lit(True) if upto is None else F.col("upto") <= upto
-    n = snaps.where(cond).agg(F.max("upto")).first()[0]
-    return (None, None) if n is None else (snaps.where(F.col("upto") == n).drop("upto"), n)
+    current = latest_rows_compacted(spark, path, snapshots, keys, upto=batches[-1])
+    current.write.mode("overwrite").parquet(f"{snapshots.rstrip('/')}/upto={batches[-1]}")
+    return batches[-1]
 
 
 def latest_rows_compacted(spark, path: str, snapshots: str, keys: list[str], upto: int | None = None) -> DataFrame:
-    """Each key's newest row from the newest snapshot plus the batches logged after it."""
-    snap, n = _newest_snapshot(spark, snapshots, upto)
+    """Each key's newest row from the newest complete snapshot plus the batches logged after it."""
     log = read_changelog(spark, path)
     if upto is not None:
         log = log.where(F.col("batch_id") <= upto)
-    if snap is None:
+    ready = [n for n in finished(spark, snapshots, "upto") if upto is None or n <= upto]
+    if not ready:
         return latest_rows(log, keys)
-    later = log.where(F.col("batch_id") > n)
+    snap = spark.read.parquet(f"{snapshots.rstrip('/')}/upto={ready[-1]}")
+    later = log.where(F.col("batch_id") > ready[-1])
     values = [c for c in snap.columns if c not in keys]
-    merged = snap.select(*keys, *values, F.lit(n).cast(log.schema["batch_id"].dataType).alias("batch_id"))
+    merged = snap.select(*keys, *values, F.lit(ready[-1]).cast(log.schema["batch_id"].dataType).alias("batch_id"))
     return latest_rows(merged.unionByName(later.select(*keys, *values, "batch_id")), keys)
+
+
+class FeedTableWriter:
+    """``foreachBatch`` function that stores each micro-batch's records in one table per feed.
+
+    Every feed has a folder of its own, ``feed=<name>``, with a part for each micro-batch; a
+    retried batch replaces its own parts.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("feed", "batch_id").mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(self.path))

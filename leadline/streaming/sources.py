@@ -9,7 +9,6 @@ columns, which is also how the jobs are tested.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadline.schemas import TOPIC_SCHEMA, string_struct
 
@@ -59,8 +58,3 @@ def feed_table_stream(spark: SparkSession, folder: str, columns, files_per_batch
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
-
-
-def without_transport(records: DataFrame) -> DataFrame:
-    """Drop broker fields other than the position (partition, offset) and send time."""
-    return records.select("partition", "offset", F.col("timestamp"), "value")
