@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadline.schemas import UNION_FIELDS, UNION_SCHEMA
 
+# Spark's reader otherwise takes single-quoted names and bare NaN as JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -18,13 +22,15 @@ def decode_payload(value) -> Column:
 
 
 def parse_union(text) -> Column:
-    """Struct of the 15 feed fields parsed from one JSON object.
+    """Struct of the 15 feed fields of a text that is one JSON object, else NULL.
 
     Names match exactly, a repeated field keeps its last value, and a non-string value becomes
-    its JSON text. Malformed text, arrays, scalars and byte-order-mark-prefixed text give NULL
-    fields. One parse serves all four feed kinds, since their shared fields agree.
+    its JSON text. Read as the only element of an array, a text with anything before or after
+    the object is no object: trailing text, several objects, a byte-order mark. One parse serves
+    all four feed kinds, since their shared fields agree.
     """
-    return F.from_json(_col(text), UNION_SCHEMA)
+    elements = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), T.ArrayType(UNION_SCHEMA), STRICT_JSON)
+    return F.get(F.get(F.filter(F.array(elements), lambda e: F.size(e) == 1), 0), 0)
 
 
 def union_columns(parsed: str = "m") -> list[Column]:

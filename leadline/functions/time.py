@@ -20,12 +20,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leadline.functions.text import SPACE
+
 # Strict shape of a readable time, with surrounding white space allowed.
 # Groups: 1 year, 2 month, 3 day, 4 hour, 5 minute, 6 second, 7 fraction, 8 zone.
 TIME_TEXT_PATTERN = (
-    r"^\s*(\d{4})(?:-(\d{1,2})(?:-(\d{1,2})"
+    rf"^{SPACE}*" r"(\d{4})(?:-(\d{1,2})(?:-(\d{1,2})"
     r"(?:[T ](\d{1,2}):(\d{1,2})(?::(\d{1,2})(?:\.(\d+))?)?)?)?)?"
-    r"(Z|[+-]\d{2}:\d{2})?\s*$"
+    r"(Z|[+-]\d{2}:\d{2})?" rf"{SPACE}*$"
 )
 _PARTS = "$1|$2|$3|$4|$5|$6|$7|$8"
 
@@ -88,10 +90,10 @@ def elapsed_hours(start_seconds, end_seconds) -> Column:
     """Signed hours from start to end, to two decimals, halves away from zero.
 
     Exact integer rounding of seconds/3600: round-half-up of |d|/36 in integers, then /100.
-    NULL when either end is NULL; negative spans are kept.
+    NULL when either end is NULL; negative spans are kept. Adding zero turns -0.0 into 0.0.
     """
     d = _col(end_seconds) - _col(start_seconds)
-    return F.signum(d) * F.floor((F.abs(d) + 18) / 36) / 100.0
+    return F.signum(d) * F.floor((F.abs(d) + 18) / 36) / 100.0 + F.lit(0.0)
 
 
 def lead_hours(start_ts, end_ts) -> Column:
@@ -99,6 +101,16 @@ def lead_hours(start_ts, end_ts) -> Column:
     return elapsed_hours(epoch_seconds(start_ts), epoch_seconds(end_ts))
 
 
+def utc_day(ts) -> Column:
+    """The UTC calendar day of an instant, independent of the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
+def utc_month(ts) -> Column:
+    """The first day of the UTC calendar month of an instant."""
+    return F.trunc(utc_day(ts), "month")
+
+
 def duckdb_time_sql(column: str) -> str:
     """The same reading of a time text as a DuckDB SQL expression (TIMESTAMP in UTC).
 

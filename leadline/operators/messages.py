@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadline.functions.messages import decode_payload, json_keys, parse_union, union_columns
 from leadline.functions.time import parse_event_time
 from leadline.schemas import UNION_FIELDS
-from leadline.session import reliable_checkpoint
 
 # Offsets per block when scanning a partition in order; blocks bound the rows one task sorts.
 OFFSET_BLOCK = 1 << 20
@@ -32,53 +31,65 @@ def parsed_messages(messages: DataFrame, *extra: str) -> DataFrame:
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
-    """Position, decoded text and the reason a message carries no usable event (NULL if it does).
+    """Position, decoded text, parsed event and the reason why a message carries no usable event.
 
     'null': no value. 'not_json': the text is not one complete JSON object (empty, arrays,
-    cut-off text, a leading byte-order mark). 'no_fields': an object naming none of the 15 feed
-    fields (names compare exactly).
+    cut-off text, a leading byte-order mark), by the parse that also gives the event. 'no_fields':
+    an object naming none of the 15 feed fields (names compare exactly). NULL: usable.
     """
-    text = decode_payload("value")
-    keys = json_keys(text)
+    read = messages.select("partition", "offset", "value", decode_payload("value").alias("raw_text"))
+    read = read.withColumn("m", parse_union("raw_text"))
     names = F.array(*[F.lit(f) for f in UNION_FIELDS])
     reason = (F.when(F.col("value").isNull(), F.lit("null"))
-              .when(keys.isNull(), F.lit("not_json"))
-              .when(~F.arrays_overlap(keys, names) | (F.size(keys) == 0), F.lit("no_fields")))
-    return messages.select("partition", "offset", "value", reason.alias("reason"), text.alias("raw_text"))
+              .when(F.col("m").isNull(), F.lit("not_json"))
+              .when(~F.arrays_overlap(json_keys("raw_text"), names), F.lit("no_fields")))
+    return read.select("partition", "offset", "raw_text", "m", reason.alias("reason"))
 
 
-def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good, quarantined): parsed events, and bad records with their reason and text."""
+def write_quarantine(messages: DataFrame, folder: str) -> None:
+    """Write all messages once, usable events and quarantined records in folders of their own.
+
+    ``usable=true`` holds the parsed events, ``usable=false`` the bad records with reason and text.
+    """
     classified = classify_messages(messages)
-    bad = classified.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "raw_text")
-    good = (classified.where(F.col("reason").isNull())
-            .select("partition", "offset", parse_union("raw_text").alias("m"))
-            .select("partition", "offset", *union_columns("m")))
-    return good, bad
+    usable = F.col("reason").isNull()
+    (classified.select("partition", "offset", "reason", F.when(~usable, F.col("raw_text")).alias("raw_text"),
+                       *union_columns("m"), usable.alias("usable"))
+     .write.partitionBy("usable").parquet(folder))
 
 
-def write_quarantine(messages: DataFrame, good_path: str, quarantine_path: str) -> None:
-    """Write usable events and quarantined records to separate Parquet tables.
+def usable_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The parsed events that ``write_quarantine`` stored."""
+    return _stored(spark, folder, True).select("partition", "offset", *UNION_FIELDS)
 
-    The classification is computed once (checkpointed to the session's checkpoint folder) so
-    both writes see the same rows even if an executor is lost in between.
-    """
-    classified = reliable_checkpoint(classify_messages(messages))
-    (classified.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "raw_text")
-     .write.mode("overwrite").parquet(quarantine_path))
-    (classified.where(F.col("reason").isNull())
-     .select("partition", "offset", parse_union("raw_text").alias("m"))
-     .select("partition", "offset", *union_columns("m"))
-     .write.mode("overwrite").parquet(good_path))
+
+def quarantined_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The bad records that ``write_quarantine`` stored, with the reason."""
+    return _stored(spark, folder, False).select("partition", "offset", "reason", "raw_text")
+
+
+def _stored(spark: SparkSession, folder: str, usable: bool) -> DataFrame:
+    fields = ", ".join(f"{f} string" for f in UNION_FIELDS)
+    schema = f"partition int, offset long, reason string, raw_text string, {fields}, usable boolean"
+    return spark.read.schema(schema).parquet(folder).where(F.col("usable") == usable)
 
 
 def message_redeliveries(messages: DataFrame) -> DataFrame:
-    """Payloads seen in two or more records: copies, distinct positions, first and last send time."""
-    g = (messages.where(F.col("value").isNotNull()).groupBy("value")
-         .agg(F.count("*").alias("copies"),
-              F.count_distinct("partition", "offset").alias("positions"),
-              F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp")))
-    return g.where(F.col("copies") >= 2)
+    """Payloads seen in two or more records: copies, distinct positions, first and last send time.
+
+    Payloads are counted by digest and length, so they cross the network only where repeated.
+    """
+    keyed = messages.where(F.col("value").isNotNull()).withColumn(
+        "digest", F.struct(F.sha2("value", 256).alias("sha"), F.octet_length("value").alias("size")))
+    repeated = (keyed.groupBy("digest")
+                .agg(F.count("*").alias("copies"), F.count_distinct("partition", "offset").alias("positions"),
+                     F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp"),
+                     # the first record's place says which one to fetch the payload from
+                     F.min(F.struct("topic", "partition", "offset")).alias("place"))
+                .where(F.col("copies") >= 2))
+    payload = keyed.select("digest", "value", F.struct("topic", "partition", "offset").alias("place"))
+    return (repeated.join(payload, ["digest", "place"]).dropDuplicates(["digest"])
+            .select("value", "copies", "positions", "first_timestamp", "last_timestamp"))
 
 
 def topic_offset_ranges(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:

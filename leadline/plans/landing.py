@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from leadline.session import reliable_checkpoint, scratch_folder, use_utc
+from leadline.session import scratch_folder, use_utc
 from leadline.sources import landing
 from leadline.sources.tables import read_table
 
@@ -15,25 +14,18 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feed_files")
 
 
-def split_landing_files(files: DataFrame, valid_path: str, failed_path: str) -> None:
-    """Pass valid files on unchanged and keep failed ones aside with their reason.
-
-    Validation runs once (checkpointed) so the two outputs partition the input exactly.
-    """
-    checked = reliable_checkpoint(landing.validate_files(files))
-    checked.where(F.col("valid")).drop("valid", "reason").write.mode("overwrite").parquet(valid_path)
-    checked.where(~F.col("valid")).drop("valid", "records").write.mode("overwrite").parquet(failed_path)
+def write_checked_files(files: DataFrame, folder: str) -> None:
+    """Write all files once: valid ones unchanged, failed ones with their reason, in folders of their own."""
+    landing.validate_files(files).write.partitionBy("valid").parquet(folder)
 
 
 def feed_file_validation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every landing file, whether it can load, and the first reason it cannot."""
     out = out or scratch_folder(spark, "landing-check")
-    split_landing_files(_files(spark, folder), f"{out}/valid", f"{out}/failed")
-    valid = spark.read.parquet(f"{out}/valid").select(
-        "file_path", "tenant_id", "feed", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
-    failed = spark.read.parquet(f"{out}/failed").select(
-        "file_path", "tenant_id", "feed", F.lit(False).alias("valid"), "reason")
-    return valid.unionByName(failed)
+    files = _files(spark, folder)
+    write_checked_files(files, out)
+    return (spark.read.schema(files.schema.add("reason", "string").add("valid", "boolean")).parquet(out)
+            .select("file_path", "tenant_id", "feed", "valid", "reason"))
 
 
 def feed_document_scan(spark: SparkSession, folder: str) -> DataFrame:

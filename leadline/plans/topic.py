@@ -27,10 +27,10 @@ def mixed_event_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bad_message_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write usable and bad messages to separate tables; return the quarantined rows as written."""
+    """Write usable and bad messages to separate folders; return the quarantined rows as written."""
     out = out or scratch_folder(spark, "quarantine")
-    ops.write_quarantine(_messages(spark, folder), f"{out}/events", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    ops.write_quarantine(_messages(spark, folder), out)
+    return ops.quarantined_messages(spark, out)
 
 
 def message_redeliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadline.schemas import FEED_FIELDS, UNION_FIELDS
+from leadline.functions.messages import STRICT_JSON
+from leadline.schemas import FEED_FIELDS, UNION_FIELDS, string_struct
 
 _BOM = "^﻿"
 
@@ -49,6 +50,11 @@ def strip_bom(content) -> Column:
     return F.regexp_replace(c, _BOM, "")
 
 
+def accept_repeated_fields(spark: SparkSession) -> None:
+    """Let an object that repeats a field name keep the last value, as in topic messages."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def single_json_value(text: Column) -> Column:
     """VARIANT of a text holding exactly one complete JSON value, else NULL."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
@@ -105,31 +111,30 @@ def parse_files(files: DataFrame) -> DataFrame:
     """``files`` with the parsed document added: ``_elements`` (array<variant>) when the content
     is one complete JSON array, else NULL. Each step is its own column, so every file is
     parsed once."""
+    accept_repeated_fields(files.sparkSession)
     wrapped = files.withColumn("_text", strip_bom("content")).withColumn(
         "_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit("]"))).try_cast("array<variant>"))
     value = wrapped.withColumn("_value", F.when(F.size("_wrapped") == 1, F.col("_wrapped")[0])).drop("_wrapped")
     return value.withColumn("_elements", F.col("_value").try_cast("array<variant>"))
 
 
-def validate_files(files: DataFrame, keep_elements: bool = False) -> DataFrame:
+def validate_files(files: DataFrame) -> DataFrame:
     """Each file with ``valid``, the first failing ``reason`` and its number of ``records``.
 
     ``files`` has ``file_path``, ``feed`` and ``content`` (plus any other columns, kept).
-    Files with equal content are judged separately and alike. With ``keep_elements`` the
-    parsed records stay in an ``_elements`` column for loading without a second parse.
+    Files with equal content are judged separately and alike.
     """
     parsed = parse_files(files).withColumn("_objects", F.transform("_elements", _as_object))
     reason = _reason(F.col("content"), F.col("_text"), F.col("_value"), F.col("_elements"), F.col("_objects"),
                      feed_fields_column(F.col("feed")))
     out = (parsed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
            .withColumn("records", F.when(F.col("valid"), F.size("_elements").cast("bigint"))))
-    out = out.drop("_text", "_value", "_objects")
-    return out if keep_elements else out.drop("_elements")
+    return out.drop("_text", "_value", "_objects", "_elements")
 
 
-def field_text(element: Column, name: str) -> Column:
-    """A field of a JSON object as text: strings as they are, other values as JSON text."""
-    return F.variant_get(element, f"$['{name}']", "string")
+def _element_texts(text: Column) -> Column:
+    """The JSON text of each element of a text that is one JSON array; field order and repeats stay."""
+    return F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<array<string>>", STRICT_JSON), 0)
 
 
 def scan_documents(files: DataFrame, layout: str = "array", fields=UNION_FIELDS, keep=()) -> DataFrame:
@@ -137,32 +142,35 @@ def scan_documents(files: DataFrame, layout: str = "array", fields=UNION_FIELDS,
 
     ``layout="array"``: the file (after an optional byte-order mark) must be one complete JSON
     array; other files give no rows, and neither do non-object elements. ``layout="lines"``:
-    every line is one JSON value; ``position`` is the line number from 0. Columns named in
-    ``keep`` (such as ``tenant_id``) are carried along; an ``_elements`` column from
-    :func:`validate_files` is used instead of parsing again.
+    every line is one JSON value; ``position`` is the line number from 0. A repeated field keeps
+    its last value. Columns named in ``keep`` (such as ``tenant_id``) are carried along.
     """
-    keep = list(keep)
+    accept_repeated_fields(files.sparkSession)
+    keep, text = list(keep), strip_bom("content")
     if layout == "array":
-        elements = F.col("_elements") if "_elements" in files.columns else json_array(strip_bom("content"))
-        exploded = files.select("file_path", *keep, F.posexplode(elements).alias("position", "e"))
+        both = F.arrays_zip(json_array(text).alias("e"), _element_texts(text).alias("t"))
+        exploded = (files.select("file_path", *keep, F.posexplode(both).alias("position", "_r"))
+                    .select("file_path", *keep, "position", F.col("_r.e").alias("e"), F.col("_r.t").alias("t")))
     elif layout == "lines":
-        lines = F.split(strip_bom("content"), r"\r?\n")
-        exploded = (files.select("file_path", *keep, F.posexplode(lines).alias("position", "line"))
-                    .where(~F.col("line").rlike(r"^\s*$"))
-                    .select("file_path", *keep, "position", single_json_value(F.col("line")).alias("e")))
+        exploded = (files.select("file_path", *keep, F.posexplode(F.split(text, r"\r?\n")).alias("position", "t"))
+                    .where(~F.col("t").rlike(r"^\s*$"))
+                    .select("file_path", *keep, "position", single_json_value(F.col("t")).alias("e"), "t"))
     else:
         raise ValueError(f"unknown layout {layout!r}; use 'array' or 'lines'")
     objects = exploded.where(_as_object(F.col("e")).isNotNull())
-    return objects.select("file_path", *keep, F.col("position").cast("bigint").alias("position"),
-                          *[field_text(F.col("e"), f).alias(f) for f in fields])
+    return (objects.select("file_path", *keep, F.col("position").cast("bigint").alias("position"),
+                           F.from_json("t", string_struct(fields), STRICT_JSON).alias("_m"))
+            .select("file_path", *keep, "position", *[F.col(f"_m.{f}").alias(f) for f in fields]))
 
 
-def _value_kind(v: Column) -> Column:
+def _value_kind(v: Column, text: Column) -> Column:
+    """Kind of a JSON value; numbers are told apart by how they are written."""
     s = F.schema_of_variant(v)
+    number = s.startswith("DECIMAL") | s.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
     return (F.when(F.is_variant_null(v), F.lit(None))
             .when(s == "STRING", F.lit("string"))
-            .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | s.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("integer"))
-            .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), F.lit("fraction"))
+            .when(number & text.rlike(r"^-?\d+$"), F.lit("integer"))
+            .when(number, F.lit("fraction"))
             .when(s == "BOOLEAN", F.lit("boolean"))
             .when(s.startswith("OBJECT"), F.lit("struct"))
             .when(s.startswith("ARRAY"), F.lit("array"))
@@ -176,12 +184,15 @@ def infer_file_schemas(files: DataFrame) -> DataFrame:
     numbers with any fraction or exponent 'double', all booleans 'boolean', all objects
     'struct', all arrays 'array'; no value or any other mix 'string'.
     """
-    parsed = files.select("file_path", json_array(strip_bom("content")).alias("els"))
+    accept_repeated_fields(files.sparkSession)
+    text = strip_bom("content")
+    parsed = files.select("file_path", json_array(text).alias("els"), _element_texts(text).alias("texts"))
     all_objects = parsed.where(F.col("els").isNotNull()
                                & ~F.exists("els", lambda e: _as_object(e).isNull()))
-    entries = (all_objects.select("file_path", F.explode("els").alias("e"))
-               .select("file_path", F.explode(_as_object(F.col("e"))).alias("field_name", "v"))
-               .select("file_path", "field_name", _value_kind(F.col("v")).alias("kind")))
+    entries = (all_objects.select("file_path", F.explode(F.arrays_zip("els", "texts")).alias("r"))
+               .select("file_path", F.from_json("r.texts", "map<string,string>", STRICT_JSON).alias("t"),
+                       F.explode(_as_object(F.col("r.els"))).alias("field_name", "v"))
+               .select("file_path", "field_name", _value_kind(F.col("v"), F.col("t")[F.col("field_name")]).alias("kind")))
     kinds = entries.groupBy("file_path", "field_name").agg(F.collect_set("kind").alias("kinds"))
     k = F.col("kinds")
 
