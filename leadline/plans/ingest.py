@@ -31,20 +31,37 @@ def ingest_feeds(catalog: TenantCatalog, tenants: DataFrame, files: DataFrame) -
     """Load every landing file into its tenant's feed table and report each file's outcome.
 
     ``files`` has ``file_path``, ``tenant_id``, ``feed`` and ``content``. Returns one row per
-    file: ``file_path, tenant_id, feed, status ('loaded' | 'failed'), records``. Validation
-    is computed once and checkpointed, so the report and the tables agree even if a task is
-    retried. A rerun over the same files gives identical tables.
+    file: ``file_path, tenant_id, feed, status ('loaded' | 'failed'), records``. A file fails
+    alone, also one of a tenant that is not in ``tenants``. Whether a file is valid depends on
+    the file alone, so the report and the tables agree although each reads the files itself.
+    A rerun over the same files gives identical tables.
     """
     namespaces = tenant_namespaces(tenants)
-    checked = validate_files(files.select("file_path", "tenant_id", "feed", "content"),
-                             keep_elements=True).drop("content")
-    checked = reliable_checkpoint(checked)
-    loaded = checked.where(F.col("valid"))
-    records = scan_documents(loaded, fields=UNION_FIELDS, keep=["tenant_id", "feed"])
+    known = F.coalesce(F.col("tenant_id").isin(*namespaces), F.lit(False))  # one entry per customer
+    checked = validate_files(files.select("file_path", "tenant_id", "feed", "content")).withColumn(
+        "valid", F.col("valid") & known)
+    records = scan_documents(checked.where("valid"), fields=UNION_FIELDS, keep=["tenant_id", "feed"])
     catalog.publish_feeds(records.drop("file_path", "position"), namespaces)
-    return checked.select("file_path", "tenant_id", "feed",
-                          F.when(F.col("valid"), F.lit("loaded")).otherwise(F.lit("failed")).alias("status"),
-                          "records")
+    return reliable_checkpoint(checked.select(
+        "file_path", "tenant_id", "feed", F.when(F.col("valid"), F.lit("loaded")).otherwise(F.lit("failed")).alias("status"),
+        F.when(F.col("valid"), F.col("records")).alias("records")))
+
+
+def stored_feed_tables(catalog: TenantCatalog) -> DataFrame:
+    """Rows and distinct ids of every feed table that holds rows, found from the warehouse alone."""
+    tables = catalog.reopen()
+    if not tables:
+        return catalog.spark.createDataFrame(
+            [], "tenant_id string, feed string, table_name string, rows bigint, distinct_ids bigint")
+    own_id = F.coalesce(*[F.when(F.col("feed") == feed, F.col(fields[0])) for feed, fields in FEED_FIELDS.items()])
+    rows = catalog.scan_many(tables)
+    for column in UNION_FIELDS:
+        if column not in rows.columns:
+            rows = rows.withColumn(column, F.lit(None).cast("string"))
+    names = catalog.spark.createDataFrame([(*k, n) for k, n in tables.items()], "tenant_id string, feed string, table_name string")
+    counts = rows.select("tenant_id", "feed", own_id.alias("id")).groupBy("tenant_id", "feed").agg(
+        F.count("*").alias("rows"), F.count_distinct("id").alias("distinct_ids"))
+    return names.join(counts, ["tenant_id", "feed"]).select("tenant_id", "feed", "table_name", "rows", "distinct_ids")
 
 
 def loaded_pairs(report: DataFrame) -> set[tuple[str, str]]:

@@ -8,21 +8,29 @@ the table's own column order, so columns always match by name, never by position
 
 A load writes all its tables in one distributed job, partitioned by feed and tenant; each table
 then points at its partition folder and reads its own columns by name.
+
+The warehouse also keeps a list of where each table's rows are, one small file per load, written
+after the rows are complete. A later process finds the tables again from that list alone, also
+where the session catalog does not outlive a session.
 """
 
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from collections.abc import Iterable
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadline.schemas import FEED_FIELDS
 
+NOTED = "tenant_id string, feed string, table_name string, folder string, noted_at bigint"
+
 
 class SchemaMismatch(ValueError):
     """A write whose columns differ by name from the target table's columns."""
@@ -63,8 +71,7 @@ class TenantCatalog:
         folder = self._new_folder(name)
         schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
         self.spark.createDataFrame([], schema).write.parquet(folder)
-        cols = ", ".join(f"`{c}` STRING" for c in columns)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{folder}'")
+        self._create(name, columns, folder)
         return True
 
     def check_columns(self, name: str, columns: Iterable[str]) -> list[str]:
@@ -112,9 +119,12 @@ class TenantCatalog:
         data_cols = [c for c in records.columns if c not in ("tenant_id", "feed")]
         folder = self._new_folder("feeds-load")
         rows = records.select("feed", "tenant_id", *data_cols)
-        rows.write.partitionBy("feed", "tenant_id").parquet(folder)
+        # a tenant's rows of a feed meet in few tasks, which adaptive execution splits where large
+        rows.hint("rebalance", "feed", "tenant_id").write.partitionBy("feed", "tenant_id").parquet(folder)
         written = []
-        folders = self._partition_folders(folder, ["feed", "tenant_id"], rows.schema)
+        folders = self._partition_folders(folder, rows.schema)
+        self._note({(tenant, feed): (self.table_name(namespaces[tenant], feed), location)
+                    for (feed, tenant), location in folders.items()})
         for ns in sorted({namespaces[t] for (_, t) in folders}):
             self.ensure_namespace(ns)
         for (feed, tenant), location in folders.items():
@@ -122,29 +132,49 @@ class TenantCatalog:
             if self.exists(name):
                 self.point_to(name, location)
             else:
-                ddl = ", ".join(f"`{c}` STRING" for c in FEED_FIELDS[feed])
-                self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}'")
+                self._create(name, FEED_FIELDS[feed], location)
             written.append(name)
         return written
 
-    def _partition_folders(self, folder: str, columns: list[str], schema) -> dict[tuple[str, ...], str]:
-        """Partition values -> their folder, from the file paths of a written dataset (a listing).
+    def _partition_folders(self, folder: str, schema) -> dict[tuple[str, str], str]:
+        """(feed, tenant) -> its folder, from one file of each; at most four per customer.
+
+        File paths are URIs; once decoded, folder names still carry Spark's own escaping of the
+        partition values.
+        """
+        files = (self.spark.read.schema(schema).parquet(folder).groupBy("feed", "tenant_id")
+                 .agg(F.min("_metadata.file_path").alias("file")).orderBy("feed", "tenant_id").collect())
+        return {(r["feed"], r["tenant_id"]): unquote(r["file"]).rpartition("/")[0] for r in files}
+
+    def _note(self, tables: dict[tuple[str, str], tuple[str, str]]) -> None:
+        """Add to the warehouse's list: (tenant, feed) -> (table name, folder of its rows)."""
+        if tables:
+            rows = [(*key, *where, time.time_ns()) for key, where in tables.items()]
+            self.spark.createDataFrame(rows, NOTED).coalesce(1).write.mode("append").parquet(f"{self.warehouse}/loads")
+
+    def reopen(self) -> dict[tuple[str, str], str]:
+        """Register the warehouse's tables in this session: (tenant, feed) -> table name.
 
-        Listed paths are URIs; once decoded, folder names still carry Spark's own escaping of
-        the partition values, which is decoded separately.
+        Only complete loads are listed, and the latest of each table counts.
         """
-        out = {}
-        for uri in self.spark.read.schema(schema).parquet(folder).inputFiles():
-            parts = unquote(uri).split("/")
-            found, last = [], -1
-            for k, part in enumerate(parts):
-                col = columns[len(found)] if len(found) < len(columns) else None
-                if col and part.startswith(f"{col}="):
-                    found.append(unquote(part[len(col) + 1:]))
-                    last = k
-            if len(found) == len(columns):
-                out[tuple(found)] = "/".join(parts[:last + 1])
-        return dict(sorted(out.items()))
+        try:
+            noted = self.spark.read.schema(NOTED).parquet(f"{self.warehouse}/loads")
+        except AnalysisException:  # nothing was loaded yet
+            return {}
+        newest = noted.groupBy("tenant_id", "feed").agg(F.max_by(F.struct("table_name", "folder"), "noted_at").alias("t"))
+        found = {}
+        for r in newest.select("tenant_id", "feed", "t.*").collect():
+            self.ensure_namespace(r["table_name"].split(".")[0])
+            if self.exists(r["table_name"]):
+                self.point_to(r["table_name"], r["folder"])
+            else:
+                self._create(r["table_name"], FEED_FIELDS[r["feed"]], r["folder"])
+            found[(r["tenant_id"], r["feed"])] = r["table_name"]
+        return found
+
+    def _create(self, name: str, columns: Iterable[str], folder: str) -> None:
+        ddl = ", ".join(f"`{c}` STRING" for c in columns)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{folder}'")
 
     def scan(self, name: str) -> DataFrame:
         """Current rows of one table by its qualified name."""
