@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadline.functions.time import lead_hours, parse_event_time
+from leadline.functions.text import trimmed
+from leadline.functions.time import epoch_seconds, parse_event_time, utc_day, utc_month
 from leadline.operators.joins import ISSUE_KEY
 from leadline.operators.lead_time import attributed_builds, union_milestones
-from leadline.operators.reports import utc_month
 from leadline.sources.tables import Feeds
 
 # Status texts (compared trimmed and lower-case) and the outcome each stands for.
@@ -29,18 +29,13 @@ BUILD_OUTCOMES = {
 
 def outcome(status, outcomes: dict[str, tuple[str, ...]]) -> Column:
     """Normalised outcome of a free-text status; 'other' when unknown or missing."""
-    s = F.lower(F.trim(F.col(status) if isinstance(status, str) else status))
+    s = F.lower(trimmed(status))
     expr = None
     for name, texts in outcomes.items():
         expr = F.when(s.isin(*texts), F.lit(name)) if expr is None else expr.when(s.isin(*texts), F.lit(name))
     return expr.otherwise(F.lit("other"))
 
 
-def utc_day(ts) -> Column:
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))
-
-
 def _ratio(num: Column, den: Column) -> Column:
     return F.when(den > 0, num / den)
 
@@ -75,7 +70,8 @@ def build_outcomes(builds: DataFrame) -> DataFrame:
 def stage_breakdown(feeds: Feeds) -> DataFrame:
     """Where each shipped issue's lead time goes: creation to first commit, first commit to its
     latest build end, and latest build end to latest deployment end (builds reach issues through
-    their commits). The three parts, in whole seconds, add up to the lead time."""
+    their commits). A stage that left no trace takes no time, and the next one starts where the
+    last known one ended, so the three parts, in whole seconds, add up to the lead time."""
     keyed = union_milestones(
         feeds.issues.where(F.col("issue_id").isNotNull())
         .select(*ISSUE_KEY, parse_event_time("issue_created_time").alias("created")),
@@ -88,9 +84,11 @@ def stage_breakdown(feeds: Feeds) -> DataFrame:
     g = keyed.groupBy(*ISSUE_KEY).agg(
         F.min("created").alias("created"), F.min("committed").alias("first_commit"),
         F.max("built").alias("last_build"), F.max("deployed").alias("deployed"))
-    return (g.where(F.col("created").isNotNull() & F.col("deployed").isNotNull())
-            .select(*ISSUE_KEY,
-                    lead_hours("created", "first_commit").alias("coding_hours"),
-                    lead_hours("first_commit", "last_build").alias("build_hours"),
-                    lead_hours("last_build", "deployed").alias("release_hours"),
-                    lead_hours("created", "deployed").alias("total_lead_time_hours")))
+    shipped = g.where(F.col("created").isNotNull() & F.col("deployed").isNotNull()).select(
+        *ISSUE_KEY, epoch_seconds("created").alias("start"), epoch_seconds("deployed").alias("end"),
+        epoch_seconds(F.coalesce("first_commit", "created")).alias("coded"),
+        epoch_seconds(F.coalesce("last_build", "first_commit", "created")).alias("built"))
+    return shipped.select(*ISSUE_KEY, (F.col("coded") - F.col("start")).alias("coding_seconds"),
+                          (F.col("built") - F.col("coded")).alias("build_seconds"),
+                          (F.col("end") - F.col("built")).alias("release_seconds"),
+                          (F.col("end") - F.col("start")).alias("lead_time_seconds"))

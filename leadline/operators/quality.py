@@ -7,15 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadline.functions.text import trimmed
 from leadline.functions.time import epoch_seconds, has_fraction, has_zone, parse_event_time
 from leadline.operators.joins import COMMIT_KEY, ISSUE_KEY
-from leadline.operators.skew import DEFAULT_HOT_KEY_ROWS, find_hot_keys, salted_join
+from leadline.operators.skew import find_hot_keys, salted_join
 from leadline.schemas import FEEDS, TIME_COLUMNS
 from leadline.sources.tables import Feeds
 
-# Surrounding white space, Unicode-aware, for comparing keys as people read them.
-_SURROUNDING_SPACE = r"(?U)^\s+|\s+$"
-
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -32,7 +30,7 @@ def feed_duplicate_rows(feeds: Feeds) -> DataFrame:
     return union_all(out)
 
 
-def orphan_references(feeds: Feeds, min_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+def orphan_references(feeds: Feeds, salted: bool = True, share: float | None = None) -> DataFrame:
     """Rows whose reference matches nothing in the tenant: commits/deployments to unknown issues,
     builds to unknown commits.
 
@@ -45,7 +43,7 @@ def orphan_references(feeds: Feeds, min_rows: int | None = DEFAULT_HOT_KEY_ROWS)
     deploys = feeds.deployments.where(F.col("issue_id").isNotNull())
     builds = feeds.builds.where(F.col("commit_id").isNotNull())
     sides = {"commits": (commits, ISSUE_KEY), "deployments": (deploys, ISSUE_KEY), "builds": (builds, COMMIT_KEY)}
-    hot = {k: [] for k in sides} if min_rows is None else find_hot_keys(sides, min_rows)
+    hot = find_hot_keys(sides, share) if salted else {k: [] for k in sides}
     c = (salted_join(commits, issue_keys, ISSUE_KEY, hot["commits"], how="left_anti")
          .select("tenant_id", F.lit("commit_issue").alias("kind"), F.col("commit_id").alias("row_id"),
                  F.col("issue_id").alias("reference")))
@@ -66,7 +64,7 @@ def issue_key_rows(feeds: Feeds) -> DataFrame:
 
 def normalized_key(c) -> F.Column:
     """A key as people read it: surrounding white space removed, letters upper-cased."""
-    return F.upper(F.regexp_replace(F.col(c) if isinstance(c, str) else c, _SURROUNDING_SPACE, ""))
+    return F.upper(trimmed(c))
 
 
 def issue_key_variants(feeds: Feeds) -> DataFrame:
@@ -121,10 +119,10 @@ def time_text_quality(feeds: Feeds) -> DataFrame:
                 F.count(F.when(ts.isNotNull() & F.col(f"{c}__z"), True)).alias(f"{c}__zoned"),
                 F.count(F.when(ts.isNotNull() & F.col(f"{c}__f"), True)).alias(f"{c}__fractional"),
             ]
-        agg = t.agg(*aggs)
-        for c in cols:
-            out.append(agg.select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "rows",
-                                  *[F.col(f"{c}__{m}").alias(m) for m in ("nulls", "unreadable", "zoned", "fractional")]))
+        row = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "rows",
+                                 *[F.col(f"{c}__{m}").alias(m) for m in ("nulls", "unreadable", "zoned", "fractional")])
+                        for c in cols])
+        out.append(t.agg(*aggs).select(F.inline(row)))
     return union_all(out)
 
 

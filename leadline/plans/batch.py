@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadline.operators import joins, lead_time, quality, reports
+from leadline.operators import delivery, flow, joins, lead_time, models, quality, reports
+from leadline.schemas import FEEDS
 from leadline.session import use_utc
 from leadline.sources.tables import DELIVERY_TABLES, Feeds, read_table
 
@@ -18,6 +19,11 @@ def _feeds(spark: SparkSession, folder: str) -> Feeds:
     return Feeds.read(spark, folder)
 
 
+def _past_feeds(spark: SparkSession, folder: str) -> Feeds:
+    """The feeds of the year before, for learning."""
+    return Feeds(*[read_table(spark, folder, f"past_{feed}") for feed in FEEDS])
+
+
 def lead_time_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Milestones and hours of every complete issue/commit/build/deployment combination."""
     return lead_time.lead_time_paths(_feeds(spark, folder))
@@ -95,7 +101,7 @@ def stage_durations(spark: SparkSession, folder: str) -> DataFrame:
 
 def result_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Up to 20 flagship rows as text cut to 20 characters, for reading."""
-    return reports.result_preview(lead_time.lead_time_paths(_feeds(spark, folder)))
+    return reports.result_preview(lead_time.lead_time_paths(_feeds(spark, folder), salted=False))
 
 
 def feed_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,34 +151,60 @@ def distinct_issue_estimate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_failure_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Failure probability of every build from a classifier trained on past outcomes."""
-    from leadline.operators.models import build_failure_model as fit
-    f = _feeds(spark, folder)
-    scores, _ = fit(f.builds, f.commits)
-    return scores
+    """Failure probability of every build from a classifier trained on the builds of the year before."""
+    past, now = _past_feeds(spark, folder), _feeds(spark, folder)
+    return models.build_failure_model(past.builds, past.commits, now.builds, now.commits)
 
 
 def lead_time_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Forecast lead time of open issues from tenant, commits and builds so far."""
-    from leadline.operators.models import lead_time_forecast as fit
-    f = _feeds(spark, folder)
-    forecasts, _ = fit(lead_time.lead_time_by_issue_attributed(f), f.commits, f.builds)
-    return forecasts
+    """Forecast lead time of open issues, learned from the issues of the year before."""
+    return models.lead_time_forecast(_past_feeds(spark, folder), _feeds(spark, folder))
 
 
 def deployment_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly deployments per tenant with the change failure rate."""
-    from leadline.operators.delivery import deployment_frequency as weekly
-    return weekly(_feeds(spark, folder).deployments)
+    return delivery.deployment_frequency(_feeds(spark, folder).deployments)
 
 
 def build_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly builds per tenant by outcome, with the success rate of finished builds."""
-    from leadline.operators.delivery import build_outcomes as monthly
-    return monthly(_feeds(spark, folder).builds)
+    return delivery.build_outcomes(_feeds(spark, folder).builds)
 
 
 def stage_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    """Coding, build and release hours of each shipped issue."""
-    from leadline.operators.delivery import stage_breakdown as breakdown
-    return breakdown(_feeds(spark, folder))
+    """Coding, build and release time of each shipped issue."""
+    return delivery.stage_breakdown(_feeds(spark, folder))
+
+
+def change_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from each commit to the first deployment that can contain it."""
+    f = _feeds(spark, folder)
+    return flow.change_lead_time(f.commits, f.deployments)
+
+
+def time_to_restore(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from each failed deployment to the next successful one of its issue."""
+    return flow.time_to_restore(_feeds(spark, folder).deployments)
+
+
+def delivery_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly deployments, failure rate and median change and recovery times per tenant."""
+    f = _feeds(spark, folder)
+    return flow.delivery_scorecard(f.commits, f.deployments)
+
+
+def issue_backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Issues opened, closed and left open per tenant and day."""
+    return flow.issue_backlog_by_day(_feeds(spark, folder).issues)
+
+
+def review_wait(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from each issue's last commit to its first successful build."""
+    f = _feeds(spark, folder)
+    return flow.review_wait(f.commits, f.builds)
+
+
+def tenant_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Issues whose lead time is above their tenant's target."""
+    return flow.tenant_sla_breaches(lead_time.lead_time_by_issue(_feeds(spark, folder)),
+                                    read_table(spark, folder, "tenant_settings"))

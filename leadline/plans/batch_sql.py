@@ -6,9 +6,16 @@ statement. Time parsing and hour rounding expand to the same rules as the Spark
 
 from __future__ import annotations
 
+from leadline.functions.text import SPACE
 from leadline.functions.time import duckdb_hours_sql as H
 from leadline.functions.time import duckdb_time_sql as T
 
+
+def S(instant: str) -> str:
+    """Whole seconds since 1970 of an instant."""
+    return f"CAST(floor(epoch_us({instant}) / 1000000.0) AS BIGINT)"
+
+
 _TS = "CAST(NULL AS TIMESTAMP)"
 
 LEAD_TIME_PATHS_SQL = f"""
@@ -164,12 +171,12 @@ SELECT tenant_id, 'build_commit', build_id, commit_id FROM builds b
 WHERE commit_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM commits c WHERE c.tenant_id = b.tenant_id AND c.commit_id = b.commit_id)
 """
 
-ISSUE_KEY_VARIANTS_SQL = """
+ISSUE_KEY_VARIANTS_SQL = f"""
 WITH k AS (
   SELECT tenant_id, issue_id FROM issues WHERE issue_id IS NOT NULL
   UNION ALL SELECT tenant_id, issue_id FROM commits WHERE issue_id IS NOT NULL
   UNION ALL SELECT tenant_id, issue_id FROM deployments WHERE issue_id IS NOT NULL),
-r AS (SELECT tenant_id, issue_id, upper(regexp_replace(issue_id, '^\\s+|\\s+$', '', 'g')) AS norm_key, count(*) AS n
+r AS (SELECT tenant_id, issue_id, upper(regexp_replace(issue_id, '^{SPACE}+|{SPACE}+$', '', 'g')) AS norm_key, count(*) AS n
       FROM k GROUP BY 1, 2)
 SELECT tenant_id, norm_key, list_sort(list(issue_id)) AS variants, sum(n) AS rows
 FROM r GROUP BY 1, 2 HAVING count(*) >= 2
@@ -219,7 +226,7 @@ TABLE_ROW_COUNT_SQL = " UNION ALL ".join(
 
 
 def _outcome(col: str, outcomes: dict) -> str:
-    cases = " ".join(f"WHEN lower(trim({col})) IN ({', '.join(repr(t) for t in texts)}) THEN '{name}'"
+    cases = " ".join(f"WHEN lower(regexp_replace({col}, '^{SPACE}+|{SPACE}+$', '', 'g')) IN ({', '.join(repr(t) for t in texts)}) THEN '{name}'"
                      for name, texts in outcomes.items())
     return f"(CASE {cases} ELSE 'other' END)"
 
@@ -256,8 +263,10 @@ DEPLOYMENT_FREQUENCY_SQL, BUILD_OUTCOMES_SQL = _delivery_sql()
 
 STAGE_BREAKDOWN_SQL = f"""
 SELECT tenant_id, issue_id,
-       {H('created', 'first_commit')} AS coding_hours, {H('first_commit', 'last_build')} AS build_hours,
-       {H('last_build', 'deployed')} AS release_hours, {H('created', 'deployed')} AS total_lead_time_hours
+       {S('coalesce(first_commit, created)')} - {S('created')} AS coding_seconds,
+       {S('coalesce(last_build, first_commit, created)')} - {S('coalesce(first_commit, created)')} AS build_seconds,
+       {S('deployed')} - {S('coalesce(last_build, first_commit, created)')} AS release_seconds,
+       {S('deployed')} - {S('created')} AS lead_time_seconds
 FROM (
   SELECT tenant_id, issue_id, min(created) AS created, min(committed) AS first_commit,
          max(built) AS last_build, max(deployed) AS deployed
@@ -272,3 +281,71 @@ FROM (
   ) ev GROUP BY tenant_id, issue_id
 ) WHERE created IS NOT NULL AND deployed IS NOT NULL
 """
+
+_FAILED = "lower(regexp_replace({}, '^[ ]+|[ ]+$', '', 'g')) IN ('failure', 'rolledback')"
+_PASSED = "lower(regexp_replace({}, '^[ ]+|[ ]+$', '', 'g')) IN ('success', 'succeeded')"
+
+CHANGE_LEAD_TIME_SQL = f"""
+SELECT *, {H('committed_at', 'deployed_at')} AS hours FROM (
+  SELECT c.tenant_id, c.commit_id, c.issue_id, c.committed_at, min(d.ended) AS deployed_at
+  FROM (SELECT tenant_id, commit_id, issue_id, min({T('commit_time')}) AS committed_at
+        FROM commits WHERE issue_id IS NOT NULL GROUP BY 1, 2, 3) c
+  LEFT JOIN (SELECT DISTINCT tenant_id, issue_id, {T('deploy_end_time')} AS ended FROM deployments) d
+  ON d.tenant_id = c.tenant_id AND d.issue_id = c.issue_id AND d.ended >= c.committed_at
+  GROUP BY 1, 2, 3, 4)
+"""
+
+TIME_TO_RESTORE_SQL = f"""
+SELECT tenant_id, deployment_id, issue_id, failed_at, restored_at, {H('failed_at', 'restored_at')} AS hours FROM (
+  SELECT f.*, (SELECT min({T('s.deploy_end_time')}) FROM deployments s
+               WHERE s.tenant_id = f.tenant_id AND s.issue_id = f.issue_id AND {_PASSED.format('s.deploy_status')}
+                 AND {T('s.deploy_end_time')} > f.failed_at) AS restored_at
+  FROM (SELECT *, {T('deploy_end_time')} AS failed_at FROM (SELECT DISTINCT * FROM deployments)
+        WHERE {_FAILED.format('deploy_status')}) f)
+"""
+
+DELIVERY_SCORECARD_SQL = f"""
+WITH ended AS (SELECT *, CAST(date_trunc('month', {T('deploy_end_time')}) AS DATE) AS month
+               FROM (SELECT DISTINCT * FROM deployments) WHERE {T('deploy_end_time')} IS NOT NULL),
+counts AS (SELECT tenant_id, month, count(*) AS deployments,
+                  count(*) FILTER (WHERE {_FAILED.format('deploy_status')})
+                  / nullif(count(*) FILTER (WHERE {_FAILED.format('deploy_status')} OR {_PASSED.format('deploy_status')}), 0)
+                    AS failure_rate
+           FROM ended GROUP BY 1, 2),
+change AS (SELECT tenant_id, CAST(date_trunc('month', deployed_at) AS DATE) AS month, median(hours) AS h
+           FROM ({CHANGE_LEAD_TIME_SQL}) GROUP BY 1, 2),
+restore AS (SELECT tenant_id, CAST(date_trunc('month', failed_at) AS DATE) AS month, median(hours) AS h
+            FROM ({TIME_TO_RESTORE_SQL}) GROUP BY 1, 2)
+SELECT tenant_id, month, deployments, failure_rate, c.h AS median_change_hours, r.h AS median_restore_hours
+FROM counts LEFT JOIN change c USING (tenant_id, month) LEFT JOIN restore r USING (tenant_id, month)
+"""
+
+ISSUE_BACKLOG_BY_DAY_SQL = f"""
+WITH spans AS (
+  SELECT tenant_id, CAST(opened AS DATE) AS opened,
+         CAST(CASE WHEN resolved < opened THEN opened ELSE resolved END AS DATE) AS closed
+  FROM (SELECT tenant_id, issue_id, min({T('issue_created_time')}) AS opened, max({T('issue_resolved_time')}) AS resolved
+        FROM issues GROUP BY 1, 2) WHERE opened IS NOT NULL),
+days AS (SELECT tenant_id, opened AS day FROM spans UNION SELECT tenant_id, closed FROM spans WHERE closed IS NOT NULL)
+SELECT d.tenant_id, d.day, count(*) FILTER (WHERE s.opened = d.day) AS opened,
+       count(*) FILTER (WHERE s.closed = d.day) AS closed,
+       count(*) FILTER (WHERE s.opened <= d.day AND (s.closed IS NULL OR s.closed > d.day)) AS open_issues
+FROM days d JOIN spans s ON s.tenant_id = d.tenant_id GROUP BY 1, 2
+"""
+
+REVIEW_WAIT_SQL = f"""
+WITH named AS (SELECT tenant_id, issue_id, commit_id, {T('commit_time')} AS made FROM commits WHERE issue_id IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY tenant_id, issue_id ORDER BY made DESC NULLS LAST, commit_id) AS n FROM named),
+last AS (SELECT tenant_id, issue_id, CASE WHEN made IS NOT NULL THEN commit_id END AS commit_id, made AS last_commit_time
+         FROM ranked WHERE n = 1),
+passed AS (SELECT tenant_id, commit_id, min({T('build_start_time')}) AS first_success_start FROM builds
+           WHERE lower(trim(build_status)) = 'success' GROUP BY 1, 2)
+SELECT l.tenant_id, l.issue_id, l.commit_id, l.last_commit_time, p.first_success_start, {H('last_commit_time', 'first_success_start')} AS wait_hours
+FROM last l LEFT JOIN passed p USING (tenant_id, commit_id)
+"""
+
+TENANT_SLA_BREACHES_SQL = f"""
+SELECT b.tenant_id, b.issue_id, b.total_lead_time_hours, s.lead_time_target_hours AS target_hours
+FROM ({LEAD_TIME_BY_ISSUE_SQL}) b JOIN tenant_settings s ON s.tenant_id = b.tenant_id
+WHERE b.issue_id IS NOT NULL AND b.total_lead_time_hours > s.lead_time_target_hours
+"""

@@ -1,72 +1,65 @@
-"""The lead time metrics in Spark SQL over temporary views.
+"""Questions in SQL over the feed tables, under names of the asker's choice.
 
-For teams that keep their metric definitions as SQL: the feeds are registered as views with
-their milestone times already read (``jira_events``, ``github_events``, ``ci_events``,
-``cd_events``; the topic as ``incoming_events``), and the metrics are plain SQL over them.
-Catalyst plans this exactly like the DataFrame version.
+For teams that keep their metrics as SQL text. Each table is offered with its own columns and,
+beside every time column, the instant it stands for (``commit_time`` and ``commit_time_at``), so
+the text needs no rules for reading times. Catalyst plans it like any other query, and tables may
+be streams.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadline.functions.time import parse_event_time
+from leadline.schemas import FEEDS
 from leadline.session import use_utc
 from leadline.sources.tables import Feeds
 
-# Signed hours between two instants in whole seconds, two decimals, halves away from zero.
-HOURS_SQL = ("CAST(sign(unix_seconds({end}) - unix_seconds({start})) "
-             "* floor((abs(unix_seconds({end}) - unix_seconds({start})) + 18) / 36) AS DOUBLE) / 100")
-
-LEAD_TIME_PATHS_VIEW_SQL = f"""
-SELECT j.tenant_id, j.issue_id,
-       j.created AS jira_created_time, g.committed AS github_commit_time,
-       ci.built AS ci_build_completion_time, cd.deployed AS cd_deployed_time,
-       {HOURS_SQL.format(start="j.created", end="cd.deployed")} AS total_lead_time_hours
-FROM jira_events j
-JOIN github_events g ON g.tenant_id = j.tenant_id AND g.issue_id = j.issue_id
-JOIN ci_events ci ON ci.tenant_id = g.tenant_id AND ci.commit_id = g.commit_id
-JOIN cd_events cd ON cd.tenant_id = j.tenant_id AND cd.issue_id = j.issue_id
+# Rows per shipped change: builds first find their commits, deployments their issues, and the
+# hours are worked out on the shorter side before the two meet.
+LEAD_TIME_QUESTION = """
+WITH built AS (
+  SELECT tenant_id, issue_id, commit_time_at, build_end_time_at
+  FROM builds JOIN commits USING (tenant_id, commit_id)
+), shipped AS (
+  SELECT tenant_id, issue_id, issue_created_time_at, deploy_end_time_at,
+         unix_seconds(deploy_end_time_at) - unix_seconds(issue_created_time_at) AS seconds
+  FROM deployments JOIN issues USING (tenant_id, issue_id)
+)
+SELECT tenant_id, issue_id,
+       issue_created_time_at AS jira_created_time,
+       commit_time_at AS github_commit_time,
+       build_end_time_at AS ci_build_completion_time,
+       deploy_end_time_at AS cd_deployed_time,
+       CAST(round(CAST(seconds AS DECIMAL(20, 0)) / 3600, 2) AS DOUBLE) AS total_lead_time_hours
+FROM shipped JOIN built USING (tenant_id, issue_id)
 """
 
-LEAD_TIME_BY_ISSUE_VIEW_SQL = f"""
-SELECT issue_id,
-       max(created) AS jira_created_time, max(committed) AS github_commit_time,
-       max(built) AS ci_build_completion_time, max(deployed) AS cd_deployed_time,
-       {HOURS_SQL.format(start="min(created)", end="max(deployed)")} AS total_lead_time_hours
-FROM incoming_events
-GROUP BY issue_id
-"""
 
+def with_instants(table: DataFrame) -> DataFrame:
+    """A table with a column ``<name>_at`` for each text column ``<name>`` that holds times."""
+    times = [c for c in table.columns if c.endswith("_time")]
+    return table.withColumns({f"{c}_at": parse_event_time(c) for c in times})
 
-def register_views(views: dict[str, DataFrame]) -> None:
-    """Expose frames (batch or streaming) to SQL under the given names."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
 
+def answer(spark: SparkSession, tables: dict[str, DataFrame], question: str) -> DataFrame:
+    """The result of a SQL text that refers to the tables by the given names.
 
-def register_feed_views(feeds: Feeds) -> None:
-    """The four feeds as views with their milestone instants read."""
-    register_views({
-        "jira_events": feeds.issues.select("tenant_id", "issue_id", parse_event_time("issue_created_time").alias("created")),
-        "github_events": feeds.commits.select("tenant_id", "issue_id", "commit_id",
-                                              parse_event_time("commit_time").alias("committed")),
-        "ci_events": feeds.builds.select("tenant_id", "commit_id", parse_event_time("build_end_time").alias("built")),
-        "cd_events": feeds.deployments.select("tenant_id", "issue_id",
-                                              parse_event_time("deploy_end_time").alias("deployed")),
-    })
+    The names exist only while the text is read; views of the session under the same names are
+    replaced and then gone.
+    """
+    for name, table in tables.items():
+        with_instants(table).createOrReplaceTempView(name)
+    try:
+        return spark.sql(question)
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
 
 
-def lead_time_paths_sql(spark: SparkSession, folder: str) -> DataFrame:
-    """The flagship combinations, as SQL over the feed views."""
+def lead_time_sql(spark: SparkSession, folder: str, question: str = LEAD_TIME_QUESTION,
+                  names: tuple[str, ...] = FEEDS) -> DataFrame:
+    """Answer a SQL text over the four feed tables; by default, the lead time of every combination."""
     use_utc(spark)
-    register_feed_views(Feeds.read(spark, folder))
-    return spark.sql(LEAD_TIME_PATHS_VIEW_SQL)
-
-
-def live_lead_time_sql(spark: SparkSession, milestones: DataFrame) -> DataFrame:
-    """Per-issue lead time as SQL over ``incoming_events`` (batch or streaming milestones)."""
-    register_views({"incoming_events": milestones.select(
-        "issue_id", *[F.col(c) for c in ("created", "committed", "built", "deployed")])})
-    return spark.sql(LEAD_TIME_BY_ISSUE_VIEW_SQL)
+    feeds = Feeds.read(spark, folder)
+    return answer(spark, {name: feeds[feed] for name, feed in zip(names, FEEDS)}, question)
