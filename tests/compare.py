@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("tenants", "issues", "commits", "builds", "deployments", "feed_files", "feed_messages")
+TABLES = ("tenants", "issues", "commits", "builds", "deployments", "feed_files", "feed_messages", "tenant_settings")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -137,41 +137,41 @@ def test_keys_never_match_across_tenants(spark):
 def test_salted_joins_equal_plain_joins(spark, odd):
     """Force every key hot: salting must not change a single row."""
     f = Feeds.read(spark, odd)
-    plain = lead_time_paths(f, min_rows=None).collect()
-    salted = lead_time_paths(f, min_rows=2).collect()
+    plain = lead_time_paths(f, salted=False).collect()
+    salted = lead_time_paths(f, share=0.001).collect()
     assert len(plain) > 0
     same_rows(salted, plain)
     for fn, x, y in ((joins.issue_commit_join, f.issues, f.commits), (joins.commit_build_join, f.commits, f.builds),
                      (joins.issue_deployment_join, f.issues, f.deployments)):
-        same_rows(fn(x, y, min_rows=1).collect(), fn(x, y, min_rows=None).collect())
+        same_rows(fn(x, y).collect(), fn(x, y, salted=False).collect())
 
 
 def test_salted_join_spreads_a_hot_key(spark):
     big = spark.range(1000).select(F.lit("hot").alias("k"), F.col("id").alias("v"))
     small = spark.createDataFrame([("hot", 1), ("hot", 2), ("cold", 3)], "k string, w int")
-    hot = find_hot_keys({"big": (big, ["k"])}, 100)["big"]
-    assert hot == [(("hot",), 10)]
+    hot = find_hot_keys({"big": (big, ["k"])})["big"]
+    assert hot == [(("hot",), 8)]  # as many salts as there are shuffle partitions
     out = salted_join(big, small, ["k"], hot)
     assert out.count() == 2000
     assert out.columns == ["k", "v", "w"]
-    assert skew_safe_join(big, small, ["k"], min_rows=None).count() == 2000
+    assert skew_safe_join(big, small, ["k"], salted=False).count() == 2000
 
 
 def test_key_hot_on_both_sides_meets_every_pair_once(spark):
     left = spark.range(300).select(F.when(F.col("id") < 200, "hot").otherwise("cold").alias("k"), F.col("id").alias("v"))
     right = spark.range(50).select(F.when(F.col("id") < 40, "hot").otherwise("cold").alias("k"), F.col("id").alias("w"))
-    hot = find_hot_keys({"l": (left, ["k"]), "r": (right, ["k"])}, 15)
-    assert dict(hot["l"])[("hot",)] == 14 and dict(hot["r"])[("hot",)] == 3
+    hot = find_hot_keys({"l": (left, ["k"]), "r": (right, ["k"])}, 0.5)
+    assert hot == {"l": [(("hot",), 6)], "r": [(("hot",), 7)]}
     got = salted_join(left, right, ["k"], hot["l"], hot["r"])
     same_rows(got.collect(), left.join(right, "k").collect())
-    assert skew_safe_join(left, right, ["k"], min_rows=15).count() == 200 * 40 + 100 * 10
+    assert skew_safe_join(left, right, ["k"], share=0.5).count() == 200 * 40 + 100 * 10
 
 
 def test_flagship_reads_whole_tables(spark, sf0001):
     f = Feeds.read(spark, sf0001)
-    n = lead_time_paths(f).count()
-    fan = (read_table(spark, sf0001, "issues").count(), n)
-    assert n > 0 and fan[0] > 0
+    issues = {(r.tenant_id, r.issue_id) for r in lead_time_paths(f).select("tenant_id", "issue_id").distinct().collect()}
+    from leadline.operators.reports import incomplete_issues
+    assert issues == {(r.tenant_id, r.issue_id) for r in incomplete_issues(f).where("complete").collect()}
 
 
 def test_stage_parts_add_up_to_the_lead_time(spark, sf001):
@@ -179,19 +179,17 @@ def test_stage_parts_add_up_to_the_lead_time(spark, sf001):
     rows = stage_breakdown(Feeds.read(spark, sf001)).collect()
     assert rows
     for r in rows:
-        parts = (r.coding_hours, r.build_hours, r.release_hours)
-        if None not in parts:
-            assert abs(sum(parts) - r.total_lead_time_hours) <= 0.015 + 1e-9
+        assert r.coding_seconds + r.build_seconds + r.release_seconds == r.lead_time_seconds
 
 
 def test_salted_anti_and_semi_joins_equal_plain(spark, odd):
     from leadline.operators.quality import orphan_references
     f = Feeds.read(spark, odd)
-    same_rows(orphan_references(f, min_rows=1).collect(), orphan_references(f, min_rows=None).collect())
+    same_rows(orphan_references(f).collect(), orphan_references(f, salted=False).collect())
     left = spark.range(500).select(F.when(F.col("id") < 400, "hot").otherwise(F.col("id").cast("string")).alias("k"),
                                    F.col("id").alias("v"))
     right = spark.createDataFrame([("hot",), ("450",)], "k string")
-    hot = find_hot_keys({"l": (left, ["k"])}, 50)["l"]
+    hot = find_hot_keys({"l": (left, ["k"])}, 0.1)["l"]
     for how in ("left_semi", "left_anti"):
         same_rows(salted_join(left, right, ["k"], hot, how=how).collect(), left.join(right, "k", how).collect())
 
@@ -218,7 +216,7 @@ def test_one_very_hot_issue_gives_the_same_rows_salted(spark):
               hot, builds,
               spark.createDataFrame([(f"D{k}", "OPS-1", None, f"2025-01-0{3 + k}T00:00:00", None, "t")
                                      for k in range(3)], DEPLOYS))
-    plain = lead_time_paths(f, min_rows=None).groupBy("total_lead_time_hours").count().collect()
-    salted = lead_time_paths(f, min_rows=3_000).groupBy("total_lead_time_hours").count().collect()
+    plain = lead_time_paths(f, salted=False).groupBy("total_lead_time_hours").count().collect()
+    salted = lead_time_paths(f).groupBy("total_lead_time_hours").count().collect()
     assert sum(r["count"] for r in plain) == 2 * 30_000 * 3
     same_rows(salted, plain)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from leadline.operators.messages import (
     classify_messages, message_redeliveries, mixed_event_parse, payload_decode, replay_from_time,
-    topic_offset_ranges, split_messages,
+    topic_offset_ranges, quarantined_messages, usable_messages, write_quarantine,
 )
 from leadline.sources.tables import read_table
 from tests.compare import same_rows
@@ -54,12 +54,25 @@ def test_decode_replaces_invalid_bytes(spark):
     assert got[8].raw_json is None and got[7].raw_json == ""
 
 
-def test_quarantine_reasons(spark):
+def test_quarantine_reasons(spark, tmp_path):
     got = {r.offset: r.reason for r in classify_messages(topic(spark, PAYLOADS)).collect()}
     assert got == {0: None, 1: None, 2: None, 3: "not_json", 4: "not_json", 5: "no_fields", 6: "not_json",
                    7: "not_json", 8: "null", 9: "not_json", 10: None, 11: None, 12: None}
-    good, bad = split_messages(topic(spark, PAYLOADS))
-    assert good.count() + bad.count() == len(PAYLOADS)
+    write_quarantine(topic(spark, PAYLOADS), str(tmp_path / "q"))
+    good, bad = usable_messages(spark, str(tmp_path / "q")), quarantined_messages(spark, str(tmp_path / "q"))
+    assert {r.offset for r in bad.collect()} == {3, 4, 5, 6, 7, 8, 9} and good.count() == 6
+
+
+def test_only_one_whole_json_object_is_an_event(spark):
+    # made-up payloads that lenient readers accept
+    wrong = [b'{"issue_id":"T"} trailing', b'{"issue_id":"T"}{"issue_id":"U"}', b'{"issue_id":"T"},{"issue_id":"U"}',
+             b"{'issue_id':'T'}", b'{"issue_id":"T\n"}', b'{"issue_id":NaN}', b'"T"', b"7", b"null"]
+    right = [(b' {"issue_id":"T","issue_id":"U"} ', "U"), (b'{"issue_id":7}', "7"), (b'{"issue_id":{"b":1,"a":[2]}}', '{"b":1,"a":[2]}')]
+    df = topic(spark, wrong + [p for p, _ in right])
+    got = [r.issue_id for r in mixed_event_parse(df).orderBy("offset").collect()]
+    assert got == [None] * len(wrong) + [want for _, want in right]
+    reasons = [r.reason for r in classify_messages(df).orderBy("offset").collect()]
+    assert reasons == ["not_json"] * len(wrong) + [None] * len(right)
 
 
 def test_offset_ranges_in_blocks_equal_one_pass(spark, odd):

@@ -33,6 +33,12 @@ CASES = [
     (batch.deployment_frequency, batch_sql.DEPLOYMENT_FREQUENCY_SQL),
     (batch.build_outcomes, batch_sql.BUILD_OUTCOMES_SQL),
     (batch.stage_breakdown, batch_sql.STAGE_BREAKDOWN_SQL),
+    (batch.change_lead_time, batch_sql.CHANGE_LEAD_TIME_SQL),
+    (batch.time_to_restore, batch_sql.TIME_TO_RESTORE_SQL),
+    (batch.delivery_scorecard, batch_sql.DELIVERY_SCORECARD_SQL),
+    (batch.issue_backlog_by_day, batch_sql.ISSUE_BACKLOG_BY_DAY_SQL),
+    (batch.review_wait, batch_sql.REVIEW_WAIT_SQL),
+    (batch.tenant_sla_breaches, batch_sql.TENANT_SLA_BREACHES_SQL),
     (topic.message_redeliveries, topic_sql.MESSAGE_REDELIVERIES_SQL),
     (topic.topic_offset_ranges, topic_sql.TOPIC_OFFSET_RANGES_SQL),
     (topic.late_messages, topic_sql.LATE_MESSAGES_SQL),
@@ -73,7 +79,7 @@ def test_live_definitions_equal_sql(spark, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     m = read_table(spark, folder, "feed_messages")
     assert_same(live.live_lead_time(live.topic_milestones(m)), topic_sql.STREAM_LEAD_TIME_SQL, folder)
-    assert_same(live.live_lead_time(live.keyed_events(m, m, m)), topic_sql.STREAM_LEAD_TIME_ATTRIBUTED_SQL, folder)
+    assert_same(live.live_lead_time(live.keyed_events(*[live.event_columns(m)] * 3)), topic_sql.STREAM_LEAD_TIME_ATTRIBUTED_SQL, folder)
     assert_same(live.attributed_builds(live.build_messages(m), live.commit_messages(m)),
                 topic_sql.STREAM_BUILD_ATTRIBUTION_SQL, folder)
     assert_same(live.message_rate(m), topic_sql.STREAM_MESSAGE_RATE_SQL, folder)

@@ -78,7 +78,8 @@ def test_builds_before_their_commit_are_attributed(spark, work):
     for part in (first, later):
         land(part, f"{work}/topic", 1)
         src = [segment_topic_stream(spark, f"{work}/topic") for _ in range(3)]
-        run(live.start_keyed_events(*src, f"{work}/keyed", f"{work}/ck1", ONCE))
+        run(live.start_event_columns(src[0], f"{work}/events", f"{work}/ck0", ONCE))
+        run(live.start_keyed_events(spark, f"{work}/events", f"{work}/keyed", f"{work}/ck1", ONCE))
         run(live.start_attributed_lead_time(spark, f"{work}/keyed", f"{work}/log", f"{work}/ck2", ONCE))
         run(live.start_build_attribution(src[1], src[2], f"{work}/builds", f"{work}/ck3", ONCE))
     rows = latest_rows(read_changelog(spark, f"{work}/log"), ["issue_id"]).collect()
@@ -132,3 +133,29 @@ def test_compacted_log_reads_the_same_newest_rows(spark, sf0001, work):
     full = latest_rows(read_changelog(spark, f"{work}/log"), ["issue_id"]).collect()
     same_rows(latest_rows_compacted(spark, f"{work}/log", f"{work}/snap", ["issue_id"]).collect(), full)
     same_rows(full, live.live_lead_time(live.topic_milestones(topic)).collect())
+
+
+def test_compaction_leaves_an_unfinished_batch_for_later(spark, work):
+    from leadline.streaming.sinks import compact_changelog, latest_rows_compacted
+    log, snap = f"{work}/half/log", f"{work}/half/snap"
+    rows = spark.createDataFrame([("A", 1), ("B", 1)], "issue_id string, v int")
+    rows.where("v = 0 OR issue_id = 'A'").write.parquet(f"{log}/batch_id=0")
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")  # as if the write broke off
+    try:
+        rows.where("issue_id = 'A'").write.parquet(f"{log}/batch_id=1")
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert compact_changelog(spark, log, snap, ["issue_id"]) == 0
+    rows.write.mode("overwrite").parquet(f"{log}/batch_id=1")  # the retry
+    assert {r.issue_id for r in latest_rows_compacted(spark, log, snap, ["issue_id"]).collect()} == {"A", "B"}
+
+
+def test_feed_tables_keep_the_newest_version_of_a_record(spark, work):
+    new, old = '{"issue_id":"I","status":"Done"}', '{"issue_id":"I","status":"Open","issue_created_time":"2025"}'
+    for part in ([msg(5, new), msg(6, '{"build_id":"B","commit_id":"C","issue_id":"I"}')], [msg(1, old), msg(2, "oops")]):
+        land(spark.createDataFrame(part, SCHEMA), f"{work}/feeds/topic", 1)
+        run(live.start_feed_tables(segment_topic_stream(spark, f"{work}/feeds/topic"), f"{work}/feeds/t", f"{work}/feeds/ck", ONCE))
+    rows = {r.record_id: r for r in latest_rows(read_changelog(spark, f"{work}/feeds/t"), ["feed", "record_id"]).collect()}
+    assert set(rows) == {"I", "B"}
+    assert (rows["I"].status, rows["I"].issue_created_time) == ("Done", None)
+    assert (rows["B"].feed, rows["B"].commit_id, rows["B"].issue_id) == ("builds", "C", None)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from leadline.operators.lead_time import lead_time_by_issue, lead_time_by_issue_attributed, lead_time_paths
+from leadline.operators.lead_time import lead_time_by_issue, lead_time_paths
 from leadline.operators.models import build_failure_model, lead_time_forecast
 from leadline.operators.quality import distinct_issue_estimate, issue_key_rows
 from leadline.operators.reports import result_preview
@@ -76,13 +76,15 @@ def _made_up_history(spark, n=600):
 
 def test_failure_model_learns_a_planted_signal(spark):
     f = _made_up_history(spark)
-    scores, auc = build_failure_model(f.builds, f.commits)
-    assert auc > 0.9
-    assert scores.count() == f.builds.count()
+    scores = build_failure_model(f.builds, f.commits, f.builds, f.commits).collect()
+    assert len(scores) == f.builds.count() and scores[0].held_out_auc > 0.9
 
 
-def test_forecast_beats_the_mean_on_a_planted_signal(spark):
+def test_forecast_beats_the_median_and_takes_odd_spans(spark):
     f = _made_up_history(spark)
-    forecasts, metrics = lead_time_forecast(lead_time_by_issue_attributed(f), f.commits, f.builds)
-    assert metrics["rmse_log_hours"] < 0.5 * metrics["rmse_log_hours_mean_baseline"]
-    assert forecasts.count() == f.issues.count() - f.deployments.count()
+    # made-up deployments before the issue's creation and two years after it
+    odd = f.deployments.withColumn("deploy_end_time", F.when(F.col("issue_id") == "ISS-1", "2020-01-01")
+                                   .when(F.col("issue_id") == "ISS-2", "2027-01-01").otherwise(F.col("deploy_end_time")))
+    rows = lead_time_forecast(Feeds(f.issues, f.commits, f.builds, odd), f).collect()
+    assert rows[0].held_out_error < 0.6 * rows[0].median_error
+    assert len(rows) == f.issues.count() - f.deployments.count()
