@@ -37,6 +37,7 @@ LEAST_COVERED = 2  # features that a signature must cover to count on its own
 BAND_RATIO = 1.3  # largest over smallest set size of a band
 WATCHED = 1.6  # share of the feature domain looked at for lone features, as a multiple of 1 - similarity
 HELD_PAIRS = 1 << 20  # pairs held in a task before they are handed on
+SENT_HOLDERS = 16  # sets of one feature that are handed on as they are; of more, two speak for all
 BLOCK_FEATURES = 1 << 19  # features of a block of sets that are compared with each other
 BLOCK_SETS = 2048  # sets of such a block
 
@@ -59,10 +60,11 @@ def signatures(features: np.ndarray, similarity: float) -> np.ndarray:
     for band, largest in _bands(len(features), similarity):
         differ = int((1 - similarity) / (1 + similarity) * 2 * largest + 1e-9)
         groups = differ // (SPLIT - KEPT + 1) + 2
-        part = (mix(features ^ np.uint64(band + 1)) >> np.uint64(11)) % np.uint64(groups * SPLIT)
+        part = (mix(features ^ np.uint64(band + 1)) >> np.uint64(32)) * np.uint64(groups * SPLIT) >> np.uint64(32)
+        part = part.astype(np.min_scalar_type(groups * SPLIT))  # short numbers sort faster
         order = np.argsort(part, kind="stable")
         sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(features[order] + np.uint64(7)), dtype=np.uint64)])
-        cuts = np.searchsorted(part[order], np.arange(groups * SPLIT + 1, dtype=np.uint64))
+        cuts = np.searchsorted(part[order], np.arange(groups * SPLIT + 1, dtype=part.dtype))
         inside = (sums[cuts[1:]] - sums[cuts[:-1]]).reshape(groups, SPLIT)
         size = np.diff(cuts).reshape(groups, SPLIT)
         chosen = np.array(list(combinations(range(SPLIT), KEPT)))
@@ -85,18 +87,63 @@ def watched(features: np.ndarray, similarity: float) -> np.ndarray:
     return features[mix(features + np.uint64(3)) >> np.uint64(32) <= np.uint64(int(share * 2**32))]
 
 
-def _pairs(sets: Iterator[tuple[int, np.ndarray]], parts: int) -> Iterator[pa.RecordBatch]:
-    """``(value, set)`` pairs sent by value: one binary row per target part, not one row per pair."""
+def _runs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(value, set)`` pairs by value: the values, the sets, where each value starts and its number of pairs."""
+    order = np.argsort(pairs[:, 0])
+    value, key = pairs[order, 0], pairs[order, 1].view(np.int64)
+    first = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]]))
+    return value, key, first, np.diff([*first, len(value)])
+
+
+def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    new = np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])[:len(a)]
+    return a[new], b[new]
+
+
+def _settle_features(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of a feature that many sets hold, two sets go on to tell the other tasks; the rest are counted here.
+
+    A set that stands in several documents may be counted in several tasks. Its count is then too
+    high, so that it is compared in vain, but never too low.
+    """
+    value, key, first, count = _runs(pairs)
+    low, high = np.minimum.reduceat(key, first), np.maximum.reduceat(key, first)
+    hot = count > SENT_HOLDERS
+    inside = np.repeat(hot, count)
+    rest = inside & (key != np.repeat(low, count)) & (key != np.repeat(high, count))
+    keys, common = np.unique(key[rest], return_counts=True)
+    values = np.concatenate([value[~inside], value[first[hot]], value[first[hot]]])
+    return values, np.concatenate([key[~inside], low[hot], high[hot]]), keys, common
+
+
+def _settle_signatures(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of the sets that share a signature, the smallest goes on; the others are linked to it here."""
+    value, key, first, count = _runs(pairs)
+    low = np.minimum.reduceat(key, first)
+    to = np.repeat(low, count)
+    return value[first], low, *_distinct_pairs(key[key != to], to[key != to])
+
+
+def _pairs(sets: Iterator[tuple[int, np.ndarray]], parts: int, settle: Callable) -> Iterator[pa.RecordBatch]:
+    """``(value, set)`` pairs sent by value: one binary row per target part, not one row per pair.
+
+    ``settle`` first reduces what the pairs of a task have in common, so that a value which very
+    many sets hold sends few pairs to its part. What it settled is spread over all parts.
+    """
 
     def packed(held: list[np.ndarray]) -> pa.RecordBatch:
-        pairs = np.concatenate(held)
-        part = pairs[:, 0] % np.uint64(parts)
-        order = np.argsort(part, kind="stable")
-        found, first = np.unique(part[order], return_index=True)
-        pairs, ends = pairs[order], [*first[1:], len(order)]
+        value, key, *settled = settle(np.concatenate(held))
+        order = np.argsort(value)
+        pairs = np.stack([value[order], key[order].view(np.uint64)], 1)
+        part = (pairs[:, 0] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         return pa.RecordBatch.from_arrays(
-            [pa.array(found.astype(np.int64)),
-             pa.array([pairs[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())], ["part", "pairs"])
+            [pa.array(part[first].astype(np.int64)),
+             pa.array([pairs[a:b].tobytes() for a, b in zip(first, [*first[1:], len(pairs)])], pa.binary()),
+             pa.array([x.tobytes() for x in np.array_split(np.stack(settled, 1), len(first))], pa.binary())],
+            ["part", "pairs", "settled"])
 
     held, count = [], 0
     for key, values in sets:
@@ -109,31 +156,25 @@ def _pairs(sets: Iterator[tuple[int, np.ndarray]], parts: int) -> Iterator[pa.Re
         yield packed(held)
 
 
-def _met(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a part, sorted: where each value starts, and all sets."""
-    pairs = np.concatenate([np.frombuffer(x.as_py(), np.uint64).reshape(-1, 2) for x in table["pairs"]])
-    value, key = pairs[:, 0], pairs[:, 1].view(np.int64)
-    order = np.lexsort((key, value))
-    value, key = value[order], key[order]
-    new = np.concatenate([[True], (value[1:] != value[:-1]) | (key[1:] != key[:-1])])
-    value, key = value[new], key[new]
-    return np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]])), key
+def _received(table: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x.as_py(), kind).reshape(-1, 2) for x in table[column]])
 
 
 def _common_features(table: pa.Table) -> pa.Table:
     """How many of a set's features in this part other sets have too."""
-    first, key = _met(table)
-    count = np.diff([*first, len(key)])
-    keys, common = np.unique(key[np.repeat(count > 1, count)], return_counts=True)
-    return pa.table({"key": keys, "common": common})
+    value, key, first, count = _runs(_received(table, "pairs", np.uint64))
+    shared = np.repeat(np.minimum.reduceat(key, first) != np.maximum.reduceat(key, first), count)
+    keys, common = np.unique(_distinct_pairs(value[shared], key[shared])[1], return_counts=True)
+    settled = _received(table, "settled", np.int64)
+    return pa.table({"key": np.concatenate([keys, settled[:, 0]]), "common": np.concatenate([common, settled[:, 1]])})
 
 
 def _shared_signatures(table: pa.Table) -> pa.Table:
     """Links every set that shares a signature with others to the smallest of them."""
-    first, key = _met(table)
-    low = np.repeat(key[first], np.diff([*first, len(key)]))
-    links = np.unique(np.stack([key, low], 1)[key != low], axis=0)
-    return pa.table({"a": links[:, 0], "b": links[:, 1]})
+    _, _, *links = _settle_signatures(_received(table, "pairs", np.uint64))
+    settled = _received(table, "settled", np.int64)
+    a, b = _distinct_pairs(*[np.concatenate(x) for x in zip(links, settled.T)])
+    return pa.table({"a": a, "b": b})
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -217,7 +258,7 @@ def similar_sets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
                                              ["doc_id", "n_shingles", "watched", "key"])
 
     def watch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _pairs(((key, watched(s, similarity)) for key, s in sets_of(batches)), parts)
+        return _pairs(((key, watched(s, similarity)) for key, s in sets_of(batches)), parts, _settle_features)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,11 +270,12 @@ def similar_sets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pairs(((key.as_py(), signatures(np.frombuffer(s.as_py(), np.uint64), similarity))
-                       for batch in batches for key, s in zip(batch["key"], batch["features"])), parts)
+                       for batch in batches for key, s in zip(batch["key"], batch["features"])), parts,
+                      _settle_signatures)
 
     sets = reliable_checkpoint(
         texts.mapInArrow(measure, f"doc_id {id_type}, n_shingles long, watched long, key long"))
-    packed = "part long, pairs binary"
+    packed = "part long, pairs binary, settled binary"
     common = (texts.where("doc_id IS NOT NULL").mapInArrow(watch, packed)
               .groupBy("part").applyInArrow(_common_features, "key long, common long")
               .groupBy("key").agg(F.sum("common").alias("common")))

@@ -11,10 +11,9 @@ import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
-_LOWER = np.arange(256, dtype=np.uint64)
-_LOWER[65:91] += np.uint64(32)
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+# A-Z as a-z; the zero byte as one that no UTF-8 text holds, so that it counts in a hash
+_LETTERS = bytes([255, *range(1, 65), *range(97, 123), *range(91, 256)])
+_INSIDE = bytes(b not in b"\t\n\v\f\r " for b in range(256))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -44,19 +43,25 @@ _POWERS = _Powers()
 
 def word_hashes(text: str) -> np.ndarray:
     """One 64-bit hash per word, in text order."""
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
-    inside = np.zeros(len(data) + 2, dtype=np.int8)
-    inside[1:-1] = ~_SPACE[data]
-    edges = np.flatnonzero(np.diff(inside))
+    data = text.encode("utf-8", "surrogatepass")
+    inside = np.frombuffer(b"\0" + data.translate(_INSIDE) + b"\0", dtype=bool)
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.empty(0, dtype=np.uint64)
     up, down = _POWERS.get(len(data))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((_LOWER[data] + np.uint64(1)) * up[: len(data)], out=sums[1:])
+    letters = np.frombuffer(data.translate(_LETTERS), dtype=np.uint8)
+    np.cumsum(np.multiply(letters, up[: len(data)], dtype=np.uint64), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted, distinct values. Sorting takes a small part of the time of ``numpy.unique``, which hashes."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def shingle_set(text: str | None, words: int) -> np.ndarray:
     """The sorted, distinct shingle hashes of a text."""
     hashes = word_hashes(text) if text else np.empty(0, dtype=np.uint64)
@@ -66,7 +71,7 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     total = np.full(len(hashes) - width + 1, width, dtype=np.uint64)
     for k in range(width):
         total = total * _STEP + hashes[k:len(hashes) - width + 1 + k]
-    return np.unique(mix(total))
+    return distinct(mix(total))
 
 
 def set_fingerprint(features: np.ndarray) -> int:

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from leadline.llm import set_join
 from leadline.llm.set_join import similar_sets
 from leadline.llm.vector_join import similar_vectors
 
@@ -53,6 +54,16 @@ def test_groups_equal_brute_force(spark, words, similarity):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), want[i]) for i, s in sets.items()}
 
 
+def test_a_value_of_many_sets_sends_few_pairs():
+    pairs = np.array([(5, k) for k in range(1, 101)] + [(9, 1), (9, 2), (7, 3), *[(8, 4)] * 50], dtype=np.uint64)
+    value, key, keys, common = set_join._settle_features(pairs)
+    assert sorted(zip(value.tolist(), key.tolist())) == [(5, 1), (5, 100), (7, 3), (8, 4), (8, 4), (9, 1), (9, 2)]
+    assert keys.tolist() == list(range(2, 100)) and set(common.tolist()) == {1}
+    value, key, a, b = set_join._settle_signatures(pairs)
+    assert list(zip(value.tolist(), key.tolist())) == [(5, 1), (7, 3), (8, 4), (9, 1)]
+    assert a.tolist() == list(range(2, 101)) and set(b.tolist()) == {1}
+
+
 def test_repeated_and_keyless_documents(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (2, "a b c d"), (3, None)],
                                  "doc_id long, text string")
