@@ -282,8 +282,8 @@ def similar_sets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     members = (sets.where("key IS NOT NULL").groupBy("key")
                .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
                     F.first("watched").alias("watched"))
-               .join(common, "key")
-               .where(F.col("watched") - F.col("common") <= (1 - similarity) * F.col("n_shingles") + 1e-6))
+               .join(common, "key", "left")  # of a short set, all that others share may lie outside the watched part
+               .where(F.col("watched") - F.coalesce("common", F.lit(0)) <= (1 - similarity) * F.col("n_shingles") + 1e-6))
     features = reliable_checkpoint(texts.join(sent_if_few(members.select("key", "doc_id")), "doc_id")
                                    .select("key", "text").mapInArrow(fetch, "key long, features binary"))
     candidates = connected_components(

@@ -54,6 +54,22 @@ def test_groups_equal_brute_force(spark, words, similarity):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), want[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("words, similarity", [(3, 0.9), (5, 0.8)])
+def test_short_texts_that_differ_in_the_last_word_are_linked(spark, words, similarity):
+    rng = random.Random(4)
+    texts = []
+    for _ in range(400):  # made-up texts
+        longer = [f"w{rng.randrange(10**6)}" for _ in range(rng.randint(9, 30))]
+        texts += [" ".join(longer), " ".join(longer[:-1])]
+    sets = [brute_sets(t, words) for t in texts]
+    links = [(a, b) for a in range(len(sets)) for b in range(a)
+             if len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b]) - 1e-9]
+    assert len(links) > 200
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = similar_sets(docs, words=words, similarity=similarity).collect()
+    assert {r.doc_id: r.component_id for r in got} == components(range(len(texts)), links)
+
+
 def test_a_value_of_many_sets_sends_few_pairs():
     pairs = np.array([(5, k) for k in range(1, 101)] + [(9, 1), (9, 2), (7, 3), *[(8, 4)] * 50], dtype=np.uint64)
     value, key, keys, common = set_join._settle_features(pairs)
