@@ -15,6 +15,7 @@ from leadline.operators.joins import COMMIT_KEY, ISSUE_KEY
 
 SUCCEEDED = ("success", "succeeded")
 FAILED = ("failure", "rolledback")
+HOUR = 3_600_000_000  # microseconds
 
 
 def status_in(status: str, texts: tuple[str, ...]) -> Column:
@@ -22,34 +23,46 @@ def status_in(status: str, texts: tuple[str, ...]) -> Column:
     return F.coalesce(F.lower(trimmed(status)).isin(*texts), F.lit(False))
 
 
-def _deployment_ends(deployments: DataFrame) -> DataFrame:
-    """The distinct readable end times of each issue's deployments, as one short list per issue.
+def _next_ends(rows: DataFrame, deployments: DataFrame) -> DataFrame:
+    """``next_end``: the issue's first deployment end at or after each time ``at`` (microseconds) of the rows.
 
-    Rows that look for their next deployment join this list, so a busy issue's rows are never
-    multiplied by its deployments.
+    An issue can hold a large share of all rows, so its times are spread by hour. Where an hour has
+    no later end, the first end of the issue's next hour with one counts; only hours meet in one task.
     """
-    return (deployments.where(F.col("issue_id").isNotNull()).groupBy(*ISSUE_KEY)
-            .agg(F.collect_set(parse_event_time("deploy_end_time")).alias("ends")))
+    hourly = [*ISSUE_KEY, "hour"]
+    ended = F.unix_micros(parse_event_time("deploy_end_time"))
+    times = (rows.select(*ISSUE_KEY, "at", F.lit(None).cast("long").alias("end"))
+             .union(deployments.select(*ISSUE_KEY, ended.alias("at"), ended.alias("end")))
+             .where("tenant_id IS NOT NULL AND issue_id IS NOT NULL AND at IS NOT NULL")
+             .groupBy(*ISSUE_KEY, "at").agg(F.min("end").alias("end"))
+             .withColumn("hour", F.floor(F.col("at") / HOUR)))
+    # latest first, as a frame that grows from its start costs one step a row
+    in_hour = Window.partitionBy(*hourly).orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, 0)
+    in_later = Window.partitionBy(*ISSUE_KEY).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = (times.groupBy(*hourly).agg(F.min("end").alias("first"))
+             .select(*hourly, F.min("first").over(in_later).alias("later")))
+    return (times.select(*hourly, "at", F.min("end").over(in_hour).alias("own")).join(hours, hourly)
+            .select(*ISSUE_KEY, "at", F.timestamp_micros(F.coalesce("own", "later")).alias("next_end")))
 
 
 def change_lead_time(commits: DataFrame, deployments: DataFrame) -> DataFrame:
     """Hours from each commit of an issue to the issue's first deployment at or after it."""
     committed = (commits.where(F.col("issue_id").isNotNull()).groupBy("tenant_id", "commit_id", "issue_id")
-                 .agg(F.min(parse_event_time("commit_time")).alias("committed_at")))
-    deployed = F.array_min(F.filter("ends", lambda end: end >= F.col("committed_at")))
-    return (committed.join(_deployment_ends(deployments), ISSUE_KEY, "left")
-            .select("tenant_id", "commit_id", "issue_id", "committed_at", deployed.alias("deployed_at"))
+                 .agg(F.min(parse_event_time("commit_time")).alias("committed_at"))
+                 .withColumn("at", F.unix_micros("committed_at")))
+    return (committed.join(_next_ends(committed, deployments), [*ISSUE_KEY, "at"], "left")
+            .select("tenant_id", "commit_id", "issue_id", "committed_at", F.col("next_end").alias("deployed_at"))
             .withColumn("hours", lead_hours("committed_at", "deployed_at")))
 
 
 def time_to_restore(deployments: DataFrame) -> DataFrame:
     """Hours from each failed deployment to the next successful one of the same issue."""
     failed = (deployments.distinct().where(status_in("deploy_status", FAILED))
-              .select("tenant_id", "deployment_id", "issue_id", parse_event_time("deploy_end_time").alias("failed_at")))
-    ends = _deployment_ends(deployments.where(status_in("deploy_status", SUCCEEDED)))
-    restored = F.array_min(F.filter("ends", lambda end: end > F.col("failed_at")))
-    return (failed.join(ends, ISSUE_KEY, "left")
-            .select("tenant_id", "deployment_id", "issue_id", "failed_at", restored.alias("restored_at"))
+              .select("tenant_id", "deployment_id", "issue_id", parse_event_time("deploy_end_time").alias("failed_at"))
+              .withColumn("at", F.unix_micros("failed_at") + 1))  # the next one ends later, not at the same time
+    ends = _next_ends(failed, deployments.where(status_in("deploy_status", SUCCEEDED)))
+    return (failed.join(ends, [*ISSUE_KEY, "at"], "left")
+            .select("tenant_id", "deployment_id", "issue_id", "failed_at", F.col("next_end").alias("restored_at"))
             .withColumn("hours", lead_hours("failed_at", "restored_at")))
 
 
