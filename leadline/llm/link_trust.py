@@ -16,7 +16,8 @@ from leadline.session import reliable_checkpoint
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DAMPING = 0.85
-STEPS = 8  # a link further than this passes on less than DAMPING ** STEPS of a seed's mass
+STEPS = 4  # between two looks at how much the ranks still change
+TOLERANCE = 1e-6  # largest change of a host's rank over these steps, as a share of it, that ends them
 
 # (rule, verdict); a rule is a host, which also stands for its subdomains, and the start of a path
 URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -55,14 +56,19 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Personalised PageRank of ``(kind, host, mass)`` seeds over ``(kind, source, target, weight)`` links."""
-    rank = seeds
-    for step in range(STEPS):
-        passed = (rank.withColumnRenamed("host", "source").join(links, ["kind", "source"])
-                  .select("kind", F.col("target").alias("host"), (F.col("mass") * F.col("weight") * DAMPING).alias("mass")))
-        rank = (passed.union(seeds.select("kind", "host", F.col("mass") * (1 - DAMPING)))
-                .groupBy("kind", "host").agg(F.sum("mass").alias("mass")))
-        if step % 4 == 3:
-            rank = reliable_checkpoint(rank)
+    rank, change = seeds, 1.0
+    while change > TOLERANCE:  # a host that was just reached changes by its whole rank
+        before = rank
+        for _ in range(STEPS):
+            passed = (rank.withColumnRenamed("host", "source").join(links, ["kind", "source"])
+                      .select("kind", F.col("target").alias("host"), (F.col("mass") * F.col("weight") * DAMPING).alias("mass")))
+            rank = (passed.union(seeds.select("kind", "host", F.col("mass") * (1 - DAMPING)))
+                    .groupBy("kind", "host").agg(F.sum("mass").alias("mass")))
+        rank = reliable_checkpoint(rank)
+        both = rank.select("kind", "host", "mass", F.lit(0.0).alias("old")).union(
+            before.select("kind", "host", F.lit(0.0), "mass"))
+        change = (both.groupBy("kind", "host").agg(F.sum("mass").alias("mass"), F.sum("old").alias("old"))
+                  .agg(F.max(F.try_divide(F.abs(F.col("mass") - F.col("old")), "mass"))).first()[0]) or 0.0
     return rank
 
 

@@ -93,6 +93,15 @@ def test_urls_are_judged_by_rule_then_by_links(spark):
     assert got[6].trust > 0 and got[5].distrust > 0
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    # made-up hosts; each links to the one before, the first to a blocked one
+    pages = [(0, "http://h0.net/es/", None)] + [(i, f"http://h{i}.org/", f'<a href="http://h{i - 1}.{"org" if i > 1 else "net"}/">')
+                                                for i in range(1, 15)]
+    got = judged_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.verdict for r in got} == dict.fromkeys(range(15), "block")
+    assert all(abs(r.distrust - 0.15 * 0.85**r.page_id) < 1e-9 for r in got)
+
+
 def test_archives_give_the_pages_back(spark, tmp_path):
     tricky = "<p>\r\n\r\nWARC/1.1\r\n é</p>"
     pages = [(1, "http://a/ b", tricky), (2, None, "x"), (3, "http://c", "x"), (4, "http://d", None), (5, "http://e", ""), (6, "http://f", tricky + " ")]
