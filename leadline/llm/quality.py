@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadline.llm.texts import bound_batches, id_and_text
@@ -22,7 +22,7 @@ BUCKETS = 256  # buckets that character trigrams are counted in
 FEATURES = BUCKETS + 8
 HIDDEN = 32
 TRAINING_DOCS = 8000  # labelled documents that a model is fitted on, at most
-TRAINING_PASSAGES = 32  # evenly spaced passages of a long document used in fitting; scoring uses all
+TRAINING_PASSAGES = 1 << 17  # passages that these documents have together, at most; none is used in part
 EPOCHS = 25
 BATCH_PASSAGES = 8192  # passages scored at a time
 
@@ -138,11 +138,7 @@ def fit(docs: list[np.ndarray], labels: np.ndarray) -> PassageModel:
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = []
-        for text in batch["text"]:
-            rows = passages(text.as_py())
-            keep = np.unique(np.linspace(0, len(rows) - 1, TRAINING_PASSAGES).astype(int))
-            found.append(rows[keep].astype(np.float16).tobytes())
+        found = [passages(text.as_py()).astype(np.float16).tobytes() for text in batch["text"]]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], pa.array(found, pa.binary())],
                                          ["doc_id", "label", "passages"])
 
@@ -151,13 +147,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", t
                 label_col: str = "quality") -> PassageModel:
     """Learns from labels 0 and 1, at most ``TRAINING_DOCS`` of them, chosen by a hash of the id.
 
+    Documents count with all their passages, as any may decide the label. In the order of the
+    hash, whole documents are taken until they have ``TRAINING_PASSAGES`` together.
     Rows without an id or a label are left out. Without both labels there is nothing to learn,
     and every document later scores the share of label 1.
     """
     chosen = (labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label"))
               .where("doc_id IS NOT NULL AND label IN (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCS))
     texts, id_type = id_and_text(docs, id_col, text_col)
-    rows = (texts.join(F.broadcast(chosen), "doc_id")  # at most TRAINING_DOCS rows
+    sizes = (texts.join(F.broadcast(chosen), "doc_id")  # at most TRAINING_DOCS rows
+             .groupBy("doc_id").agg(F.sum(F.greatest(F.lit(1), F.ceil(F.octet_length("text") / PASSAGE))).alias("size"))
+             .where(F.col("size") <= TRAINING_PASSAGES))
+    so_far = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    fitting = sizes.select("doc_id", so_far.alias("total")).where(F.col("total") <= TRAINING_PASSAGES).select("doc_id")
+    rows = (texts.join(F.broadcast(chosen.join(F.broadcast(fitting), "doc_id")), "doc_id")
             .select("doc_id", "label", "text")
             .mapInArrow(_encode, f"doc_id {id_type}, label int, passages binary").collect())
     rows.sort(key=lambda r: (r["doc_id"], r["passages"]))

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from leadline.llm import warc
+from leadline.llm import quality, warc
 from leadline.llm.contamination import benchmark_passages, without_benchmark
 from leadline.llm.license_templates import WordAutomaton, license_statements, words_of
 from leadline.llm.link_trust import judged_urls
@@ -38,6 +38,19 @@ def test_quality_is_learned_from_document_labels(spark):
     assert score_quality(docs.where("false"), model).count() == 0
 
 
+def test_quality_is_learned_from_whole_documents(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = [prose(rng, n) for n in (9000, 20, 3000, 6000, 400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(5)], "doc_id long, quality int")
+    monkeypatch.setattr(quality, "fit", lambda found, _: [len(d) for d in found])
+    sizes = [len(quality.passages(t)) for t in texts]
+    assert sizes[0] > 80 and fit_quality(docs, labels) == sizes
+    monkeypatch.setattr(quality, "TRAINING_PASSAGES", sum(sizes) - 1)
+    some = fit_quality(docs, labels)
+    assert len(some) == 4 and set(some) < set(sizes)
+
+
 def test_passages_are_found_with_few_edits_only(spark):
     rng = random.Random(4)
     items = [(i, prose(rng, 25)) for i in range(20)] + [(20, "too short"), (21, None), (None, "no id")]
