@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from leadline.llm import warc
 from leadline.llm.contamination import benchmark_passages
+from leadline.llm.filter_audit import filter_audit
+from leadline.llm.language_profiles import guess_languages, learn_languages
 from leadline.llm.license_templates import license_statements
 from leadline.llm.link_trust import judged_urls
 from leadline.llm.packing import packed_pieces
 from leadline.llm.quality import PassageModel, fit_quality, score_quality
 from leadline.llm.set_join import similar_sets
+from leadline.llm.token_alignment import aligned_tokens
 from leadline.llm.token_counts import token_counts
 from leadline.llm.token_matrices import token_matrices
 from leadline.llm.vector_join import similar_vectors
@@ -90,3 +93,21 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("response.type").alias("record_type"), field["refers-to-page"].cast(id_type).alias("refers_to")))
     warc.remove_archives(spark, archives)
     return result
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, in all orders of applying them."""
+    return filter_audit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer correspond in each document."""
+    return aligned_tokens(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from four fifths of the documents."""
+    docs = read_table(spark, folder, "documents")
+    kept_back = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    guessed = guess_languages(docs, learn_languages(docs.where(~kept_back)))
+    return guessed.select("doc_id", kept_back.alias("held_out"), "lang_pred", "score")

@@ -17,12 +17,12 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 SPLIT_RULE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def tokenizer_file(path: str | None = None) -> str:
-    """The given file, or the default one in the folder that ``TOKENIZER_DIR`` names."""
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+def tokenizer_file(path: str | None = None, name: str = DEFAULT_FILE) -> str:
+    """The given file, or the one of this name in the folder that ``TOKENIZER_DIR`` names."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _letters_of_bytes() -> dict[str, int]:
+def letters_of_bytes() -> dict[str, int]:
     """The letter that stands for each byte in byte-level vocabularies: itself if printable, else from 256 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     other = [b for b in range(256) if b not in plain]
@@ -38,7 +38,7 @@ def _fast_encoder(spec: dict):
     if not plain:
         return None
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    letters = _letters_of_bytes()
+    letters = letters_of_bytes()
     ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
     merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
     if merged != sorted(merged) or any(bytes([b]) not in ranks for b in range(256)):
