@@ -6,7 +6,9 @@ upper bound. The feature domain is split by hash into groups of ``SPLIT`` partit
 groups that at least one group of two similar sets has at most ``SPLIT - KEPT`` partitions that
 differ. Every way to choose ``KEPT`` partitions of a group, with the features in them, is a
 signature, so similar sets share at least one. Sets that share signatures, directly or through
-others, are candidates; each is compared exactly with the others, in blocks of bounded size.
+others, are candidates. Of a crowded group of them, each is first compared with a few centres; sets
+linked to the same centre are done with each other. All other pairs are compared exactly, in blocks
+of bounded size.
 
 Most sets of a corpus resemble no other. They are set aside first by a bound that loses nothing:
 a set with a similar partner has at most ``(1 - s) * |a|`` features that occur in no other set,
@@ -22,7 +24,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadline.llm.blocks import plan_meetings, sent_if_few
@@ -40,6 +42,7 @@ HELD_PAIRS = 1 << 20  # pairs held in a task before they are handed on
 SENT_HOLDERS = 16  # sets of one feature that are handed on as they are; of more, two speak for all
 BLOCK_FEATURES = 1 << 19  # features of a block of sets that are compared with each other
 BLOCK_SETS = 2048  # sets of such a block
+CENTRES = 8  # sets of a crowded band that all others are compared with first
 
 
 def _bands(size: int, similarity: float) -> list[tuple[int, int]]:
@@ -102,6 +105,14 @@ def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return a[new], b[new]
 
 
+def _contracted(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links each set to the smallest one that it reaches: at most one link per set, with the same groups."""
+    sets, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    label = local_components(len(sets), at[:len(a)], at[len(a):])
+    moved = label != np.arange(len(sets))
+    return sets[moved], sets[label[moved]]
+
+
 def _settle_features(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of a feature that many sets hold, two sets go on to tell the other tasks; the rest are counted here.
 
@@ -123,7 +134,7 @@ def _settle_signatures(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nd
     value, key, first, count = _runs(pairs)
     low = np.minimum.reduceat(key, first)
     to = np.repeat(low, count)
-    return value[first], low, *_distinct_pairs(key[key != to], to[key != to])
+    return value[first], low, *_contracted(key[key != to], to[key != to])
 
 
 def _pairs(sets: Iterator[tuple[int, np.ndarray]], parts: int, settle: Callable) -> Iterator[pa.RecordBatch]:
@@ -170,10 +181,10 @@ def _common_features(table: pa.Table) -> pa.Table:
 
 
 def _shared_signatures(table: pa.Table) -> pa.Table:
-    """Links every set that shares a signature with others to the smallest of them."""
+    """Links every set to the smallest that it reaches over signatures shared in this part."""
     _, _, *links = _settle_signatures(_received(table, "pairs", np.uint64))
     settled = _received(table, "settled", np.int64)
-    a, b = _distinct_pairs(*[np.concatenate(x) for x in zip(links, settled.T)])
+    a, b = _contracted(*[np.concatenate(x) for x in zip(links, settled.T)])
     return pa.table({"a": a, "b": b})
 
 
@@ -204,6 +215,45 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def _near_centre(similarity: Fraction) -> Callable[[pa.Table], pa.Table]:
+    """Links the sets of a part that are similar to a centre with the smallest centre which that one reaches."""
+
+    def run(table: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(f.as_py(), np.uint64) for f in table["features"]]
+        keys, centre = table["key"].to_numpy(), table["centre"].to_numpy()
+        middle = np.flatnonzero(centre)[np.argsort(keys[centre])]
+        size = np.array([len(s) for s in sets])
+        common = overlaps(sets, [sets[i] for i in middle])
+        near = common * similarity.denominator >= (size[:, None] + size[middle] - common) * similarity.numerator
+        label = local_components(len(middle), *np.nonzero(near[middle]))
+        found = near.any(axis=1)
+        return pa.table({"key": keys[found], "centre": keys[middle][label[near[found].argmax(axis=1)]]})
+
+    return run
+
+
+def _settled_by_centres(sized: DataFrame, features: DataFrame, similarity: Fraction) -> DataFrame | None:
+    """``(key, centre)`` of sets in crowded bands of a component that are linked to one of a few centres.
+
+    Most sets of a large group of near copies resemble its centres. They need not be compared with
+    each other any more, which would take time with the square of their number.
+    """
+    cell = ["component", "band"]
+    crowded = reliable_checkpoint(sized.groupBy(*cell).agg(F.ceil(F.sum("amount") / BLOCK_FEATURES).cast("int").alias("parts"))
+                                  .where("parts > 1"))
+    if crowded.isEmpty():
+        return None
+    inside = sized.join(sent_if_few(crowded), cell)
+    place = F.row_number().over(Window.partitionBy(*cell).orderBy("key"))
+    centres = inside.withColumn("place", place).where(F.col("place") <= CENTRES)
+    name = F.concat_ws("/", *cell, "part")
+    rows = (inside.withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts"))).select("key", name.alias("part"), F.lit(False).alias("centre"))
+            .union(centres.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+                   .select("key", name, F.lit(True))))
+    return reliable_checkpoint(rows.join(features.dropDuplicates(["key"]), "key").groupBy("part")
+                               .applyInArrow(_near_centre(similarity), "key long, centre long").distinct())
+
+
 def _compare(similarity: Fraction) -> Callable[[pa.Table], pa.Table]:
     """Links the similar sets of a meeting: each to the smallest set that it reaches there."""
 
@@ -292,11 +342,16 @@ def similar_sets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
              .join(candidates.withColumnRenamed("node", "key"), "key")
              .withColumn("amount", F.greatest("size", F.lit(BLOCK_FEATURES // BLOCK_SETS)))
              .withColumn("band", F.floor(F.log("size") / F.lit(math.log(1.0001 / similarity)))))
-    met = plan_meetings(sized, ["component"], ["band"], "key", BLOCK_FEATURES, weight="amount")
-    links = connected_components(
-        met.select("key", "block", "meetings").join(features, "key")
-        .withColumn("meeting", F.explode("meetings")).drop("meetings")
-        .groupBy("meeting").applyInArrow(_compare(Fraction(str(similarity))), "a long, b long"))
+    exactly = Fraction(str(similarity))
+    settled = _settled_by_centres(sized, features, exactly)
+    if settled is not None:
+        sized = sized.join(settled, "key", "left")
+    met = plan_meetings(sized, ["component"], ["band"], "key", BLOCK_FEATURES, weight="amount",
+                        settled=None if settled is None else "centre")
+    compared = (met.select("key", "block", "meetings").join(features, "key")
+                .withColumn("meeting", F.explode("meetings")).drop("meetings")
+                .groupBy("meeting").applyInArrow(_compare(exactly), "a long, b long"))
+    links = connected_components(compared if settled is None else compared.union(settled))
     labelled = (sets.join(links.withColumnRenamed("node", "key"), "key", "left")
                 .withColumn("component", F.coalesce("component", "key")))
     lowest = labelled.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))

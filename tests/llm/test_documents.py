@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from leadline.llm import quality, warc
-from leadline.llm.contamination import benchmark_passages, without_benchmark
+from leadline.llm.contamination import BenchmarkIndex, benchmark_passages, without_benchmark
 from leadline.llm.license_templates import WordAutomaton, license_statements, words_of
 from leadline.llm.link_trust import judged_urls
 from leadline.llm.quality import fit_quality, keep_quality, score_quality
@@ -63,14 +63,53 @@ def test_passages_are_found_with_few_edits_only(spark):
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, item_id long")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = sorted(benchmark_passages(docs, benchmark).collect())
-    assert [(r.doc_id, r.item_id) for r in found] == [(0, 0), (1, 1), (2, 2), (2, 2)]
+    assert [(r.doc_id, r.item_id) for r in found] == [(0, 0), (1, 1), (2, 2), (2, 2), (4, 20)]
     assert found[0].edits == 0 and found[1].edits > 0
     assert texts[0][found[0].start:found[0].end].lower().split() == items[0][1].strip(".").split()
     kept = without_benchmark(docs, benchmark)
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(3, len(texts)))
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {3, *range(5, len(texts))}
     assert benchmark_passages(docs, benchmark.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 2, 5, 9, 10, 15, 39, 40, 41, 400])
+def test_exact_copies_of_items_of_any_length_are_found(size):
+    rng = random.Random(size)
+    item = "".join(rng.choices("abcde fgh", k=size + 2)).strip() or "a"
+    index = BenchmarkIndex([(7, item), (8, "?!")], 0.05)
+    for before, after in (("", ""), ("Xyz, ", ""), ("", ".\nxyz"), ("É (", ")"), ("...", "...")):
+        text = before + item.upper() + after
+        assert (7, len(before), len(before) + len(item), 0) in [
+            (i, a, b, edits) for i, a, b, edits in index.matches(text)], text
+    if size < 40:
+        assert not index.matches("x" + item + "x")
+
+
+def test_passages_equal_a_plain_edit_distance_search():
+    """On made-up texts: an item is found just where a plain alignment needs no more edits than allowed."""
+    def plain(item, text):
+        row = [0] * (len(text) + 1)
+        for i, a in enumerate(item, 1):
+            new = [i]
+            for j, b in enumerate(text, 1):
+                new.append(min(row[j - 1] + (a != b), row[j] + 1, new[-1] + 1))
+            row = new
+        return min(row)
+
+    rng, found = random.Random(6), 0
+    for _ in range(150):
+        item = "".join(rng.choices("abcdefgh", k=rng.choice((60, 110, 170))))
+        copy = list(item)
+        for _ in range(rng.randrange(13)):
+            k = rng.randrange(len(copy))
+            copy[k] = rng.choice(["", "x", copy[k] + "y"])
+        text = "".join(rng.choices("abcdefgh", k=rng.randrange(30))) + "".join(copy) + "".join(rng.choices("abcdefgh", k=rng.randrange(30)))
+        index = BenchmarkIndex([(1, item)], 0.05)
+        edits, budget = plain(item, text), index.items[0][2]
+        assert [m[3] for m in index.matches(text)] == ([edits] if edits <= budget else []), (item, text)
+        found += edits <= budget
+    assert 30 < found < 120
+
+
 def test_templates_accept_optional_and_replaceable_words():
     automaton = WordAutomaton()
     automaton.add("licensed under [the] <name:1-2> license [version 2]", "x")

@@ -8,6 +8,7 @@ import pytest
 
 from leadline.llm import set_join
 from leadline.llm.set_join import similar_sets
+from leadline.llm.shingles import shingle_set
 from leadline.llm.vector_join import similar_vectors
 
 
@@ -70,6 +71,40 @@ def test_short_texts_that_differ_in_the_last_word_are_linked(spark, words, simil
     assert {r.doc_id: r.component_id for r in got} == components(range(len(texts)), links)
 
 
+def test_a_large_group_of_near_copies_sends_few_links(spark, monkeypatch):
+    """Several hundred near copies link once each inside a task, and are compared through centres."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for _ in range(500):  # made-up texts
+        copy = list(base)
+        for _ in range(rng.choice((1, 2)) if rng.random() < 0.95 else 8):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    sets = [shingle_set(t, 5) for t in texts]
+    held = [np.stack([s, np.full(len(s), k, np.uint64)], 1) for k, s in enumerate(set_join.signatures(x, 0.8) for x in sets)]
+    _, _, a, _ = set_join._settle_signatures(np.concatenate(held))
+    assert len(a) < len(texts)
+
+    monkeypatch.setattr(set_join, "BLOCK_FEATURES", 1 << 12)  # some twenty sets to a block
+    compared, run = spark.sparkContext.accumulator(0), set_join._compare
+
+    def counting(similarity):
+        inner = run(similarity)
+
+        def count(table):
+            compared.add(len(table))
+            return inner(table)
+        return count
+
+    monkeypatch.setattr(set_join, "_compare", counting)
+    brute = [brute_sets(t, 5) for t in texts]
+    links = [(a, b) for a in range(len(texts)) for b in range(a) if len(brute[a] & brute[b]) >= 0.8 * len(brute[a] | brute[b])]
+    got = similar_sets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == components(range(len(texts)), links)
+    assert compared.value < 8 * len(texts)  # all blocks of the group with each other are over 25 times its sets
+
+
 def test_a_value_of_many_sets_sends_few_pairs():
     pairs = np.array([(5, k) for k in range(1, 101)] + [(9, 1), (9, 2), (7, 3), *[(8, 4)] * 50], dtype=np.uint64)
     value, key, keys, common = set_join._settle_features(pairs)
