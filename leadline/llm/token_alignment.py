@@ -4,8 +4,9 @@ The places that the libraries report, characters for one and bytes for the other
 that share a character of several bytes all report the whole of it. There the decoded bytes of the
 tokens tell where each ends.
 
-Neither tokenizer joins a space to what stands before it. So a text is cut at every space that
-follows something else, each different segment is aligned once, and long texts need little memory.
+Neither tokenizer joins a space or a line end to what stands before it. So a text is cut wherever
+one of these follows something else, each different segment is aligned once, and long texts need
+little memory.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +28,13 @@ from leadline.llm.tokens import letters_of_bytes, tokenizer_file
 from leadline.session import reliable_checkpoint
 
 PIECE_FILE = "piece_bpe_32k.model"
-SEGMENT = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*(?: \Z)?")  # from a space after something else to the next such one
-HELD_SEGMENTS = 1 << 19  # segments that a worker remembers
+# from a space or line end after something else to the next such one; other white space is left within
+SEGMENT = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
+FIRST = " a"  # begins every text that is encoded, as the piece tokenizer changes a text's beginning
+HELD_SEGMENTS = 1 << 18  # segments that a worker remembers, and as many of those before
 AT_ONCE = 1 << 10  # segments that are encoded together
-PART = 1 << 16  # segments of a long text whose results are held at a time
+LONG = 1 << 18  # characters of a text whose segments are not held at once
+PART = 1 << 16  # segments whose results are held at a time
 SENT_PAIRS = 1 << 20  # id pairs whose counts are sent to every task: the most frequent ones
 COLUMNS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 
@@ -60,8 +65,8 @@ class Aligner:
             self.byte_tokens[k] = bytes(letters[c] for c in token if c in letters)
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         names = [self.pieces.id_to_piece(k) for k in range(self.pieces.get_piece_size())]
-        if any(re.search("[^▁]▁", name) for name in names):
-            raise ValueError("pieces that reach over a space cannot be aligned by segments")
+        if any(re.search(r"[^▁]▁|.\n|\n.", name, re.DOTALL) for name in names):
+            raise ValueError("pieces that reach over a space or line end cannot be aligned by segments")
         self.piece_tokens = [bytes([int(name[3:5], 16)]) if self.pieces.is_byte(k) else
                              name.replace("▁", " ").encode() for k, name in enumerate(names)]
         self.byte_lengths, self.piece_lengths = (np.array([len(t) for t in tokens])
@@ -70,6 +75,7 @@ class Aligner:
         self.written = [f"{k}{mark}" for mark in ",|;\n" for k in range(longest)]  # an id and what follows it
         self.longest = longest
         self.seen: dict[str, tuple[str, bytes, bytes] | None] = {}
+        self.before: dict[str, tuple[str, bytes, bytes] | None] = {}  # what was seen until the last change
 
     def _align(self, segments: list[str]) -> None:
         """Remembers for each segment its groups as text, its numbers of tokens and groups, and its linked id pairs.
@@ -77,26 +83,27 @@ class Aligner:
         The segments are encoded as one text. Where the tokens do not give back its bytes, it is
         halved until the segments that are to blame stand alone; those are remembered as None.
         """
+        segments = [FIRST, *segments]
         text = "".join(segments)
         encoding = self.bytewise.encode(text, add_special_tokens=False)
-        pieces = self.pieces.encode(text[1:], return_type="proto").pieces  # the library adds the first space
-        a, b = encoding.ids, [piece.id for piece in pieces]
         data = text.encode("utf-8", "surrogatepass")
+        pieces = self.pieces.encode(data[1:], return_type="offset_mapping")  # the library adds the first space
+        a, b = encoding.ids, pieces["ids"]
         if b"".join([self.byte_tokens[k] for k in a]) != data or b"".join([self.piece_tokens[k] for k in b]) != data:
-            if len(segments) == 1:
-                self.seen[text] = None
+            if len(segments) == 2:
+                self.seen[segments[1]] = None
             else:
-                self._align(segments[:len(segments) // 2])
-                self._align(segments[len(segments) // 2:])
+                self._align(segments[1:len(segments) // 2 + 1])
+                self._align(segments[len(segments) // 2 + 1:])
             return
         code = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         place = np.concatenate([[0], np.cumsum(1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF))])
         a, b = np.array(a), np.array(b)
         spans = place[np.fromiter(chain.from_iterable(encoding.offsets), np.int64, 2 * len(a))]  # characters to bytes
         a_ends = byte_ends(spans[::2], spans[1::2], self.byte_lengths[a])
-        starts = np.fromiter((piece.begin + 1 for piece in pieces), np.int64, len(b))
-        starts[0] = 0
-        b_ends = byte_ends(starts, np.fromiter((piece.end + 1 for piece in pieces), np.int64, len(b)), self.piece_lengths[b])
+        spans = 1 + np.fromiter(chain.from_iterable(pieces["offsets"]), np.int64, 2 * len(b))
+        spans[0] = 0
+        b_ends = byte_ends(spans[::2], spans[1::2], self.piece_lengths[b])
 
         group_ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
         segment_ends = place[np.cumsum([len(s) for s in segments])]
@@ -119,8 +126,13 @@ class Aligner:
             self.seen[segment] = groups[k], counts[24 * k:24 * k + 24], pairs[links[k]:links[k + 1]]
 
     def learn(self, segments: Iterable[str]) -> None:
-        """Aligns the segments that are new."""
-        new = list({s for s in segments if s not in self.seen})
+        """Aligns the segments that are new. When many are held, those that do not come up again are forgotten."""
+        if len(self.seen) > HELD_SEGMENTS:
+            self.before, self.seen = self.seen, {}
+        new = {s for s in segments if s not in self.seen}
+        known = new & self.before.keys()
+        self.seen.update((s, self.before[s]) for s in known)
+        new = list(new - known)
         joined = [s for s in new if not s[-1].isspace()]  # a space after white space is no cut
         for k in range(0, len(joined), AT_ONCE):
             self._align(joined[k:k + AT_ONCE])
@@ -128,16 +140,22 @@ class Aligner:
             if segment[-1].isspace():
                 self._align([segment])
 
-    def align(self, text: str | None) -> tuple[list[int], str, np.ndarray, np.ndarray]:
+    @staticmethod
+    def segments(text: str | None) -> Iterable[str]:
+        """The segments of a text with a space before it, as a list unless the text is long."""
+        if not text:
+            return []
+        text = " " + text
+        return SEGMENT.findall(text) if len(text) <= LONG else map(itemgetter(0), SEGMENT.finditer(text))
+
+    def align(self, segments: Iterable[str]) -> tuple[list[int], str, np.ndarray, np.ndarray]:
         """Numbers of tokens (both), groups and links; the hash of the groups; linked pairs and how often each occurs.
 
-        A text that is NULL or empty, or that the tokens do not give back, has no tokens.
+        A text without segments, or that the tokens do not give back, has no tokens.
         """
         digest, sizes, pairs = hashlib.sha256(), np.zeros(3, np.int64), [np.empty((2, 0), np.int64)]
-        segments = (match[0] for match in SEGMENT.finditer(" " + text)) if text else iter(())
+        segments = iter(segments)
         while part := list(islice(segments, PART)):
-            if len(self.seen) > HELD_SEGMENTS:
-                self.seen.clear()
             self.learn(part)
             found = [self.seen[s] for s in part]
             if None in found:
@@ -150,7 +168,7 @@ class Aligner:
         if len(pairs) > 2:
             pair, at = np.unique(pair, return_inverse=True)
             times = np.bincount(at, weights=times).astype(np.int64)
-        return [*sizes.tolist(), int(times.sum())], digest.hexdigest() if text else "", pair, times
+        return [*sizes.tolist(), int(times.sum())], digest.hexdigest() if sizes[0] else "", pair, times
 
 
 @lru_cache(maxsize=1)
@@ -192,10 +210,11 @@ def aligned_tokens(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(byte_file, piece_file)
         for batch in batches:
-            for k in range(0, len(batch), 256):  # new segments of many short texts are encoded together
-                both.learn(chain.from_iterable(SEGMENT.findall(" " + text[:PART]) for text in
-                                               batch["text"][k:k + 256].to_pylist() if text))
-            found = [both.align(text.as_py()) for text in batch["text"]]
+            found = []
+            for k in range(0, len(batch), 256):
+                cut = [both.segments(text) for text in batch["text"][k:k + 256].to_pylist()]
+                both.learn(chain.from_iterable(c for c in cut if isinstance(c, list)))  # of many texts together
+                found += map(both.align, cut)
             numbers = np.array([f[0] for f in found], dtype=np.int64).reshape(-1, 4).T
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], *map(pa.array, numbers), pa.array([f[1] for f in found], pa.string()),

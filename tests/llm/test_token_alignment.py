@@ -9,7 +9,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from leadline.llm import token_alignment
-from leadline.llm.token_alignment import PIECE_FILE, aligned_tokens
+from leadline.llm.token_alignment import PIECE_FILE, Aligner, aligned_tokens
 from leadline.llm.tokens import letters_of_bytes, tokenizer_file
 
 
@@ -67,20 +67,35 @@ def compared(texts, encode):
              sum(n * holders[p] for p, n in row[3].items()), row[4]) for row in rows]
 
 
-@pytest.mark.parametrize("sent_pairs, part", [(1 << 20, 1 << 16), (20, 3)])
-def test_alignment_equals_comparing_all_tokens(spark, encode, monkeypatch, sent_pairs, part):
-    monkeypatch.setattr(token_alignment, "PART", part)
+def made_up_texts():
     rng = random.Random(2)
     # made-up texts of spaces, characters of several bytes, unknown ones and names of special tokens
     bits = ["a", "b", " ", " ", "\n", "\t", "é", "€", "😀", "▁", "<s>", "<|endoftext|>", "\x1c", "\xa0", "　", " the", "中文",
             "́", "<0x0A>", "1", "!", "\r", "don't", "𐍈"]
     texts = ["".join(rng.choices(bits[:9] if k % 2 else bits, k=rng.randint(0, 14))) for k in range(800)]
-    texts += [None, "", " ", "   ", "word", "word", "word ", "The same words and the same words. " * 40]
+    return texts + [None, "", " ", "   ", "word", "word", "word ", "The same words and the same words. " * 40]
+
+
+@pytest.mark.parametrize("sent_pairs", [1 << 20, 20])
+def test_alignment_equals_comparing_all_tokens(spark, encode, sent_pairs):
+    texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, i, "x", b"y") for i, t in enumerate(texts)],
                                  "doc_id long, text string, row long, n_a string, pairs binary")
     got = aligned_tokens(docs, sent_pairs=sent_pairs).orderBy("doc_id").collect()
     assert [tuple(r)[1:] for r in got] == compared(texts, encode)
 
 
+def test_long_texts_are_aligned_part_by_part(monkeypatch):
+    def run():
+        aligner = Aligner(tokenizer_file(), tokenizer_file(None, PIECE_FILE))
+        found = [aligner.align(aligner.segments(text)) for text in made_up_texts()]
+        return [(numbers, digest, pairs.tolist(), times.tolist()) for numbers, digest, pairs, times in found]
+
+    whole = run()
+    for name, value in (("PART", 3), ("LONG", 6), ("HELD_SEGMENTS", 50)):
+        monkeypatch.setattr(token_alignment, name, value)
+    assert run() == whole
+
+
 def test_no_documents(spark):
     assert aligned_tokens(spark.createDataFrame([], "doc_id long, text string")).count() == 0
