@@ -21,16 +21,28 @@ def decode_payload(value) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
+def end_mark(text) -> Column:
+    """A hash of the text, for a last array element which shows that everything before it was read.
+
+    Spark ignores what follows a value. In ``[`` text ``, mark ]`` a stray bracket in the text would
+    end the array early, and then the mark is missing.
+    """
+    return F.xxhash64(_col(text)).cast("string")
+
+
 def parse_union(text) -> Column:
-    """Struct of the 15 feed fields of a text that is one JSON object, else NULL.
+    """Struct that holds the 15 feed fields of a text that is one JSON object, else NULL.
 
     Names match exactly, a repeated field keeps its last value, and a non-string value becomes
-    its JSON text. Read as the only element of an array, a text with anything before or after
-    the object is no object: trailing text, several objects, a byte-order mark. One parse serves
-    all four feed kinds, since their shared fields agree.
+    its JSON text. A text with anything before or after the object is no object: trailing text,
+    several objects, a byte-order mark. One parse serves all four feed kinds, since their shared
+    fields agree.
     """
-    elements = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), T.ArrayType(UNION_SCHEMA), STRICT_JSON)
-    return F.get(F.get(F.filter(F.array(elements), lambda e: F.size(e) == 1), 0), 0)
+    mark = end_mark(text)
+    elements = F.from_json(F.concat(F.lit("["), _col(text), F.lit(',{"end":"'), mark, F.lit('"}]')),
+                           T.ArrayType(T.StructType([*UNION_SCHEMA.fields, T.StructField("end", T.StringType())])), STRICT_JSON)
+    whole = F.filter(F.array(elements), lambda e: (F.size(e) == 2) & (F.get(e, F.lit(1))["end"] == mark))
+    return F.get(F.get(whole, 0), 0)
 
 
 def union_columns(parsed: str = "m") -> list[Column]:

@@ -6,9 +6,9 @@ layout is asked for, never mistaken for an array. Files are read whole, one row
 parsed by Spark's JSON-to-VARIANT parser, so validation, scanning and type inference all run in
 the JVM and scale with the number of files.
 
-A text counts as one complete JSON value only if wrapping it in ``[`` ``]`` still parses to an
-array of exactly one element: this rejects truncated text, trailing junk and several values
-(JSON Lines), which a plain parse of the first value would accept.
+A text counts as one complete JSON value only if an array of it and of a closing mark parses to
+exactly these two elements: this rejects truncated text, trailing junk and several values (JSON
+Lines), which a plain parse of the first value would accept.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadline.functions.messages import STRICT_JSON
+from leadline.functions.messages import STRICT_JSON, end_mark
 from leadline.schemas import FEED_FIELDS, UNION_FIELDS, string_struct
 
 _BOM = "^﻿"
@@ -55,11 +55,18 @@ def accept_repeated_fields(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def _with_mark(text: Column) -> Column:
+    """The elements of an array of the text and its end mark: two, if the text is one JSON value."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end_mark(text), F.lit('"]'))).try_cast("array<variant>")
+
+
+def _only_value(elements: Column, text: Column) -> Column:
+    return F.when((F.size(elements) == 2) & (F.get(elements, F.lit(1)).try_cast("string") == end_mark(text)), F.get(elements, F.lit(0)))
+
+
 def single_json_value(text: Column) -> Column:
     """VARIANT of a text holding exactly one complete JSON value, else NULL."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    arr = wrapped.try_cast("array<variant>")
-    return F.when(F.size(arr) == 1, arr[0])
+    return _only_value(_with_mark(text), text)
 
 
 def json_array(text: Column) -> Column:
@@ -112,9 +119,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     is one complete JSON array, else NULL. Each step is its own column, so every file is
     parsed once."""
     accept_repeated_fields(files.sparkSession)
-    wrapped = files.withColumn("_text", strip_bom("content")).withColumn(
-        "_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit("]"))).try_cast("array<variant>"))
-    value = wrapped.withColumn("_value", F.when(F.size("_wrapped") == 1, F.col("_wrapped")[0])).drop("_wrapped")
+    wrapped = files.withColumn("_text", strip_bom("content")).withColumn("_wrapped", _with_mark(F.col("_text")))
+    value = wrapped.withColumn("_value", _only_value(F.col("_wrapped"), F.col("_text"))).drop("_wrapped")
     return value.withColumn("_elements", F.col("_value").try_cast("array<variant>"))
 
 

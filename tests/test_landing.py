@@ -72,6 +72,8 @@ CRAFTED = [
     ("number", "issues", '[{"issue_id":7,"issue_created_time":"2025-01-01","issue_resolved_time":null,"status":"x"}]'),
     ("junk_after", "issues", '[{"issue_id":"A-1","issue_created_time":"2025-01-01","issue_resolved_time":null,'
                              '"status":"x"}] trailing'),
+    *[(f"bracket_{k}", "issues", '[{"issue_id":"A-1","issue_created_time":"2025-01-01","issue_resolved_time":null,'
+                                 f'"status":"x"}}]{end}') for k, end in enumerate(("] junk", "]", "],", ',"1"] junk', "]]"))],
 ]
 
 
@@ -86,6 +88,9 @@ def test_crafted_reasons(spark):
     got = {r.file_path: r.reason for r in validate_files(df).collect()}
     for p, f, c in CRAFTED:
         assert got[p] == rule_reason(c, f), p
+    assert {r.file_path for r in scan_documents(df).collect()} == {
+        p for p, f, c in CRAFTED if rule_reason(c, f) in (None, "missing_field", "extra_field", "not_string")}
+    assert not {r.file_path for r in infer_file_schemas(df).collect()} & {p for p, *_ in CRAFTED if p.startswith("bracket")}
 
 
 def test_scan_documents_matches_json(spark, sf001):

@@ -66,7 +66,8 @@ def test_quarantine_reasons(spark, tmp_path):
 def test_only_one_whole_json_object_is_an_event(spark):
     # made-up payloads that lenient readers accept
     wrong = [b'{"issue_id":"T"} trailing', b'{"issue_id":"T"}{"issue_id":"U"}', b'{"issue_id":"T"},{"issue_id":"U"}',
-             b"{'issue_id':'T'}", b'{"issue_id":"T\n"}', b'{"issue_id":NaN}', b'"T"', b"7", b"null"]
+             b"{'issue_id':'T'}", b'{"issue_id":"T\n"}', b'{"issue_id":NaN}', b'"T"', b"7", b"null",
+             b'{"issue_id":"T"}] junk', b'{"issue_id":"T"}]', b'{"issue_id":"T"},{"end":"1"}] junk', b'{"issue_id":"T"}]]', b'{"issue_id":"T"},']
     right = [(b' {"issue_id":"T","issue_id":"U"} ', "U"), (b'{"issue_id":7}', "7"), (b'{"issue_id":{"b":1,"a":[2]}}', '{"b":1,"a":[2]}')]
     df = topic(spark, wrong + [p for p, _ in right])
     got = [r.issue_id for r in mixed_event_parse(df).orderBy("offset").collect()]
