@@ -39,6 +39,7 @@ LEAST_COVERED = 2  # features that a signature must cover to count on its own
 BAND_RATIO = 1.3  # largest over smallest set size of a band
 WATCHED = 1.6  # share of the feature domain looked at for lone features, as a multiple of 1 - similarity
 HELD_PAIRS = 1 << 20  # pairs held in a task before they are handed on
+PART_FEATURES = 1 << 20  # features of the sets whose signatures meet in one task, on average
 SENT_HOLDERS = 16  # sets of one feature that are handed on as they are; of more, two speak for all
 BLOCK_FEATURES = 1 << 19  # features of a block of sets that are compared with each other
 BLOCK_SETS = 2048  # sets of such a block
@@ -130,11 +131,15 @@ def _settle_features(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _settle_signatures(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of the sets that share a signature, the smallest goes on; the others are linked to it here."""
+    """Sets that share signatures are linked here; only the smallest that they reach goes on, with the signatures of all."""
     value, key, first, count = _runs(pairs)
     low = np.minimum.reduceat(key, first)
     to = np.repeat(low, count)
-    return value[first], low, *_contracted(key[key != to], to[key != to])
+    a, b = _contracted(key[key != to], to[key != to])
+    if len(a):
+        at = np.minimum(np.searchsorted(a, low), len(a) - 1)
+        low = np.where(a[at] == low, b[at], low)
+    return value[first], low, a, b
 
 
 def _pairs(sets: Iterator[tuple[int, np.ndarray]], parts: int, settle: Callable) -> Iterator[pa.RecordBatch]:
@@ -250,8 +255,7 @@ def _settled_by_centres(sized: DataFrame, features: DataFrame, similarity: Fract
     rows = (inside.withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts"))).select("key", name.alias("part"), F.lit(False).alias("centre"))
             .union(centres.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
                    .select("key", name, F.lit(True))))
-    return reliable_checkpoint(rows.join(features.dropDuplicates(["key"]), "key").groupBy("part")
-                               .applyInArrow(_near_centre(similarity), "key long, centre long").distinct())
+    return reliable_checkpoint(features.join(sent_if_few(rows), "key").groupBy("part").applyInArrow(_near_centre(similarity), "key long, centre long").distinct())
 
 
 def _compare(similarity: Fraction) -> Callable[[pa.Table], pa.Table]:
@@ -320,7 +324,7 @@ def similar_sets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pairs(((key.as_py(), signatures(np.frombuffer(s.as_py(), np.uint64), similarity))
-                       for batch in batches for key, s in zip(batch["key"], batch["features"])), parts,
+                       for batch in batches for key, s in zip(batch["key"], batch["features"])), signed,
                       _settle_signatures)
 
     sets = reliable_checkpoint(
@@ -334,7 +338,9 @@ def similar_sets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
                     F.first("watched").alias("watched"))
                .join(common, "key", "left")  # of a short set, all that others share may lie outside the watched part
                .where(F.col("watched") - F.coalesce("common", F.lit(0)) <= (1 - similarity) * F.col("n_shingles") + 1e-6))
-    features = reliable_checkpoint(texts.join(sent_if_few(members.select("key", "doc_id")), "doc_id")
+    chosen = sent_if_few(members.select("key", "doc_id", "n_shingles"))
+    signed = 1 + (chosen.agg(F.sum("n_shingles")).first()[0] or 0) // PART_FEATURES
+    features = reliable_checkpoint(texts.join(chosen.select("key", "doc_id"), "doc_id")
                                    .select("key", "text").mapInArrow(fetch, "key long, features binary"))
     candidates = connected_components(
         features.mapInArrow(sign, packed).groupBy("part").applyInArrow(_shared_signatures, "a long, b long"))
@@ -348,7 +354,7 @@ def similar_sets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
         sized = sized.join(settled, "key", "left")
     met = plan_meetings(sized, ["component"], ["band"], "key", BLOCK_FEATURES, weight="amount",
                         settled=None if settled is None else "centre")
-    compared = (met.select("key", "block", "meetings").join(features, "key")
+    compared = (features.join(sent_if_few(met.select("key", "block", "meetings")), "key")
                 .withColumn("meeting", F.explode("meetings")).drop("meetings")
                 .groupBy("meeting").applyInArrow(_compare(exactly), "a long, b long"))
     links = connected_components(compared if settled is None else compared.union(settled))

@@ -111,7 +111,7 @@ def test_a_value_of_many_sets_sends_few_pairs():
     assert sorted(zip(value.tolist(), key.tolist())) == [(5, 1), (5, 100), (7, 3), (8, 4), (8, 4), (9, 1), (9, 2)]
     assert keys.tolist() == list(range(2, 100)) and set(common.tolist()) == {1}
     value, key, a, b = set_join._settle_signatures(pairs)
-    assert list(zip(value.tolist(), key.tolist())) == [(5, 1), (7, 3), (8, 4), (9, 1)]
+    assert list(zip(value.tolist(), key.tolist())) == [(5, 1), (7, 1), (8, 1), (9, 1)]  # 3 and 4 are linked to 1
     assert a.tolist() == list(range(2, 101)) and set(b.tolist()) == {1}
 
 
