@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadline.functions.text import trimmed
-from leadline.functions.time import lead_hours, parse_event_time, utc_day, utc_month
+from leadline.functions.time import elapsed_hours, epoch_seconds, lead_hours, parse_event_time, utc_day, utc_month
 from leadline.operators.joins import COMMIT_KEY, ISSUE_KEY
+from leadline.sources.tables import Feeds
 
 SUCCEEDED = ("success", "succeeded")
 FAILED = ("failure", "rolledback")
@@ -123,3 +124,97 @@ def tenant_sla_breaches(by_issue: DataFrame, settings: DataFrame) -> DataFrame:
     return (by_issue.where(F.col("issue_id").isNotNull()).join(targets, "tenant_id")
             .where(F.col("total_lead_time_hours") > F.col("target_hours"))
             .select("tenant_id", "issue_id", "total_lead_time_hours", "target_hours"))
+
+
+def flaky_commits(builds: DataFrame) -> DataFrame:
+    """Commits with both failed and successful builds, and the hours that the failures took.
+
+    Equal rows count once. A failure without readable times, or that ends before it starts, took no time.
+    """
+    failed, passed = (status_in("build_status", (text,)) for text in ("failure", "success"))
+    start, end = (epoch_seconds(parse_event_time(f"build_{x}_time")) for x in ("start", "end"))
+    rows = builds.where(F.col("commit_id").isNotNull() & (failed | passed)).distinct().select(
+        *COMMIT_KEY, failed.alias("failed"), F.greatest(F.coalesce(end - start, F.lit(0)), F.lit(0)).alias("seconds"))
+    counts = rows.groupBy(*COMMIT_KEY).agg(F.count_if("failed").alias("failures"), F.count_if(~F.col("failed")).alias("successes"),
+                                           F.coalesce(F.sum(F.when(F.col("failed"), F.col("seconds"))), F.lit(0)).alias("lost"))
+    return (counts.where("failures > 0 AND successes > 0")
+            .select(*COMMIT_KEY, "failures", "successes", elapsed_hours(F.lit(0), "lost").alias("lost_hours")))
+
+
+def build_load_peaks(builds: DataFrame) -> DataFrame:
+    """Per tenant and UTC day with a build start: builds started, the most that ran at once, and when first.
+
+    A build runs up to its end, which no longer counts. Starts and ends are first added up per
+    instant and per hour, so that no task orders all instants of a tenant: an hour's running
+    builds begin from what the hours before it left running.
+    """
+    start, end = (F.unix_micros(parse_event_time(f"build_{x}_time")) for x in ("start", "end"))
+    ran = builds.distinct().select("tenant_id", start.alias("start"), end.alias("end")).where(F.col("end") > F.col("start"))
+    changes = F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("started"), F.lit(1).alias("change")),
+                      F.struct(F.col("end").alias("at"), F.lit(0).alias("started"), F.lit(-1).alias("change")))
+    instants = (ran.select("tenant_id", F.inline(changes)).groupBy("tenant_id", "at")
+                .agg(F.sum("started").alias("started"), F.sum("change").alias("change"))
+                .withColumn("hour", F.floor(F.col("at") / HOUR)))
+    before = Window.partitionBy("tenant_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (instants.groupBy("tenant_id", "hour").agg(F.sum("change").alias("change"))
+             .select("tenant_id", "hour", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("running_before")))
+    in_hour = Window.partitionBy("tenant_id", "hour").orderBy("at")
+    running = (instants.withColumn("running", F.sum("change").over(in_hour)).join(hours, ["tenant_id", "hour"])
+               .where("started > 0").withColumn("running", F.col("running") + F.col("running_before")))
+    at = F.timestamp_micros("at")
+    return running.groupBy("tenant_id", utc_day(at).alias("day")).agg(
+        F.sum("started").alias("started"), F.max("running").alias("peak"),
+        F.timestamp_micros(-F.max(F.struct("running", (-F.col("at")).alias("early")))["early"]).alias("peak_at"))
+
+
+def undelivered_share_by_age(issues: DataFrame, deployments: DataFrame) -> DataFrame:
+    """Share of issues still undelivered at each age in days, with open issues counted while they are known.
+
+    An issue is followed from its first creation to its first deployment from then on, or else to
+    the tenant's latest deployment. The share is the Kaplan-Meier estimate.
+    """
+    issue = (issues.where(F.col("issue_id").isNotNull()).groupBy(*ISSUE_KEY)
+             .agg(F.min(F.unix_micros(parse_event_time("issue_created_time"))).alias("at")).where(F.col("at").isNotNull()))
+    last = deployments.groupBy("tenant_id").agg(F.max(parse_event_time("deploy_end_time")).alias("last"))  # one row per tenant
+    followed = issue.join(_next_ends(issue, deployments), [*ISSUE_KEY, "at"], "left").join(F.broadcast(last), "tenant_id")
+    seconds = epoch_seconds(F.coalesce("next_end", "last")) - epoch_seconds(F.timestamp_micros("at"))
+    ages = (followed.where(F.coalesce("next_end", "last") >= F.timestamp_micros("at"))
+            .groupBy("tenant_id", F.floor(seconds / 86400).alias("age_days"))
+            .agg(F.count("*").alias("issues"), F.count("next_end").alias("delivered")))
+    by_age = Window.partitionBy("tenant_id").orderBy("age_days")  # one row per day of age
+    at_risk = F.sum("issues").over(Window.partitionBy("tenant_id").orderBy(F.desc("age_days")))
+    return (ages.withColumn("at_risk", at_risk).where("delivered > 0")
+            .select("tenant_id", "age_days", "at_risk", "delivered",
+                    F.product(1 - F.col("delivered") / F.col("at_risk")).over(by_age).alias("open_share")))
+
+
+def delivery_routes(feeds: Feeds) -> DataFrame:
+    """How many issues of each tenant took each route of steps from creation to deployment.
+
+    Steps of one kind in a row count as one. A step stays if the one before it differs, which is
+    found within each hour of an issue first; only the steps that stay meet to form the route.
+    """
+    created = (feeds.issues.where(F.col("issue_id").isNotNull()).groupBy(*ISSUE_KEY)
+               .agg(F.min(parse_event_time("issue_created_time")).alias("time")))
+    commits = feeds.commits.where(F.col("issue_id").isNotNull())
+    named = commits.where(F.col("commit_id").isNotNull()).select(*COMMIT_KEY, "issue_id").distinct()
+    built = (feeds.builds.where(F.col("commit_id").isNotNull())
+             .select(*COMMIT_KEY, parse_event_time("build_end_time").alias("time"),
+                     F.when(status_in("build_status", ("failure",)), 3).otherwise(2).alias("step")).distinct())
+    rows = (created.select(*ISSUE_KEY, "time", F.lit(0).alias("step"))
+            .union(commits.select(*ISSUE_KEY, parse_event_time("commit_time"), F.lit(1)))
+            .union(built.join(named, COMMIT_KEY).select(*ISSUE_KEY, "time", "step"))
+            .union(feeds.deployments.where(F.col("issue_id").isNotNull())
+                   .select(*ISSUE_KEY, parse_event_time("deploy_end_time"), F.when(status_in("deploy_status", FAILED), 5).otherwise(4))))
+    steps = (rows.join(created.select(*ISSUE_KEY), ISSUE_KEY, "left_semi").where(F.col("time").isNotNull()).distinct()
+             .withColumn("hour", F.floor(F.unix_micros("time") / HOUR)))
+    in_hour = Window.partitionBy(*ISSUE_KEY, "hour").orderBy("time", "step")
+    hours = (steps.groupBy(*ISSUE_KEY, "hour").agg(F.max(F.struct("time", "step"))["step"].alias("last"))
+             .select(*ISSUE_KEY, "hour", F.lag("last").over(Window.partitionBy(*ISSUE_KEY).orderBy("hour")).alias("hour_before")))
+    turns = (steps.withColumn("before", F.lag("step").over(in_hour)).join(hours, [*ISSUE_KEY, "hour"])
+             .where(~F.col("step").eqNullSafe(F.coalesce("before", "hour_before"))))
+    names = F.array(*[F.lit(x) for x in ("created", "commit", "build", "build failed", "deploy", "deploy failed")])
+    route = F.transform(F.array_sort(F.collect_list(F.struct("time", "step"))), lambda s: F.get(names, s["step"]))
+    routes = turns.groupBy(*ISSUE_KEY).agg(F.concat_ws(" > ", route).alias("route"))
+    return (created.select(*ISSUE_KEY).join(routes, ISSUE_KEY, "left")
+            .groupBy("tenant_id", F.coalesce("route", F.lit("")).alias("route")).agg(F.count("*").alias("issues")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadline.functions.messages import decode_payload, json_keys, parse_union, union_columns
-from leadline.functions.time import parse_event_time
+from leadline.functions.time import lead_hours, parse_event_time, utc_month
 from leadline.schemas import UNION_FIELDS
 
 # Offsets per block when scanning a partition in order; blocks bound the rows one task sorts.
@@ -143,3 +143,25 @@ def replay_from_time(messages: DataFrame, start) -> DataFrame:
               .groupBy(*tp).agg(F.min("offset").alias("_start")))
     out = messages.join(F.broadcast(starts), tp, "inner").where(F.col("offset") >= F.col("_start"))
     return out.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
+
+
+def restated_monthly_lead_time(messages: DataFrame) -> DataFrame:
+    """Issues and mean lead time of each month of deployment: as known when the month ended, and now.
+
+    What an issue's messages said only changes in months with a message of it, so its state is kept
+    per month of sending, and holds until the next one.
+    """
+    sent = parsed_messages(messages, "timestamp").where(F.col("issue_id").isNotNull()).select(
+        "issue_id", utc_month("timestamp").alias("sent"), parse_event_time("issue_created_time").alias("created"),
+        parse_event_time("deploy_end_time").alias("deployed"))
+    so_far = Window.partitionBy("issue_id").orderBy("sent")
+    known = (sent.groupBy("issue_id", "sent").agg(F.min("created").alias("created"), F.max("deployed").alias("deployed"))
+             .select("sent", F.lead("sent").over(so_far).alias("next_sent"), F.min("created").over(so_far).alias("created"),
+                     F.max("deployed").over(so_far).alias("deployed"))
+             .select("sent", "next_sent", utc_month("deployed").alias("month"), lead_hours("created", "deployed").alias("hours"))
+             .where(F.col("hours").isNotNull()))
+    now = F.col("next_sent").isNull()
+    then = (F.col("month") >= F.col("sent")) & (now | (F.col("month") < F.col("next_sent")))
+    return known.where(now | then).groupBy("month").agg(
+        F.count_if(then).alias("issues_then"), F.avg(F.when(then, F.col("hours"))).alias("mean_hours_then"),
+        F.count_if(now).alias("issues_now"), F.avg(F.when(now, F.col("hours"))).alias("mean_hours_now"))

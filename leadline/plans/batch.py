@@ -208,3 +208,29 @@ def tenant_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
     """Issues whose lead time is above their tenant's target."""
     return flow.tenant_sla_breaches(lead_time.lead_time_by_issue(_feeds(spark, folder)),
                                     read_table(spark, folder, "tenant_settings"))
+
+
+def lead_time_path_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact percentiles of lead time over all flagship combinations of each tenant."""
+    return reports.lead_time_path_percentiles(_feeds(spark, folder))
+
+
+def flaky_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """Commits whose builds both failed and succeeded, and the hours those failures took."""
+    return flow.flaky_commits(_feeds(spark, folder).builds)
+
+
+def build_load_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The most builds of a tenant that ran at once on each day."""
+    return flow.build_load_peaks(_feeds(spark, folder).builds)
+
+
+def undelivered_share_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of issues still undelivered at each age, open issues counted."""
+    f = _feeds(spark, folder)
+    return flow.undelivered_share_by_age(f.issues, f.deployments)
+
+
+def delivery_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The routes that issues take from creation to deployment, with their numbers."""
+    return flow.delivery_routes(_feeds(spark, folder))

@@ -349,3 +349,62 @@ SELECT b.tenant_id, b.issue_id, b.total_lead_time_hours, s.lead_time_target_hour
 FROM ({LEAD_TIME_BY_ISSUE_SQL}) b JOIN tenant_settings s ON s.tenant_id = b.tenant_id
 WHERE b.issue_id IS NOT NULL AND b.total_lead_time_hours > s.lead_time_target_hours
 """
+
+LEAD_TIME_PATH_PERCENTILES_SQL = f"""
+WITH ranked AS (SELECT tenant_id, total_lead_time_hours AS hours, row_number() OVER (PARTITION BY tenant_id ORDER BY total_lead_time_hours) AS k,
+                       count(*) OVER (PARTITION BY tenant_id) AS n
+                FROM ({LEAD_TIME_PATHS_SQL}) WHERE total_lead_time_hours IS NOT NULL)
+SELECT tenant_id, n, min(hours) FILTER (k * 100 >= n * 50) AS p50_hours, min(hours) FILTER (k * 100 >= n * 90) AS p90_hours,
+       min(hours) FILTER (k * 100 >= n * 99) AS p99_hours
+FROM ranked GROUP BY tenant_id, n
+"""
+
+_STATUS = "lower(regexp_replace({}, '^[ ]+|[ ]+$', '', 'g'))"
+
+FLAKY_COMMITS_SQL = f"""
+WITH own AS (SELECT tenant_id, commit_id, {_STATUS.format('build_status')} AS status,
+                    floor(epoch_us({T('build_end_time')}) / 1e6) - floor(epoch_us({T('build_start_time')}) / 1e6) AS seconds
+             FROM (SELECT DISTINCT * FROM builds) WHERE commit_id IS NOT NULL)
+SELECT tenant_id, commit_id, count(*) FILTER (status = 'failure') AS failures, count(*) FILTER (status = 'success') AS successes,
+       CAST(round(coalesce(sum(seconds) FILTER (status = 'failure' AND seconds > 0), 0) / 36.0) AS BIGINT) / 100.0 AS lost_hours
+FROM own GROUP BY 1, 2 HAVING failures > 0 AND successes > 0
+"""
+
+BUILD_LOAD_PEAKS_SQL = f"""
+WITH ran AS (SELECT tenant_id, s, e FROM (SELECT tenant_id, {T('build_start_time')} AS s, {T('build_end_time')} AS e
+                                          FROM (SELECT DISTINCT * FROM builds)) WHERE e > s),
+started AS (SELECT tenant_id, s, count(*) AS n FROM ran GROUP BY 1, 2),
+load AS (SELECT a.tenant_id, a.s, a.n, count(*) AS running
+         FROM started a JOIN ran r ON r.tenant_id = a.tenant_id AND r.s <= a.s AND r.e > a.s GROUP BY 1, 2, 3)
+SELECT tenant_id, CAST(s AS DATE) AS day, CAST(sum(n) AS BIGINT) AS started, max(running) AS peak,
+       arg_max(s, (running, -epoch_us(s))) AS peak_at
+FROM load GROUP BY 1, 2
+"""
+
+UNDELIVERED_SHARE_BY_AGE_SQL = f"""
+WITH issue AS (SELECT tenant_id, issue_id, min({T('issue_created_time')}) AS s FROM issues WHERE issue_id IS NOT NULL GROUP BY 1, 2),
+ended AS (SELECT tenant_id, issue_id, {T('deploy_end_time')} AS e FROM deployments),
+followed AS (SELECT i.*, (SELECT min(e) FROM ended d WHERE d.tenant_id = i.tenant_id AND d.issue_id = i.issue_id AND e >= s) AS done,
+                    (SELECT max(e) FROM ended d WHERE d.tenant_id = i.tenant_id) AS last FROM issue i WHERE s IS NOT NULL),
+aged AS (SELECT tenant_id, done, CAST(floor((floor(epoch_us(coalesce(done, last)) / 1e6) - floor(epoch_us(s) / 1e6)) / 86400) AS BIGINT) AS age
+         FROM followed WHERE coalesce(done, last) >= s),
+days AS (SELECT tenant_id, age, count(*) AS delivered FROM aged WHERE done IS NOT NULL GROUP BY 1, 2),
+risk AS (SELECT d.tenant_id, d.age, d.delivered, count(*) AS at_risk FROM days d JOIN aged a ON a.tenant_id = d.tenant_id AND a.age >= d.age GROUP BY 1, 2, 3)
+SELECT r.tenant_id, r.age AS age_days, r.at_risk, r.delivered,
+       (SELECT product(1 - b.delivered / b.at_risk) FROM risk b WHERE b.tenant_id = r.tenant_id AND b.age <= r.age) AS open_share
+FROM risk r
+"""
+
+DELIVERY_ROUTES_SQL = f"""
+WITH issue AS (SELECT tenant_id, issue_id, min({T('issue_created_time')}) AS t FROM issues WHERE issue_id IS NOT NULL GROUP BY 1, 2),
+steps AS (SELECT tenant_id, issue_id, t, 1 AS k, 'created' AS step FROM issue
+          UNION ALL SELECT tenant_id, issue_id, {T('commit_time')}, 2, 'commit' FROM commits
+          UNION ALL SELECT c.tenant_id, c.issue_id, {T('b.build_end_time')}, CASE WHEN {_STATUS.format('b.build_status')} = 'failure' THEN 4 ELSE 3 END,
+                           CASE WHEN {_STATUS.format('b.build_status')} = 'failure' THEN 'build failed' ELSE 'build' END
+                    FROM commits c JOIN builds b ON b.tenant_id = c.tenant_id AND b.commit_id = c.commit_id
+          UNION ALL SELECT tenant_id, issue_id, {T('deploy_end_time')}, CASE WHEN {_FAILED.format('deploy_status')} THEN 6 ELSE 5 END,
+                           CASE WHEN {_FAILED.format('deploy_status')} THEN 'deploy failed' ELSE 'deploy' END FROM deployments),
+turns AS (SELECT *, lag(step) OVER (PARTITION BY tenant_id, issue_id ORDER BY t, k) AS before FROM steps WHERE t IS NOT NULL AND issue_id IS NOT NULL),
+routes AS (SELECT tenant_id, issue_id, string_agg(step, ' > ' ORDER BY t, k) AS route FROM turns WHERE before IS DISTINCT FROM step GROUP BY 1, 2)
+SELECT i.tenant_id, coalesce(r.route, '') AS route, count(*) AS issues FROM issue i LEFT JOIN routes r USING (tenant_id, issue_id) GROUP BY 1, 2
+"""

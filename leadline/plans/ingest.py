@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadline.operators.lead_time import lead_time_paths
-from leadline.schemas import FEED_FIELDS, FEEDS, UNION_FIELDS
-from leadline.session import reliable_checkpoint
+from leadline.schemas import FEED_FIELDS, FEEDS, UNION_FIELDS, UNION_SCHEMA, string_struct
 from leadline.sources.catalog import TenantCatalog
-from leadline.sources.landing import scan_documents, validate_files
+from leadline.sources.inferred import fits, merged_schemas, record_files, typed_records, without_void
+from leadline.sources.landing import valid_records, validate_files
 from leadline.sources.tables import Feeds
 
 
@@ -27,24 +28,75 @@ def table_names(tenants: dict[str, str]) -> dict[tuple[str, str], str]:
     return {(t, f): TenantCatalog.table_name(ns, f) for t, ns in sorted(tenants.items()) for f in FEEDS}
 
 
+REPORT = "report struct<file_path:string,tenant_id:string,feed:string,status:string,records:bigint>"
+REPORTED = "files"  # where a load keeps its report, beside the folders of its feeds
+
+
 def ingest_feeds(catalog: TenantCatalog, tenants: DataFrame, files: DataFrame) -> DataFrame:
     """Load every landing file into its tenant's feed table and report each file's outcome.
 
     ``files`` has ``file_path``, ``tenant_id``, ``feed`` and ``content``. Returns one row per
     file: ``file_path, tenant_id, feed, status ('loaded' | 'failed'), records``. A file fails
-    alone, also one of a tenant that is not in ``tenants``. Whether a file is valid depends on
-    the file alone, so the report and the tables agree although each reads the files itself.
+    alone, also one of a tenant that is not in ``tenants``. Each file is read and parsed once: its
+    records and its line of the report are written by the same job, and the report is read back.
     A rerun over the same files gives identical tables.
     """
     namespaces = tenant_namespaces(tenants)
+    catalog.check_feed_tables(namespaces)
     known = F.coalesce(F.col("tenant_id").isin(*namespaces), F.lit(False))  # one entry per customer
-    checked = validate_files(files.select("file_path", "tenant_id", "feed", "content")).withColumn(
-        "valid", F.col("valid") & known)
-    records = scan_documents(checked.where("valid"), fields=UNION_FIELDS, keep=["tenant_id", "feed"])
-    catalog.publish_feeds(records.drop("file_path", "position"), namespaces)
-    return reliable_checkpoint(checked.select(
-        "file_path", "tenant_id", "feed", F.when(F.col("valid"), F.lit("loaded")).otherwise(F.lit("failed")).alias("status"),
-        F.when(F.col("valid"), F.col("records")).alias("records")))
+    loaded = F.col("valid") & known
+    checked = validate_files(files.select("file_path", "tenant_id", "feed", "content")).select(
+        F.struct("file_path", "tenant_id", "feed", F.when(loaded, F.lit("loaded")).otherwise(F.lit("failed")).alias("status"),
+                 F.when(loaded, F.col("records")).alias("records")).alias("report"),
+        F.when(loaded, valid_records("content")).alias("found"))
+    # the first row of a file is its line of the report
+    rows = checked.select("report", F.posexplode(F.concat(
+        F.array(F.lit(None).cast(UNION_SCHEMA)), F.coalesce("found", F.array().cast(T.ArrayType(UNION_SCHEMA))))).alias("n", "r"))
+    first = F.col("n") == 0
+    folder = catalog.write_feeds(rows.select(
+        F.when(first, F.lit(REPORTED)).otherwise(F.col("report.feed")).alias("feed"),
+        F.when(first, F.lit("all")).otherwise(F.col("report.tenant_id")).alias("tenant_id"),
+        *[F.col(f"r.{c}").alias(c) for c in UNION_FIELDS], F.when(first, F.col("report")).alias("report")))
+    catalog.switch_tables(folder, namespaces, {f: string_struct(c) for f, c in FEED_FIELDS.items()})
+    written = catalog.spark.read.schema(f"feed string, {REPORT}").parquet(folder)
+    return written.where(F.col("feed") == REPORTED).select("report.*")
+
+
+LOAD_REPORT = ("tenant_id string, table_name string, status string, reason string, "
+               "columns array<struct<name:string,type:string>>")
+
+
+def load_inferred_feed(catalog: TenantCatalog, tenants: DataFrame, feed: str, files: DataFrame) -> DataFrame:
+    """Load a feed whose fields are not declared, and report each tenant's outcome and inferred columns.
+
+    ``files`` has ``tenant_id`` and ``content``. A tenant's first load creates its table from the
+    fields and types of all its records. A later load replaces the rows and leaves the columns
+    alone; one with a field more or less, or with values that the columns cannot hold, is refused
+    and the rows stay. Files that are not an array of objects, and those of unknown tenants, add
+    nothing. Tenants whose tables have the same columns are written by one job.
+    """
+    namespaces = tenant_namespaces(tenants)
+    known = record_files(files.where(F.col("tenant_id").isin(*namespaces)).select("tenant_id", "content"))
+    report, jobs = [], {}
+    for tenant, found in sorted(merged_schemas(known).items()):
+        name = TenantCatalog.table_name(namespaces[tenant], feed)
+        kept = catalog.scan(name).schema if catalog.exists(name) else without_void(found)
+        reason = None
+        if sorted(found.names) != sorted(kept.names):
+            reason = "other fields"
+        elif not fits(found, kept):
+            reason = "other types"
+        elif len({n.lower() for n in found.names} - {"feed", "tenant_id"}) < len(found.names):
+            reason = "reserved or ambiguous names"  # column names ignore case
+        else:
+            jobs.setdefault(kept.json(), (kept, []))[1].append(tenant)
+        report.append((tenant, name, "refused" if reason else "loaded", reason,
+                       [(f.name, f.dataType.simpleString()) for f in without_void(found)]))
+    for schema, own in jobs.values():
+        rows = known.where(F.col("tenant_id").isin(*own) & F.col("records").isNotNull()).select(
+            F.lit(feed).alias("feed"), "tenant_id", F.inline(typed_records(schema)))
+        catalog.switch_tables(catalog.write_feeds(rows), namespaces, {feed: schema})
+    return catalog.spark.createDataFrame(report, LOAD_REPORT)
 
 
 def stored_feed_tables(catalog: TenantCatalog) -> DataFrame:
@@ -55,9 +107,6 @@ def stored_feed_tables(catalog: TenantCatalog) -> DataFrame:
             [], "tenant_id string, feed string, table_name string, rows bigint, distinct_ids bigint")
     own_id = F.coalesce(*[F.when(F.col("feed") == feed, F.col(fields[0])) for feed, fields in FEED_FIELDS.items()])
     rows = catalog.scan_many(tables)
-    for column in UNION_FIELDS:
-        if column not in rows.columns:
-            rows = rows.withColumn(column, F.lit(None).cast("string"))
     names = catalog.spark.createDataFrame([(*k, n) for k, n in tables.items()], "tenant_id string, feed string, table_name string")
     counts = rows.select("tenant_id", "feed", own_id.alias("id")).groupBy("tenant_id", "feed").agg(
         F.count("*").alias("rows"), F.count_distinct("id").alias("distinct_ids"))
@@ -95,18 +144,9 @@ def table_load_summary(catalog: TenantCatalog, tenants: DataFrame, report: DataF
 
 def tenant_feeds(catalog: TenantCatalog, namespaces: dict[str, str]) -> Feeds:
     """The four feeds of the given tenants, read from their own tables, with ``tenant_id``."""
-    frames = {}
-    for feed in FEEDS:
-        parts = [catalog.scan(TenantCatalog.table_name(ns, feed)).select(F.lit(t).alias("tenant_id"), *FEED_FIELDS[feed])
-                 for t, ns in sorted(namespaces.items()) if catalog.exists(TenantCatalog.table_name(ns, feed))]
-        if not parts:
-            parts = [catalog.spark.createDataFrame(
-                [], "tenant_id string, " + ", ".join(f"{c} string" for c in FEED_FIELDS[feed]))]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        frames[feed] = out
-    return Feeds(**frames)
+    present = {k: n for k, n in table_names(namespaces).items() if catalog.exists(n)}
+    return Feeds(**{feed: catalog.scan_many({k: n for k, n in present.items() if k[1] == feed}).select("tenant_id", *FEED_FIELDS[feed])
+                    for feed in FEEDS})
 
 
 def tables_lead_time_paths(catalog: TenantCatalog, tenants: DataFrame) -> DataFrame:

@@ -52,3 +52,7 @@ def topic_replay_from_time(spark: SparkSession, folder: str, start: str = "2025-
     """Replay of every partition from its first record sent at or after ``start``."""
     return ops.replay_from_time(_messages(spark, folder), parse_time(F.lit(start)))
 
+
+def restated_monthly_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's lead time figure as known when the month ended, next to what all messages give now."""
+    return ops.restated_monthly_lead_time(_messages(spark, folder))

@@ -171,3 +171,17 @@ SELECT file_path, k AS field_name,
        ELSE 'string' END AS data_type
 FROM kv GROUP BY file_path, k
 """
+
+RESTATED_MONTHLY_LEAD_TIME_SQL = f"""
+WITH events AS (SELECT issue_id, timestamp, {T('issue_created_time')} AS created, {T('deploy_end_time')} AS deployed
+                FROM {_PARSED} WHERE issue_id IS NOT NULL),
+months AS (SELECT DISTINCT date_trunc('month', deployed) AS m FROM events WHERE deployed IS NOT NULL),
+known AS (SELECT m, issue_id, max(deployed) AS d, {_hours('min(created)', 'max(deployed)')} AS hours
+          FROM months JOIN events ON timestamp < m + INTERVAL 1 MONTH GROUP BY 1, 2),
+now AS (SELECT issue_id, max(deployed) AS d, {_hours('min(created)', 'max(deployed)')} AS hours FROM events GROUP BY 1),
+rows AS (SELECT m, hours, true AS past FROM known WHERE hours IS NOT NULL AND date_trunc('month', d) = m
+         UNION ALL SELECT date_trunc('month', d), hours, false FROM now WHERE hours IS NOT NULL)
+SELECT CAST(m AS DATE) AS month, count(*) FILTER (past) AS issues_then, avg(hours) FILTER (past) AS mean_hours_then,
+       count(*) FILTER (NOT past) AS issues_now, avg(hours) FILTER (NOT past) AS mean_hours_now
+FROM rows GROUP BY m
+"""

@@ -9,17 +9,19 @@ the table's own column order, so columns always match by name, never by position
 A load writes all its tables in one distributed job, partitioned by feed and tenant; each table
 then points at its partition folder and reads its own columns by name.
 
-The warehouse also keeps a list of where each table's rows are, one small file per load, written
-after the rows are complete. A later process finds the tables again from that list alone, also
-where the session catalog does not outlive a session.
+The warehouse also keeps a list of where each table's rows are and which columns it has, one
+small file per load, written after the rows are complete. A later process finds the tables again
+from that list alone, also where the session catalog does not outlive a session.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import time
 import uuid
 from collections.abc import Iterable
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -27,9 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadline.schemas import FEED_FIELDS
+from leadline.schemas import FEED_FIELDS, UNION_FIELDS, string_struct
 
-NOTED = "tenant_id string, feed string, table_name string, folder string, noted_at bigint"
+NOTED = "tenant_id string, feed string, table_name string, folder string, columns string, noted_at bigint"
+LOAD_FOLDER = re.compile(r"(.*)/feed=[^/]+/tenant_id=[^/]+$")
 
 
 class SchemaMismatch(ValueError):
@@ -62,16 +65,16 @@ class TenantCatalog:
     def columns(self, name: str) -> list[str]:
         return self.spark.table(name).columns
 
-    def create_if_absent(self, name: str, columns: Iterable[str]) -> bool:
-        """Create an empty table of string columns unless it exists; True when created."""
-        namespace = name.split(".")[0]
-        self.ensure_namespace(namespace)
+    def create_if_absent(self, name: str, columns: Iterable[str] | T.StructType) -> bool:
+        """Create an empty table unless it exists; True when created. Columns given by name hold text."""
+        self.ensure_namespace(name.split(".")[0])
         if self.exists(name):
             return False
+        schema = columns if isinstance(columns, T.StructType) else string_struct(columns)
         folder = self._new_folder(name)
-        schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
         self.spark.createDataFrame([], schema).write.parquet(folder)
-        self._create(name, columns, folder)
+        self._note([(None, None, name, folder, schema)])
+        self._create(name, schema, folder)
         return True
 
     def check_columns(self, name: str, columns: Iterable[str]) -> list[str]:
@@ -91,6 +94,7 @@ class TenantCatalog:
         cols = self.check_columns(name, rows.columns)
         folder = self._new_folder(name)
         rows.select(*cols).write.parquet(folder)
+        self._note([(None, None, name, folder, self.spark.table(name).schema)])
         self.point_to(name, folder)
 
     def publish(self, feed: str, records: DataFrame, namespaces: dict[str, str]) -> list[str]:
@@ -112,96 +116,140 @@ class TenantCatalog:
         rows are written once, partitioned by feed and tenant, and each table then points at its
         folder, reading its own columns by name.
         """
-        for feed, fields in FEED_FIELDS.items():
-            for ns in namespaces.values():
-                if self.exists(self.table_name(ns, feed)):
-                    self.check_columns(self.table_name(ns, feed), fields)
-        data_cols = [c for c in records.columns if c not in ("tenant_id", "feed")]
+        self.check_feed_tables(namespaces)
+        return self.switch_tables(self.write_feeds(records), namespaces, {f: string_struct(c) for f, c in FEED_FIELDS.items()})
+
+    def check_feed_tables(self, namespaces: dict[str, str]) -> None:
+        """Refuse to go on if an existing feed table of a tenant has other columns than its feed."""
+        for ns in namespaces.values():
+            self.ensure_namespace(ns)
+            for name in {t.name for t in self.spark.catalog.listTables(ns)} & set(FEED_FIELDS):
+                self.check_columns(self.table_name(ns, name), FEED_FIELDS[name])
+
+    def write_feeds(self, records: DataFrame) -> str:
+        """Write the rows of all tables of a load into a new folder, partitioned by feed and tenant."""
         folder = self._new_folder("feeds-load")
-        rows = records.select("feed", "tenant_id", *data_cols)
+        rows = records.select("feed", "tenant_id", *[c for c in records.columns if c not in ("tenant_id", "feed")])
         # a tenant's rows of a feed meet in few tasks, which adaptive execution splits where large
         rows.hint("rebalance", "feed", "tenant_id").write.partitionBy("feed", "tenant_id").parquet(folder)
-        written = []
-        folders = self._partition_folders(folder, rows.schema)
-        self._note({(tenant, feed): (self.table_name(namespaces[tenant], feed), location)
-                    for (feed, tenant), location in folders.items()})
-        for ns in sorted({namespaces[t] for (_, t) in folders}):
-            self.ensure_namespace(ns)
-        for (feed, tenant), location in folders.items():
-            name = self.table_name(namespaces[tenant], feed)
+        return folder
+
+    def switch_tables(self, folder: str, namespaces: dict[str, str], columns: dict[str, T.StructType]) -> list[str]:
+        """Point the tables of a written load at their rows, creating those that do not exist; returns their names."""
+        found = [(tenant, feed, self.table_name(namespaces[tenant], feed), location, columns[feed])
+                 for (feed, tenant), location in self._partition_folders(folder, list(columns)).items()]
+        self._note(found)
+        for _, _, name, location, schema in found:
+            self.ensure_namespace(name.split(".")[0])
             if self.exists(name):
                 self.point_to(name, location)
             else:
-                self._create(name, FEED_FIELDS[feed], location)
-            written.append(name)
-        return written
+                self._create(name, schema, location)
+        return [name for _, _, name, *_ in found]
 
-    def _partition_folders(self, folder: str, schema) -> dict[tuple[str, str], str]:
+    def _partition_folders(self, folder: str, feeds: list[str]) -> dict[tuple[str, str], str]:
         """(feed, tenant) -> its folder, from one file of each; at most four per customer.
 
         File paths are URIs; once decoded, folder names still carry Spark's own escaping of the
         partition values.
         """
-        files = (self.spark.read.schema(schema).parquet(folder).groupBy("feed", "tenant_id")
-                 .agg(F.min("_metadata.file_path").alias("file")).orderBy("feed", "tenant_id").collect())
+        files = (self.spark.read.schema("feed string, tenant_id string").parquet(folder).where(F.col("feed").isin(feeds))
+                 .groupBy("feed", "tenant_id").agg(F.min("_metadata.file_path").alias("file")).orderBy("feed", "tenant_id").collect())
         return {(r["feed"], r["tenant_id"]): unquote(r["file"]).rpartition("/")[0] for r in files}
 
-    def _note(self, tables: dict[tuple[str, str], tuple[str, str]]) -> None:
-        """Add to the warehouse's list: (tenant, feed) -> (table name, folder of its rows)."""
+    def _note(self, tables: list[tuple]) -> None:
+        """Add tables to the warehouse's list: tenant and feed if known, name, folder of the rows, columns."""
         if tables:
-            rows = [(*key, *where, time.time_ns()) for key, where in tables.items()]
+            rows = [(*table, columns.json(), time.time_ns()) for *table, columns in tables]
             self.spark.createDataFrame(rows, NOTED).coalesce(1).write.mode("append").parquet(f"{self.warehouse}/loads")
 
-    def reopen(self) -> dict[tuple[str, str], str]:
-        """Register the warehouse's tables in this session: (tenant, feed) -> table name.
+    def noted(self) -> list:
+        """The newest entry of every table in the warehouse's list. Only complete loads are listed.
 
-        Only complete loads are listed, and the latest of each table counts.
+        A table that was never part of a load goes by its namespace and its own name instead of
+        tenant and feed.
         """
         try:
             noted = self.spark.read.schema(NOTED).parquet(f"{self.warehouse}/loads")
         except AnalysisException:  # nothing was loaded yet
-            return {}
-        newest = noted.groupBy("tenant_id", "feed").agg(F.max_by(F.struct("table_name", "folder"), "noted_at").alias("t"))
+            return []
+        part = F.split("table_name", r"\.")
+        return (noted.groupBy("table_name")
+                .agg(F.max("tenant_id").alias("tenant_id"), F.max("feed").alias("feed"),
+                     F.max_by(F.struct("folder", "columns"), "noted_at").alias("t"))
+                .select(F.coalesce("tenant_id", part[0]).alias("tenant_id"), F.coalesce("feed", part[1]).alias("feed"),
+                        "table_name", "t.*").collect())
+
+    def reopen(self) -> dict[tuple[str, str], str]:
+        """Register the warehouse's tables in this session: (tenant, feed) -> table name."""
         found = {}
-        for r in newest.select("tenant_id", "feed", "t.*").collect():
+        for r in self.noted():
             self.ensure_namespace(r["table_name"].split(".")[0])
             if self.exists(r["table_name"]):
                 self.point_to(r["table_name"], r["folder"])
             else:
-                self._create(r["table_name"], FEED_FIELDS[r["feed"]], r["folder"])
+                columns = r["columns"] and T.StructType.fromJson(json.loads(r["columns"]))
+                self._create(r["table_name"], columns or string_struct(FEED_FIELDS[r["feed"]]), r["folder"])
             found[(r["tenant_id"], r["feed"])] = r["table_name"]
         return found
 
-    def _create(self, name: str, columns: Iterable[str], folder: str) -> None:
-        ddl = ", ".join(f"`{c}` STRING" for c in columns)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{folder}'")
+    def _create(self, name: str, columns: T.StructType, folder: str) -> None:
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns.toDDL()}) USING parquet LOCATION '{folder}'")
 
     def scan(self, name: str) -> DataFrame:
         """Current rows of one table by its qualified name."""
         return self.spark.table(name)
 
-    def scan_many(self, names: dict[tuple[str, str], str]) -> DataFrame:
-        """Rows of several tables with ``tenant_id`` and ``feed`` tags, as one plan."""
-        frames = [self.scan(n).select(F.lit(t).alias("tenant_id"), F.lit(f).alias("feed"), "*")
-                  for (t, f), n in names.items()]
-        out = frames[0]
-        for fr in frames[1:]:
-            out = out.unionByName(fr, allowMissingColumns=True)
-        return out
+    def scan_many(self, names: dict[tuple[str, str], str], *metadata: str) -> DataFrame:
+        """Rows of several feed tables with ``tenant_id`` and ``feed``, and file ``metadata`` if asked for.
+
+        The tables of one load lie in one partitioned folder, which is read by one scan however
+        many tenants there are. Fields that a feed lacks are NULL.
+        """
+        folders = {r["table_name"]: r["folder"] for r in self.noted()}
+        loads: dict[str, list[str]] = {}
+        single = []
+        for key, name in names.items():
+            load = LOAD_FOLDER.match(folders.get(name, ""))
+            if load:
+                loads.setdefault(load[1], []).append(folders[name])
+            else:
+                single.append((key, self.scan(name)))
+        fields = "feed string, tenant_id string, " + ", ".join(f"{c} string" for c in UNION_FIELDS)
+        extra = [F.col(f"_metadata.{m}").alias(m) for m in metadata]
+        frames = [self.spark.read.schema(fields).option("basePath", load).parquet(*parts)
+                  .select("tenant_id", "feed", *UNION_FIELDS, *extra) for load, parts in loads.items()]
+        frames += [rows.select(F.lit(tenant).alias("tenant_id"), F.lit(feed).alias("feed"),
+                               *[F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in UNION_FIELDS], *extra)
+                   for (tenant, feed), rows in single]
+        if not frames:
+            return self.spark.createDataFrame([], fields).select("tenant_id", "feed", *UNION_FIELDS,
+                                                                *[F.lit(None).cast("string").alias(m) for m in metadata])
+        return reduce(DataFrame.unionByName, frames)
+
+    def scan_feed(self, feed: str) -> DataFrame:
+        """Rows of one feed's tables of all tenants with ``tenant_id``, for feeds with columns of their own.
+
+        Tables of one load and with the same columns are read by one scan; columns that some lack are NULL there.
+        """
+        parts: dict[tuple[str, str], list[str]] = {}
+        for r in self.noted():
+            load = LOAD_FOLDER.match(r["folder"])
+            if r["feed"] == feed and load:
+                parts.setdefault((load[1], r["columns"]), []).append(r["folder"])
+        frames = []
+        for (load, columns), folders in parts.items():
+            schema = T.StructType.fromJson(json.loads(columns))
+            read = self.spark.read.schema(T.StructType([*schema, T.StructField("tenant_id", T.StringType())]))
+            frames.append(read.option("basePath", load).parquet(*folders).select("tenant_id", *schema.names))
+        if not frames:
+            return self.spark.createDataFrame([], "tenant_id string")
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
     def load_summary(self, names: dict[tuple[str, str], str]) -> DataFrame:
         """Per table: rows, data files and their bytes, from the files now holding its rows."""
-        if not names:
-            return self.spark.createDataFrame(
-                [], "tenant_id string, feed string, records bigint, files bigint, bytes bigint")
-        frames = [self.scan(n).select(F.lit(t).alias("tenant_id"), F.lit(f).alias("feed"),
-                                      F.col("_metadata.file_path").alias("p"),
-                                      F.col("_metadata.file_size").alias("s"))
-                  for (t, f), n in names.items()]
-        out = frames[0]
-        for fr in frames[1:]:
-            out = out.unionByName(fr)
-        per_file = out.groupBy("tenant_id", "feed", "p", "s").agg(F.count("*").alias("n"))
+        rows = self.scan_many(names, "file_path", "file_size")
+        per_file = rows.groupBy("tenant_id", "feed", "file_path", "file_size").agg(F.count("*").alias("n"))
         return per_file.groupBy("tenant_id", "feed").agg(
             F.sum("n").cast("bigint").alias("records"), F.count("*").alias("files"),
-            F.sum("s").cast("bigint").alias("bytes"))
+            F.sum(F.col("file_size").cast("bigint")).alias("bytes"))

@@ -15,9 +15,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadline.functions.messages import STRICT_JSON, end_mark
-from leadline.schemas import FEED_FIELDS, UNION_FIELDS, string_struct
+from leadline.schemas import FEED_FIELDS, UNION_FIELDS, UNION_SCHEMA, string_struct
 
 _BOM = "^﻿"
 
@@ -138,6 +139,11 @@ def validate_files(files: DataFrame) -> DataFrame:
     return out.drop("_text", "_value", "_objects", "_elements")
 
 
+def valid_records(content) -> Column:
+    """The records of a file that passed ``validate_files``, as an array of structs of all feed fields."""
+    return F.from_json(strip_bom(content), T.ArrayType(UNION_SCHEMA), STRICT_JSON)
+
+
 def _element_texts(text: Column) -> Column:
     """The JSON text of each element of a text that is one JSON array; field order and repeats stay."""
     return F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<array<string>>", STRICT_JSON), 0)

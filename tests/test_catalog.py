@@ -50,6 +50,35 @@ def test_mismatched_columns_are_refused_and_rows_kept(spark, catalog):
     assert [tuple(r) for r in catalog.scan(name).collect()] == [("1", "2")]
 
 
+def test_a_later_session_finds_overwritten_rows(spark, catalog):
+    a = ns()
+    old = spark.createDataFrame([("t", "OLD-1", None, None, "x"), ("u", "OLD-2", None, None, "x")], "tenant_id string, issue_id string, "
+                                "issue_created_time string, issue_resolved_time string, status string")
+    catalog.publish("issues", old, {"t": a, "u": f"{a}2"})
+    catalog.overwrite(f"{a}.issues", old.limit(1).withColumn("issue_id", F.lit("NEW-1")).drop("tenant_id"))
+    catalog.create_if_absent(f"{a}.notes", ["text"])
+    catalog.overwrite(f"{a}.notes", spark.createDataFrame([("kept",)], "text string"))
+    for name in (f"{a}.issues", f"{a}2.issues", f"{a}.notes"):
+        spark.sql(f"DROP TABLE {name}")
+    later = TenantCatalog(spark, catalog.warehouse)
+    assert later.reopen() == {("t", "issues"): f"{a}.issues", ("u", "issues"): f"{a}2.issues", (a, "notes"): f"{a}.notes"}
+    assert [r.issue_id for r in later.scan(f"{a}.issues").collect()] == ["NEW-1"]
+    assert [r.text for r in later.scan(f"{a}.notes").collect()] == ["kept"]
+    both = later.scan_many({("t", "issues"): f"{a}.issues", ("u", "issues"): f"{a}2.issues"})
+    assert sorted((r.tenant_id, r.feed, r.issue_id) for r in both.collect()) == [("t", "issues", "NEW-1"), ("u", "issues", "OLD-2")]
+
+
+def test_one_scan_reads_the_tables_of_all_tenants(spark, catalog):
+    names = {f"t{k}": ns() for k in range(5)}
+    rows = spark.createDataFrame([(t, f"I-{t}", None, None, "x") for t in names], "tenant_id string, issue_id string, "
+                                 "issue_created_time string, issue_resolved_time string, status string")
+    catalog.publish("issues", rows, names)
+    feeds = ingest.tenant_feeds(catalog, names)
+    assert feeds.issues._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert sorted(r.issue_id for r in feeds.issues.collect()) == sorted(f"I-{t}" for t in names)
+    assert feeds.builds.count() == 0
+
+
 def test_failed_write_keeps_old_rows(spark, catalog):
     name = f"{ns()}.issues"
     catalog.create_if_absent(name, ["a"])

@@ -39,6 +39,12 @@ CASES = [
     (batch.issue_backlog_by_day, batch_sql.ISSUE_BACKLOG_BY_DAY_SQL),
     (batch.review_wait, batch_sql.REVIEW_WAIT_SQL),
     (batch.tenant_sla_breaches, batch_sql.TENANT_SLA_BREACHES_SQL),
+    (batch.lead_time_path_percentiles, batch_sql.LEAD_TIME_PATH_PERCENTILES_SQL),
+    (batch.flaky_commits, batch_sql.FLAKY_COMMITS_SQL),
+    (batch.build_load_peaks, batch_sql.BUILD_LOAD_PEAKS_SQL),
+    (batch.undelivered_share_by_age, batch_sql.UNDELIVERED_SHARE_BY_AGE_SQL),
+    (batch.delivery_routes, batch_sql.DELIVERY_ROUTES_SQL),
+    (topic.restated_monthly_lead_time, topic_sql.RESTATED_MONTHLY_LEAD_TIME_SQL),
     (topic.message_redeliveries, topic_sql.MESSAGE_REDELIVERIES_SQL),
     (topic.topic_offset_ranges, topic_sql.TOPIC_OFFSET_RANGES_SQL),
     (topic.late_messages, topic_sql.LATE_MESSAGES_SQL),
