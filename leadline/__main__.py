@@ -19,8 +19,11 @@ Landing files are loaded into tenant tables, which a later run reads from the wa
 from __future__ import annotations
 
 import argparse
+import re
 import sys
 
+from pyspark.sql import functions as F
+
 from leadline.plans import batch, ingest, landing, topic, views
 from leadline.sources.catalog import TenantCatalog
 from leadline.sources.landing import read_landing_folder, tag_landing_files
@@ -35,10 +38,11 @@ JOBS = {
         "issue_key_variants", "cross_tenant_keys", "issue_created_twice", "time_text_quality", "parse_event_time",
         "table_row_count", "distinct_issue_estimate", "build_failure_model", "lead_time_forecast",
         "deployment_frequency", "build_outcomes", "stage_breakdown", "change_lead_time", "time_to_restore",
-        "delivery_scorecard", "issue_backlog_by_day", "review_wait", "tenant_sla_breaches")},
+        "delivery_scorecard", "issue_backlog_by_day", "review_wait", "tenant_sla_breaches", "lead_time_path_percentiles",
+        "flaky_commits", "build_load_peaks", "undelivered_share_by_age", "delivery_routes")},
     **{name: getattr(topic, name) for name in (
         "payload_decode", "mixed_event_parse", "bad_message_quarantine", "message_redeliveries",
-        "topic_offset_ranges", "late_messages", "topic_replay_from_time")},
+        "topic_offset_ranges", "late_messages", "topic_replay_from_time", "restated_monthly_lead_time")},
     **{name: getattr(landing, name) for name in (
         "feed_file_validation", "feed_document_scan", "feed_schema_inference", "duplicate_landing_files")},
     "lead_time_sql": views.lead_time_sql,
@@ -58,7 +62,15 @@ def _stored_lead_time(spark, args):
     return ingest.tables_lead_time_paths(catalog, read_table(spark, args.tables, "tenants"))
 
 
-WAREHOUSE_JOBS = {"ingest_feeds": _ingest, "stored_lead_time": _stored_lead_time}
+def _inferred(spark, args):
+    """Load a feed whose fields are not declared, from files in ``<landing>/<tenant>/<feed>/...``."""
+    files = read_landing_folder(spark, args.landing)
+    tenant = F.regexp_extract("file_path", rf"/([^/]+)/{re.escape(args.feed)}/[^/]+", 1)
+    return ingest.load_inferred_feed(TenantCatalog(spark, args.warehouse), read_table(spark, args.tables, "tenants"), args.feed,
+                                     files.select(tenant.alias("tenant_id"), "content"))
+
+
+WAREHOUSE_JOBS = {"ingest_feeds": _ingest, "ingest_inferred_feed": _inferred, "stored_lead_time": _stored_lead_time}
 
 
 def _kafka_extra(args) -> dict[str, str]:
@@ -77,7 +89,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master when not set by spark-submit")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--warehouse", help="folder of the tenant tables (ingest_feeds, stored_lead_time)")
-    parser.add_argument("--landing", help="folder of landing files (ingest_feeds)")
+    parser.add_argument("--landing", help="folder of landing files (ingest_feeds, ingest_inferred_feed)")
+    parser.add_argument("--feed", help="name of the feed and of its tables (ingest_inferred_feed)")
     live = parser.add_argument_group("stream_lead_time")
     live.add_argument("--kafka-servers", help="Kafka bootstrap servers")
     live.add_argument("--topic", help="Kafka topic")
@@ -89,6 +102,8 @@ def main(argv: list[str] | None = None) -> int:
     live.add_argument("--segments", help="folder of topic segment files (instead of Kafka)")
     live.add_argument("--changelog", help="folder of the per-batch change log")
     live.add_argument("--checkpoint", help="checkpoint folder (shared storage)")
+    live.add_argument("--watch", type=int, metavar="ROWS",
+                      help="print up to ROWS updated issues per micro-batch, and keep figures of the messages beside the change log")
     live.add_argument("--once", action="store_true", help="process what is available, then stop")
     args = parser.parse_args(argv)
     if args.job == "stream_lead_time":
@@ -102,8 +117,9 @@ def main(argv: list[str] | None = None) -> int:
     from leadline.session import build_session
     spark = build_session(args.master) if args.master else build_session()
     if args.job in WAREHOUSE_JOBS:
-        if not args.warehouse or (args.job == "ingest_feeds" and not args.landing):
-            parser.error(f"{args.job} needs --warehouse" + " and --landing" * (args.job == "ingest_feeds"))
+        needs = ["warehouse", *["landing"] * args.job.startswith("ingest"), *["feed"] * (args.job == "ingest_inferred_feed")]
+        if any(getattr(args, name) is None for name in needs):
+            parser.error(f"{args.job} needs --{' and --'.join(needs)}")
         WAREHOUSE_JOBS[args.job](spark, args).write.mode("overwrite").parquet(args.out)
         return 0
     JOBS[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
@@ -116,13 +132,18 @@ def run_live(parser: argparse.ArgumentParser, args) -> int:
         parser.error("stream_lead_time needs --changelog, --checkpoint and --segments or --kafka-servers/--topic")
     from leadline.session import build_session
     from leadline.streaming import lead_time as live
+    from leadline.streaming.monitor import start_watched_lead_time
     from leadline.streaming.sources import kafka_options, kafka_topic_stream, segment_topic_stream
     spark = build_session(args.master) if args.master else build_session()
     live.use_rocksdb_state(spark)
     records = (segment_topic_stream(spark, args.segments) if args.segments else
                kafka_topic_stream(spark, kafka_options(args.kafka_servers, args.topic,
                                                        starting_offsets=args.starting_offsets, extra=_kafka_extra(args))))
-    query = live.start_lead_time(records, args.changelog, args.checkpoint, {"availableNow": True} if args.once else None)
+    trigger = {"availableNow": True} if args.once else None
+    if args.watch:
+        query = start_watched_lead_time(records, args.changelog, args.checkpoint, trigger, show=args.watch)
+    else:
+        query = live.start_lead_time(records, args.changelog, args.checkpoint, trigger)
     query.awaitTermination()
     return 0
 

@@ -25,7 +25,7 @@ from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -230,7 +230,8 @@ class TenantCatalog:
     def scan_feed(self, feed: str) -> DataFrame:
         """Rows of one feed's tables of all tenants with ``tenant_id``, for feeds with columns of their own.
 
-        Tables of one load and with the same columns are read by one scan; columns that some lack are NULL there.
+        Tables of one load and with the same columns are read by one scan. Columns that some tables
+        lack are NULL there; where their types differ between tenants, they come as text.
         """
         parts: dict[tuple[str, str], list[str]] = {}
         for r in self.noted():
@@ -244,7 +245,16 @@ class TenantCatalog:
             frames.append(read.option("basePath", load).parquet(*folders).select("tenant_id", *schema.names))
         if not frames:
             return self.spark.createDataFrame([], "tenant_id string")
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+        types: dict[str, set[str]] = {}
+        for name, kind in (pair for frame in frames for pair in frame.dtypes):
+            types.setdefault(name, set()).add(kind)
+
+        def text(name: str, kind: str) -> Column:
+            nested = kind.startswith(("struct", "array"))
+            return (F.to_json(name) if nested else F.col(name).cast("string")).alias(name)
+
+        alike = [frame.select(*[text(n, k) if len(types[n]) > 1 else F.col(n) for n, k in frame.dtypes]) for frame in frames]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), alike)
 
     def load_summary(self, names: dict[tuple[str, str], str]) -> DataFrame:
         """Per table: rows, data files and their bytes, from the files now holding its rows."""

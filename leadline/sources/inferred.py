@@ -1,8 +1,9 @@
 """Table columns from records whose fields nobody declared.
 
 One schema is merged over all records of a tenant: text stays text, whole numbers are ``bigint``,
-numbers with a fraction or exponent ``double``, arrays and objects keep their structure. A field
-without any value, or with values of several kinds, is text; other values are then kept as JSON.
+numbers with a fraction or exponent, or beyond ``bigint``, are ``double``, and arrays and objects
+keep their structure. A field without any value, or with values of several kinds, is text; other
+values are then kept as JSON.
 """
 
 from __future__ import annotations
@@ -16,17 +17,14 @@ from pyspark.sql import types as T
 from leadline.sources.landing import accept_repeated_fields, json_array, strip_bom
 
 # a quoted name, or a type that tables do not have; an unquoted name is followed by a colon
-_FOREIGN_TYPE = re.compile(r"`(?:[^`]|``)*`|\b(?:OBJECT|VARIANT|DECIMAL\(\d+,(\d+)\))(?![\w:])")
+_FOREIGN_TYPE = re.compile(r"`(?:[^`]|``)*`|\b(?:OBJECT|VARIANT|DECIMAL\(\d+,\d+\))(?![\w:])")
 
 
 def column_type(variant_type: str) -> T.DataType:
     """The column type for the merged type of variant values, such as ``ARRAY<OBJECT<id: BIGINT>>``."""
     def replaced(match: re.Match) -> str:
-        if match[0].startswith("`"):
-            return match[0]
-        if match[1] is not None:
-            return "DOUBLE" if int(match[1]) else "DECIMAL(38,0)"  # whole numbers beyond bigint
-        return "STRUCT" if match[0] == "OBJECT" else "STRING"
+        # 1.0 counts as a decimal without places, so these cannot be whole numbers
+        return {"`": match[0], "O": "STRUCT", "V": "STRING", "D": "DOUBLE"}[match[0][0]]
 
     return T.StructType.fromDDL(f"value {_FOREIGN_TYPE.sub(replaced, variant_type)}")["value"].dataType
 
@@ -48,7 +46,7 @@ def fits(found: T.DataType, kept: T.DataType) -> bool:
         return all(f.name in kept.names and fits(f.dataType, kept[f.name].dataType) for f in found)
     if isinstance(found, T.ArrayType) and isinstance(kept, T.ArrayType):
         return fits(found.elementType, kept.elementType)
-    return isinstance(found, T.LongType) and isinstance(kept, (T.DoubleType, T.DecimalType))
+    return isinstance(found, T.LongType) and isinstance(kept, T.DoubleType)
 
 
 def record_files(files: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ and repeats never change them. For large state choose the RocksDB state store (s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +21,7 @@ from leadline.operators.lead_time import lead_time_from_milestones, milestone_ro
 from leadline.schemas import FEED_FIELDS, RESULT_COLUMNS, UNION_FIELDS
 from leadline.session import ROCKSDB_PROVIDER
 from leadline.sources.tables import Feeds
-from leadline.streaming.sinks import ChangelogWriter, FeedTableWriter
+from leadline.streaming.sinks import ChangelogWriter, PartedWriter
 
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
@@ -46,10 +46,13 @@ def topic_milestones(records: DataFrame) -> DataFrame:
     """One sparse milestone row per message: its issue key and the four milestone instants."""
     p = parsed_topic(records)
     return p.select(F.col("m.issue_id").alias("issue_id"),
-                    parse_event_time("m.issue_created_time").alias("created"),
-                    parse_event_time("m.commit_time").alias("committed"),
-                    parse_event_time("m.build_end_time").alias("built"),
-                    parse_event_time("m.deploy_end_time").alias("deployed"))
+                    *milestone_times())
+
+
+def milestone_times() -> list[Column]:
+    """The four milestone instants of a parsed message ``m``."""
+    return [parse_event_time(f"m.{column}").alias(name) for name, column in (
+        ("created", "issue_created_time"), ("committed", "commit_time"), ("built", "build_end_time"), ("deployed", "deploy_end_time"))]
 
 
 def live_lead_time(milestones: DataFrame) -> DataFrame:
@@ -144,9 +147,7 @@ EVENT_COLUMNS = ("issue_id string, commit_id string, build_id string, created ti
 def event_columns(records: DataFrame) -> DataFrame:
     """The keys and milestone instants of each message: all that the attributed figures need."""
     return parsed_topic(records).select(
-        "m.issue_id", "m.commit_id", "m.build_id", parse_event_time("m.issue_created_time").alias("created"),
-        parse_event_time("m.commit_time").alias("committed"), parse_event_time("m.build_end_time").alias("built"),
-        parse_event_time("m.deploy_end_time").alias("deployed"))
+        "m.issue_id", "m.commit_id", "m.build_id", *milestone_times())
 
 
 def event_columns_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -242,20 +243,27 @@ def reconcile(stream_rows: DataFrame, batch_rows: DataFrame, keys: list[str]) ->
     return out.where(F.col("side").isNotNull())
 
 
+OWN_IDS = {feed: FEED_FIELDS[feed][0] for feed in ("builds", "deployments", "commits", "issues")}
+
+
+def message_feed() -> Column:
+    """The feed of a parsed message ``m``, told by the id that it carries, else NULL.
+
+    Builds and deployments also name other keys, so their own ids are looked for first.
+    """
+    return F.coalesce(*[F.when(F.col(f"m.{own}").isNotNull(), F.lit(feed)) for feed, own in OWN_IDS.items()])
+
+
 def feed_records(records: DataFrame) -> DataFrame:
     """The newest version of every record on the topic: ``feed``, ``record_id`` and the feed's fields.
 
-    The id a message carries tells its feed; builds and deployments also name other keys, so their
-    own ids are looked for first. The message sent last counts as a whole (ties: the later place
-    on the topic), so neither order of arrival nor repeats change the result.
+    The message sent last counts as a whole (ties: the later place on the topic), so neither order
+    of arrival nor repeats change the result.
     """
-    own = {feed: fields[0] for feed, fields in FEED_FIELDS.items()}
-    order = ("builds", "deployments", "commits", "issues")
     p = parsed_topic(records, "timestamp", "topic", "partition", "offset")
-    feed = F.coalesce(*[F.when(F.col(f"m.{own[f]}").isNotNull(), F.lit(f)) for f in order])
-    p = p.withColumn("feed", feed).where(F.col("feed").isNotNull())
-    record_id = F.coalesce(*[F.col(f"m.{own[f]}") for f in order])
-    fields = [F.when(F.col("feed").isin(*[f for f in order if c in FEED_FIELDS[f]]), F.col(f"m.{c}")).alias(c)
+    p = p.withColumn("feed", message_feed()).where(F.col("feed").isNotNull())
+    record_id = F.coalesce(*[F.col(f"m.{own}") for own in OWN_IDS.values()])
+    fields = [F.when(F.col("feed").isin(*[f for f in OWN_IDS if c in FEED_FIELDS[f]]), F.col(f"m.{c}")).alias(c)
               for c in UNION_FIELDS]
     newest = p.groupBy("feed", record_id.alias("record_id")).agg(
         F.max_by(F.struct(*fields), F.struct("timestamp", "topic", "partition", "offset")).alias("r"))
@@ -265,6 +273,6 @@ def feed_records(records: DataFrame) -> DataFrame:
 def start_feed_tables(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
                       state_partitions: int | None = None) -> StreamingQuery:
     """Keep a table per feed under ``path`` current with the newest version of every record."""
-    w = (feed_records(records).writeStream.outputMode("update").foreachBatch(FeedTableWriter(path))
+    w = (feed_records(records).writeStream.outputMode("update").foreachBatch(PartedWriter(path, "feed"))
          .option("checkpointLocation", checkpoint))
     return _start(_trigger(w, trigger), records.sparkSession, state_partitions)

@@ -29,6 +29,29 @@ class ChangelogWriter:
         out.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
 
+class PartedWriter:
+    """``foreachBatch`` function that stores each micro-batch in one folder per value of a column.
+
+    Every value has a folder of its own, ``<column>=<value>``, with a part for each micro-batch; a
+    retried batch replaces its own parts. Up to ``show`` rows with the value ``shown`` are also
+    printed, with the columns ``shown_columns``.
+    """
+
+    def __init__(self, path: str, column: str, show: int = 0, shown: str = "", shown_columns: tuple[str, ...] = ()):
+        self.path, self.column = path, column
+        self.show, self.shown, self.shown_columns = show, shown, shown_columns
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.show:
+            batch.persist()
+        (batch.withColumn("batch_id", F.lit(batch_id)).write.partitionBy(self.column, "batch_id").mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(self.path))
+        if self.show:
+            print(f"Batch {batch_id}")
+            batch.where(F.col(self.column) == self.shown).select(*self.shown_columns).show(self.show)
+            batch.unpersist()
+
+
 def read_changelog(spark, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
@@ -81,18 +104,3 @@ def latest_rows_compacted(spark, path: str, snapshots: str, keys: list[str], upt
     values = [c for c in snap.columns if c not in keys]
     merged = snap.select(*keys, *values, F.lit(ready[-1]).cast(log.schema["batch_id"].dataType).alias("batch_id"))
     return latest_rows(merged.unionByName(later.select(*keys, *values, "batch_id")), keys)
-
-
-class FeedTableWriter:
-    """``foreachBatch`` function that stores each micro-batch's records in one table per feed.
-
-    Every feed has a folder of its own, ``feed=<name>``, with a part for each micro-batch; a
-    retried batch replaces its own parts.
-    """
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("feed", "batch_id").mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").parquet(self.path))
