@@ -21,20 +21,48 @@ from leadline.llm.texts import id_and_text
 # Short phrases that point to a license, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Statements as they are usually worded.
+_FREE_SOFTWARE = ("free software you can redistribute it and or modify it under the terms of the gnu {} "
+                  "[as published by the free software foundation] [either] version {} [of the license] [or at your option any later version]")
+_CREATIVE_COMMONS = ["licensed under [a] [the] [creative commons] [cc] {} 4 0 [international] [license]",
+                     "creative commons {} 4 0 international [public] [license]"]
+
+# Notices as they usually stand in works, and the beginnings or telling sentences of the full texts.
 TEMPLATES = {
-    "apache-2.0": ["licensed under the apache license [version 2 0]",
-                   "apache license version 2 0 [<date:2-2>]"],
-    "mit": ["[released] [licensed] [distributed] under the mit license",
-            "permission is hereby granted free of charge to any person obtaining a copy of this software "
+    "apache-2.0": ["licensed under the apache license [version 2 0]", "apache license version 2 0 [january 2004]"],
+    "mit": ["under the mit license", "permission is hereby granted free of charge to any person obtaining a copy of this software "
             "and associated documentation files [the software] to deal in the software without restriction"],
-    "gpl-3.0": ["[this <work:1-4> is] licensed under the gnu general public license version 3 [or any later version]"],
-    "gpl-2.0": ["[this <work:1-4> is] licensed under the gnu general public license version 2 [or any later version]"],
+    "isc": ["permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted "
+            "provided that the above copyright notice and this permission notice appear in all copies"],
+    "0bsd": ["permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted "
+             "the software is provided as is"],
     "bsd": ["redistribution and use in source and binary forms with or without modification are permitted "
             "provided that the following conditions are met"],
-    "cc-by-4.0": ["licensed under [a] [creative commons] [cc] [attribution] by 4 0 [international]"],
-    "cc-by-nc-4.0": ["licensed under [a] [creative commons] [cc] by nc 4 0 [international]"],
-    "cc-by-sa-4.0": ["licensed under [a] [creative commons] [cc] by sa 4 0 [international]"],
+    "bsd-3-clause": ["neither the name of <holder:1-12> nor the names of its contributors may be used to endorse or promote products "
+                     "derived from this software without specific prior written permission"],
+    "gpl-3.0": [_FREE_SOFTWARE.format("general public license", "3"), "gnu general public license version 3 [29 june 2007]"],
+    "gpl-2.0": [_FREE_SOFTWARE.format("general public license", "2"), "gnu general public license version 2 [june 1991]"],
+    "lgpl-3.0": [_FREE_SOFTWARE.format("lesser general public license", "3"), "gnu lesser general public license version 3 [29 june 2007]"],
+    "lgpl-2.1": [_FREE_SOFTWARE.format("lesser general public license", "2 1"), "gnu lesser general public license version 2 1 [february 1999]"],
+    "agpl-3.0": [_FREE_SOFTWARE.format("affero general public license", "3"), "gnu affero general public license version 3 [19 november 2007]"],
+    "gfdl-1.3": ["gnu free documentation license version 1 3"],
+    "mpl-2.0": ["mozilla public license [v] [version] 2 0"],
+    "epl-2.0": ["eclipse public license [v] [version] 2 0"],
+    "eupl-1.2": ["european union public licence [eupl] [v] [version] 1 2"],
+    "cddl-1.0": ["common development and distribution license [cddl] [v] [version] 1 0"],
+    "ms-pl": ["microsoft public license [ms pl]"],
+    "bsl-1.0": ["boost software license version 1 0"],
+    "zlib": ["provided as is without any express or implied warranty in no event will the authors be held liable for any damages "
+             "arising from the use of this software"],
+    "artistic-2.0": ["artistic license [version] 2 0"],
+    "ofl-1.1": ["sil open font license version 1 1"],
+    "postgresql": ["permission to use copy modify and distribute this software and its documentation for any purpose without fee "
+                   "and without a written agreement is hereby granted"],
+    "unlicense": ["free and unencumbered software released into the public domain"],
+    "cc0-1.0": ["cc0 1 0 [universal]"],
+    "cc-by-4.0": [t.format(kind) for t in _CREATIVE_COMMONS for kind in ("by", "attribution")],
+    "cc-by-sa-4.0": [t.format(kind) for t in _CREATIVE_COMMONS for kind in ("by sa", "attribution sharealike")],
+    "cc-by-nc-4.0": [t.format(kind) for t in _CREATIVE_COMMONS for kind in ("by nc", "attribution noncommercial")],
+    "cc-by-nd-4.0": [t.format(kind) for t in _CREATIVE_COMMONS for kind in ("by nd", "attribution noderivatives")],
     "copyright": ["copyright [c] <year:1-2> <holder:1-6> all rights reserved"],
 }
 
@@ -173,7 +201,7 @@ def license_statements(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     ``labels`` are the phrases' labels and those with the templates' labels, distinct, sorted and
     comma-joined; ``spans`` are the statements. ``score`` is 0 without license wording, 0.5 for
     phrases alone, and up to 1 for a statement with all the words of its template. A NULL text
-    counts as empty.
+    counts as empty, and repeated rows come back as often as they came.
     """
     texts, id_type = id_and_text(docs, id_col, text_col)
     return texts.mapInArrow(

@@ -126,7 +126,7 @@ def packed_pieces(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
         packed = (packed.join(merged, "sequence_id", "left")
                   .withColumn("sequence_id", F.coalesce("target", "sequence_id"))
                   .withColumn("offset", F.col("offset") + F.coalesce("shift", F.lit(0))))
-    return packed.select(F.col("doc_id").alias(id_col), "piece", "start", "length", "ids_crc32",
+    return packed.select(F.col("doc_id").alias(id_col), F.col("piece").cast("int").alias("piece"), "start", "length", "ids_crc32",
                          "sequence_id", "offset")
 
 

@@ -63,7 +63,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least nine tenths of their three-word shingles."""
-    return similar_sets(read_table(spark, folder, "documents"), words=3, similarity=0.9)
+    return similar_sets(read_table(spark, folder, "documents"), words=3, similarity=0.9).drop("text_hash")
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:

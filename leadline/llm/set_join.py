@@ -283,7 +283,7 @@ def _compare(similarity: Fraction) -> Callable[[pa.Table], pa.Table]:
 
 def similar_sets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                  words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """One row per document: id, ``n_shingles`` and ``component_id``.
+    """One row per document: id, ``n_shingles``, ``component_id`` and ``text_hash``, Spark's ``xxhash64`` of the text.
 
     Documents link when the Jaccard similarity of their shingle sets is at least ``similarity``;
     ``component_id`` is the smallest id reachable over links, the document's own included. All
@@ -308,8 +308,8 @@ def similar_sets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
                 features = shingle_set(text.as_py(), words)
                 rows.append((len(features), len(watched(features, similarity)),
                              set_fingerprint(features) if len(features) and doc.is_valid else None))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *[pa.array(c, pa.int64()) for c in zip(*rows)]],
-                                             ["doc_id", "n_shingles", "watched", "key"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], *[pa.array(c, pa.int64()) for c in zip(*rows)]],
+                                             ["doc_id", "text_hash", "n_shingles", "watched", "key"])
 
     def watch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pairs(((key, watched(s, similarity)) for key, s in sets_of(batches)), parts, _settle_features)
@@ -328,7 +328,8 @@ def similar_sets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
                       _settle_signatures)
 
     sets = reliable_checkpoint(
-        texts.mapInArrow(measure, f"doc_id {id_type}, n_shingles long, watched long, key long"))
+        texts.withColumn("text_hash", F.xxhash64("text"))
+        .mapInArrow(measure, f"doc_id {id_type}, text_hash long, n_shingles long, watched long, key long"))
     packed = "part long, pairs binary, settled binary"
     common = (texts.where("doc_id IS NOT NULL").mapInArrow(watch, packed)
               .groupBy("part").applyInArrow(_common_features, "key long, common long")
@@ -363,4 +364,4 @@ def similar_sets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     lowest = labelled.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (labelled.join(lowest, "component", "left")
             .select(F.col("doc_id").alias(id_col), "n_shingles",
-                    F.coalesce("component_id", "doc_id").alias("component_id")))
+                    F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash"))

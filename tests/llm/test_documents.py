@@ -132,6 +132,55 @@ def test_license_phrases_are_counted_everywhere(spark):
                     (7, 1, 2, 2, "cc-by", "cc-by,cc-by-nc-4.0")]
 
 
+GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+       "Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+SOFTWARE = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+# usual notices, each with a word that the license cannot do without
+NOTICES = [
+    ("apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");', "Apache"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+            'files (the "Software"), to deal in the Software without restriction, including', "charge"),
+    ("isc", SOFTWARE + ", provided that the above copyright notice and this permission notice appear in all copies.", "appear"),
+    ("0bsd", SOFTWARE + '. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR', "PROVIDED"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+            "conditions are met:", "binary"),
+    ("bsd-3-clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+                     "derived from this software without specific prior written permission.", "endorse"),
+    ("gpl-3.0", GNU.format("General Public License", 3), "Public"), ("gpl-2.0", GNU.format("General Public License", 2), "terms"),
+    ("lgpl-3.0", GNU.format("Lesser General Public License", 3), "Lesser"),
+    ("lgpl-2.1", GNU.format("Lesser General Public License", 2.1), "2.1"),
+    ("agpl-3.0", GNU.format("Affero General Public License", 3), "Affero"),
+    ("agpl-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007", "AFFERO"),
+    ("gfdl-1.3", "under the terms of the GNU Free Documentation License, Version 1.3", "Documentation"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla"),
+    ("epl-2.0", "made available under the terms of the Eclipse Public License 2.0", "Eclipse"),
+    ("eupl-1.2", "EUROPEAN UNION PUBLIC LICENCE v. 1.2", "UNION"),
+    ("cddl-1.0", "COMMON DEVELOPMENT AND DISTRIBUTION LICENSE (CDDL) Version 1.0", "DEVELOPMENT"),
+    ("ms-pl", "Microsoft Public License (Ms-PL)", "Public"), ("bsl-1.0", "Boost Software License - Version 1.0", "Boost"),
+    ("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for "
+             "any damages arising from the use of this software.", "liable"),
+    ("artistic-2.0", "The Artistic License 2.0", "Artistic"), ("ofl-1.1", "SIL OPEN FONT LICENSE Version 1.1", "FONT"),
+    ("postgresql", "Permission to use, copy, modify, and distribute this software and its documentation for any purpose, without fee, and "
+                   "without a written agreement is hereby granted", "agreement"),
+    ("unlicense", "This is free and unencumbered software released into the public domain.", "unencumbered"),
+    ("cc0-1.0", "CC0 1.0 Universal", "CC0"),
+    ("cc-by-4.0", "licensed under a Creative Commons Attribution 4.0 International License", "Attribution"),
+    ("cc-by-sa-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License", "ShareAlike"),
+    ("cc-by-nc-4.0", "licensed under CC BY-NC 4.0", "NC"),
+]
+
+
+def test_usual_notices_are_found_and_changed_ones_are_not(spark):
+    texts = [f"Some code. {notice} More." for _, notice, _ in NOTICES]
+    texts += [f"Some code. {notice.replace(word, 'other', 1)} More." for _, notice, word in NOTICES]
+    docs = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "doc_id long, text string, labels string")
+    found = [r.labels.split(",") for r in license_statements(docs).orderBy("doc_id").collect()]
+    for k, (label, notice, _) in enumerate(NOTICES):
+        assert label in found[k] and label not in found[k + len(NOTICES)], notice
+    assert len({label for label, *_ in NOTICES}) > 20
+    assert license_statements(docs.limit(0)).count() == 0
+
+
 def test_urls_are_judged_by_rule_then_by_links(spark):
     link = '<a href="https://{}/">x</a>'.format
     pages = [(1, "http://A.Example.com/en/1?x", None), (2, "https://www.example.com/en/", ""), (3, "http://x.com/de#t", link("friend.org")),

@@ -26,3 +26,14 @@ def test_stages_keep_clean_documents_and_pack_them(spark, tmp_path):
     assert kept == [set(range(123)), set(range(120)) | {122}, set(range(120))]
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(range(120))
+
+
+def test_documents_that_share_an_id_are_judged_by_their_own_text(spark):
+    rng = random.Random(2)
+    a, b, c = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(40)) for _ in range(3))
+    rows = [(1, a), (2, a), (2, b), (3, b + " more"), (3, c), (3, c), (4, None), (4, ""), (None, a)]
+    docs = spark.createDataFrame([(i, t, "en", None, 1) for i, t in rows], COLUMNS)
+    kept = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(1, a), (2, b), (3, c), (4, None), (4, ""), (None, a)], key=str)

@@ -119,7 +119,7 @@ def test_repeated_and_keyless_documents(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (2, "a b c d"), (3, None)],
                                  "doc_id long, text string")
     got = sorted(similar_sets(docs, words=2).collect(), key=str)
-    assert [tuple(r) for r in got] == [(1, 3, 1), (1, 3, 1), (2, 3, 1), (3, 0, 3), (None, 3, None)]
+    assert [tuple(r)[:3] for r in got] == [(1, 3, 1), (1, 3, 1), (2, 3, 1), (3, 0, 3), (None, 3, None)]
     assert similar_sets(docs.where("false")).count() == 0
 
 
