@@ -7,6 +7,7 @@ Each stage takes the documents that its predecessor kept. All but the last retur
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadline.llm.blocks import sent_if_few
 from leadline.llm.contamination import without_benchmark
@@ -29,11 +30,12 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     """Keeps one document of each group that shares at least four fifths of its five-word shingles.
 
     The one with the smallest id stays. Documents without words or without an id all stay; of
-    rows that repeat a document, one stays.
+    rows that repeat a document, one stays. Rows with different texts may share an id: each is
+    judged by its own text.
     """
     groups = similar_sets(docs, words=5, similarity=0.8)
-    copies = sent_if_few(groups.where("doc_id != component_id").select("doc_id").distinct())
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = sent_if_few(groups.where("doc_id != component_id").select(F.col("doc_id").alias("_id"), "text_hash").distinct())
+    kept = docs.join(copies, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("text_hash")), "left_anti")
     repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
         return kept
