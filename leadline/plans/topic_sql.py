@@ -47,12 +47,13 @@ _UNION = ("issue_id", "issue_created_time", "issue_resolved_time", "status", "co
           "build_id", "build_start_time", "build_end_time", "build_status", "deployment_id", "deploy_start_time",
           "deploy_end_time", "deploy_status")
 
-_PARSED = f"""
-(SELECT partition, "offset", timestamp, {", ".join(f"{_field(f)} AS {f}" for f in _UNION)}
+PARSED_TOPIC = f"""
+(SELECT partition, "offset", timestamp, coalesce(json_valid(txt) AND try(json_type(txt)) = 'OBJECT', false) AS is_object,
+        {", ".join(f"{_field(f)} AS {f}" for f in _UNION)}
  FROM (SELECT partition, "offset", timestamp, try(decode(value)) AS txt FROM feed_messages))
 """
 
-MIXED_EVENT_PARSE_SQL = f"SELECT partition, \"offset\", {', '.join(_UNION)} FROM {_PARSED}"
+MIXED_EVENT_PARSE_SQL = f"SELECT partition, \"offset\", {', '.join(_UNION)} FROM {PARSED_TOPIC}"
 
 
 def _hours(start: str, end: str) -> str:
@@ -69,18 +70,18 @@ FROM {events} GROUP BY issue_id
 """
 
 
-_MILESTONES = f"""
+TOPIC_MILESTONES = f"""
 (SELECT issue_id, {T('issue_created_time')} AS created, {T('commit_time')} AS committed,
-        {T('build_end_time')} AS built, {T('deploy_end_time')} AS deployed FROM {_PARSED})
+        {T('build_end_time')} AS built, {T('deploy_end_time')} AS deployed FROM {PARSED_TOPIC})
 """
 
-STREAM_LEAD_TIME_SQL = _live(_MILESTONES)
+STREAM_LEAD_TIME_SQL = _live(TOPIC_MILESTONES)
 
 _ATTRIBUTED = f"""
-(SELECT issue_id, created, committed, built, deployed FROM {_MILESTONES} WHERE issue_id IS NOT NULL
+(SELECT issue_id, created, committed, built, deployed FROM {TOPIC_MILESTONES} WHERE issue_id IS NOT NULL
  UNION ALL
  SELECT c.issue_id, NULL, NULL, {T('b.build_end_time')}, NULL
- FROM {_PARSED} b JOIN {_PARSED} c ON b.commit_id = c.commit_id
+ FROM {PARSED_TOPIC} b JOIN {PARSED_TOPIC} c ON b.commit_id = c.commit_id
  WHERE b.build_id IS NOT NULL AND c.issue_id IS NOT NULL)
 """
 
@@ -88,19 +89,19 @@ STREAM_LEAD_TIME_ATTRIBUTED_SQL = _live(_ATTRIBUTED)
 
 STREAM_BUILD_ATTRIBUTION_SQL = f"""
 SELECT b.partition, b."offset", b.build_id, b.commit_id, c.issue_id, {T('b.build_end_time')} AS ci_build_completion_time
-FROM {_PARSED} b JOIN {_PARSED} c ON b.commit_id = c.commit_id
+FROM {PARSED_TOPIC} b JOIN {PARSED_TOPIC} c ON b.commit_id = c.commit_id
 WHERE b.build_id IS NOT NULL AND c.issue_id IS NOT NULL
 """
 
 STREAM_MESSAGE_RATE_SQL = f"""
 SELECT date_trunc('hour', timestamp) AS window_start, count(*) AS messages,
        count(*) FILTER (WHERE issue_id IS NULL) AS keyless
-FROM {_PARSED} GROUP BY 1
+FROM {PARSED_TOPIC} GROUP BY 1
 """
 
 STREAM_MILESTONE_LANDING_SQL = f"""
 SELECT partition, "offset", issue_id, issue_created_time, commit_id, commit_time, build_end_time, deploy_end_time
-FROM {_PARSED}
+FROM {PARSED_TOPIC}
 """
 
 _DOCS = """
@@ -174,7 +175,7 @@ FROM kv GROUP BY file_path, k
 
 RESTATED_MONTHLY_LEAD_TIME_SQL = f"""
 WITH events AS (SELECT issue_id, timestamp, {T('issue_created_time')} AS created, {T('deploy_end_time')} AS deployed
-                FROM {_PARSED} WHERE issue_id IS NOT NULL),
+                FROM {PARSED_TOPIC} WHERE issue_id IS NOT NULL),
 months AS (SELECT DISTINCT date_trunc('month', deployed) AS m FROM events WHERE deployed IS NOT NULL),
 known AS (SELECT m, issue_id, max(deployed) AS d, {_hours('min(created)', 'max(deployed)')} AS hours
           FROM months JOIN events ON timestamp < m + INTERVAL 1 MONTH GROUP BY 1, 2),
