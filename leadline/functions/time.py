@@ -36,8 +36,9 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _parts(text: Column) -> Column:
-    """Array of the eight groups of a readable text ('' for absent ones), NULL when unreadable."""
+def time_parts(c) -> Column:
+    """Array of the eight groups of a text of readable shape ('' for absent ones), else NULL."""
+    text = _col(c)
     return F.when(text.rlike(TIME_TEXT_PATTERN),
                   F.split(F.regexp_replace(text, TIME_TEXT_PATTERN, _PARTS), r"\|"))
 
@@ -50,8 +51,10 @@ def _or(part: Column, default: str) -> Column:
 
 def clean_time_text(c) -> Column:
     """Canonical ``yyyy-MM-ddTHH:mm:ss.ffffff<zone>`` text for a readable time, else NULL."""
-    p = _parts(_col(c))
+    return _canonical(time_parts(c))
 
+
+def _canonical(p: Column) -> Column:
     def two(i: int, default: str) -> Column:
         return F.lpad(_or(p[i], default), 2, "0")
 
@@ -71,14 +74,19 @@ def parse_event_time(c) -> Column:
     return clean_time_text(c).try_cast("timestamp")
 
 
+def instant_of_parts(parts) -> Column:
+    """As ``parse_event_time``, from ``time_parts`` kept in a column: for jobs that also look at the parts."""
+    return _canonical(_col(parts)).try_cast("timestamp")
+
+
 def has_zone(c) -> Column:
     """True when a readable text carries ``Z`` or a ``±hh:mm`` offset."""
-    return _parts(_col(c))[7] != F.lit("")
+    return time_parts(c)[7] != F.lit("")
 
 
 def has_fraction(c) -> Column:
     """True when a readable text carries a fraction of a second."""
-    return _parts(_col(c))[6] != F.lit("")
+    return time_parts(c)[6] != F.lit("")
 
 
 def epoch_seconds(ts) -> Column:

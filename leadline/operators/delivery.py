@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from leadline.functions.text import trimmed
 from leadline.functions.time import epoch_seconds, parse_event_time, utc_day, utc_month
+from leadline.operators.flow import FAILED, SUCCEEDED
 from leadline.operators.joins import ISSUE_KEY
 from leadline.operators.lead_time import attributed_builds, union_milestones
 from leadline.sources.tables import Feeds
 
 # Status texts (compared trimmed and lower-case) and the outcome each stands for.
 DEPLOY_OUTCOMES = {
-    "success": ("success", "succeeded"),
-    "failure": ("failure", "failed", "rolledback", "rolled back", "rollback"),
+    "success": SUCCEEDED,
+    "failure": FAILED,
     "running": ("inprogress", "in progress", "running"),
 }
 BUILD_OUTCOMES = {

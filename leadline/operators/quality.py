@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadline.functions.text import trimmed
-from leadline.functions.time import epoch_seconds, has_fraction, has_zone, parse_event_time
+from leadline.functions.time import epoch_seconds, instant_of_parts, parse_event_time, time_parts
 from leadline.operators.joins import COMMIT_KEY, ISSUE_KEY
 from leadline.operators.skew import find_hot_keys, salted_join
 from leadline.schemas import FEEDS, TIME_COLUMNS
@@ -100,24 +100,23 @@ def issue_created_twice(issues: DataFrame) -> DataFrame:
 def time_text_quality(feeds: Feeds) -> DataFrame:
     """Per time column: rows, NULLs, unreadable texts, zoned and fractional readable texts.
 
-    Each text is read once (its instant and flags are columns before the aggregation), and one
+    Each text is matched once (its parts are a column that all figures come from), and one
     aggregation pass per table covers all of that table's time columns.
     """
     out = []
     for table in FEEDS:
         cols = [c for t, c in TIME_COLUMNS if t == table]
         t = feeds[table].select(*cols)
-        for c in cols:
-            t = (t.withColumn(f"{c}__ts", parse_event_time(c))
-                 .withColumn(f"{c}__z", has_zone(c)).withColumn(f"{c}__f", has_fraction(c)))
+        t = t.withColumns({f"{c}__parts": time_parts(c) for c in cols})
+        t = t.withColumns({f"{c}__ts": instant_of_parts(f"{c}__parts") for c in cols})
         aggs = [F.count("*").alias("rows")]
         for c in cols:
             ts = F.col(f"{c}__ts")
             aggs += [
                 F.count(F.when(F.col(c).isNull(), True)).alias(f"{c}__nulls"),
                 F.count(F.when(F.col(c).isNotNull() & ts.isNull(), True)).alias(f"{c}__unreadable"),
-                F.count(F.when(ts.isNotNull() & F.col(f"{c}__z"), True)).alias(f"{c}__zoned"),
-                F.count(F.when(ts.isNotNull() & F.col(f"{c}__f"), True)).alias(f"{c}__fractional"),
+                F.count(F.when(ts.isNotNull() & (F.col(f"{c}__parts")[7] != ""), True)).alias(f"{c}__zoned"),
+                F.count(F.when(ts.isNotNull() & (F.col(f"{c}__parts")[6] != ""), True)).alias(f"{c}__fractional"),
             ]
         row = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "rows",
                                  *[F.col(f"{c}__{m}").alias(m) for m in ("nulls", "unreadable", "zoned", "fractional")])

@@ -101,7 +101,7 @@ def stage_durations(spark: SparkSession, folder: str) -> DataFrame:
 
 def result_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Up to 20 flagship rows as text cut to 20 characters, for reading."""
-    return reports.result_preview(lead_time.lead_time_paths(_feeds(spark, folder), salted=False))
+    return reports.result_preview(reports.some_paths(_feeds(spark, folder)))
 
 
 def feed_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from leadline.operators.lead_time import lead_time_by_issue, lead_time_paths
 from leadline.operators.models import build_failure_model, lead_time_forecast
 from leadline.operators.quality import distinct_issue_estimate, issue_key_rows
+from leadline.operators import reports
 from leadline.operators.reports import result_preview
 from leadline.sources.tables import Feeds, read_table
 from leadline.streaming import lead_time as live
@@ -88,3 +90,15 @@ def test_forecast_beats_the_median_and_takes_odd_spans(spark):
     rows = lead_time_forecast(Feeds(f.issues, f.commits, f.builds, odd), f).collect()
     assert rows[0].held_out_error < 0.6 * rows[0].median_error
     assert len(rows) == f.issues.count() - f.deployments.count()
+
+
+def test_a_preview_looks_at_few_issues_unless_these_have_too_few_rows(spark, sf0001, monkeypatch):
+    feeds = Feeds.read(spark, sf0001)
+    every = Counter(map(tuple, lead_time_paths(feeds).collect()))
+    assert sum(every.values()) > 20
+    for issues in (500, 1):  # one issue has too few combinations
+        monkeypatch.setattr(reports, "PREVIEW_ISSUES", issues)
+        found = Counter(map(tuple, reports.some_paths(feeds).collect()))
+        assert sum(found.values()) == 20 and found <= every
+    nothing = Feeds(*[feeds[f].limit(0) for f in ("issues", "commits", "builds", "deployments")])
+    assert reports.some_paths(nothing).count() == 0
