@@ -73,7 +73,14 @@ def finished(spark, path: str, name: str) -> list[int]:
     return sorted(int(f.getPath().getParent().getName().partition("=")[2]) for f in found)
 
 
-def compact_changelog(spark, path: str, snapshots: str, keys: list[str]) -> int | None:
+def committed_batches(spark, checkpoint: str) -> list[int]:
+    """Numbers of the micro-batches that the query with this checkpoint has finished, in order."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/commits")
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    return sorted(int(f.getPath().getName()) for f in found if f.getPath().getName().isdigit())
+
+
+def compact_changelog(spark, path: str, snapshots: str, keys: list[str], checkpoint: str | None = None) -> int | None:
     """Fold the change log up to its newest complete batch into a snapshot; returns that batch.
 
     A long-running job adds a folder per micro-batch, so reading each key's newest row reads
@@ -82,8 +89,11 @@ def compact_changelog(spark, path: str, snapshots: str, keys: list[str]) -> int
     snapshot and later batches. A batch that is still being written, or whose write broke off and
     will be retried, is left for the next time. Snapshots are written to new folders and never
     changed, so a compaction can run beside the live job and be retried.
+
+    The folders of a ``PartedWriter``, such as that of one feed table, do not show which of their
+    batches are complete; for them, name the job's ``checkpoint``.
     """
-    batches = finished(spark, path, "batch_id")
+    batches = committed_batches(spark, checkpoint) if checkpoint else finished(spark, path, "batch_id")
     if not batches:
         return None
     current = latest_rows_compacted(spark, path, snapshots, keys, upto=batches[-1])

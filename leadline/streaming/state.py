@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadline.streaming.lead_time import keyed_events_stream, live_lead_time, start_update_changelog
+from leadline.streaming.sinks import committed_batches
 
 # the times that are kept per issue, in the order of the aggregates of the lead time
 KEPT = ("last_created_time", "last_commit_time", "last_build_end_time", "last_deploy_end_time", "first_created_time")
@@ -57,8 +58,7 @@ def _take_place(spark: SparkSession, old: str, new: str) -> None:
     def lines(name: str) -> list[str]:
         return [r["value"] for r in spark.read.text(name, wholetext=True).collect()][0].rstrip("\n").split("\n")
 
-    done = [f.getPath().getName() for f in files.listStatus(path(f"{old}/commits"))]
-    last = max(int(name) for name in done if name.isdigit())
+    last = committed_batches(spark, old)[-1]
     text = "\n".join([*lines(f"{new}/offsets/0")[:2], *lines(f"{old}/offsets/{last}")[2:]])
     target = path(new).getFileSystem(conf)
     out = target.create(path(f"{new}/offsets/0"), True)

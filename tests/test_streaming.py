@@ -159,3 +159,16 @@ def test_feed_tables_keep_the_newest_version_of_a_record(spark, work):
     assert set(rows) == {"I", "B"}
     assert (rows["I"].status, rows["I"].issue_created_time) == ("Done", None)
     assert (rows["B"].feed, rows["B"].commit_id, rows["B"].issue_id) == ("builds", "C", None)
+
+
+def test_feed_tables_are_compacted_up_to_the_jobs_last_batch(spark, work):
+    from leadline.streaming.sinks import compact_changelog, latest_rows_compacted
+    for k, status in enumerate(("Open", "Done", "Closed")):
+        land(spark.createDataFrame([msg(k, f'{{"issue_id":"I","status":"{status}"}}'), msg(10 + k, f'{{"issue_id":"I-{k}"}}')], SCHEMA), f"{work}/topic", 1)
+        run(live.start_feed_tables(segment_topic_stream(spark, f"{work}/topic"), f"{work}/t", f"{work}/ck", ONCE, 2))
+        if k < 2:
+            assert compact_changelog(spark, f"{work}/t/feed=issues", f"{work}/snap", ["record_id"], f"{work}/ck") == k
+    snapshot = spark.read.parquet(f"{work}/snap/upto=1")
+    assert {r.record_id: r.status for r in snapshot.collect()} == {"I": "Done", "I-0": None, "I-1": None}
+    rows = latest_rows_compacted(spark, f"{work}/t/feed=issues", f"{work}/snap", ["record_id"]).collect()
+    assert {r.record_id: r.status for r in rows} == {"I": "Closed", "I-0": None, "I-1": None, "I-2": None}
