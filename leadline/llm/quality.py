@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from leadline.llm.texts import bound_batches, id_and_text
 
 PASSAGE = 512  # bytes of a passage
+PIECE = 2048  # passages whose features are computed at a time
 BUCKETS = 256  # buckets that character trigrams are counted in
 FEATURES = BUCKETS + 8
 HIDDEN = 32
@@ -42,22 +43,30 @@ def passages(text: str | None) -> np.ndarray:
     out = np.zeros((n, FEATURES), dtype=np.float32)
     if len(data) < 3:
         return out
-    of = np.arange(len(data)) // PASSAGE
-    size = np.bincount(of, minlength=n)[:, None]
-    wide = data.astype(np.uint32)
-    code = (wide[:-2] * np.uint32(0x9E3779B1)) ^ (wide[1:-1] * np.uint32(0x85EBCA77)) ^ (wide[2:] * np.uint32(0xC2B2AE3D))
-    code = (code * np.uint32(0x27D4EB2F)) >> np.uint32(24)
-    out[:, :BUCKETS] = np.sqrt(np.bincount(of[:-2] * BUCKETS + code, minlength=n * BUCKETS).reshape(n, BUCKETS) / size)
-    out[:, BUCKETS:BUCKETS + 6] = np.bincount(of * 6 + _KIND[data], minlength=n * 6).reshape(n, 6) / size
-    out[:, BUCKETS + 6] = size[:, 0] / PASSAGE
-    if len(data) > 16:
-        eight = np.ndarray((len(data) - 7,), "<u8", data.tobytes(), 0, (1,)) * np.uint64(0x9E3779B97F4A7C15)
-        watched = np.flatnonzero(eight >> np.uint64(61) == 0)  # an eighth of all runs of eight bytes
-        first = np.unique(eight[watched], return_index=True)[1]
-        again = np.ones(len(watched), dtype=bool)
-        again[first] = False
-        seen = np.bincount(of[watched], minlength=n)
-        out[:, BUCKETS + 7] = np.bincount(of[watched[again]], minlength=n) / np.maximum(seen, 1)
+    runs, places = [], []  # an eighth of all runs of eight bytes, and their passages
+    for first in range(0, n, PIECE):
+        start, end = first * PASSAGE, min(len(data), (first + PIECE) * PASSAGE)
+        of = np.arange(end - start) // PASSAGE
+        size = np.bincount(of)[:, None]
+        rows = slice(first, first + len(size))
+        wide = data[start:end + 2].astype(np.uint32)
+        code = (wide[:-2] * np.uint32(0x9E3779B1)) ^ (wide[1:-1] * np.uint32(0x85EBCA77)) ^ (wide[2:] * np.uint32(0xC2B2AE3D))
+        code = (code * np.uint32(0x27D4EB2F)) >> np.uint32(24)
+        counts = np.bincount(of[:len(code)] * BUCKETS + code, minlength=len(size) * BUCKETS)
+        out[rows, :BUCKETS] = np.sqrt(counts.reshape(-1, BUCKETS) / size)
+        out[rows, BUCKETS:BUCKETS + 6] = np.bincount(of * 6 + _KIND[data[start:end]], minlength=len(size) * 6).reshape(-1, 6) / size
+        out[rows, BUCKETS + 6] = size[:, 0] / PASSAGE
+        part = data[start:end + 7]
+        if len(data) > 16 and len(part) > 7:
+            eight = np.ndarray((len(part) - 7,), "<u8", part.tobytes(), 0, (1,)) * np.uint64(0x9E3779B97F4A7C15)
+            watched = np.flatnonzero(eight >> np.uint64(61) == 0)
+            runs.append(eight[watched])
+            places.append(first + of[watched])
+    if runs:
+        seen, at = np.concatenate(runs), np.concatenate(places)
+        again = np.ones(len(seen), dtype=bool)
+        again[np.unique(seen, return_index=True)[1]] = False
+        out[:, BUCKETS + 7] = np.bincount(at[again], minlength=n) / np.maximum(np.bincount(at, minlength=n), 1)
     return out
 
 

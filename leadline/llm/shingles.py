@@ -7,8 +7,12 @@ has its whole word sequence as its only shingle; a text without words has none.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
+PIECE = 1 << 20  # bytes whose words are hashed at a time
+_GAP = re.compile(rb"[\t-\r ]")
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 # A-Z as a-z; the zero byte as one that no UTF-8 text holds, so that it counts in a hash
@@ -42,8 +46,17 @@ _POWERS = _Powers()
 
 
 def word_hashes(text: str) -> np.ndarray:
-    """One 64-bit hash per word, in text order."""
-    data = text.encode("utf-8", "surrogatepass")
+    """One 64-bit hash per word, in text order. Long texts are cut between words."""
+    data, at, found = text.encode("utf-8", "surrogatepass"), 0, [np.empty(0, dtype=np.uint64)]
+    while at < len(data):
+        gap = _GAP.search(data, at + PIECE)
+        end = gap.start() if gap else len(data)
+        found.append(_hashes(data[at:end]))
+        at = end
+    return np.concatenate(found)
+
+
+def _hashes(data: bytes) -> np.ndarray:
     inside = np.frombuffer(b"\0" + data.translate(_INSIDE) + b"\0", dtype=bool)
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from leadline.llm import quality, warc
+from leadline.llm import quality, shingles, warc
 from leadline.llm.contamination import BenchmarkIndex, benchmark_passages, without_benchmark
 from leadline.llm.license_templates import WordAutomaton, license_statements, words_of
 from leadline.llm.link_trust import judged_urls
@@ -51,6 +51,16 @@ def test_quality_is_learned_from_whole_documents(spark, monkeypatch):
     assert len(some) == 4 and set(some) < set(sizes)
 
 
+def test_long_texts_are_taken_in_pieces(monkeypatch):
+    rng = random.Random(12)
+    texts = ["", "ab", "x" * 1025, "é" * 600, *["".join(rng.choices("ab \n", k=k)) * 3 for k in (5, 170, 341, 900)]]
+    whole = [(quality.passages(t), shingles.word_hashes(t)) for t in texts]
+    monkeypatch.setattr(quality, "PIECE", 1)
+    monkeypatch.setattr(shingles, "PIECE", 3)
+    for text, (rows, hashes) in zip(texts, whole):
+        assert np.array_equal(quality.passages(text), rows) and np.array_equal(shingles.word_hashes(text), hashes)
+
+
 def test_passages_are_found_with_few_edits_only(spark):
     rng = random.Random(4)
     items = [(i, prose(rng, 25)) for i in range(20)] + [(20, "too short"), (21, None), (None, "no id")]
