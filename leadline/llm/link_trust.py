@@ -79,7 +79,8 @@ def judged_urls(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "ur
     The longest rule that fits decides. Where none does, the host is blocked if its distrust is
     larger than its trust, and allowed otherwise, also where nothing is known of it. A host
     starts with as much trust and distrust as it has shares of allowed and blocked pages. Urls
-    that are NULL or have no ``://`` have an empty host and path.
+    that are NULL or have no ``://`` have an empty host and path. Repeated rows come back and count
+    each time, and NULL pages have no links.
     """
     rows = pages.select(F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"),
                         url_path(F.col(url_col)).alias("path"), F.col(html_col).alias("html"))

@@ -94,7 +94,7 @@ def _counter(path: str) -> Callable:
 
 def token_counts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                  vocabulary: str | None = None) -> DataFrame:
-    """``(doc_id, n_chars, n_tokens)`` per row; NULL and empty texts have no tokens.
+    """``(doc_id, n_chars, n_tokens)`` per row, repeated rows included; NULL and empty texts have no tokens.
 
     ``vocabulary`` is a SentencePiece model file, by default one in the folder that
     ``TOKENIZER_DIR`` names. Its pieces and scores are read as a unigram model. Characters that

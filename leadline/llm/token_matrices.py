@@ -132,7 +132,7 @@ def token_matrices(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     piece begins and position numbers restart. ``doc_ids`` and ``starts`` say, in that order, which
     document each piece belongs to and how many of its ids come before it, so every document can
     be put together again. A document is its text's ids and ``end_id``; longer ones than
-    ``width`` are cut, and none is dropped. NULL texts count as empty.
+    ``width`` are cut, and none is dropped. NULL texts count as empty; repeated rows are packed each time.
     """
     texts, id_type = id_and_text(docs, id_col, text_col)
     return texts.mapInArrow(

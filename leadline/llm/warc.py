@@ -51,7 +51,8 @@ def write_archives(pages: DataFrame, folder: str, *, id_col: str = "page_id", ur
     """Writes one request, response or revisit, and metadata record per page into gzipped archives.
 
     Of pages with equal payloads, the one with the largest id is a response and the others are
-    revisits. A NULL payload is empty. Pages without an id are responses.
+    revisits. A NULL payload is empty. Pages without an id are responses. Record ids follow from page
+    ids, so pages that share one are read back as one capture.
     """
     rows = pages.select(F.col(id_col).cast("string").alias("page_id"), F.col(id_col).alias("_order"),
                         F.regexp_replace(F.col(url_col), r"\s", "%20").alias("url"),
