@@ -22,7 +22,7 @@ LEAST_QUALITY = 0.5  # a document that is likelier bad than good goes
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that the quality model rejects."""
+    """Drops documents that the quality model rejects. A NULL text is judged as an empty one, repeated rows alike."""
     return keep_quality(docs, quality_model(spark, folder), LEAST_QUALITY)
 
 
@@ -43,12 +43,12 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that hold a benchmark item."""
+    """Drops documents that hold a benchmark item. NULL and empty texts hold none."""
     return without_benchmark(docs, read_table(spark, folder, "benchmark"))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Packs the documents into sequences of 2,048 tokens."""
+    """Packs the documents into sequences of 2,048 tokens. NULL texts are empty, repeated rows are packed each time."""
     return packed_pieces(docs, capacity=2048, end_id=50256)
 
 
