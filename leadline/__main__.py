@@ -52,12 +52,12 @@ JOBS = {
 def _ingest(spark, args):
     """Load all landing files into the tenants' tables; one row per file tells how it went."""
     files = tag_landing_files(read_landing_folder(spark, args.landing))
-    return ingest.ingest_feeds(TenantCatalog(spark, args.warehouse), read_table(spark, args.tables, "tenants"), files)
+    return ingest.ingest_feeds(TenantCatalog(spark, args.warehouse, args.table_format), read_table(spark, args.tables, "tenants"), files)
 
 
 def _stored_lead_time(spark, args):
     """Lead time combinations over the tenant tables that earlier loads left in the warehouse."""
-    catalog = TenantCatalog(spark, args.warehouse)
+    catalog = TenantCatalog(spark, args.warehouse, args.table_format)
     catalog.reopen()
     return ingest.tables_lead_time_paths(catalog, read_table(spark, args.tables, "tenants"))
 
@@ -66,7 +66,7 @@ def _inferred(spark, args):
     """Load a feed whose fields are not declared, from files in ``<landing>/<tenant>/<feed>/...``."""
     files = read_landing_folder(spark, args.landing)
     tenant = F.regexp_extract("file_path", rf"/([^/]+)/{re.escape(args.feed)}/[^/]+", 1)
-    return ingest.load_inferred_feed(TenantCatalog(spark, args.warehouse), read_table(spark, args.tables, "tenants"), args.feed,
+    return ingest.load_inferred_feed(TenantCatalog(spark, args.warehouse, args.table_format), read_table(spark, args.tables, "tenants"), args.feed,
                                      files.select(tenant.alias("tenant_id"), "content"))
 
 
@@ -89,6 +89,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master when not set by spark-submit")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--warehouse", help="folder of the tenant tables (ingest_feeds, stored_lead_time)")
+    parser.add_argument("--table-format", default="parquet", help="file format of the tenant tables (parquet, orc)")
     parser.add_argument("--landing", help="folder of landing files (ingest_feeds, ingest_inferred_feed)")
     parser.add_argument("--feed", help="name of the feed and of its tables (ingest_inferred_feed)")
     live = parser.add_argument_group("stream_lead_time")

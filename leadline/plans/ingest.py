@@ -58,7 +58,7 @@ def ingest_feeds(catalog: TenantCatalog, tenants: DataFrame, files: DataFrame) -
         F.when(first, F.lit("all")).otherwise(F.col("report.tenant_id")).alias("tenant_id"),
         *[F.col(f"r.{c}").alias(c) for c in UNION_FIELDS], F.when(first, F.col("report")).alias("report")))
     catalog.switch_tables(folder, namespaces, {f: string_struct(c) for f, c in FEED_FIELDS.items()})
-    written = catalog.spark.read.schema(f"feed string, {REPORT}").parquet(folder)
+    written = catalog.read(f"feed string, {REPORT}").load(folder)
     return written.where(F.col("feed") == REPORTED).select("report.*")
 
 

@@ -1,6 +1,6 @@
 """Per-tenant feed tables in the session catalog: ``<namespace>.<feed>``.
 
-Each table is an external Parquet table whose location is one immutable data folder. Loading
+Each table is an external table, Parquet by default, whose location is one immutable data folder. Loading
 writes a new folder and then points the table at it (``ALTER TABLE ... SET LOCATION``), so a
 load replaces all rows in one metadata change; a failed write leaves the table on its old
 folder and rows. Column names are checked before anything is written, and rows are written in
@@ -25,7 +25,7 @@ from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,13 +40,25 @@ class SchemaMismatch(ValueError):
 
 
 class TenantCatalog:
-    """Feed tables of many tenants under one warehouse folder."""
+    """Feed tables of many tenants under one warehouse folder.
 
-    def __init__(self, spark: SparkSession, warehouse: str):
+    ``table_format`` is any file format of Spark that keeps column names and types, such as
+    ``parquet`` or ``orc``. All tables of a warehouse have the same.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse: str, table_format: str = "parquet"):
         if not re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:/|^/", warehouse):
             raise ValueError("warehouse must be an absolute path or URI")
         self.spark = spark
         self.warehouse = warehouse.rstrip("/")
+        self.table_format = table_format
+
+    def read(self, schema: T.StructType | str) -> DataFrameReader:
+        """A reader of table files with these columns."""
+        return self.spark.read.format(self.table_format).schema(schema)
+
+    def _write(self, rows: DataFrame, folder: str, *partitions: str) -> None:
+        rows.write.format(self.table_format).partitionBy(*partitions).save(folder)
 
     @staticmethod
     def table_name(namespace: str, feed: str) -> str:
@@ -72,7 +84,7 @@ class TenantCatalog:
             return False
         schema = columns if isinstance(columns, T.StructType) else string_struct(columns)
         folder = self._new_folder(name)
-        self.spark.createDataFrame([], schema).write.parquet(folder)
+        self._write(self.spark.createDataFrame([], schema), folder)
         self._note([(None, None, name, folder, schema)])
         self._create(name, schema, folder)
         return True
@@ -93,7 +105,7 @@ class TenantCatalog:
         """Replace all rows of one table, matching columns by name."""
         cols = self.check_columns(name, rows.columns)
         folder = self._new_folder(name)
-        rows.select(*cols).write.parquet(folder)
+        self._write(rows.select(*cols), folder)
         self._note([(None, None, name, folder, self.spark.table(name).schema)])
         self.point_to(name, folder)
 
@@ -131,7 +143,7 @@ class TenantCatalog:
         folder = self._new_folder("feeds-load")
         rows = records.select("feed", "tenant_id", *[c for c in records.columns if c not in ("tenant_id", "feed")])
         # a tenant's rows of a feed meet in few tasks, which adaptive execution splits where large
-        rows.hint("rebalance", "feed", "tenant_id").write.partitionBy("feed", "tenant_id").parquet(folder)
+        self._write(rows.hint("rebalance", "feed", "tenant_id"), folder, "feed", "tenant_id")
         return folder
 
     def switch_tables(self, folder: str, namespaces: dict[str, str], columns: dict[str, T.StructType]) -> list[str]:
@@ -153,7 +165,7 @@ class TenantCatalog:
         File paths are URIs; once decoded, folder names still carry Spark's own escaping of the
         partition values.
         """
-        files = (self.spark.read.schema("feed string, tenant_id string").parquet(folder).where(F.col("feed").isin(feeds))
+        files = (self.read("feed string, tenant_id string").load(folder).where(F.col("feed").isin(feeds))
                  .groupBy("feed", "tenant_id").agg(F.min("_metadata.file_path").alias("file")).orderBy("feed", "tenant_id").collect())
         return {(r["feed"], r["tenant_id"]): unquote(r["file"]).rpartition("/")[0] for r in files}
 
@@ -194,7 +206,7 @@ class TenantCatalog:
         return found
 
     def _create(self, name: str, columns: T.StructType, folder: str) -> None:
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns.toDDL()}) USING parquet LOCATION '{folder}'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns.toDDL()}) USING {self.table_format} LOCATION '{folder}'")
 
     def scan(self, name: str) -> DataFrame:
         """Current rows of one table by its qualified name."""
@@ -217,7 +229,7 @@ class TenantCatalog:
                 single.append((key, self.scan(name)))
         fields = "feed string, tenant_id string, " + ", ".join(f"{c} string" for c in UNION_FIELDS)
         extra = [F.col(f"_metadata.{m}").alias(m) for m in metadata]
-        frames = [self.spark.read.schema(fields).option("basePath", load).parquet(*parts)
+        frames = [self.read(fields).option("basePath", load).load(parts)
                   .select("tenant_id", "feed", *UNION_FIELDS, *extra) for load, parts in loads.items()]
         frames += [rows.select(F.lit(tenant).alias("tenant_id"), F.lit(feed).alias("feed"),
                                *[F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in UNION_FIELDS], *extra)
@@ -241,8 +253,8 @@ class TenantCatalog:
         frames = []
         for (load, columns), folders in parts.items():
             schema = T.StructType.fromJson(json.loads(columns))
-            read = self.spark.read.schema(T.StructType([*schema, T.StructField("tenant_id", T.StringType())]))
-            frames.append(read.option("basePath", load).parquet(*folders).select("tenant_id", *schema.names))
+            read = self.read(T.StructType([*schema, T.StructField("tenant_id", T.StringType())]))
+            frames.append(read.option("basePath", load).load(folders).select("tenant_id", *schema.names))
         if not frames:
             return self.spark.createDataFrame([], "tenant_id string")
         types: dict[str, set[str]] = {}
