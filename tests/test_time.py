@@ -73,6 +73,13 @@ def test_every_time_text_of_the_odd_tables(spark, odd):
     _check(spark, sorted(t for t in texts if t is not None))
 
 
+def test_a_text_is_matched_once_also_in_a_filter(spark):
+    df = spark.createDataFrame([("2025-01-01",)], "t string").where(parse_event_time("t") > F.lit(0).cast("timestamp"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    condition = next(line for line in plan.splitlines() if "Filter" in line)
+    assert condition.count("regexp_replace") + condition.count("RLIKE") <= 2  # one for a NULL check, one for the comparison
+
+
 def test_zone_and_fraction_flags(spark):
     df = spark.createDataFrame([("2025-01-01T00:00:00Z",), ("2025-01-01T00:00:00.5",), ("2025-01-01",), ("junk",)], "t string")
     got = {r.t: (r.z, r.f) for r in df.select("t", has_zone("t").alias("z"), has_fraction("t").alias("f")).collect()}
