@@ -148,8 +148,10 @@ def build_load_peaks(builds: DataFrame) -> DataFrame:
     instant and per hour, so that no task orders all instants of a tenant: an hour's running
     builds begin from what the hours before it left running.
     """
-    start, end = (F.unix_micros(parse_event_time(f"build_{x}_time")) for x in ("start", "end"))
-    ran = builds.distinct().select("tenant_id", start.alias("start"), end.alias("end")).where(F.col("end") > F.col("start"))
+    # read as a list, each time is read once; a filter on plain columns would have Spark read it again
+    times = F.transform(F.array("build_start_time", "build_end_time"), lambda t: F.unix_micros(parse_event_time(t)))
+    ran = (builds.distinct().select("tenant_id", F.explode(F.array(times)).alias("times"))
+           .select("tenant_id", F.col("times")[0].alias("start"), F.col("times")[1].alias("end")).where(F.col("end") > F.col("start")))
     changes = F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("started"), F.lit(1).alias("change")),
                       F.struct(F.col("end").alias("at"), F.lit(0).alias("started"), F.lit(-1).alias("change")))
     instants = (ran.select("tenant_id", F.inline(changes)).groupBy("tenant_id", "at")

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from leadline.operators.flow import change_lead_time, time_to_restore
+from leadline.operators.flow import build_load_peaks, change_lead_time, time_to_restore
 
 START = dt.datetime(2024, 1, 1)
 
@@ -51,3 +51,10 @@ def test_a_busy_issue_is_spread_over_tasks(spark, small_tasks):
     assert found(time_to_restore(deployments), "deployment_id", "restored_at") == {
         f"d{i}": min((e for e in passed if e > t), default=None)
         for i, (t, s) in enumerate(zip(ended, status)) if s == "failure"} | {"loose": None}
+
+
+def test_load_peaks_read_each_time_once(spark):
+    builds = spark.createDataFrame([("b", "c", "2025-01-01", "2025-01-02", "success", "t")],
+                                   "build_id string, commit_id string, build_start_time string, build_end_time string, build_status string, tenant_id string")
+    plan = build_load_peaks(builds)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") == plan.count("Relation") + plan.count("LogicalRDD")  # once for each scan
