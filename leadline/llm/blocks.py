@@ -12,19 +12,26 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadline.session import reliable_checkpoint
 
-SENT_ROWS = 1_000_000  # rows of two numbers that are sent to every executor, at most
+SENT_BYTES = 1 << 25  # of rows that are sent to every executor, at most
+ROW_BYTES = 40  # what a row takes in a sent table besides its values
 
 
 def sent_if_few(rows: DataFrame) -> DataFrame:
     """Short rows for a join with whole texts: sent to all executors if few, so that texts stay put.
 
-    More than ``SENT_ROWS`` are joined by a shuffle of both sides, with the same result.
+    Sent rows pass through the driver's memory. More than ``SENT_BYTES`` of them, lists and texts
+    in full, are joined by a shuffle of both sides, with the same result.
     """
     rows = reliable_checkpoint(rows)
-    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
+    long = [f.name for f in rows.schema.fields if isinstance(f.dataType, (T.StringType, T.ArrayType))]
+    size = F.lit(ROW_BYTES + 8 * len(rows.columns))
+    if long:
+        size += F.octet_length(F.to_json(F.struct(*long)))
+    return F.broadcast(rows) if (rows.agg(F.sum(size)).first()[0] or 0) <= SENT_BYTES else rows
 
 
 def plan_meetings(rows: DataFrame, within: list[str], cells: list[str], row_id: str,

@@ -6,7 +6,10 @@ import re
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from leadline.llm import set_join
+from leadline.llm.blocks import sent_if_few
 from leadline.llm.set_join import similar_sets
 from leadline.llm.shingles import shingle_set
 from leadline.llm.vector_join import similar_vectors
@@ -142,3 +145,12 @@ def test_vectors_equal_brute_force(spark):
     for i, r in got.items():
         assert (r.n_links, r.component_id, r.kept) == (sum(i in pair for pair in links), want[i], want[i] == i)
     assert similar_vectors(vectors.where("false")).count() == 0
+
+
+def test_few_rows_with_long_lists_do_not_pass_through_the_driver(spark):
+    def sent(rows):
+        return "broadcast" in sent_if_few(rows)._jdf.queryExecution().analyzed().toString()
+
+    rows = spark.range(500)
+    assert sent(rows)
+    assert not sent(rows.withColumn("names", F.array_repeat(F.lit("x" * 100), 1000)))
