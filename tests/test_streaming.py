@@ -172,3 +172,9 @@ def test_feed_tables_are_compacted_up_to_the_jobs_last_batch(spark, work):
     assert {r.record_id: r.status for r in snapshot.collect()} == {"I": "Done", "I-0": None, "I-1": None}
     rows = latest_rows_compacted(spark, f"{work}/t/feed=issues", f"{work}/snap", ["record_id"]).collect()
     assert {r.record_id: r.status for r in rows} == {"I": "Closed", "I-0": None, "I-1": None, "I-2": None}
+
+
+def test_a_message_is_parsed_once_for_all_its_columns(spark):
+    records = spark.createDataFrame([(0, 0, bytearray(b"{}"))], "partition int, offset long, value binary")
+    plan = live.build_messages(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
