@@ -17,6 +17,7 @@ from leadline.sources.tables import Feeds
 SUCCEEDED = ("success", "succeeded")
 FAILED = ("failure", "rolledback")
 HOUR = 3_600_000_000  # microseconds
+KINDS = 8  # room for the kinds of steps of a route, a power of two
 
 
 def status_in(status: str, texts: tuple[str, ...]) -> Column:
@@ -193,30 +194,31 @@ def undelivered_share_by_age(issues: DataFrame, deployments: DataFrame) -> DataF
 def delivery_routes(feeds: Feeds) -> DataFrame:
     """How many issues of each tenant took each route of steps from creation to deployment.
 
-    Steps of one kind in a row count as one. A step stays if the one before it differs, which is
-    found within each hour of an issue first; only the steps that stay meet to form the route.
+    A step is a number that sorts by time, then by kind. Steps of one kind in a row count as one:
+    they are dropped within each hour of an issue first, and only the steps that stay meet to form
+    the route. Issues go the same way as their steps, so that no join by issue is needed.
     """
+    def step(time: str, kind: Column) -> Column:
+        return (F.unix_micros(parse_event_time(time)) * KINDS + kind).alias("step")
+
     created = (feeds.issues.where(F.col("issue_id").isNotNull()).groupBy(*ISSUE_KEY)
-               .agg(F.min(parse_event_time("issue_created_time")).alias("time")))
-    commits = feeds.commits.where(F.col("issue_id").isNotNull())
+               .agg(F.min(step("issue_created_time", F.lit(0))).alias("step")))
+    commits, deployments = (rows.where("tenant_id IS NOT NULL AND issue_id IS NOT NULL") for rows in (feeds.commits, feeds.deployments))
     named = commits.where(F.col("commit_id").isNotNull()).select(*COMMIT_KEY, "issue_id").distinct()
     built = (feeds.builds.where(F.col("commit_id").isNotNull())
-             .select(*COMMIT_KEY, parse_event_time("build_end_time").alias("time"),
-                     F.when(status_in("build_status", ("failure",)), 3).otherwise(2).alias("step")).distinct())
-    rows = (created.select(*ISSUE_KEY, "time", F.lit(0).alias("step"))
-            .union(commits.select(*ISSUE_KEY, parse_event_time("commit_time"), F.lit(1)))
-            .union(built.join(named, COMMIT_KEY).select(*ISSUE_KEY, "time", "step"))
-            .union(feeds.deployments.where(F.col("issue_id").isNotNull())
-                   .select(*ISSUE_KEY, parse_event_time("deploy_end_time"), F.when(status_in("deploy_status", FAILED), 5).otherwise(4))))
-    steps = (rows.join(created.select(*ISSUE_KEY), ISSUE_KEY, "left_semi").where(F.col("time").isNotNull()).distinct()
-             .withColumn("hour", F.floor(F.unix_micros("time") / HOUR)))
-    in_hour = Window.partitionBy(*ISSUE_KEY, "hour").orderBy("time", "step")
-    hours = (steps.groupBy(*ISSUE_KEY, "hour").agg(F.max(F.struct("time", "step"))["step"].alias("last"))
-             .select(*ISSUE_KEY, "hour", F.lag("last").over(Window.partitionBy(*ISSUE_KEY).orderBy("hour")).alias("hour_before")))
-    turns = (steps.withColumn("before", F.lag("step").over(in_hour)).join(hours, [*ISSUE_KEY, "hour"])
-             .where(~F.col("step").eqNullSafe(F.coalesce("before", "hour_before"))))
+             .select(*COMMIT_KEY, step("build_end_time", F.when(status_in("build_status", ("failure",)), 3).otherwise(2))))
+    steps = (commits.select(*ISSUE_KEY, step("commit_time", F.lit(1)))
+             .union(built.join(named, COMMIT_KEY).select(*ISSUE_KEY, "step"))
+             .union(deployments.select(*ISSUE_KEY, step("deploy_end_time", F.when(status_in("deploy_status", FAILED), 5).otherwise(4)))))
+    # an issue without a tenant has no steps, as keys match within a tenant
+    rows = (created.select(*ISSUE_KEY, F.when(F.col("tenant_id").isNotNull(), F.col("step")).alias("step"), F.lit(True).alias("known"))
+            .union(steps.select(*ISSUE_KEY, "step", F.lit(False))))
+    in_hour = Window.partitionBy(*ISSUE_KEY, F.floor(F.col("step") / (KINDS * HOUR))).orderBy("step")
+    kind = F.col("step").bitwiseAND(KINDS - 1)
+    turns = rows.withColumn("before", F.lag(kind).over(in_hour)).where(F.col("known") | ~kind.eqNullSafe(F.col("before")))
+    kinds = F.transform(F.sort_array(F.collect_list("step")), lambda s: s.bitwiseAND(KINDS - 1))
+    issues = turns.groupBy(*ISSUE_KEY).agg(F.bool_or("known").alias("known"), kinds.alias("kinds")).where("known")
+    changed = F.filter("kinds", lambda k, i: ~k.eqNullSafe(F.get("kinds", i - 1)))
     names = F.array(*[F.lit(x) for x in ("created", "commit", "build", "build failed", "deploy", "deploy failed")])
-    route = F.transform(F.array_sort(F.collect_list(F.struct("time", "step"))), lambda s: F.get(names, s["step"]))
-    routes = turns.groupBy(*ISSUE_KEY).agg(F.concat_ws(" > ", route).alias("route"))
-    return (created.select(*ISSUE_KEY).join(routes, ISSUE_KEY, "left")
-            .groupBy("tenant_id", F.coalesce("route", F.lit("")).alias("route")).agg(F.count("*").alias("issues")))
+    route = F.concat_ws(" > ", F.transform(changed, lambda k: F.get(names, k.cast("int"))))
+    return issues.select("tenant_id", route.alias("route")).groupBy("tenant_id", "route").agg(F.count("*").alias("issues"))

@@ -126,3 +126,13 @@ def test_restated_months(spark):
                 sent(4, "2025-03-01", '{"issue_id":"B","deployment_id":"d","deploy_end_time":"2025-02-01T02:00:00"}')]
     got = rows(restated_monthly_lead_time(spark.createDataFrame(messages + messages[:2], SCHEMA)))
     assert got == [(day("2025-01-01"), 1, 10.0, 1, 20.0), (day("2025-02-01"), 0, None, 1, 2.0)]
+
+
+def test_routes_read_times_once(spark, tmp_path):
+    tables = {}
+    for name, columns in (("issues", ISSUE), ("commits", COMMIT), ("builds", BUILD), ("deployments", DEPLOYMENT)):
+        spark.createDataFrame([], columns).write.parquet(str(tmp_path / name))
+        tables[name] = spark.read.parquet(str(tmp_path / name))
+    plan = flow.delivery_routes(Feeds(**tables))._jdf.queryExecution().optimizedPlan().toString()
+    reads = [line for line in plan.splitlines() if "Relation" in line]
+    assert [sum(time in line for line in reads) for time in ("issue_created_time", "build_end_time", "deploy_end_time")] == [1, 1, 1]
