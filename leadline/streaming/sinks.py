@@ -59,10 +59,11 @@ def read_changelog(spark, path: str) -> DataFrame:
 def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
     """Each key's row from the highest batch number (NULL keys form one group).
 
-    ``max_by`` aggregates partially on each task, so no key's history is sorted in one place.
+    Rows are dealt out by key before they are sorted for ``max_by``: what a task then holds is set by
+    the size of a shuffle partition, not by that of the log's files. A key has one row per batch at most.
     """
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
+    newest = log.repartition(*keys).groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
     return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 

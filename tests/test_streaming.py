@@ -178,3 +178,11 @@ def test_a_message_is_parsed_once_for_all_its_columns(spark):
     records = spark.createDataFrame([(0, 0, bytearray(b"{}"))], "partition int, offset long, value binary")
     plan = live.build_messages(records)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_newest_rows_are_dealt_out_by_key_before_they_are_sorted(spark, work):
+    spark.createDataFrame([(None, "a", 0), (None, "b", 1), ("k", "c", 0)], "key string, value string, batch_id int").write.parquet(f"{work}/log")
+    newest = latest_rows(read_changelog(spark, f"{work}/log"), ["key"])
+    below = newest._jdf.queryExecution().executedPlan().toString().partition("hashpartitioning")[2]
+    assert below and "max_by" not in below
+    assert sorted(map(tuple, newest.collect()), key=str) == [("k", "c"), (None, "b")]
