@@ -186,3 +186,14 @@ def test_newest_rows_are_dealt_out_by_key_before_they_are_sorted(spark, work):
     below = newest._jdf.queryExecution().executedPlan().toString().partition("hashpartitioning")[2]
     assert below and "max_by" not in below
     assert sorted(map(tuple, newest.collect()), key=str) == [("k", "c"), (None, "b")]
+
+
+def test_messages_are_decoded_once(spark, sf0001):
+    plan = live.event_columns(read_table(spark, sf0001, "feed_messages"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("cast(value#") == 1
+
+
+def test_rows_in_state_are_not_counted(spark):
+    session = spark.newSession()
+    live.use_rocksdb_state(session)
+    assert session.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
