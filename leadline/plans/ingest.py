inferred_feed_tables: filters no longer parse each landing file again

Symptom: Loading a feed without declared fields spent most of its time on parsing the same JSON several times over.
Evidence: Spark moved the test for records below the parsing and copied the whole parse into that filter, several times; the four slowest stages all did this and took 51 s of task time.
Fix: Files without records are now left out after the types are merged, and by a column when rows are written, so that each pass parses a file once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2006 -> 1755 s, shuffle 1.90 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 4.10 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 10119 -> 7222 s, shuffle 11.87 -> 11.87 GB, spill 0.00 -> 0.00 GB, read 24.80 -> 24.80 GB, longest task 80 -> 103 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 2150 -> 1804 s, shuffle 1.90 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 4.10 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -92,9 +92,11 @@ def load_inferred_feed(catalog: TenantCatalog, tenants: DataFrame, feed: str, fi
             jobs.setdefault(kept.json(), (kept, []))[1].append(tenant)
         report.append((tenant, name, "refused" if reason else "loaded", reason,
                        [(f.name, f.dataType.simpleString()) for f in without_void(found)]))
+    # a column, not a filter on the records, for which Spark would parse each file again
+    checked = known.withColumn("valid", F.col("records").isNotNull()).drop("records")
     for schema, own in jobs.values():
-        rows = known.where(F.col("tenant_id").isin(*own) & F.col("records").isNotNull()).select(
-            F.lit(feed).alias("feed"), "tenant_id", F.inline(typed_records(schema)))
+        rows = checked.where(F.col("tenant_id").isin(*own)).select(
+            F.lit(feed).alias("feed"), "tenant_id", F.inline(F.when(F.col("valid"), typed_records(schema))))
         catalog.switch_tables(catalog.write_feeds(rows), namespaces, {feed: schema})
     return catalog.spark.createDataFrame(report, LOAD_REPORT)
 

@@ -57,11 +57,19 @@ def record_files(files: DataFrame) -> DataFrame:
     return records.withColumn("records", F.when(objects & (F.size("records") > 0), F.col("records")))
 
 
+def merged_types(files: DataFrame) -> DataFrame:
+    """Each tenant with the merged ``type`` of all its records, from ``record_files``.
+
+    Merging needs no group in one place. Tenants without records are left out only afterwards, as a
+    filter on ``records`` would have Spark parse each file again.
+    """
+    return (files.select("tenant_id", F.explode_outer("records").alias("record")).groupBy("tenant_id")
+            .agg(F.schema_of_variant_agg("record").alias("type"), F.count("record").alias("found")).where("found > 0"))
+
+
 def merged_schemas(files: DataFrame) -> dict[str, T.StructType]:
-    """Tenant to the schema of all its records, from ``record_files``. Merging needs no group in one place."""
-    merged = (files.select("tenant_id", F.explode("records").alias("record")).groupBy("tenant_id")
-              .agg(F.schema_of_variant_agg("record").alias("type")))
-    return {r["tenant_id"]: column_type(r["type"]) for r in merged.collect()}  # one row per customer
+    """Tenant to the schema of all its records, from ``record_files``."""
+    return {r["tenant_id"]: column_type(r["type"]) for r in merged_types(files).collect()}  # one row per customer
 
 
 def typed_records(schema: T.StructType) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from leadline.plans.ingest import load_inferred_feed
 from leadline.sources.catalog import TenantCatalog
-from leadline.sources.inferred import column_type, fits, without_void
+from leadline.sources.inferred import column_type, fits, merged_types, record_files, without_void
 
 FILES = "tenant_id string, content string"
 
@@ -77,3 +77,20 @@ def test_names_that_tables_cannot_tell_apart_are_refused(spark, tmp_path):
         files = spark.createDataFrame([("a", json.dumps([record]))], FILES)
         report = load_inferred_feed(TenantCatalog(spark, str(tmp_path / "w")), tenants, "runs", files).collect()
         assert [(r.status, r.reason) for r in report] == [("refused", "reserved or ambiguous names")]
+
+
+def test_each_file_is_parsed_once_for_its_types_and_once_for_its_rows(spark, tmp_path, monkeypatch):
+    tenants = spark.createDataFrame([("a", f"n{uuid.uuid4().hex[:8]}"), ("b", f"n{uuid.uuid4().hex[:8]}")], "tenant_id string, namespace string")
+    for tenant, name, text in (("a", "1", '[{"id": 1}]'), ("a", "2", "[1]"), ("b", "1", "[]"), ("b", "2", "")):
+        (tmp_path / "in" / f"tenant_id={tenant}").mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / f"tenant_id={tenant}" / name).write_text(text)
+    files = spark.read.text(str(tmp_path / "in"), wholetext=True).withColumnRenamed("value", "content")
+    written, write = [], TenantCatalog.write_feeds
+    monkeypatch.setattr(TenantCatalog, "write_feeds", lambda self, rows: written.append(rows) or write(self, rows))
+    report = load_inferred_feed(TenantCatalog(spark, str(tmp_path / "w")), tenants, "runs", files).collect()
+    assert [(r.tenant_id, r.status) for r in report] == [("a", "loaded")]  # b has no records
+    assert [tuple(r) for r in written[0].collect()] == [("runs", "a", 1)]
+    for rows in (merged_types(record_files(files)), *written):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        assert any("parseJson" in line for line in plan)
+        assert not [line for line in plan if "Filter" in line and "parseJson" in line]
