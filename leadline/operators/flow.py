delivery_scorecard: the next deployment is found without joining by time

Symptom: The scorecard shuffled eight times the bytes it read.
Evidence: Commits and deployments were grouped by time twice, joined with their hours and then joined back to the rows by time, for changes and again for failures: 26 shuffles and 5 joins that sort both sides.
Fix: Rows and deployment ends now lie in one frame, and each hour of an issue gets the end that follows it as one more row. A single pass over an hour then finds each row's next deployment. Issues are spread by hour as before.
Effect: at 1 GB of input CPU 838 -> 529 s, shuffle 2.12 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.46 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 168 -> 135 MB; at 6 GB of input CPU 2447 -> 1581 s, shuffle 12.62 -> 7.50 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.72 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 818 -> 494 s, shuffle 2.12 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.46 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 168 -> 135 MB.

@@ -26,45 +26,46 @@ def status_in(status: str, texts: tuple[str, ...]) -> Column:
 
 
 def _next_ends(rows: DataFrame, deployments: DataFrame) -> DataFrame:
-    """``next_end``: the issue's first deployment end at or after each time ``at`` (microseconds) of the rows.
+    """The rows with ``next_end``: their issue's first deployment end at or after ``at`` (microseconds).
 
     An issue can hold a large share of all rows, so its times are spread by hour. Where an hour has
     no later end, the first end of the issue's next hour with one counts; only hours meet in one task.
+    Rows and ends lie in one frame, so that no join by time is needed.
     """
-    hourly = [*ISSUE_KEY, "hour"]
+    hour = F.floor(F.col("at") / HOUR).alias("hour")
     ended = F.unix_micros(parse_event_time("deploy_end_time"))
-    times = (rows.select(*ISSUE_KEY, "at", F.lit(None).cast("long").alias("end"))
-             .union(deployments.select(*ISSUE_KEY, ended.alias("at"), ended.alias("end")))
-             .where("tenant_id IS NOT NULL AND issue_id IS NOT NULL AND at IS NOT NULL")
-             .groupBy(*ISSUE_KEY, "at").agg(F.min("end").alias("end"))
-             .withColumn("hour", F.floor(F.col("at") / HOUR)))
-    # latest first, as a frame that grows from its start costs one step a row
-    in_hour = Window.partitionBy(*hourly).orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, 0)
+    # keys match within a tenant, and never where one is missing
+    ends = (deployments.where("tenant_id IS NOT NULL AND issue_id IS NOT NULL")
+            .select(*ISSUE_KEY, ended.alias("at")).select(*ISSUE_KEY, "at", hour, F.col("at").alias("end")))
+    asked = rows.select("*", hour, F.lit(None).cast("long").alias("end"), F.lit(True).alias("asked"))
+    times = asked.unionByName(ends, allowMissingColumns=True)
     in_later = Window.partitionBy(*ISSUE_KEY).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    hours = (times.groupBy(*hourly).agg(F.min("end").alias("first"))
-             .select(*hourly, F.min("first").over(in_later).alias("later")))
-    return (times.select(*hourly, "at", F.min("end").over(in_hour).alias("own")).join(hours, hourly)
-            .select(*ISSUE_KEY, "at", F.timestamp_micros(F.coalesce("own", "later")).alias("next_end")))
+    later = (times.where("tenant_id IS NOT NULL").groupBy(*ISSUE_KEY, "hour").agg(F.min("end").alias("first"), F.max("asked").alias("asked"))
+             .withColumn("end", F.min("first").over(in_later)).where("asked AND hour IS NOT NULL AND end IS NOT NULL")
+             .select(*ISSUE_KEY, "hour", ((F.col("hour") + 1) * HOUR).alias("at"), "end"))  # after all times of the hour
+    # latest first, as a frame that grows from its start costs one step a row; of equal times, the ends first
+    in_hour = Window.partitionBy(*ISSUE_KEY, "hour").orderBy(F.desc("at"), F.desc("end")).rowsBetween(Window.unboundedPreceding, 0)
+    return (times.unionByName(later, allowMissingColumns=True)
+            .withColumn("next_end", F.timestamp_micros(F.min("end").over(in_hour))).where("asked").select(*rows.columns, "next_end"))
 
 
 def change_lead_time(commits: DataFrame, deployments: DataFrame) -> DataFrame:
     """Hours from each commit of an issue to the issue's first deployment at or after it."""
     committed = (commits.where(F.col("issue_id").isNotNull()).groupBy("tenant_id", "commit_id", "issue_id")
-                 .agg(F.min(parse_event_time("commit_time")).alias("committed_at"))
-                 .withColumn("at", F.unix_micros("committed_at")))
-    return (committed.join(_next_ends(committed, deployments), [*ISSUE_KEY, "at"], "left")
-            .select("tenant_id", "commit_id", "issue_id", "committed_at", F.col("next_end").alias("deployed_at"))
+                 .agg(F.unix_micros(F.min(parse_event_time("commit_time"))).alias("at")))
+    return (_next_ends(committed, deployments)
+            .select("tenant_id", "commit_id", "issue_id", F.timestamp_micros("at").alias("committed_at"), F.col("next_end").alias("deployed_at"))
             .withColumn("hours", lead_hours("committed_at", "deployed_at")))
 
 
 def time_to_restore(deployments: DataFrame) -> DataFrame:
     """Hours from each failed deployment to the next successful one of the same issue."""
+    failed_at = F.unix_micros(parse_event_time("deploy_end_time"))
     failed = (deployments.distinct().where(status_in("deploy_status", FAILED))
-              .select("tenant_id", "deployment_id", "issue_id", parse_event_time("deploy_end_time").alias("failed_at"))
-              .withColumn("at", F.unix_micros("failed_at") + 1))  # the next one ends later, not at the same time
-    ends = _next_ends(failed, deployments.where(status_in("deploy_status", SUCCEEDED)))
-    return (failed.join(ends, [*ISSUE_KEY, "at"], "left")
-            .select("tenant_id", "deployment_id", "issue_id", "failed_at", F.col("next_end").alias("restored_at"))
+              .select("tenant_id", "deployment_id", "issue_id", (failed_at + 1).alias("at")))  # the next one ends later, not at the same time
+    return (_next_ends(failed, deployments.where(status_in("deploy_status", SUCCEEDED)))
+            .select("tenant_id", "deployment_id", "issue_id", F.timestamp_micros(F.col("at") - 1).alias("failed_at"),
+                    F.col("next_end").alias("restored_at"))
             .withColumn("hours", lead_hours("failed_at", "restored_at")))
 
 
@@ -179,7 +180,7 @@ def undelivered_share_by_age(issues: DataFrame, deployments: DataFrame) -> DataF
     issue = (issues.where(F.col("issue_id").isNotNull()).groupBy(*ISSUE_KEY)
              .agg(F.min(F.unix_micros(parse_event_time("issue_created_time"))).alias("at")).where(F.col("at").isNotNull()))
     last = deployments.groupBy("tenant_id").agg(F.max(parse_event_time("deploy_end_time")).alias("last"))  # one row per tenant
-    followed = issue.join(_next_ends(issue, deployments), [*ISSUE_KEY, "at"], "left").join(F.broadcast(last), "tenant_id")
+    followed = _next_ends(issue, deployments).join(F.broadcast(last), "tenant_id")
     seconds = epoch_seconds(F.coalesce("next_end", "last")) - epoch_seconds(F.timestamp_micros("at"))
     ages = (followed.where(F.coalesce("next_end", "last") >= F.timestamp_micros("at"))
             .groupBy("tenant_id", F.floor(seconds / 86400).alias("age_days"))

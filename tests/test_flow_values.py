@@ -39,6 +39,26 @@ def test_scorecard(spark):
     assert rows(flow.delivery_scorecard(commits, deployments)) == [("t", day("2025-01-01"), 2, 0.5, 7.0, 2.0), ("t", day("2025-02-01"), 1, None, None, None)]
 
 
+def test_next_deployments_are_found_without_a_join(spark):
+    commits = spark.createDataFrame([("t", "c1", "A", "2025-01-01T10:30:00", "m"), ("t", "c1", "A", "2025-01-01T10:30:00", "m"), ("t", "c2", "A", "2025-01-01T10:50:00", "m"),
+                                     ("t", "c3", "A", "2025-01-01T12:00:00", "m"), ("t", "c4", "A", "2025-01-03", "m"), ("t", "c5", "A", "soon", "m"), ("t", None, "A", "2025-01-01", "m"),
+                                     ("u", "c1", "A", "2025-01-01", "m"), (None, "c1", "A", "2025-01-01", "m"), ("t", "c6", None, "2025-01-01", "m")], COMMIT)
+    deployments = spark.createDataFrame([(t, f"d{i}", issue, None, end, status) for i, (t, issue, end, status) in enumerate([
+        ("t", "A", "2025-01-01T10:30:00", "failure"), ("t", "A", "2025-01-01T10:30:00", "success"), ("t", "A", "2025-01-01T12:00:00", "failure"),
+        ("t", "A", "2025-01-02T09:00:00", "success"), ("t", "A", "never", "failure"), ("t", None, "2025-01-01", "failure"), ("t", None, "2025-01-02", "success"),
+        (None, "A", "2025-01-01", "failure"), (None, "A", "2025-01-02", "success"), ("u", "B", "2025-01-02", "success")])], DEPLOYMENT)
+    change, restore = flow.change_lead_time(commits, deployments), flow.time_to_restore(deployments.union(deployments))
+    # an end at the time of a commit counts for it; that of a failure does not end the failure
+    assert rows(change.select("tenant_id", "commit_id", "deployed_at", "hours")) == sorted([
+        ("t", "c1", at("2025-01-01 10:30"), 0.0), ("t", "c2", at("2025-01-01 12:00"), 1.17), ("t", "c3", at("2025-01-01 12:00"), 0.0), ("t", "c4", None, None),
+        ("t", "c5", None, None), ("t", None, at("2025-01-01 10:30"), 10.5), ("u", "c1", None, None), (None, "c1", None, None)], key=str)
+    assert rows(restore.select("deployment_id", "failed_at", "restored_at", "hours")) == [
+        ("d0", at("2025-01-01 10:30"), at("2025-01-02 09:00"), 22.5), ("d2", at("2025-01-01 12:00"), at("2025-01-02 09:00"), 21.0),
+        ("d4", None, None, None), ("d5", at("2025-01-01"), None, None), ("d7", at("2025-01-01"), None, None)]
+    for result in (change, restore):
+        assert "Join" not in result._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_backlog(spark):
     issues = spark.createDataFrame([("t", "A", "2025-01-01T10:00:00", None, "x"), ("t", "A", "2025-01-03", "2025-01-02T09:00:00", "x"),
                                     ("t", "B", "2025-01-02T23:30:00-01:00", "2025-01-01", "x"), ("t", "C", "2025-01-02", "no", None), ("t", "C", "2025-01-02", "no", None),
