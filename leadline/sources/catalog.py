inferred_feed_tables: the tables of a load are found by folder name, not by reading their rows

Symptom: Each load read every row again right after writing it, only to learn which tenants it had written.
Evidence: Two loads of 325,703 records each read 651,406 rows back, with two shuffles and three sorts each, for nine folder names.
Fix: The folders that the load wrote are listed instead; their names hold the feed and the tenant. All jobs that load tables share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2006 -> 1755 s, shuffle 1.90 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 4.10 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 10119 -> 7222 s, shuffle 11.87 -> 11.87 GB, spill 0.00 -> 0.00 GB, read 24.80 -> 24.80 GB, longest task 80 -> 103 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 2150 -> 1804 s, shuffle 1.90 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 4.10 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -160,14 +160,19 @@ class TenantCatalog:
         return [name for _, _, name, *_ in found]
 
     def _partition_folders(self, folder: str, feeds: list[str]) -> dict[tuple[str, str], str]:
-        """(feed, tenant) -> its folder, from one file of each; at most four per customer.
+        """(feed, tenant) -> its folder, by the names of the folders alone; at most four per customer.
 
-        File paths are URIs; once decoded, folder names still carry Spark's own escaping of the
-        partition values.
+        Folder names carry Spark's own escaping of the partition values.
         """
-        files = (self.read("feed string, tenant_id string").load(folder).where(F.col("feed").isin(feeds))
-                 .groupBy("feed", "tenant_id").agg(F.min("_metadata.file_path").alias("file")).orderBy("feed", "tenant_id").collect())
-        return {(r["feed"], r["tenant_id"]): unquote(r["file"]).rpartition("/")[0] for r in files}
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        store = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+        def values(column: str, parent) -> dict:
+            found = [f.getPath() for f in store.listStatus(parent)]
+            return {unquote(f.getName().removeprefix(f"{column}=")): f for f in found if f.getName().startswith(f"{column}=")}
+
+        return {(feed, tenant): own.toString() for feed, of_feed in sorted(values("feed", path).items()) if feed in feeds
+                for tenant, own in sorted(values("tenant_id", of_feed).items())}
 
     def _note(self, tables: list[tuple]) -> None:
         """Add tables to the warehouse's list: tenant and feed if known, name, folder of the rows, columns."""

@@ -158,6 +158,17 @@ def test_publish_handles_tenant_codes_that_need_escaping(spark, catalog):
     assert [r.issue_id for r in catalog.scan(f"{b}.issues").collect()] == ["I-2"]
 
 
+def test_tables_of_a_load_are_found_without_reading_its_rows(spark, catalog, monkeypatch):
+    a, b = ns(), ns()
+    rows = spark.createDataFrame([("t/x=1", "runs", 1), ("t/x=1", "runs", 2), ("t b%", "runs", 3), ("t b%", "other", 4)], "tenant_id string, feed string, id long")
+    folder = catalog.write_feeds(rows)
+    with monkeypatch.context() as m:
+        m.setattr(catalog, "read", None)
+        written = catalog.switch_tables(folder, {"t/x=1": a, "t b%": b}, {"runs": rows.select("id").schema})
+    assert sorted(written) == sorted([f"{a}.runs", f"{b}.runs"])
+    assert sorted((r.tenant_id, r.id) for r in catalog.scan_feed("runs").collect()) == [("t b%", 3), ("t/x=1", 1), ("t/x=1", 2)]
+
+
 def test_publish_refuses_columns_that_differ_and_keeps_rows(spark, catalog):
     a = ns()
     good = spark.createDataFrame([("t", "I-1", None, None, "s")], "tenant_id string, issue_id string, "
